@@ -76,9 +76,13 @@ def import_archive(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return rows
 
 
+def with_source(rows: DataFrame, source: str) -> DataFrame:
+    return rows.withColumn("source", F.lit(source))
+
+
 def stack_history(**sources: DataFrame) -> DataFrame:
     """All rows of all sources under ``HISTORY_COLUMNS``, each with the name of its ``source``."""
-    tagged = (rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
+    tagged = (with_source(rows, name) for name, rows in sources.items())
     return select_columns(stack(*tagged), HISTORY_COLUMNS)
 
 

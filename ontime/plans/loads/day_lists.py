@@ -13,7 +13,7 @@ from ontime.functions.clocks import in_hours, on_days
 from ontime.operators.columns import stack
 from ontime.operators.dedup import keep_first
 from ontime.operators.lookup import rows_in
-from ontime.plans.loads.lists import with_day
+from ontime.plans.loads.lists import of_configured_carriers, with_day
 from ontime.plans.pages.lists import parse_list_pages
 from ontime.schemas import BOOLEAN, DATE, INT, LIST_FIELDS, LONG, TIMESTAMP, schema_of
 from ontime.session import run_together
@@ -38,9 +38,9 @@ def published_day_lists(spark: SparkSession, root: str) -> DayFolders:
     return DayFolders(spark, root, DAY_LIST, "csv", by_carrier=False, byte_order_mark=True)
 
 
-def first_sighting_of_day(sightings: DataFrame) -> DataFrame:
+def first_sighting_of_day(sightings: DataFrame, arrival: Sequence[str] = ("page_id", "position")) -> DataFrame:
     """One row per day and link: that of the earliest hour, and within it of the carrier polled first."""
-    return keep_first(sightings, ["dt", "link"], [F.hour("query_date"), "corp_order", "page_id", "position"])
+    return keep_first(sightings, ["dt", "link"], [F.hour("query_date"), "corp_order", *arrival])
 
 
 def load_hours(
@@ -58,7 +58,7 @@ def load_hours(
     """
     spark = warehouse.spark
     parsed = parse_list_pages(pages if hours is None else pages.where(in_hours("query_date", hours)))
-    sightings = with_day(parsed.sightings).join(carriers.select("corp", "corp_order"), "corp")
+    sightings = with_day(of_configured_carriers(parsed.sightings, carriers))
     days = distinct_days(sightings, "dt")
     table = warehouse.table("day_lists", _RANKED_DAY_LIST, day="dt")
     run_together(

@@ -31,9 +31,14 @@ def with_clean_names(lists: DataFrame) -> DataFrame:
     return lists.withColumns({name: clean_airport_name(name) for name in ["departure_airport", "arrival_airport"]})
 
 
+def of_configured_carriers(rows: DataFrame, carriers: DataFrame) -> DataFrame:
+    """The rows whose carrier is on the carrier list, with its place there as ``corp_order``."""
+    return rows.join(carriers.select("corp", "corp_order"), "corp")
+
+
 def prepare_lists(lists: DataFrame, carriers: DataFrame) -> DataFrame:
     """The rows of configured carriers, with clean airport names and the columns of ``LOAD_ORDER``."""
-    return with_clean_names(with_day(lists)).join(carriers.select("corp", "corp_order"), "corp")
+    return with_clean_names(with_day(of_configured_carriers(lists, carriers)))
 
 
 def airport_ends(lists: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = AIRPORT_COLUMNS) -> DataFrame:

@@ -53,17 +53,21 @@ TIME_FIELDS = [name for name in DETAIL_FIELDS if name.endswith(("_estimate", "_a
 SUMMARY_FIELDS = [name for name in DETAIL_FIELDS if name not in [*TIME_FIELDS, "link"]]
 
 
+def labelled_row(data_rows: Column | str, label: str) -> Column:
+    """The last of the data rows whose label is exactly ``label``; null if there is none."""
+    last_first = F.reverse(data_rows)
+    labels = texts_of(F.transform(last_first, DATA_LABEL.first))
+    return F.get(last_first, F.array_position(labels, label).cast("int") - 1)
+
+
 def with_summary(pages: DataFrame) -> DataFrame:
     """Add number, aircraft, airline, distance, airports, cities and dates to pages that have a body."""
     parts = {"facts": DATA_ROW.every(BODY), "origin": ORIGIN.first(BODY), "destination": DESTINATION.first(BODY)}
-    last_fact_first = F.reverse("facts")
-    labels = texts_of(F.transform(last_fact_first, DATA_LABEL.first))
-    distance_row = F.get(last_fact_first, F.array_position(labels, DISTANCE_LABEL).cast("int") - 1)
     shown = {
         "flight_no": _HEADING.first(IDENT.first(BODY)),
         "flight_type": DATA_VALUE.first(F.get("facts", AIRCRAFT_ROW)),
         "flight_company": DATA_VALUE.first(F.get("facts", AIRLINE_ROW)),
-        "fly_distance": _SPAN.first(distance_row),
+        "fly_distance": _SPAN.first(labelled_row("facts", DISTANCE_LABEL)),
         "departure_airport_code": AIRPORT_CODE.first("origin"),
         "departure_city": ORIGIN_CITY.first("origin"),
         "arrival_airport_code": AIRPORT_CODE.first("destination"),
@@ -183,18 +187,19 @@ def count_watched_classes(pages: DataFrame) -> DataFrame:
     )
 
 
-def _fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_body(read_table(spark, data_dir, "detail_pages").where("html IS NOT NULL"))
+def read_fetched_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail pages in a folder of input tables whose fetch succeeded, with their body."""
+    return with_body(read_table(spark, folder, "detail_pages").where("html IS NOT NULL"))
 
 
 def detail_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, aircraft, airline, distance, airports, cities and dates of every fetched detail page."""
-    return with_summary(_fetched_pages(spark, data_dir)).select("page_id", "link", *SUMMARY_FIELDS)
+    return with_summary(read_fetched_pages(spark, data_dir)).select("page_id", "link", *SUMMARY_FIELDS)
 
 
 def detail_page_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned and real clocks of every fetched detail page, with or without gate times."""
-    return with_times(_fetched_pages(spark, data_dir)).select("page_id", "has_gate", *TIME_FIELDS, "bad_time")
+    return with_times(read_fetched_pages(spark, data_dir)).select("page_id", "has_gate", *TIME_FIELDS, "bad_time")
 
 
 def detail_page_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,11 @@ def split_into_rows(classified: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("position") | F.col("status").isin(BROKEN_STATUSES))
 
 
+def flight_rows(pages: DataFrame) -> DataFrame:
+    """The flight rows of the pages, each with its ``position`` and its HTML as ``row``."""
+    return split_into_rows(classify_list_pages(pages)).where("position IS NOT NULL")
+
+
 def _with_list_fields(rows: DataFrame, site: str) -> DataFrame:
     fields = {name: empty_to_null(name) for name in ["flight_no", "flight_type"]}
     fields["link"] = absolute_link("href", site)
@@ -105,8 +110,7 @@ def _with_list_fields(rows: DataFrame, site: str) -> DataFrame:
 
 def extract_list_rows(pages: DataFrame, site: str = SITE) -> DataFrame:
     """One typed record per flight row; ``reject_reason`` is no_link or bad_code where it cannot be used."""
-    rows = split_into_rows(classify_list_pages(pages)).where("position IS NOT NULL")
-    return _with_list_fields(rows, site).select(*SIGHTING_COLUMNS, "reject_reason")
+    return _with_list_fields(flight_rows(pages), site).select(*SIGHTING_COLUMNS, "reject_reason")
 
 
 def parse_list_pages(pages: DataFrame, site: str = SITE) -> ParsedLists:

@@ -16,12 +16,11 @@ TEXT_COLUMNS = ["phone"]
 _DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
-WRITE_OPTIONS = _DIALECT | {"emptyValue": ""}
+WRITE_OPTIONS = _DIALECT | {"lineSep": "\n", "emptyValue": ""}
 READ_OPTIONS = _DIALECT | {"multiLine": "true", "mode": "FAILFAST"}
 
 

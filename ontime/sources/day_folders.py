@@ -57,8 +57,8 @@ class DayFolders:
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
         with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
             rows = reader.load([f"{self.root}/{name}" for name in sorted(wanted)]).select(*self.schema.names)
-        # Spark files an empty carrier code under its folder name for null; codes are never null.
-        return rows.fillna({"corp": ""}) if self.by_carrier else rows
+        # Neither folder names nor CSV tell an empty carrier code from a null one, and codes are never null.
+        return rows.fillna({"corp": ""})
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the folders that the rows belong in, and no others."""

@@ -54,6 +54,10 @@ class StoredTable:
         folders = self.folders if days is None else self._folders_of(days)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def days(self) -> list[date]:
+        """The days that hold rows, in a table that is laid out by day."""
+        return sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in self.folders})
+
     def start_from(self, parquet_path: str) -> "StoredTable":
         """Take over existing Parquet data without copying it, unless the table has been started already."""
         if not self.version:
