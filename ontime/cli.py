@@ -2,18 +2,21 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from ontime.catalog import named_queries
-from ontime.plans.loads.archive import import_archive
+from ontime.plans.loads.archive import import_archive, read_archive_folder
 from ontime.plans.loads.daily import run_daily_loads
 from ontime.plans.loads.day_lists import CarrierDayLists, load_hours
 from ontime.plans.loads.details import ingest_detail_pages, open_details
 from ontime.plans.loads.exports import export_raw_lists
 from ontime.session import build_session
 from ontime.sources.csv_files import write_csv
+from ontime.sources.database import Database
 from ontime.sources.json_lines import write_json_lines
 from ontime.sources.tables import read_table, read_tables
 from ontime.sources.warehouse import Warehouse
@@ -79,8 +82,8 @@ def _daily(args: argparse.Namespace) -> None:
 
 
 def _import_archive(args: argparse.Namespace) -> None:
-    """Import the archived CSV day lists."""
-    import_archive(read_table(build_session(), args.data, "list_files"), _warehouse(args))
+    """Import a folder of CSV day lists."""
+    import_archive(read_archive_folder(build_session(), args.folder), _warehouse(args))
 
 
 def _export_raw(args: argparse.Namespace) -> None:
@@ -88,6 +91,14 @@ def _export_raw(args: argparse.Namespace) -> None:
     export_raw_lists(read_table(build_session(), args.data, "flight_list"), args.out, args.days)
 
 
+def _publish(args: argparse.Namespace) -> None:
+    """Replace tables in a database by the warehouse tables of the same names."""
+    options = json.loads(args.jdbc.read_text()) if args.jdbc else {}
+    database = Database(build_session(), options.pop("url", None), options)
+    for name in args.tables:
+        database.replace(name, _warehouse(args).read(name))
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Keep warehouse tables current from the Parquet files that land in <arrivals>/<table>."""
     job = STREAM_JOBS[args.job]
@@ -128,7 +139,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("merge-lists", _merge_lists, *folders)
     command("details", _details, *folders)
-    command("import-archive", _import_archive, *folders)
+    command("import-archive", _import_archive, "--warehouse").add_argument("folder", help="searched with subfolders")
+
+    publish = command("publish", _publish, "--warehouse")
+    publish.add_argument("tables", nargs="+", help="such as airports routes flights")
+    publish.add_argument("--jdbc", type=Path, help="JSON file of JDBC options with a url; default Spark's catalog")
 
     export = command("export-raw", _export_raw, "--data")
     export.add_argument("--out", required=True, help="root of the CSV folders")

@@ -10,15 +10,16 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ontime.functions.text import as_column, before, empty_to_null, matches, plain_spaces, trim, without
+from ontime.functions.text import WHITE_SPACE, as_column, before, empty_to_null, matches, plain_spaces, trim, without
 
 MINUTES_PER_DAY = 1440
 
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _YEAR = "(?!0000)[0-9]{4}"
-# A date as detail pages show it: 2025年 11月 02日.
-_PAGE_DATE = f"{_YEAR}年 [0-9]{{1,2}}月 [0-9]{{1,2}}日"
+# A date as detail pages show it, such as 2025年 11月 02日, up to the last unit.
+_PAGE_DATE = f"{_YEAR}年 [0-9]{{1,2}}月 [0-9]{{1,2}}"
 _EPOCH = datetime(1970, 1, 1)
+_PAST_ANY_CHANGE_SECONDS = 3 * 3600
 
 
 def is_clock(text: Column | str) -> Column:
@@ -44,8 +45,10 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
 
 def page_date(text: Column | str) -> Column:
     """The date in ``2025年 11月 02日 (星期日)``; null unless it reads like that and names a real day."""
-    bare = F.regexp_extract(trim(before(text, "(")), rf"\A{_PAGE_DATE}\z", 0)
-    return F.translate(bare, "年月日 ", "--").try_cast("date")
+    numbers = F.regexp_extract(text, rf"\A[{WHITE_SPACE}]*({_PAGE_DATE})日[{WHITE_SPACE}]*(?:\(|\z)", 1)
+    for unit in ["年 ", "月 "]:
+        numbers = F.replace(numbers, F.lit(unit), F.lit("-"))
+    return numbers.try_cast("date")
 
 
 def compact_date(text: Column | str) -> Column:
@@ -91,11 +94,6 @@ def hour_number(time: Column | str) -> Column:
     return F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)
 
 
-def minute_of(time: Column | str) -> Column:
-    """Whole minutes since 1970."""
-    return hour_number(time) * 60 + F.minute(time)
-
-
 def time_of_minute(minute: Column | str) -> Column:
     """The wall-clock time that many minutes after 1970 began."""
     return F.timestamp_add("MINUTE", minute, wall_time(_EPOCH))
@@ -106,17 +104,26 @@ def local_time(date_text: Column | str, clock: Column | str) -> Column:
     return time_of_minute(minute_number(date_text, clock))
 
 
-def to_utc(local: Column | str, zone_id: Column | str) -> Column:
-    """A local time in UTC. Times that a clock change skips or repeats are read as standard time.
+def is_zone(zone_id: Column | str) -> Column:
+    """Whether Spark knows a time zone by this name. It knows three IANA names that Java's lookup leaves out."""
+    known_to_java = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), zone_id)
+    return known_to_java.isNotNull() | as_column(zone_id).isin("EST", "HST", "MST")
+
+
+def utc_minute(local_minute: Column | str, zone_id: Column | str) -> Column:
+    """The UTC minute of a local minute. Times that a clock change skips or repeats are read as standard time.
 
     Spark does so for skipped times, but takes the first of two repeated ones. The offset in force a few
     hours later gives the second, which is right whenever it leads back to the same local time.
     """
-    local, zone_id, utc = as_column(local), as_column(zone_id), F.lit("UTC")
-    past_any_change = F.expr("INTERVAL 3 HOURS")
-    by_later_offset = F.convert_timezone(zone_id, utc, local + past_any_change) - past_any_change
-    leads_back = F.convert_timezone(utc, zone_id, by_later_offset) == local
-    return F.when(leads_back, by_later_offset).otherwise(F.convert_timezone(zone_id, utc, local))
+    local, zone_id = as_column(local_minute) * 60, as_column(zone_id)
+
+    def shifted(seconds: Column, shift) -> Column:
+        return F.unix_seconds(shift(F.timestamp_seconds(seconds), zone_id))
+
+    by_later_offset = shifted(local + _PAST_ANY_CHANGE_SECONDS, F.to_utc_timestamp) - _PAST_ANY_CHANGE_SECONDS
+    leads_back = shifted(by_later_offset, F.from_utc_timestamp) == local
+    return F.floor(F.when(leads_back, by_later_offset).otherwise(shifted(local, F.to_utc_timestamp)) / 60)
 
 
 def day_array(days: Collection[date]) -> Column:
@@ -128,8 +135,8 @@ def on_days(time: str, days: Collection[date]) -> Column:
     """Whether a date or timestamp column falls on one of the days, with outer bounds that reach the scan."""
     if not days:
         return F.lit(False)
-    numbers = [(day - _EPOCH.date()).days for day in days]
-    return _within(time, min(days), max(days) + timedelta(days=1)) & F.unix_date(F.to_date(time)).isin(numbers)
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return _within(time, min(days), max(days) + timedelta(days=1)) & F.expr(f"date({time}) IN ({listed})")
 
 
 def in_hours(time: str, hours: Collection[datetime]) -> Column:
@@ -139,7 +146,7 @@ def in_hours(time: str, hours: Collection[datetime]) -> Column:
     hour = timedelta(hours=1)
     numbers = [(moment - _EPOCH) // hour for moment in hours]
     bounds = _within(time, _EPOCH + min(numbers) * hour, _EPOCH + (max(numbers) + 1) * hour)
-    return bounds & hour_number(time).isin(numbers)
+    return bounds & F.expr(f"unix_date(date({time})) * 24 + hour({time}) IN ({', '.join(map(str, numbers))})")
 
 
 def _within(time: str, start: date | datetime, end: date | datetime) -> Column:

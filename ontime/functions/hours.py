@@ -14,8 +14,8 @@ ALWAYS_OPEN = "24 小時營業"
 NO_HOURS_WORDS = ["", "0", "nan", "na", "null", "none"]
 
 _GAP = f"[{WHITE_SPACE}]*+"
-_TIME = "([01]?[0-9]|2[0-3]):([0-5][0-9])"
-_PERIOD = rf"\A{_GAP}{_TIME}{_GAP}[-–]{_GAP}{_TIME}{_GAP}\z"
+_TIME = "(?:[01]?[0-9]|2[0-3]):[0-5][0-9]"
+_PERIOD = f"{_GAP}{_TIME}{_GAP}[-–]{_GAP}{_TIME}{_GAP}"
 _STRING = r"""(?s:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _LIST_OF_STRINGS = rf"{_GAP}\[{_GAP}(?:{_STRING}{_GAP}(?:,{_GAP}|(?=\])))*+\]{_GAP}"
 
@@ -32,14 +32,14 @@ def day_periods(value: Column) -> Column:
     def period(start, end, minutes):
         return F.struct(start.alias("start_minute"), end.alias("end_minute"), minutes.alias("minutes"))
 
-    def bounds(piece):
-        part = [F.regexp_extract(piece, _PERIOD, group).try_cast("int") for group in (1, 2, 3, 4)]
-        return F.array(part[0] * 60 + part[1], part[2] * 60 + part[3])
+    def numbers(piece):
+        return F.when(matches(piece, _PERIOD), F.regexp_extract_all(piece, F.lit("[0-9]+"), 0).cast("array<int>"))
 
-    periods = F.transform(
-        F.transform(F.split(value, ","), bounds),
-        lambda ends: period(ends[0], ends[1], F.pmod(ends[1] - ends[0], MINUTES_PER_DAY)),
-    )
+    def between(parts):
+        start, end = parts[0] * 60 + parts[1], parts[2] * 60 + parts[3]
+        return period(start, end, F.pmod(end - start, MINUTES_PER_DAY))
+
+    periods = F.transform(F.transform(F.split(value, ","), numbers), between)
     whole_day = period(F.lit(0), F.lit(0), F.lit(MINUTES_PER_DAY))
     return F.when(value == CLOSED, F.array()).when(value == ALWAYS_OPEN, F.array(whole_day)).otherwise(periods)
 

@@ -1,8 +1,9 @@
 """Picking elements, attributes and text out of HTML with Spark's regular expressions.
 
 A page is passed through ``strip_hidden`` once; the other functions take that result or the inside of an
-element found in it. They allow any quoting, attribute order and tag case. Every repetition is possessive,
-so matching never backtracks and needs no stack, however long or broken a page is.
+element found in it. They allow any quoting, attribute order and tag case. The patterns have the form
+``plain* (special plain*)*`` and never give back what they have matched, which Java runs in tight loops and
+without a growing stack, however long or broken a page is.
 """
 
 from dataclasses import dataclass
@@ -14,26 +15,39 @@ from pyspark.sql import functions as F
 # How deep an element may hold elements of its own name. Deeper ones make it appear to end early.
 MAX_NESTING = 40
 
-_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_TO_TAG_END = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>"
-_ATTRIBUTE = rf"[^\s/>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+[\s/]*+"
-_VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-_TAG = rf"</?[a-zA-Z]{_TO_TAG_END}?|<[!?][^>]*+>?"
-
-_COMMENT = r"<!--(?:[^-]++|-(?!->))*+(?:-->)?"
-_SCRIPT_OR_STYLE = r"<(?<code>script|style)(?=[\s/>])(?:[^<]++|<(?!/\k<code>[\s/>]))*+(?:<[^>]*+>)?"
-# A quoted attribute value that holds "<", with what stands before it in its tag (or after the last such value).
+_QUOTED = r"""(?>"[^"]*"|'[^']*')"""
+_REST_OF_TAG = rf"(?>[^>=]*(?:=\s*{_QUOTED}?[^>=]*)*+>?)"
+_ATTRIBUTE = rf"(?>[^\s/>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?[\s/]*)"
+_VALUE = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+_TAG = rf"<(?:/?[a-zA-Z]{_REST_OF_TAG}|[!?][^>]*>?)"
+
+_COMMENT = r"!--[^-]*(?:-(?!->)[^-]*)*+(?:-->)?"
+_SCRIPT_OR_STYLE = r"(?<code>script|style)[\s/>][^<]*(?:<(?!/\k<code>[\s/>])[^<]*)*+[^>]*>?"
+_HIDDEN = f"(?i)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE})"
+_OPENS_MARKUP = r"""\s*(?>"[^"<]*|'[^'<]*)<"""
+# A quoted attribute value that holds "<", with what stands before it in its tag or after the last such value.
 _VALUE_WITH_MARKUP = (
-    r"""(?<kept>(?:<[a-z]|\G(?<=["']))(?:[^<>=]++|=\s*+(?:"[^"<]*+"|'[^'<]*+'|(?!["'])))*+)=\s*+""" + _QUOTED
+    rf"""(?<kept>(?:<[a-z]|\G(?<=["']))(?:[^<>=]+|=(?!{_OPENS_MARKUP})\s*{_QUOTED}?)*+)=\s*{_QUOTED}"""
 )
 
 # Text falls into possible entities and what lies between. "&copy=" is a query parameter and stays as it is.
-_TEXT_PIECE = "[^&]++|&#?+[a-zA-Z0-9]*+[;=]?+"
+_TEXT_PIECE = "[^&]+|&#?[a-zA-Z0-9]*[;=]?"
+# The entities that nearly all pages get by with. "&amp;" goes last, so that what it yields is not decoded again.
+_USUAL_ENTITIES = {"&nbsp;": "\u00a0", "&#x27;": "'", "&#39;": "'", "&quot;": '"', "&copy;": "©", "&amp;": "&"}
+
+
+def _up_to(character: str, followed_by: str) -> str:
+    """Everything before the first ``character`` that the pattern follows, or else up to the end."""
+    return f"(?>[^{character}]*(?:{character}(?!{followed_by})[^{character}]*)*+)"
+
+
+def _holds(text: Column | str, character: str, followed_by: str) -> Column:
+    return F.regexp_like(text, F.lit(rf"\A{_up_to(character, followed_by)}{character}"))
 
 
 def _to_value_of(attribute: str) -> str:
     """From the end of a tag's name to the start of that attribute's value."""
-    return rf"[\s/]++(?:(?!{attribute}\s*+=){_ATTRIBUTE})*+{attribute}\s*+=\s*+"
+    return rf"[\s/]++(?:(?!{attribute}\s*=){_ATTRIBUTE})*+{attribute}\s*=\s*+"
 
 
 @dataclass(frozen=True)
@@ -45,61 +59,68 @@ class Selector:
 
     def of_class(self, name: str) -> "Selector":
         """Those that have ``name`` as a whole name among their classes."""
-        among = [rf"{quote}(?:[^{quote}]*\s)?{name}[\s{quote}]" for quote in "\"'"]
+        among = [rf"{quote}(?:(?!{name}[\s{quote}])(?>[^{quote}\s]*)\s)*+{name}[\s{quote}]" for quote in "\"'"]
         return self._where("class", [*among, rf"{name}[\s>]"])
 
     def having(self, attribute: str, value: str) -> "Selector":
         """Those whose attribute is just the words of ``value``, in that order."""
-        words = r"\s++".join(value.split())
-        quoted = [rf"{quote}\s*+{words}\s*+{quote}" for quote in "\"'"]
+        words = r"\s+".join(value.split())
+        quoted = [rf"{quote}\s*{words}\s*{quote}" for quote in "\"'"]
         return self._where(attribute, quoted if " " in value else [*quoted, rf"{value}[\s>]"])
 
     def first(self, html: Column | str) -> Column:
         """The inside of the first match; null if there is none."""
-        return F.get(_extract_all(html, rf"\A{self._to_match}<{_TO_TAG_END}({self._inside})"), 0)
+        return F.get(_extract_all(html, rf"{self._to_first}{_REST_OF_TAG}({self._inside})"), 0)
 
     def outermost(self, html: Column | str) -> Column:
         """The insides of the matches that lie in no other match, such as the rows of one table."""
-        return _extract_all(html, rf"\G{self._to_match}<{_TO_TAG_END}({self._inside})")
+        return _extract_all(html, f"{self._start_tag}({self._inside})")
 
     def every(self, html: Column | str) -> Column:
         """The insides of all matches, nested ones too, in the order in which they start."""
-        return _extract_all(html, rf"\G{self._to_match}<{_TO_TAG_END}(?=({self._inside}))")
+        return _extract_all(html, f"{self._start_tag}(?=({self._inside}))")
 
     def attribute(self, html: Column | str, name: str) -> Column:
         """An attribute of the first match, still encoded; null if either is missing."""
-        return F.get(_extract_all(html, rf"\A{self._to_match}<{self.tag}{_to_value_of(name)}{_VALUE}"), 0)
+        return F.get(_extract_all(html, f"{self._to_first}{self.tag}{_to_value_of(name)}{_VALUE}"), 0)
 
     def cut_first(self, html: Column | str) -> Column:
         """The HTML without what the first match holds."""
-        return F.regexp_replace(html, rf"(?i)\A({self._to_match}<{_TO_TAG_END}){self._inside}", "$1")
+        return F.regexp_replace(html, f"(?i)({self._to_first}{_REST_OF_TAG}){self._inside}", "$1")
 
     def _where(self, attribute: str, forms: list[str]) -> "Selector":
         return Selector(self.tag, f"{_to_value_of(attribute)}(?-i:{'|'.join(forms)})")
 
     @property
-    def _to_match(self) -> str:
-        return f"(?:[^<]++|<(?!{self.tag}{self.after_name}))*+"
+    def _to_first(self) -> str:
+        return rf"\A{_up_to('<', self.tag + self.after_name)}<"
+
+    @property
+    def _start_tag(self) -> str:
+        return f"<(?={self.tag}{self.after_name}){_REST_OF_TAG}"
 
     @property
     def _inside(self) -> str:
         """Everything up to the end tag that belongs to this element and not to a nested one."""
         name = rf"{self.tag}[\s>]"
-        pattern = f"(?:[^<]++|<(?!/{name}))*+"
+        pattern = _up_to("<", f"/{name}")
         for _ in range(MAX_NESTING):
-            pattern = f"(?:[^<]++|<{name}{pattern}<?|<(?!/{name}))*+"
+            pattern = f"[^<]*(?:<(?:{name}{pattern}<?|(?!/{name}))[^<]*)*+"
         return pattern
 
 
 def strip_hidden(html: Column | str) -> Column:
-    """Remove all that may look like tags and is none: comments, scripts, styles, markup in attributes."""
-    return F.regexp_replace(html, f"(?i){_COMMENT}|{_SCRIPT_OR_STYLE}|{_VALUE_WITH_MARKUP}", "${kept}")
+    """Remove all that may look like tags and is none: comments, scripts, styles, markup in attributes.
+
+    Finding the last of these means reading every tag, so that is done only for pages that may have any.
+    """
+    thoroughly = F.regexp_replace(html, f"{_HIDDEN}|{_VALUE_WITH_MARKUP}", "${kept}")
+    return F.when(_holds(html, "=", _OPENS_MARKUP), thoroughly).otherwise(F.regexp_replace(html, _HIDDEN, ""))
 
 
-def class_names(html: Column | str) -> Column:
-    """The classes of all elements, each once per element that has it."""
-    values = _extract_all(html, rf"<[a-z][^\s/>]*+{_to_value_of('class')}{_VALUE}")
-    return F.flatten(F.transform(values, lambda value: F.array_distinct(F.split(value, r"\s+"))))
+def class_attributes(html: Column | str) -> Column:
+    """The value of every element's class attribute."""
+    return _extract_all(html, rf"<(?>[a-z][^\s/>]*){_to_value_of('class')}{_VALUE}")
 
 
 def texts_of(fragments: Column | str) -> Column:
@@ -123,8 +144,12 @@ def _decoded(text: Column) -> Column:
         )
         return F.coalesce(character, piece)
 
-    pieces = F.regexp_extract_all(text, F.lit(_TEXT_PIECE), 0)
-    return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
+    piece_by_piece = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TEXT_PIECE), 0), decode), "")
+    replaced = text
+    for entity, character in _USUAL_ENTITIES.items():
+        replaced = F.replace(replaced, F.lit(entity), F.lit(character))
+    has_others = _holds(text, "&", f"(?!{'|'.join(entity[1:] for entity in _USUAL_ENTITIES)})")
+    return F.when(~text.contains("&"), text).when(has_others, piece_by_piece).otherwise(replaced)
 
 
 def _named_characters() -> Column:

@@ -26,12 +26,19 @@ def squeeze(text: Column | str) -> Column:
 
 def without(text: Column | str, characters: str) -> Column:
     """Remove each of the characters wherever it stands."""
-    return F.translate(text, characters, "")
+    for character in characters:
+        text = F.replace(text, F.lit(character))
+    return text
 
 
 def plain_spaces(text: Column | str) -> Column:
     """Turn no-break spaces into spaces."""
-    return F.translate(text, NO_BREAK_SPACE, " ")
+    return F.replace(text, F.lit(NO_BREAK_SPACE), F.lit(" "))
+
+
+def words(text: Column | str) -> Column:
+    """The runs of text between ASCII white space. Unlike ``split``, this compiles its pattern only once."""
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
 def before(text: Column | str, mark: str) -> Column:
@@ -43,10 +50,10 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def words_to_null(text: Column | str, words: Sequence[str]) -> Column:
+def words_to_null(text: Column | str, null_words: Sequence[str]) -> Column:
     """Null where the whole text is one of the words that a source writes for "no value"."""
     text = as_column(text)
-    return F.when(~text.isin(*words), text)
+    return F.when(~text.isin(*null_words), text)
 
 
 def matches(text: Column | str, pattern: str) -> Column:

@@ -1,4 +1,4 @@
-"""Graph algorithms as loops of joins. Passes end in reliable checkpoints, so plans stay short."""
+"""Graph algorithms as loops of joins. Passes are written to the shared folder, so plans stay short."""
 
 from itertools import count
 
@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from ontime.operators.columns import stack
 from ontime.operators.lookup import attach
-from ontime.sources.scratch import materialize
+from ontime.sources.scratch import materialize, write_through
 
-_STEPS_PER_CHECKPOINT = 8
+_PASSES_PER_WRITE = 4
+_POWER_STEPS = 8
+
+
+def _end_pass(rows: DataFrame, number: int) -> DataFrame:
+    """A checkpoint is cheaper, but every few passes a written table has to reset the size estimate."""
+    return materialize(rows) if number % _PASSES_PER_WRITE else write_through(rows)
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -30,10 +36,10 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         draws = (F.expr(f"struct(xxhash64({end}, {seed}) AS draw, {end} AS node)") for end in ["source", "target"])
         moves = materialize(edges.groupBy("source").agg(F.min(F.least(*draws))["node"]))
         groups = _moved(groups, "group", moves)
-        if seed % _STEPS_PER_CHECKPOINT == 0:
-            groups = materialize(groups)
+        if seed % _PASSES_PER_WRITE == 0:
+            groups = write_through(groups)
         contracted = _moved(_moved(edges, "source", moves), "target", moves)
-        edges = materialize(contracted.where("source <> target").distinct())
+        edges = _end_pass(contracted.where("source <> target").distinct(), seed)
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -50,7 +56,7 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     roots = parents.where("parent IS NULL").selectExpr("node", "node AS root", "0 AS depth")
     state = parents.where("parent IS NOT NULL").selectExpr("node", "parent AS above", "1L AS steps", "true AS open")
     still_open = None
-    while True:
+    for number in count(1):
         ahead = state.toDF("above", "further", "further_steps", "further_open")
         looked_up = attach(state.where("open"), ahead, ["above"]).selectExpr(
             "node",
@@ -58,7 +64,7 @@ def trace_roots(parents: DataFrame) -> DataFrame:
             "steps + coalesce(further_steps, 0) AS steps",
             "coalesce(further_open, false) AS open",
         )
-        state = materialize(stack(state.where("NOT open"), looked_up).hint("rebalance", "node"))
+        state = _end_pass(stack(state.where("NOT open"), looked_up).hint("rebalance", "node"), number)
         were_open, still_open = still_open, state.where("open").count()
         if still_open in (0, were_open):
             settled = state.selectExpr("node", "if(open, NULL, above) AS root", "int(if(open, NULL, steps)) AS depth")
@@ -82,7 +88,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     last_residual, extrapolate = 1.0, True
     while True:
         series = materialize(_power_series(state, flows))
-        weights = _least_residual_weights(series) if extrapolate else [1.0] * _STEPS_PER_CHECKPOINT
+        weights = _least_residual_weights(series) if extrapolate else [1.0] * _POWER_STEPS
         gain = " + ".join(f"{weight!r}D * term_{at}" for at, weight in enumerate(weights))
         relief = " + ".join(f"{weight!r}D * (term_{at + 1} - term_{at})" for at, weight in enumerate(weights))
         state = series.selectExpr("node", f"mass + {gain} AS mass", f"term_0 + {relief} AS term_0")
@@ -90,22 +96,24 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         if residual is None or 2 * residual / (1 - damping) <= tolerance:
             return state.select("node", (F.col("mass") / F.lit(total)).alias("score"))
         # Plain power steps are sure to shrink the residual this much; extrapolation is kept while it does too.
-        extrapolate = extrapolate and residual <= last_residual * damping**_STEPS_PER_CHECKPOINT
+        extrapolate = extrapolate and residual <= last_residual * damping**_POWER_STEPS
         last_residual = residual
 
 
 def _power_series(state: DataFrame, flows: DataFrame) -> DataFrame:
     """Add ``term_1``, ``term_2`` and on: the residual ``term_0`` after one, two and more steps along the edges."""
-    for step in range(_STEPS_PER_CHECKPOINT):
+    for step in range(_POWER_STEPS):
         own = [F.expr(f"sum(if(share IS NULL, {name}, 0)) AS {name}") for name in state.columns[1:]]
         inflow = F.expr(f"sum(coalesce(share, 0) * term_{step}) AS term_{step + 1}")
-        state = flows.join(state, "node").groupBy("target").agg(*own, inflow).withColumnRenamed("target", "node")
+        # The state is already partitioned by node and the flows are shuffled once, so a step is one shuffle.
+        sent = flows.join(state.hint("shuffle_hash"), "node")
+        state = sent.groupBy("target").agg(*own, inflow).withColumnRenamed("target", "node")
     return state
 
 
 def _least_residual_weights(series: DataFrame) -> list[float]:
     """The weights for the terms that leave the smallest residual (reduced rank extrapolation)."""
-    size = _STEPS_PER_CHECKPOINT
+    size = _POWER_STEPS
     columns = [*(f"(term_{at} - term_{at + 1})" for at in range(size)), "term_0"]
     products = ", ".join(f"{left} * {right}" for left in columns[:size] for right in columns)
     gram = np.zeros((size, size + 1))
@@ -135,5 +143,5 @@ def best_shortest_paths(edges: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             return known
         known = stack(known, frontier)
-        if legs % _STEPS_PER_CHECKPOINT == 0:
+        if legs % _PASSES_PER_WRITE == 0:
             known = materialize(known.hint("rebalance", "source", "target"))

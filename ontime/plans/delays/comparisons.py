@@ -56,18 +56,17 @@ def rate_intervals(flights: DataFrame, confidence: float = 0.95, resamples: int
         (F.sum("late_flights") / F.sum("flights")).alias("late_rate"),
         F.sort_array(F.collect_list(F.struct("flights", "late_flights"))).alias("counts"),
     )
-    drawn_days = F.expr("transform(counts, (day, turn) -> counts[int(pmod(xxhash64(corp, resample, turn), days))])")
-    late, total = (
-        F.aggregate(f"drawn.{count}", F.lit(0.0), lambda so_far, day: so_far + day)
-        for count in ["late_flights", "flights"]
-    )
+    drawn = F.expr("counts[int(pmod(xxhash64(corp, resample, turn), days))]")
     tail = (1 - confidence) / 2
     return (
-        carriers.repartition(flights.sparkSession.sparkContext.defaultParallelism, "corp")
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("drawn", drawn_days)
+        carriers.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .repartition(flights.sparkSession.sparkContext.defaultParallelism, "corp", "resample")
+        .withColumn("turn", F.explode(F.sequence(F.lit(1), "days")))
+        .withColumn("drawn", drawn)
+        .groupBy("corp", "days", "late_rate", "resample")
+        .agg(F.expr("sum(drawn.late_flights) / sum(drawn.flights) AS rate"))
         .groupBy("corp", "days", "late_rate")
-        .agg(F.percentile(late / total, [tail, 1 - tail]).alias("bounds"))
+        .agg(F.percentile("rate", [tail, 1 - tail]).alias("bounds"))
         .selectExpr("corp", "days", "late_rate", "bounds[0] AS rate_low", "bounds[1] AS rate_high")
     )
 

@@ -51,13 +51,19 @@ def finished_flights(records: DataFrame) -> DataFrame:
 
 def with_landing_delay(flights: DataFrame, late_after: int = LATE_AFTER) -> DataFrame:
     """The flights whose landing delay is known, with that ``delay`` and ``is_late``."""
-    timed = flights.withColumn("delay", delay_at(LANDING)).where("delay IS NOT NULL")
-    return timed.withColumn("is_late", F.col("delay") > late_after)
+    return _judged(flights.withColumn("delay", delay_at(LANDING)), late_after)
 
 
 def timed_flights(records: DataFrame, late_after: int = LATE_AFTER) -> DataFrame:
-    """The input of most reports: finished flights with their landing ``delay`` and ``is_late``."""
-    return with_landing_delay(finished_flights(records), late_after)
+    """The input of most reports: finished flights with their landing ``delay`` and ``is_late``.
+
+    The delay is worked out first, so that the shuffle carries a number instead of two clocks.
+    """
+    return _judged(finished_flights(records.withColumn("delay", delay_at(LANDING))), late_after)
+
+
+def _judged(flights: DataFrame, late_after: int) -> DataFrame:
+    return flights.where("delay IS NOT NULL").withColumn("is_late", F.col("delay") > late_after)
 
 
 def with_all_delays(flights: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ WITH measured AS (
 )
 SELECT
     flight_type,
-    CASE WHEN km < 1500 THEN 'short' WHEN km < 4000 THEN 'medium' WHEN km >= 4000 THEN 'long' ELSE 'unknown' END AS band,
+    CASE
+        WHEN km < 1500 THEN 'short' WHEN km < 4000 THEN 'medium' WHEN km >= 4000 THEN 'long' ELSE 'unknown'
+    END AS band,
     count(*) AS flights, sum(late)::BIGINT AS late_flights, avg(late) AS late_rate, avg(km) AS mean_km
 FROM measured
 GROUP BY ALL

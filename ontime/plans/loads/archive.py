@@ -27,6 +27,12 @@ HISTORY_COLUMNS = ["source", "corp", *FILE_COLUMNS, "row_id", "sync", "flight_id
 _FILE_NAME = rf"(?:\A|/)([0-9]{{8}})_([^/]+){re.escape(LIST_FILE_SUFFIX)}\z"
 
 
+def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All files under a folder in the shape of the ``list_files`` table. A file's id is a hash of its path."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.selectExpr("xxhash64(path) AS file_id", "path AS file_path", "string(content) AS csv_text")
+
+
 def with_day_and_carrier(files: DataFrame) -> DataFrame:
     """Add ``dt`` and ``corp`` from the file name; both are null if it is not that of a day list."""
     dated = files.withColumn("dt", compact_date(F.regexp_extract("file_path", _FILE_NAME, 1)))

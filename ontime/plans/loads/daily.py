@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ontime.functions.clocks import compact_text, day_array, on_days
 from ontime.operators.columns import stack
-from ontime.operators.ordering import with_running_totals
 from ontime.plans.loads.dimensions import FIRST_LISTED, FindNew, NumberedTable
 from ontime.plans.loads.flights import LIST_LOADS
 from ontime.plans.loads.lists import prepare_lists
@@ -42,7 +41,8 @@ def input_days(run_date: Column | str) -> dict[str, Column]:
 def run_period(lists: DataFrame) -> DataFrame:
     """One row with the ``first`` and the ``last`` run date that have work because of these lists."""
     day = F.to_date("query_date")
-    return lists.agg(F.date_add(F.min(day), LIST_LAG_DAYS), F.date_add(F.max(day), DETAIL_LAG_DAYS)).toDF("first", "last")
+    first, last = F.date_add(F.min(day), LIST_LAG_DAYS), F.date_add(F.max(day), DETAIL_LAG_DAYS)
+    return lists.agg(first.alias("first"), last.alias("last"))
 
 
 def run_daily_loads(
@@ -59,31 +59,39 @@ def run_daily_loads(
     pending = sorted(asked - set(distinct_days(run_log.read(), "run_date")))
     for start in range(0, len(pending), dates_per_pass):
         run_dates = pending[start : start + dates_per_pass]
-        run_log.append(_log_entries(_run_pass(data_dir, warehouse, run_dates), run_dates))
+        run_log.append(_run_pass(data_dir, warehouse, run_dates))
         log.info("finished the runs from %s to %s", run_dates[0], run_dates[-1])
     return run_log.read()
 
 
 def _run_pass(data_dir: str, warehouse: Warehouse, run_dates: Sequence[date]) -> DataFrame:
-    """Commit all loads of the run dates. Returns counts that add up to the figures of each ``run_date``."""
+    """Commit all loads of the run dates, and return their log entries."""
     names = ["flight_list", "flight_info", "carriers", "airport_zones"]
     lists, records, carriers, zones = read_tables(warehouse.spark, data_dir, *names)
     prepared = prepare_lists(lists.where(on_days("query_date", _days_before(run_dates, LIST_LAG_DAYS))), carriers)
+    each_run_date = F.explode(day_array(run_dates))
 
     def extend(numbered: NumberedTable, find_new: FindNew) -> DataFrame:
         table = numbered.open(warehouse, data_dir)
         table.append(find_new(table.read(), prepared))
-        brought = F.count("*").alias(f"new_{numbered.name}")
-        return table.read().groupBy(_run_date(FIRST_LISTED, LIST_LAG_DAYS)).agg(brought)
+        intakes = table.read().groupBy(F.date_add(FIRST_LISTED, LIST_LAG_DAYS).alias("loaded_on")).count()
+        return intakes.withColumn("run_date", each_run_date).selectExpr(
+            "run_date",
+            f"if(loaded_on = run_date, count, 0) AS new_{numbered.name}",
+            f"if(loaded_on > run_date, 0, count) AS {numbered.name}",
+        )
 
     loaded = run_together(
         warehouse.spark,
         *(partial(extend, *load) for load in LIST_LOADS),
         partial(_convert_days, records, zones, _days_before(run_dates, DETAIL_LAG_DAYS), warehouse),
     )
-    configured = carriers.agg(F.count("*").alias("configured")).withColumn("run_date", F.explode(day_array(run_dates)))
-    polled = prepared.groupBy(_run_date("dt", LIST_LAG_DAYS)).agg(F.count_distinct("corp").alias("polled"))
-    return stack(*loaded, configured, polled)
+    configured = carriers.agg(F.count("*").alias("configured")).withColumn("run_date", each_run_date)
+    polled = prepared.groupBy(_run_date(LIST_LAG_DAYS)).agg(F.count_distinct("corp").alias("polled"))
+    counts = stack(*loaded, configured, polled)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns if name != "run_date")
+    entries = counts.groupBy("run_date").agg(*sums)
+    return entries.withColumns({"missing_carriers": F.expr("configured - polled"), **input_days("run_date")})
 
 
 def _convert_days(records: DataFrame, zones: DataFrame, days: Sequence[date], warehouse: Warehouse) -> DataFrame:
@@ -98,24 +106,15 @@ def _convert_days(records: DataFrame, zones: DataFrame, days: Sequence[date], wa
     )
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in UTC_COLUMNS))
     sizes = F.count("*").alias("utc_records"), F.count_if(complete).alias("utc_complete")
-    return table.read(days).groupBy(_run_date("dt", DETAIL_LAG_DAYS)).agg(*sizes)
-
-
-def _log_entries(counts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns if name != "run_date")
-    per_date = counts.groupBy("run_date").agg(*sums)
-    # The rows that a table began with have no date; they sort first and so start its running size.
-    sized = with_running_totals(per_date, [], ["run_date"], {name: F.col(f"new_{name}") for name in _SIZES})
-    entries = sized.where(on_days("run_date", run_dates))
-    return entries.withColumns({"missing_carriers": F.expr("configured - polled"), **input_days("run_date")})
+    return table.read(days).groupBy(_run_date(DETAIL_LAG_DAYS)).agg(*sizes)
 
 
 def _days_before(run_dates: Sequence[date], lag: int) -> list[date]:
     return [run_date - timedelta(days=lag) for run_date in run_dates]
 
 
-def _run_date(day: str, lag: int) -> Column:
-    return F.date_add(day, lag).alias("run_date")
+def _run_date(lag: int) -> Column:
+    return F.date_add("dt", lag).alias("run_date")
 
 
 def daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:

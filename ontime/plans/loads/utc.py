@@ -3,12 +3,13 @@
 An abbreviation alone never decides the zone: CST is Taipei at one airport and Chicago at another.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.functions.clocks import clock_minutes, local_time, page_date, to_utc
+from ontime.functions.clocks import clock_hour, is_zone, minute_number, page_date, time_of_minute, utc_minute
 from ontime.operators.columns import drop_columns, unfold
 from ontime.operators.dedup import drop_copies
 from ontime.session import run_together
@@ -48,17 +49,28 @@ LOCAL_COLUMNS = [name for end in ENDS for name in [end.date, end.abbrev, *end.cl
 
 
 def with_zones(records: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add ``departure_zone`` and ``arrival_zone``: what each abbreviation means at its airport, or null."""
+    """Add ``departure_zone`` and ``arrival_zone``: what each abbreviation means at its airport, or null.
+
+    A zone that the JVM does not know counts as unknown, instead of failing the conversion.
+    """
+    zones = zones.where(is_zone("zone_id"))
     for end in ENDS:
         meanings = zones.select("airport_code", "abbrev", "zone_id").toDF(end.airport, end.abbrev, end.zone)
         records = records.join(meanings, [end.airport, end.abbrev], "left").select(*records.columns, end.zone)
     return records
 
 
-def with_utc_times(zoned: DataFrame) -> DataFrame:
-    """Add ``UTC_COLUMNS`` to records with zones. Both clocks of an end take that end's date."""
-    local = {name: local_time(end.date, clock) for end in ENDS for name, clock in end.clocks.items()}
-    return zoned.withColumns(local).withColumns({name: to_utc(name, end.zone) for end in ENDS for name in end.clocks})
+def with_utc_minutes(zoned: DataFrame, names: Sequence[str] = UTC_COLUMNS) -> DataFrame:
+    """Add some of ``UTC_COLUMNS``, as minutes since 1970. Both clocks of an end take that end's date."""
+    ends = {name: end for end in ENDS for name in end.clocks if name in names}
+    local = zoned.withColumns({name: minute_number(end.date, end.clocks[name]) for name, end in ends.items()})
+    return local.withColumns({name: utc_minute(name, end.zone) for name, end in ends.items()})
+
+
+def with_airborne_span(records: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the real ``takeoff`` and ``landing`` as UTC minutes since 1970."""
+    names = {"departure_actual_utc": "takeoff", "arrival_actual_utc": "landing"}
+    return with_utc_minutes(with_zones(records, zones), list(names)).withColumnsRenamed(names)
 
 
 def arrived(records: DataFrame) -> DataFrame:
@@ -68,7 +80,8 @@ def arrived(records: DataFrame) -> DataFrame:
 
 def convert_to_utc(records: DataFrame, zones: DataFrame) -> DataFrame:
     """Each arrived record once, with four UTC times in the place of its local dates, clocks and zones."""
-    converted = with_utc_times(with_zones(drop_copies(arrived(records), "record_id"), zones))
+    minutes = with_utc_minutes(with_zones(drop_copies(arrived(records), "record_id"), zones))
+    converted = minutes.withColumns({name: time_of_minute(name) for name in UTC_COLUMNS})
     return drop_columns(converted, [*LOCAL_COLUMNS, *(end.zone for end in ENDS), "fetched_at"])
 
 
@@ -79,7 +92,7 @@ def conversion_errors(records: DataFrame, zones: DataFrame) -> DataFrame:
         checks[end.date] = [F.when(F.isnull(page_date(end.date)), "bad_date"), end.date]
         checks[end.abbrev] = [F.when(F.isnull(end.zone), "unknown_zone"), end.abbrev]
         for clock in end.clocks.values():
-            checks[clock] = [F.when(F.isnull(clock_minutes(clock)), "bad_clock"), clock]
+            checks[clock] = [F.when(F.isnull(clock_hour(clock)), "bad_clock"), clock]
     zoned = with_zones(arrived(records), zones)
     findings = unfold(zoned, ["record_id", "corp", "dt"], "column_name", ["problem", "value"], checks)
     return findings.where("problem IS NOT NULL").distinct()

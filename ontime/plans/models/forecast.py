@@ -26,11 +26,14 @@ def with_forecast(coming: DataFrame, past: DataFrame) -> DataFrame:
     weighted = past.withColumns({"weight": F.pow(0.5, age / HALF_LIFE_DAYS), "weekday": F.weekday("dt")})
     late, flights = F.expr("sum(weight * late_flights)"), F.expr("sum(weight * flights)")
     overall = F.lit(weighted.agg(F.coalesce(late / flights, F.lit(0.5))).first()[0])
-    carriers = weighted.groupBy("corp").agg(((late + PRIOR_FLIGHTS * overall) / (flights + PRIOR_FLIGHTS)).alias("level"))
+    level = (late + PRIOR_FLIGHTS * overall) / (flights + PRIOR_FLIGHTS)
     weeks = F.count_distinct("dt")
     surplus = (F.try_divide(late, flights * overall) - 1) * weeks / (weeks + PRIOR_WEEKS)
-    weekdays = weighted.groupBy("weekday").agg(surplus.alias("surplus"))
-    known = coming.withColumn("weekday", F.weekday("dt")).join(carriers, "corp", "left").join(weekdays, "weekday", "left")
+    known = (
+        coming.withColumn("weekday", F.weekday("dt"))
+        .join(weighted.groupBy("corp").agg(level.alias("level")), "corp", "left")
+        .join(weighted.groupBy("weekday").agg(surplus.alias("surplus")), "weekday", "left")
+    )
     forecast = F.least(F.coalesce("level", overall) * (1 + F.zeroifnull("surplus")), F.lit(1.0))
     return known.select(*coming.columns, forecast.alias("forecast_rate"))
 

@@ -45,7 +45,9 @@ def fit_buffer_model(past: DataFrame, safety: float) -> PipelineModel:
     """A model of ``buffer_minutes``, the delay that a share ``safety`` of such flights stays within.
 
     A single flight number has too few flights to show its own tail. Its mean excess over the median delay is
-    far steadier, so that is learned as a scale, and one factor for all flights turns scales into buffers.
+    far steadier, so that is learned as a scale, and one factor for all flights turns scales into buffers. The
+    factor that just covers the flights learned from is optimistic, so it is never below the one that gives an
+    average flight the overall buffer.
     """
     points = past.agg(F.percentile("delay", [0.5, safety])).first()[0]
     if points is None:
@@ -54,8 +56,8 @@ def fit_buffer_model(past: DataFrame, safety: float) -> PipelineModel:
     excess = F.col("delay") - median
     stages = fit_means(past, PLANNED_TRAITS, _clipped(excess, 0, overall - median))
     scale = f"greatest(prediction, {_MIN_SCALE})"
-    scaled = PipelineModel(stages).transform(past)
-    factor = scaled.agg(F.percentile_approx(excess / F.expr(scale), safety)).first()[0]
+    factors = F.percentile_approx(excess / F.expr(scale), safety), (overall - median) / F.avg(F.expr(scale))
+    factor = PipelineModel(stages).transform(past).agg(F.greatest(*factors)).first()[0]
     return PipelineModel([*stages, _formula(f"{median!r}D + {factor!r}D * {scale} AS buffer_minutes")])
 
 

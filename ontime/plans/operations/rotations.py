@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.functions.clocks import MINUTES_PER_DAY, minute_of, time_of_minute
+from ontime.functions.clocks import MINUTES_PER_DAY, time_of_minute
 from ontime.operators.columns import unfold
 from ontime.operators.graph import trace_roots
 from ontime.operators.ordering import with_previous, with_running_totals
 from ontime.plans.delays.flights import DESTINATION, LATE_AFTER, ORIGIN, ROUTE, delay_at, read_flights
-from ontime.plans.loads.utc import with_utc_times, with_zones
+from ontime.plans.loads.utc import with_airborne_span
 from ontime.plans.operations.knock_on import MIN_GROUND_MINUTES, STATION
 from ontime.schemas import LANDING, TAKEOFF
 from ontime.sources.scratch import materialize
@@ -27,14 +27,9 @@ def chain_rotations(flights: DataFrame, zones: DataFrame, late_after: int = LATE
     took off late after the aircraft had landed with less than the needed time left. A flight whose type, times
     or zones are unknown is a rotation of its own.
     """
-    times = {
-        "takeoff": minute_of("departure_actual_utc"),
-        "landing": minute_of("arrival_actual_utc"),
-        "takeoff_delay": delay_at(TAKEOFF),
-        "landing_delay": delay_at(LANDING),
-    }
     described = ["link", "corp", "flight_type", "flight_no", *ROUTE]
-    legs = materialize(with_utc_times(with_zones(flights, zones)).withColumns(times).select(*described, *times))
+    delays = delay_at(TAKEOFF).alias("takeoff_delay"), delay_at(LANDING).alias("landing_delay")
+    legs = materialize(with_airborne_span(flights, zones).select(*described, "takeoff", "landing", *delays))
     linked = materialize(legs.join(_turnarounds(legs), "link", "left"))
     traced = trace_roots(linked.selectExpr("link AS node", "previous_link AS parent"))
     placed = linked.join(traced.selectExpr("node AS link", "root AS rotation", "depth + 1 AS leg"), "link")

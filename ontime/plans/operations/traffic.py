@@ -6,7 +6,7 @@ Movements are counted per minute or hour before any window runs, so a hub costs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ontime.functions.clocks import MINUTES_PER_DAY, minute_of, minutes_between, time_of_minute
+from ontime.functions.clocks import MINUTES_PER_DAY, minutes_between, time_of_minute
 from ontime.operators.columns import unfold
 from ontime.operators.lookup import attach
 from ontime.operators.percentiles import FREQUENCY, histogram, histogram_percentile
@@ -20,7 +20,7 @@ from ontime.plans.delays.flights import (
     read_flights,
     takeoff_minute,
 )
-from ontime.plans.loads.utc import with_utc_times, with_zones
+from ontime.plans.loads.utc import with_airborne_span
 from ontime.schemas import TAKEOFF
 from ontime.sources.scratch import materialize
 from ontime.sources.tables import read_table
@@ -78,10 +78,8 @@ def traffic_before_takeoff(flights: DataFrame, minutes: int = 60) -> DataFrame:
 
 def airborne_peaks(flights: DataFrame, zones: DataFrame) -> DataFrame:
     """Per carrier and UTC day: the most flights in the air at once, when that first was, and all minutes flown."""
-    spans = with_utc_times(with_zones(flights, zones)).select(
-        "corp", minute_of("departure_actual_utc").alias("up"), minute_of("arrival_actual_utc").alias("down")
-    )
-    up, down, day_start = F.col("up"), F.col("down"), F.col(BLOCK) * MINUTES_PER_DAY
+    spans = with_airborne_span(flights, zones)
+    up, down, day_start = F.col("takeoff"), F.col("landing"), F.col(BLOCK) * MINUTES_PER_DAY
     plausible = (down - up).between(1, MINUTES_PER_DAY)
     edges = {1: [F.greatest(up, day_start)], -1: [F.least(down, day_start + MINUTES_PER_DAY)]}
     levels = (

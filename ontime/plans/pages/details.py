@@ -1,11 +1,14 @@
 """Detail pages: the planned and real times of one flight, and what else the site knows about it."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.functions.clocks import bare_time_text, split_clock_and_zone
-from ontime.functions.markup import Selector, class_names, texts_of
-from ontime.functions.text import before, empty_to_null, plain_spaces, squeeze, trim, without
+from ontime.functions.markup import Selector, class_attributes, texts_of
+from ontime.functions.text import before, empty_to_null, plain_spaces, squeeze, trim, without, words
 from ontime.operators.columns import unfold, with_costly_column
 from ontime.operators.lookup import flag_rows_in
 from ontime.plans.pages.reading import BODY, with_body, with_texts
@@ -88,7 +91,7 @@ def with_summary(pages: DataFrame) -> DataFrame:
 
 def mentions_gate(body: Column | str) -> Column:
     """Whether the page has the layout with gate times, which only its wording tells."""
-    return F.exists(texts_of(_DIV.outermost(body)), lambda text: text.rlike("|".join(GATE_WORDS)))
+    return F.exists(texts_of(_DIV.outermost(body)), lambda text: reduce(or_, map(text.contains, GATE_WORDS)))
 
 
 def with_times(pages: DataFrame) -> DataFrame:
@@ -172,7 +175,8 @@ def extract_labels(pages: DataFrame) -> DataFrame:
 def count_watched_classes(pages: DataFrame) -> DataFrame:
     """Per fetch day and watched class: how many elements have it, and how many pages lack it."""
     fetched = with_body(pages.where("html IS NOT NULL"))
-    classes = fetched.select(F.to_date("fetched_at").alias("dt"), class_names(BODY).alias("classes"))
+    per_element = F.transform(class_attributes(BODY), lambda names: F.array_distinct(words(names)))
+    classes = fetched.select(F.to_date("fetched_at").alias("dt"), F.flatten(per_element).alias("classes"))
     counts = {name: [F.size("classes") - F.size(F.array_remove("classes", name))] for name in WATCHED_CLASSES}
     pages_without = F.count_if(F.col("elements") == 0)
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ontime.functions.hours import hours_of_list
 from ontime.functions.markup import strip_hidden, text_of
 from ontime.functions.text import empty_to_null, matches, without, words_to_null
-from ontime.operators.columns import with_costly_column
+from ontime.operators.columns import spread, with_costly_column
 from ontime.operators.dedup import keep_first
 from ontime.plans.places.opening_hours import flag_malformed
 from ontime.schemas import DATE, DOUBLE, LONG, schema_of
@@ -49,7 +49,7 @@ _SECONDS_PER_DAY = 86400
 
 def with_results(lookups: DataFrame) -> DataFrame:
     """Add ``answered``, whether a found place came back as a JSON object, and that object's ``result``."""
-    found = lookups.withColumn("place_id", words_to_null("place_id", NO_PLACE_IDS))
+    found = spread(lookups, "lookup_id").withColumn("place_id", words_to_null("place_id", NO_PLACE_IDS))
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unfitting"}
     parsed = with_costly_column(found, "answer", F.from_json("response", ANSWER, options))
     # Text that does not fit the schema is parsed again, to tell a field of the wrong type from broken JSON.

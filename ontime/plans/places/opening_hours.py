@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.functions.hours import day_periods, entry_value, hours_of_list, hours_of_number, list_from_text
+from ontime.operators.columns import spread
 from ontime.sources.tables import read_table
 
 
@@ -27,12 +28,13 @@ def weekly_hours(places: DataFrame) -> DataFrame:
     """Add ``hours`` per week and ``malformed``, from whichever form the opening hours have."""
     from_number = F.when(F.col("form") != "text", hours_of_number("hours_number"))
     hours = F.when(F.isnotnull("entries"), hours_of_list("entries")).otherwise(from_number)
-    return flag_malformed(with_entries(places).withColumn("hours", hours), "hours").drop("entries")
+    return flag_malformed(with_entries(spread(places, "entry_id")).withColumn("hours", hours), "hours").drop("entries")
 
 
 def opening_periods(places: DataFrame) -> DataFrame:
     """One row per period of each listed day, with start, end and length; those are null if it is unreadable."""
-    days = places.select("entry_id", F.posexplode(F.transform("weekday_text", entry_value)).alias("day", "value"))
+    values = F.posexplode(F.transform("weekday_text", entry_value)).alias("day", "value")
+    days = spread(places, "entry_id").select("entry_id", values)
     periods = days.select("entry_id", "day", F.posexplode(day_periods(F.col("value"))).alias("at", "period"))
     return periods.selectExpr(
         "entry_id",

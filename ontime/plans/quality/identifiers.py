@@ -1,6 +1,6 @@
 """The ids of the stored tables: gaps in their sequences, and airports that got several."""
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,23 +14,27 @@ from ontime.operators.ordering import with_previous
 from ontime.plans.loads.flights import LIST_LOADS
 from ontime.plans.loads.lists import airport_ends
 from ontime.schemas import AIRPORT_COLUMNS
-from ontime.session import run_together
 from ontime.sources.tables import read_table, read_tables
 from ontime.sources.warehouse import Warehouse
 
 
-def audit_ids(name: str, stored: DataFrame, ids: IdFormat) -> DataFrame:
-    """One row about a table's ids: the largest number, the unused ones below it, and the next free id."""
-    numbers = stored.select(F.zeroifnull(id_number(ids.column)).alias("number"))
-    gap = F.expr("greatest(number - coalesce(previous, 0) - 1, 0)")
-    audit = with_previous(numbers, [], ["number"], "number", "previous").agg(
-        F.lit(name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.zeroifnull(F.max("number")).alias("max_number"),
-        F.zeroifnull(F.sum(gap)).alias("unused_numbers"),
-        F.zeroifnull(F.max(gap)).alias("longest_gap"),
+def audit_ids(tables: Mapping[str, tuple[DataFrame, IdFormat]]) -> DataFrame:
+    """One row about the ids of each named table: the largest number, the unused ones below it, the next free id."""
+    parts, next_ids = [], []
+    for name, (stored, ids) in tables.items():
+        # An extra zero starts each sequence, which also gives an empty table its row.
+        numbers = stored.select(F.zeroifnull(id_number(ids.column))).union(stored.sparkSession.range(0, 1, 1, 1))
+        parts.append(numbers.toDF("number").withColumn("table_name", F.lit(name)))
+        next_ids.append(F.when(F.col("table_name") == name, ids.spell(F.max("number").cast("decimal(20)") + 1)))
+    ordered = with_previous(stack(*parts), ["table_name"], ["number"], "number", "previous")
+    gap = F.expr("greatest(number - previous - 1, 0)")
+    return ordered.groupBy("table_name").agg(
+        F.count("previous").alias("row_count"),
+        F.max("number").alias("max_number"),
+        F.sum(gap).alias("unused_numbers"),
+        F.max(gap).alias("longest_gap"),
+        F.coalesce(*next_ids).alias("next_id"),
     )
-    return audit.withColumn("next_id", ids.spell(F.col("max_number").cast("decimal(20)") + 1))
 
 
 def airport_id_mapping(airports: DataFrame) -> DataFrame:
@@ -54,11 +58,8 @@ def publish_airport_merges(airports: DataFrame, lists: DataFrame, warehouse: War
 
 def id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in the id sequences of the stored airports, routes and flights, and the next free ids."""
-    audits = (
-        partial(audit_ids, table.earlier_loads, read_table(spark, data_dir, table.earlier_loads), table.ids)
-        for table, _ in LIST_LOADS
-    )
-    return stack(*run_together(spark, *audits))
+    formats = {table.earlier_loads: table.ids for table, _ in LIST_LOADS}
+    return audit_ids({name: (read_table(spark, data_dir, name), ids) for name, ids in formats.items()})
 
 
 def airport_id_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     nulls_in_row = F.expr(" + ".join(f"int({name} IS NULL)" for name in columns))
     counted = rows.withColumn("one_null", nulls_in_row == 1)
     cells = unfold(counted, ["one_null"], "column_name", ["value"], {name: [name] for name in columns})
-    values = cells.groupBy("column_name", "value").agg(F.expr("count(*) AS uses"), F.expr("count_if(one_null) AS alone"))
+    uses = F.count("*").alias("uses"), F.count_if("one_null").alias("alone")
+    values = cells.groupBy("column_name", "value").agg(*uses)
     counts = {
         "row_count": F.sum("uses"),
         "nulls": F.expr("sum(uses) FILTER (WHERE value IS NULL)"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.functions.clocks import local_time, page_date, to_utc
+from ontime.functions.clocks import local_time, minute_number, page_date, time_of_minute, utc_minute
 from ontime.operators.columns import drop_columns
 from ontime.operators.dedup import drop_copies
 from ontime.plans.delays.flights import DELAY_COLUMNS, finished_records, with_all_delays
@@ -52,9 +52,13 @@ def abbreviation_meanings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_takeoffs_in_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's local take-off and its zone beside the UTC time that they give."""
-    local = local_time("departure_date", "departure_time_actual").alias("takeoff_local")
-    takeoffs = _zoned_records(spark, data_dir).select("record_id", "departure_zone", local)
-    return takeoffs.withColumn("takeoff_utc", to_utc("takeoff_local", "departure_zone"))
+    local = minute_number("departure_date", "departure_time_actual")
+    return _zoned_records(spark, data_dir).select(
+        "record_id",
+        "departure_zone",
+        time_of_minute(local).alias("takeoff_local"),
+        time_of_minute(utc_minute(local, "departure_zone")).alias("takeoff_utc"),
+    )
 
 
 def records_without_local_times(spark: SparkSession, data_dir: str) -> DataFrame:

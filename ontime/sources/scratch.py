@@ -29,3 +29,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_through(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a written table, for results that are joined again and again in a loop.
+
+    A checkpoint inherits the planner's size estimate, and each join multiplies estimates, so after some passes
+    merely computing them would take longer than the job. Files have their real size.
+    """
+    folder = fresh_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

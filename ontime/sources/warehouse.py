@@ -22,6 +22,7 @@ from ontime.sources.scratch import fresh_folder
 from ontime.sources.tables import UnknownTableError
 
 _DAY_FOLDER = "day"
+_MAX_QUARANTINE_FOLDERS = 32
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
@@ -85,6 +86,10 @@ class StoredTable:
         """Replace the days by what ``merge`` makes of their stored rows and the new ones together."""
         self.replace_days(merge(self.read(days).select(*rows.columns).unionByName(rows)), days, **notes)
 
+    def compact(self) -> None:
+        """Rewrite the many small folders that appends leave behind as one."""
+        self.replace(self.read() if self.day is not None else self.read().hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
         """Folders that only earlier versions or stopped runs refer to, for a retention job to clear."""
         folders = [f"{self.path}/data/{name}" for name in filesystem.names_in(self.spark, f"{self.path}/data")]
@@ -147,4 +152,7 @@ class Warehouse:
 
     def quarantine(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Set unusable input aside in the table ``quarantine/<name>``, each key once however often it comes."""
-        self.table(f"quarantine/{name}", rows.schema).add_missing(rows, keys)
+        table = self.table(f"quarantine/{name}", rows.schema)
+        table.add_missing(rows, keys)
+        if len(table.folders) > _MAX_QUARANTINE_FOLDERS:
+            table.compact()

@@ -22,12 +22,11 @@ def replay(spark: SparkSession, folder: str, table: str, columns: Sequence[str],
     """A stored input table as a stream of about ``batches`` batches, to fill a job's tables from history.
 
     A table of many files is streamed where it lies. Of a table with too few, the needed ``columns`` are first
-    copied into smaller files, a few for each batch.
+    copied into a few files per batch, cut by order of arrival.
     """
     rows, source = read_table(spark, folder, table), table_path(folder, table)
     if len(rows.inputFiles()) < max(batches, 2):
-        source = fresh_folder(spark, "replay")
-        rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-        rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(source)
+        source, files = fresh_folder(spark, "replay"), batches * spark.sparkContext.defaultParallelism
+        rows.repartitionByRange(files, rows.columns[0]).select(*columns).write.parquet(source)
         rows = spark.read.schema(rows.schema).parquet(source)
     return read_arrivals(spark, source, table, math.ceil(len(rows.inputFiles()) / batches))

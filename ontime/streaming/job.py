@@ -61,7 +61,8 @@ class StreamJob(ABC):
 
 def touched_days(table: StoredTable, changes: DataFrame) -> list[date]:
     """The days on which a table holds the links of the changes, and those on which the changes fall."""
-    return distinct_days(stack(rows_in(table.read(), changes, ["link"]), changes), table.day)
+    holders = [rows_in(table.read(), changes, ["link"])] if table.folders else []
+    return distinct_days(stack(*holders, changes), table.day)
 
 
 def upsert(table: StoredTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:

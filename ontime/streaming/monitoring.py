@@ -19,7 +19,12 @@ SESSION_GAP = timedelta(minutes=90)
 
 SIGHTINGS = schema_of(("row_id", LONG), "corp", ("query_date", TIMESTAMP), "link")
 WINDOW_COUNTS = schema_of(
-    "corp", ("window_start", TIMESTAMP), ("window_end", TIMESTAMP), ("sightings", LONG), ("polls", LONG), ("links", LONG)
+    "corp",
+    ("window_start", TIMESTAMP),
+    ("window_end", TIMESTAMP),
+    ("sightings", LONG),
+    ("polls", LONG),
+    ("links", LONG),
 )
 DETAIL_STATUSES = schema_of("link", ("first_seen", TIMESTAMP), ("finished_at", TIMESTAMP), "status")
 COUNTED_ROWS = schema_of(("row_id", LONG), ("query_date", TIMESTAMP))

@@ -32,6 +32,7 @@ ZONES = [
     ("LAX", "CDT", "America/Los_Angeles"),
     ("LAX", "PST", "America/Los_Angeles"),
 ]
+DISTANCES = ["1500 km", "1,499 公里", "\u00a0932 mi", "4000 km\n", "5  km", "km", "", None]
 BAD_CLOCKS = [None, "", "24:00", "9:05", "12:60", "12:30\n", " 12:30", "１２:３０", "--:--"]
 BAD_DATES = [None, "", "今天", "2025年 02月 30日", "2025年 11月  2日", "2025年 13月 1日", "2025年 11月 02日x"]
 
@@ -76,7 +77,7 @@ def _records(random: Random) -> list[dict]:
             "flight_no": random.choice(["A1", "A1", "A1", "a1", "B2", "C3", "", None, f"R{random.randrange(40)}"]),
             "flight_type": flight_type,
             "flight_company": "Air & Co",
-            "fly_distance": random.choice(["1500 km", "1,499 公里", "\u00a0932 mi", "4000 km\n", "5  km", "km", "", None]),
+            "fly_distance": random.choice(DISTANCES),
             "departure_airport_code": random.choice(["HUB", "HUB", "HUB", "TPE", "LAX", "", None]),
             "arrival_airport_code": random.choice(["HUB", "HUB", "HUB", "TPE", "LAX", "END", None]),
             "departure_timezone": random.choice(["CST", "CST", "CDT", "PST", "cst", None]),
@@ -178,7 +179,12 @@ def awkward_tables() -> dict[str, list[dict]]:
         "flight_list": _sightings(random),
         "flight_info": _records(random),
         "list_pages": [
-            {"page_id": number, **random.choice(polls), "page_offset": random.choice(offsets), "html": list_page(random)}
+            {
+                "page_id": number,
+                **random.choice(polls),
+                "page_offset": random.choice(offsets),
+                "html": list_page(random),
+            }
             for number in range(120)
         ],
         "detail_pages": [
@@ -197,7 +203,8 @@ def awkward_tables() -> dict[str, list[dict]]:
             for number, flight_id in enumerate(flight_ids)
         ],
         "stored_airports": [
-            dict(zip(["apt_id", "airport", "code_1", "code_2"], [apt_id, *airport])) for apt_id, airport in airports.items()
+            dict(zip(["apt_id", "airport", "code_1", "code_2"], [apt_id, *airport]))
+            for apt_id, airport in airports.items()
         ],
         "stored_routes": [{"arl_id": f"ARL00{number}", **route} for number, route in enumerate(routes[:2])],
         "carriers": [

@@ -12,6 +12,8 @@ TEXTS = [
     "first \n second,\tthird",
     "",
 ]
+CODES = ["(HUB / XHUB)"] * 6 + ["( LONE\u00a0)", "(A / B / C)", "(A &sol; )", "()", "(<a>A/B</a>)"]
+IDLE_ATTRIBUTES = ["", "", "hidden", "data-class='flightPageData'", 'title="a>b class=flightPageData dir=ltr"']
 DECOYS = [
     "<!-- <div class='flightPageIdent'><h1>gate</h1></div> </td></span> - -->",
     "<script>if (a<b) navigate('</div><tr><td>gate</td></tr>');</script>",
@@ -23,7 +25,7 @@ DECOYS = [
 
 
 def element(random: Random, tag: str, inside: str, **attributes: str) -> str:
-    parts = [random.choice(["", "", "hidden", "data-class='flightPageData'", 'title="a>b class=flightPageData dir=ltr"'])]
+    parts = [random.choice(IDLE_ATTRIBUTES)]
     for name, value in attributes.items():
         quote = random.choice(['"', '"', "'", "" if value.isalnum() else '"'])
         parts.append(f"{random.choice([name, name.lower()])}{random.choice(['=', '=', ' = '])}{quote}{value}{quote}")
@@ -42,16 +44,18 @@ def list_page(random: Random) -> str | None:
         return _mostly(random, element(random, name, inside, **attributes))
 
     def airport():
-        codes = random.choice(["(HUB / XHUB)"] * 6 + ["( LONE\u00a0)", "(A / B / C)", "(A &sol; )", "()", "(<a>A/B</a>)"])
+        codes = random.choice(CODES)
         name, codes = random.choice(TEXTS), tag("span", codes, CLASS="hint", DIR="ltr")
         labels = random.choice([tag("span", name, DIR="ltr") + codes] * 5 + [tag("span", name + codes, DIR="ltr")])
         return tag("span", tag("span", "no", DIR="rtl") + labels)
 
     def row():
-        href = random.choice([{"HREF": f"/f/{random.randrange(25)}?a=1&amp;b=2"}] * 8 + [{"HREF": "x"}, {"HREF": ""}, {}])
+        usual = {"HREF": f"/f/{random.randrange(25)}?a=1&amp;b=2"}
+        href = random.choice([usual] * 8 + [{"HREF": "x"}, {"HREF": ""}, {}])
         inner_table = element(random, "table", "<tr><td>nested</td></tr>") if random.random() < 0.1 else ""
         number = tag("span", tag("a", random.choice(TEXTS), **href) + tag("a", "leg", HREF="/leg"))
-        cells = [number + inner_table, tag("span", tag("span", "") + tag("a", random.choice(TEXTS))), airport(), airport()]
+        aircraft = tag("span", tag("span", "") + tag("a", random.choice(TEXTS)))
+        cells = [number + inner_table, aircraft, airport(), airport()]
         return element(random, "tr", "".join(tag("td", cell) for cell in cells))
 
     rows = "<tr><th>Carrier</th></tr><tr></tr>" + "".join(row() for _ in range(random.randrange(8)))
@@ -76,14 +80,15 @@ def detail_page(random: Random) -> str | None:
         return random.choice([*usual, "", " (none)", "--:-- CST", clock, f"{clock}  CST"])
 
     def block(heading):
-        real = tag("div", "flightPageDataActualTimeText", random.choice(["{}", "<div><span>{}</span></div>"]).format(time()))
-        parts = [real, f"<div>planned <span>{time()}</span></div>"]
+        real = random.choice(["{}", "<div><span>{}</span></div>"]).format(time())
+        parts = [tag("div", "flightPageDataActualTimeText", real), f"<div>planned <span>{time()}</span></div>"]
         return tag("div", "flightPageDataTimesChild", f"<div>{heading}</div>" + "".join(random.sample(parts, 2)))
 
     def fact():
         label = random.choice(["距離", "距離", " 距離", "機型", "two \n words", "two&nbsp;words", ""])
         value = random.choice([text(), f"<div>real: <span>\n\t1,2{random.randrange(99)} 公里\n</span></div> {text()}"])
-        return tag("div", "flightPageDataRow", tag("div", "flightPageDataLabel", label) + tag("div", "flightPageData", value))
+        inside = tag("div", "flightPageDataLabel", label) + tag("div", "flightPageData", value)
+        return tag("div", "flightPageDataRow", inside)
 
     def end(class_name, city):
         return tag("div", class_name, tag("span", "displayFlexElementContainer", text()) + tag("span", city, text()))

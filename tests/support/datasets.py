@@ -54,7 +54,10 @@ class Dataset:
         return pq.read_table(table_path(self.path, name)).to_pylist()
 
     def by_sql(self, name: str) -> list[dict]:
-        result = self.duck.sql(sql_for(name))
+        return self.select(sql_for(name))
+
+    def select(self, statement: str) -> list[dict]:
+        result = self.duck.sql(statement)
         columns = result.columns
         return [dict(zip(columns, row)) for row in result.fetchall()]
 

@@ -32,8 +32,24 @@ def test_one_hour_is_loaded(spark, awkward, warehouse, tmp_path):
 
 
 def test_one_date_is_run(awkward, warehouse):
-    main(["daily", "--data", awkward.path, "--warehouse", warehouse.root, "--first", "2025-10-04", "--last", "2025-10-04"])
-    assert_same_rows(warehouse.read("run_log"), [row for row in awkward.by_sql("daily_runs") if row["run_date"].day == 4])
+    folders = ["--data", awkward.path, "--warehouse", warehouse.root]
+    main(["daily", *folders, "--first", "2025-10-04", "--last", "2025-10-04"])
+    expected = [row for row in awkward.by_sql("daily_runs") if row["run_date"].day == 4]
+    assert_same_rows(warehouse.read("run_log"), expected)
+
+
+def test_a_folder_of_csv_lists_is_imported(spark, warehouse, tmp_path):
+    (tmp_path / "lists" / "old").mkdir(parents=True)
+    (tmp_path / "lists" / "old" / "20250901_AAA_FlightList.csv").write_bytes('\ufefflink\r\n"機,場"\r\n'.encode())
+    main(["import-archive", f"{tmp_path}/lists", "--warehouse", warehouse.root])
+    (row,) = spark.read.parquet(warehouse.path("archived_lists")).collect()
+    assert (str(row.dt), row.corp, row.link) == ("2025-09-01", "AAA", "機,場")
+
+
+def test_a_table_is_published_to_the_catalog(spark, awkward, warehouse):
+    warehouse.save("airports", awkward.table("stored_airports"))
+    main(["publish", "airports", "--warehouse", warehouse.root])
+    assert_same_rows(spark.table("airports"), awkward.rows("stored_airports"))
 
 
 def test_a_stream_catches_up_with_each_delivery(awkward, warehouse, tmp_path):

@@ -55,8 +55,8 @@ def test_time_texts(spark):
 @pytest.mark.parametrize("zone", ["America/Los_Angeles", "Europe/London", "Australia/Lord_Howe", "Asia/Kathmandu"])
 def test_utc_reads_skipped_and_repeated_times_as_standard_time(spark, zone):
     start = (datetime(2025, 1, 1) - datetime(1970, 1, 1)) // timedelta(minutes=1)
-    year = spark.range(start, start + 365 * 1440, 15).select(clocks.time_of_minute("id").alias("local"))
-    for local, utc in year.select("local", clocks.to_utc("local", F.lit(zone))).collect():
+    year, minutes = spark.range(start, start + 365 * 1440, 15), ["id", clocks.utc_minute("id", F.lit(zone))]
+    for local, utc in year.select(*map(clocks.time_of_minute, minutes)).collect():
         standard = min((local.replace(tzinfo=ZoneInfo(zone), fold=fold) for fold in (0, 1)), key=datetime.utcoffset)
         assert utc == standard.astimezone(UTC).replace(tzinfo=None)
 

@@ -23,11 +23,16 @@ def exact_page_rank(edges):
 
 
 def test_groups_of_a_chain_a_star_and_a_lone_node(spark):
-    edges = [(node, node + 1) for node in range(300)] + [(1000, 1001 + leaf) for leaf in range(50)] + [(-1, -1)]
+    edges = [(node, node + 1) for node in range(30)] + [(1000, 1001 + leaf) for leaf in range(50)] + [(-1, -1)]
     groups = {}
     for node, group in connected_groups(table(spark, edges, "source", "target")).collect():
         groups.setdefault(group, set()).add(node)
-    assert sorted(groups.values(), key=min) == [{-1}, set(range(301)), set(range(1000, 1051))]
+    assert sorted(groups.values(), key=min) == [{-1}, set(range(31)), set(range(1000, 1051))]
+
+
+def test_a_long_chain_takes_few_passes(spark):
+    chain = spark.range(20_000).selectExpr("id AS source", "id + 1 AS target")
+    assert connected_groups(chain).groupBy("group").count().first()["count"] == 20_001
 
 
 def test_roots_of_a_chain_and_none_below_a_cycle(spark):
@@ -50,7 +55,9 @@ def test_airport_importance(dataset):
     flown = [(origin, target, 1) for origin, target in ends if None not in (origin, target) and origin != target]
     exact, airports = exact_page_rank(flown), dataset.answer("airport_importance")
     origins, targets, _ = zip(*flown)
-    traffic = [{"airport_code": code, "departures": origins.count(code), "arrivals": targets.count(code)} for code in exact]
+    traffic = [
+        {"airport_code": code, "departures": origins.count(code), "arrivals": targets.count(code)} for code in exact
+    ]
     assert {airport["airport_code"]: airport["score"] for airport in airports} == pytest.approx(exact, abs=1e-9)
     assert_same_rows(pick(airports, "airport_code", "departures", "arrivals"), traffic)
 

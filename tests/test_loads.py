@@ -11,7 +11,13 @@ from ontime.functions.clocks import on_days
 from ontime.plans.delays.rates import delay_rate_by_carrier
 from ontime.plans.loads.daily import run_daily_loads, run_period
 from ontime.plans.loads.day_lists import CarrierDayLists, load_hours, published_day_lists
-from ontime.plans.loads.details import MARKED_LIST, flights_to_crawl, ingest_detail_pages, open_details, update_sync_marks
+from ontime.plans.loads.details import (
+    MARKED_LIST,
+    flights_to_crawl,
+    ingest_detail_pages,
+    open_details,
+    update_sync_marks,
+)
 from ontime.plans.loads.dimensions import AIRPORTS, ROUTES, flag_new, load_airports, load_routes
 from ontime.plans.loads.exports import export_raw_lists, raw_zone
 from ontime.plans.loads.flights import FLIGHTS, append_flights, flight_fact_append, publish_star, rebuild_flights
@@ -68,7 +74,8 @@ def test_merging_pages_in_parts_and_again_only_adds_what_is_missing(awkward, war
     assert written < files_in(lists.folders.root)
     assert set(values(report, "added")) == {0}
     assert_same_rows(lists.read(), awkward.answer("incremental_list_merge"))
-    assert_same_rows(report.drop("added"), lists.folders.read().groupBy("dt", "corp").agg(F.count("*").alias("row_count")))
+    sizes = lists.folders.read().groupBy("dt", "corp").agg(F.count("*").alias("row_count"))
+    assert_same_rows(report.drop("added"), sizes)
 
 
 def test_detail_ingest_resumes_after_a_stop(awkward, warehouse):
@@ -86,7 +93,9 @@ def test_detail_ingest_resumes_after_a_stop(awkward, warehouse):
     assert_same_rows(warehouse.read("reports/unlisted_pages"), pick(unlisted, *columns))
 
 
-@pytest.mark.parametrize("table, load, query", [(AIRPORTS, load_airports, "airport_dim"), (ROUTES, load_routes, "route_dim")])
+@pytest.mark.parametrize(
+    "table, load, query", [(AIRPORTS, load_airports, "airport_dim"), (ROUTES, load_routes, "route_dim")]
+)
 def test_a_second_dimension_load_changes_nothing(spark, awkward, warehouse, table, load, query):
     table.open(warehouse, awkward.path)
     for _ in range(2):
@@ -109,7 +118,8 @@ def test_a_stopped_rebuild_leaves_the_old_flights_and_the_cleaned_lists(spark, a
         rebuild_flights(lists, carriers, warehouse)
     cleaned = spark.read.parquet(warehouse.path("cleaned_lists/dt=2025-10-04/corp=AAA"))
     assert_same_rows(warehouse.read("flights").select(*FLIGHTS.columns), awkward.rows("stored_flights"))
-    assert_same_rows(cleaned, prepare_lists(lists, carriers).where("dt = '2025-10-04' AND corp = 'AAA'").select(cleaned.columns))
+    expected = [row for row in awkward.by_sql("prepared_lists") if (row["dt"].day, row["corp"]) == (4, "AAA")]
+    assert_same_rows(cleaned.distinct(), pick(expected, *cleaned.columns))
 
 
 def test_appending_flights_day_by_day_across_a_stop_equals_one_load(awkward, warehouse):
@@ -156,8 +166,8 @@ def test_marking_again_changes_no_mark(awkward, warehouse):
     for _ in range(2):
         update_sync_marks(table, awkward.table("flight_info"))
     marks = {row["row_id"]: row["sync"] for row in awkward.by_sql("mark_synced")}
-    rows = {row["row_id"]: {**row, "sync": marks[row["row_id"]], "changed": False} for row in awkward.rows("flight_list")}
-    assert_same_rows(table.read(), rows.values())
+    rows = {row["row_id"]: row for row in awkward.rows("flight_list")}
+    assert_same_rows(table.read(), [{**rows[row_id], "sync": sync, "changed": False} for row_id, sync in marks.items()])
 
 
 def test_utc_errors_explain_exactly_the_missing_times(awkward, warehouse):
@@ -168,6 +178,11 @@ def test_utc_errors_explain_exactly_the_missing_times(awkward, warehouse):
     assert set(values(errors, "problem")) == {"bad_date", "bad_clock", "unknown_zone"}
 
 
+def test_a_zone_that_does_not_exist_is_an_error_row_and_no_failure(awkward, warehouse):
+    zones = awkward.table("airport_zones").withColumn("zone_id", F.lit("Mars/Olympus"))
+    assert publish_utc(awkward.table("flight_info"), zones, warehouse).dropna(how="all", subset=UTC_COLUMNS).isEmpty()
+
+
 def test_validation_puts_each_record_in_exactly_one_output(awkward, warehouse):
     validate_records(awkward.table("flight_info"), warehouse)
     both = warehouse.read("valid_records").unionByName(warehouse.read("quarantine/records").drop("faults"))

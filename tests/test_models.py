@@ -20,8 +20,8 @@ from tests.support.datasets import rows_of
 def held_out(dataset):
     """The earlier flights and those of the last seven days."""
     flights = pd.DataFrame(dataset.by_sql("timed_flights")).set_index("link")
-    ((last_day,),) = dataset.duck.sql("SELECT max(dt) FROM flight_info").fetchall()
-    is_coming = flights.dt > last_day - timedelta(days=7)
+    (last,) = dataset.select("SELECT max(dt) AS dt FROM flight_info")
+    is_coming = flights.dt > last["dt"] - timedelta(days=7)
     return flights[~is_coming], flights[is_coming]
 
 
@@ -67,8 +67,11 @@ def test_forecast_beats_the_past_share(large_sample, split):
     days = pd.DataFrame(large_sample.answer("daily_delay_forecast")).set_index(["corp", "dt"]).sort_index()
     truth = coming.groupby(["corp", "dt"]).late.agg(["size", "mean"])
     assert np.allclose(days[["flights", "late_rate"]], truth)
-    model, plain = (np.average((rate - days.late_rate) ** 2, weights=days.flights) for rate in [days.forecast_rate, past.late.mean()])
-    assert model < plain
+
+    def error(rate):
+        return np.average((rate - days.late_rate) ** 2, weights=days.flights)
+
+    assert error(days.forecast_rate) < error(past.late.mean())
 
 
 @pytest.mark.parametrize(
@@ -97,7 +100,8 @@ def test_the_lateness_model_is_saved_and_its_measures_reported(awkward, warehous
 
 @pytest.mark.parametrize("history", ["true", "dt > '2025-10-20'"])
 def test_flights_that_are_all_on_time_or_have_no_history_still_get_predictions(awkward, warehouse, history):
-    records = awkward.table("flight_info").where(history).withColumn("landing_time_actual", F.col("landing_time_estimate"))
+    records = awkward.table("flight_info").where(history)
+    records = records.withColumn("landing_time_actual", F.col("landing_time_estimate"))
     for predict in (predict_lateness, predict_landing_delays, predict_buffers, forecast_last_week):
         predictions = [row[-1] for row in predict(records, warehouse).collect()]
         assert predictions and np.isfinite(predictions).all()
@@ -107,7 +111,8 @@ def test_effects_match_the_exact_ridge_solution(dataset):
     flights = pd.DataFrame(dataset.by_sql("routed_flights"))
     levels = pd.DataFrame({"carrier": flights.corp, "route": flights[ROUTE].agg(">".join, axis=1)})
     design = pd.get_dummies(levels).astype(float)
-    exact = np.linalg.solve(design.T @ design + 20 * np.eye(design.shape[1]), design.T @ (flights.delay - flights.delay.mean()))
+    surplus = flights.delay - flights.delay.mean()
+    exact = np.linalg.solve(design.T @ design + 20 * np.eye(design.shape[1]), design.T @ surplus)
     found = {
         f"carrier_{row['corp']}" if row["kind"] == "carrier" else f"route_{row[ROUTE[0]]}>{row[ROUTE[1]]}": row
         for row in dataset.answer("carrier_route_effects")
@@ -139,7 +144,8 @@ def test_the_planted_cause_of_lateness_is_found(awkward):
     for _, carrier in factors.groupby("corp"):
         assert carrier.factor[carrier.share.idxmax()] == "aircraft"
         assert carrier.share.sum() == pytest.approx(1)
-        assert carrier.base_risk.iloc[0] + carrier.added_risk.sum() == pytest.approx(carrier.late_rate.iloc[0], abs=0.03)
+        modelled_rate = carrier.base_risk.iloc[0] + carrier.added_risk.sum()
+        assert modelled_rate == pytest.approx(carrier.late_rate.iloc[0], abs=0.03)
 
 
 def test_no_factor_explains_anything_if_no_flight_is_late(awkward):

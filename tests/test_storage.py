@@ -66,6 +66,14 @@ def test_replacing_a_day_keeps_the_other_days_and_deletes_nothing(spark, warehou
     assert ids(spark.read.parquet(monday)) == [0, 2]
 
 
+def test_compacting_keeps_the_rows(spark, warehouse):
+    table = warehouse.table("t", NUMBERS)
+    for start in (0, 2):
+        table.add_missing(numbers(spark, start, start + 3), ["id"])
+    table.compact()
+    assert (len(table.folders), ids(warehouse.read("t"))) == (1, [0, 1, 2, 3, 4])
+
+
 def test_a_second_writer_cannot_undo_the_first(spark, warehouse):
     first, second = warehouse.table("t", NUMBERS), warehouse.table("t", NUMBERS)
     first.append(numbers(spark, 0, 1))
@@ -102,6 +110,14 @@ def test_json_records_give_the_stored_flights_back(dataset):
     assert_same_rows([json.loads(row["record"]) for row in loaded], as_text)
 
 
+def test_json_records_keep_nulls_and_odd_text(awkward):
+    as_text = [
+        {**row, "dt": str(row["dt"]), "fetched_at": row["fetched_at"].isoformat(timespec="microseconds")}
+        for row in awkward.rows("flight_info")
+    ]
+    assert_same_rows([json.loads(row["record"]) for row in awkward.answer("records_as_json")], as_text)
+
+
 def test_a_catalog_table_can_be_replaced_by_what_is_read_from_it(spark):
     catalog = Database(spark)
     catalog.replace("numbers", numbers(spark, 0, 4))

@@ -73,9 +73,10 @@ def test_airports_and_routes_get_each_next_number_once(awkward, warehouse, resum
         [tuple(row[f"{end}_airport{part}"] for part in ["", "_code_1", "_code_2"]) for end in ["departure", "arrival"]]
         for row in awkward.by_sql("cleaned_lists")
     ]
+    triples = {end for pair in ends for end in pair}
     cases = [
-        (airports, "stored_airports", {end for pair in ends for end in pair}, "APT{:03}", 998),
-        (awkward.answer("stream_dim_upsert"), "stored_airports", {end for pair in ends for end in pair}, "APT{:03}", 998),
+        (airports, "stored_airports", triples, "APT{:03}", 998),
+        (awkward.answer("stream_dim_upsert"), "stored_airports", triples, "APT{:03}", 998),
         (rows_of(warehouse.read("routes")), "stored_routes", {first + second for first, second in ends}, "ARL{:03}", 1),
     ]
     for table, earlier, offers, id_form, largest in cases:
