@@ -11,8 +11,7 @@ from pathlib import Path
 from ontime.catalog import named_queries
 from ontime.plans.loads.archive import import_archive, read_archive_folder
 from ontime.plans.loads.daily import run_daily_loads
-from ontime.plans.loads.day_lists import CarrierDayLists, load_hours
-from ontime.plans.loads.details import ingest_detail_pages, open_details
+from ontime.plans.loads.day_lists import load_hours
 from ontime.plans.loads.exports import export_raw_lists
 from ontime.session import build_session
 from ontime.sources.csv_files import write_csv
@@ -39,6 +38,7 @@ STREAM_JOBS = {
     ]
 }
 
+_QUERY_OPTIONS = {"warehouse_dir": "--warehouse", "late_after": "--late-after"}
 _WRITERS = {"parquet": lambda rows, folder: rows.write.parquet(folder), "csv": write_csv, "json": write_json_lines}
 
 
@@ -50,7 +50,12 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a named query, and show or write its rows."""
-    rows = named_queries()[args.name](build_session(), args.data)
+    query = named_queries()[args.name]
+    given = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name) is not None}
+    unusable = [_QUERY_OPTIONS[name] for name in given if name not in inspect.signature(query).parameters]
+    if unusable:
+        raise SystemExit(f"{args.name} takes no {' or '.join(unusable)}")
+    rows = query(build_session(), args.data, **given)
     if args.out:
         _WRITERS[args.format](rows, args.out)
     else:
@@ -63,19 +68,6 @@ def _hourly(args: argparse.Namespace) -> None:
     load_hours(*tables, args.hours, _warehouse(args), args.publish_to)
 
 
-def _merge_lists(args: argparse.Namespace) -> None:
-    """Merge the list pages into each carrier's day lists."""
-    earlier, pages = read_tables(build_session(), args.data, "flight_list", "list_pages")
-    CarrierDayLists(earlier, _warehouse(args)).merge_pages(pages).show()
-
-
-def _details(args: argparse.Namespace) -> None:
-    """Merge the detail pages of listed, finished flights into the detail table."""
-    pages, lists, records = read_tables(build_session(), args.data, "detail_pages", "flight_list", "flight_info")
-    open_details(_warehouse(args), records)
-    ingest_detail_pages(pages, lists, _warehouse(args))
-
-
 def _daily(args: argparse.Namespace) -> None:
     """Run the airport, route, flight and UTC loads for the unfinished dates of a range."""
     run_daily_loads(args.data, _warehouse(args), args.first, args.last).orderBy("run_date", ascending=False).show()
@@ -126,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "--data")
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of the names that `list` prints")
+    query.add_argument("--warehouse", dest="warehouse_dir", help="where a query that writes keeps its tables")
+    query.add_argument("--late-after", type=int, metavar="MINUTES", help="lateness threshold of the delay rates")
     query.add_argument("--out", help="new folder to write the rows to")
     query.add_argument("--format", choices=_WRITERS, default="parquet")
 
@@ -137,8 +131,6 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--first", required=True, type=date.fromisoformat, help="first run date")
     daily.add_argument("--last", required=True, type=date.fromisoformat, help="last run date")
 
-    command("merge-lists", _merge_lists, *folders)
-    command("details", _details, *folders)
     command("import-archive", _import_archive, "--warehouse").add_argument("folder", help="searched with subfolders")
 
     publish = command("publish", _publish, "--warehouse")

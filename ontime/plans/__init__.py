@@ -2,5 +2,5 @@
 
 Each module holds functions over DataFrames, which do the work, and next to them the named queries:
 functions of ``(spark, data_dir)`` that apply the former to a folder of input tables. A named query
-that has to write does so in a fresh warehouse under the session's shared checkpoint folder.
+that writes takes a ``warehouse_dir``; without one it uses a fresh folder under ``spark.checkpoint.dir``.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ontime.operators.columns import unfold
 from ontime.operators.lookup import attach
 from ontime.operators.percentiles import FREQUENCY, histogram, histogram_percentile
-from ontime.plans.delays.flights import ROUTE, on_routes, read_timed_flights
+from ontime.plans.delays.flights import FLIGHT_NUMBER, LATE_AFTER, ROUTE, on_routes, read_timed_flights
 from ontime.sources.scratch import materialize
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -62,6 +62,24 @@ def unusual_delays(flights: DataFrame, min_flights: int = 10, min_score: float =
     return attach(flown, routes, ROUTE, "inner").withColumn("score", score).where(F.abs("score") > min_score)
 
 
+def padding_for_punctuality(
+    flights: DataFrame, on_time_share: float = 0.85, min_flights: int = 10, late_after: int = LATE_AFTER
+) -> DataFrame:
+    """The flight numbers that miss a punctuality target, with the fewest minutes by which a later planned
+    landing would have met it.
+    """
+    keys = [*FLIGHT_NUMBER, *ROUTE]
+    counted = histogram(on_routes(flights).where("flight_no IS NOT NULL"), keys, "delay")
+    number, delay, total = Window.partitionBy(*keys), F.col("delay"), F.sum(FREQUENCY)
+    covered = counted.withColumn("covered", total.over(number.orderBy(delay)) / total.over(number))
+    numbers = covered.groupBy(*keys).agg(
+        total.alias("flights"),
+        (F.sum(F.when(delay > late_after, F.col(FREQUENCY))) / total).alias("late_rate"),
+        (F.min(F.when(F.col("covered") >= on_time_share, delay)) - late_after).alias("minutes_to_add"),
+    )
+    return numbers.where((F.col("flights") >= min_flights) & (F.col("minutes_to_add") > 0))
+
+
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's landing delays by exact median, upper percentiles and extremes."""
     return carrier_percentiles(read_timed_flights(spark, data_dir))
@@ -77,6 +95,11 @@ def long_delay_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_delays(read_timed_flights(spark, data_dir))
 
 
+def timetable_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that each unpunctual flight number would need in its timetable to be on time 85% of the time."""
+    return padding_for_punctuality(read_timed_flights(spark, data_dir))
+
+
 def delay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights whose delay is far from the usual on their route: incidents or errors in the data."""
     return unusual_delays(read_timed_flights(spark, data_dir))

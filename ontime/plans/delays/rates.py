@@ -139,7 +139,7 @@ def flight_risk_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothed_risks(read_timed_flights(spark, data_dir))
 
 
-def pages_to_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def pages_to_delay_rates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Carriers' late shares computed from raw detail pages, with the number of pages lost on the way."""
     pages = read_table(spark, data_dir, "detail_pages")
-    return report_rates_from_pages(pages, Warehouse.scratch(spark, "page-rates"))
+    return report_rates_from_pages(pages, Warehouse.at(spark, warehouse_dir))

@@ -92,9 +92,9 @@ def stack_history(**sources: DataFrame) -> DataFrame:
     return select_columns(stack(*tagged), HISTORY_COLUMNS)
 
 
-def list_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_csv_import(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The archived CSV lists as one typed table, with day and carrier taken from the file names."""
-    return import_archive(read_table(spark, data_dir, "list_files"), Warehouse.scratch(spark, "archive"))
+    return import_archive(read_table(spark, data_dir, "list_files"), Warehouse.at(spark, warehouse_dir))
 
 
 def list_history_union(spark: SparkSession, data_dir: str) -> DataFrame:

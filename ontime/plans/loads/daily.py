@@ -117,10 +117,10 @@ def _run_date(lag: int) -> Column:
     return F.date_add("dt", lag).alias("run_date")
 
 
-def daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The log of the daily runs over the whole period of the lists: what each added, and the sizes after it."""
     first, last = run_period(read_table(spark, data_dir, "flight_list")).first()
-    warehouse = Warehouse.scratch(spark, "daily")
+    warehouse = Warehouse.at(spark, warehouse_dir)
     if first is None:
         return warehouse.table("run_log", RUN_LOG).read()
     return run_daily_loads(data_dir, warehouse, first, last)

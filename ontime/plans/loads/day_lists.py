@@ -118,17 +118,17 @@ def _tagged(rows: DataFrame, source: int, arrival: str) -> DataFrame:
     return rows.withColumns({"source": F.lit(source), "arrival": F.col(arrival), "is_new": F.lit(source == _POLLED)})
 
 
-def hourly_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_list_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The hourly job run over all fetched pages: one deduplicated list per day, read from its CSV folder."""
-    warehouse = Warehouse.scratch(spark, "hourly")
+    warehouse = Warehouse.at(spark, warehouse_dir)
     roots = [warehouse.path("published"), warehouse.path("mirror")]
     load_hours(*read_tables(spark, data_dir, "list_pages", "carriers"), None, warehouse, roots)
     return published_day_lists(spark, roots[0]).read()
 
 
-def incremental_list_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_list_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each carrier's day lists after newly polled pages were merged in, with stored rows winning."""
     earlier, pages = read_tables(spark, data_dir, "flight_list", "list_pages")
-    lists = CarrierDayLists(earlier, Warehouse.scratch(spark, "list-merge"))
+    lists = CarrierDayLists(earlier, Warehouse.at(spark, warehouse_dir))
     lists.merge_pages(pages)
     return lists.read()

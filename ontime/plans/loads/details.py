@@ -91,10 +91,10 @@ def update_sync_marks(table: StoredTable, records: DataFrame) -> None:
     table.replace(with_sync_marks(table.read(), records))
 
 
-def detail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The detail table after the fetched pages of listed, finished flights were merged into it."""
     pages, lists, records = read_tables(spark, data_dir, "detail_pages", "flight_list", "flight_info")
-    warehouse = Warehouse.scratch(spark, "details")
+    warehouse = Warehouse.at(spark, warehouse_dir)
     open_details(warehouse, records)
     return ingest_detail_pages(pages, lists, warehouse)
 
@@ -104,9 +104,9 @@ def pending_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights_to_crawl(*read_tables(spark, data_dir, "flight_list", "flight_info"))
 
 
-def mark_synced(spark: SparkSession, data_dir: str) -> DataFrame:
+def mark_synced(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stored list after marking the sightings of flights whose details have been collected."""
-    table = Warehouse.scratch(spark, "sync").table("flight_list", MARKED_LIST)
+    table = Warehouse.at(spark, warehouse_dir).table("flight_list", MARKED_LIST)
     table.start_from(table_path(data_dir, "flight_list"))
     update_sync_marks(table, read_table(spark, data_dir, "flight_info"))
     return table.read().select("row_id", "corp", "query_date", "link", "sync", "changed")

@@ -108,15 +108,15 @@ def _load(
     return table.read()
 
 
-def airport_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stored airports plus those first seen in the lists, which get the next ids."""
-    warehouse = Warehouse.scratch(spark, "airports")
+    warehouse = Warehouse.at(spark, warehouse_dir)
     AIRPORTS.open(warehouse, data_dir)
     return flag_new(load_airports(*read_tables(spark, data_dir, "flight_list", "carriers"), warehouse))
 
 
-def route_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stored routes plus those first seen in the lists, which get the next ids."""
-    warehouse = Warehouse.scratch(spark, "routes")
+    warehouse = Warehouse.at(spark, warehouse_dir)
     ROUTES.open(warehouse, data_dir)
     return flag_new(load_routes(*read_tables(spark, data_dir, "flight_list", "carriers"), warehouse))

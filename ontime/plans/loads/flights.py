@@ -103,24 +103,28 @@ def publish_star(
     return star
 
 
-def flight_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The flight table rebuilt from the stored flights and the lists, with all ids given afresh."""
-    warehouse = Warehouse.scratch(spark, "flights")
+    warehouse = Warehouse.at(spark, warehouse_dir)
     FLIGHTS.open(warehouse, data_dir)
     return rebuild_flights(*read_tables(spark, data_dir, "flight_list", "carriers"), warehouse)
 
 
 def flight_fact_append(
-    spark: SparkSession, data_dir: str, id_prefix: str = FLIGHT_IDS.prefix, id_width: int = FLIGHT_IDS.width
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    id_prefix: str = FLIGHT_IDS.prefix,
+    id_width: int = FLIGHT_IDS.width,
 ) -> DataFrame:
     """The flight table extended by the lists, with every id that was already given kept."""
-    table = FLIGHTS.open(Warehouse.scratch(spark, "flights"), data_dir)
+    table = FLIGHTS.open(Warehouse.at(spark, warehouse_dir), data_dir)
     prepared = prepare_lists(*read_tables(spark, data_dir, "flight_list", "carriers"))
     append_flights(table, prepared, IdFormat(FLIGHT_IDS.column, id_prefix, id_width))
     return flag_new(table.read())
 
 
-def flight_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The loaded flights with their airport ids, route id and landing delay: the table that reports read."""
     prepared = prepare_lists(*read_tables(spark, data_dir, "flight_list", "carriers"))
 
@@ -129,4 +133,4 @@ def flight_star(spark: SparkSession, data_dir: str) -> DataFrame:
         return stack(stored, find_new(stored, prepared))
 
     tables = run_together(spark, *(partial(loaded, *load) for load in LIST_LOADS))
-    return publish_star(*tables, read_table(spark, data_dir, "flight_info"), Warehouse.scratch(spark, "star"))
+    return publish_star(*tables, read_table(spark, data_dir, "flight_info"), Warehouse.at(spark, warehouse_dir))

@@ -126,9 +126,10 @@ def resolve_zones(records: DataFrame, zones: DataFrame) -> DataFrame:
     return resolved.select(*pair, "uses", "zone_id", candidates.alias("candidates"), status.alias("status"))
 
 
-def flight_info_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_info_utc(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """All carriers' detail records with their take-off and landing times in UTC."""
-    return publish_utc(*read_tables(spark, data_dir, "flight_info", "airport_zones"), Warehouse.scratch(spark, "utc"))
+    records, zones = read_tables(spark, data_dir, "flight_info", "airport_zones")
+    return publish_utc(records, zones, Warehouse.at(spark, warehouse_dir))
 
 
 def zone_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,6 @@ def cluster_routes(flights: DataFrame, warehouse: Warehouse, kinds: int = 4) ->
     return clustered
 
 
-def route_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_delay_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Routes sorted into four kinds by their shares of early, slightly late, late and severely late flights."""
-    return cluster_routes(read_timed_flights(spark, data_dir), Warehouse.scratch(spark, "clusters"))
+    return cluster_routes(read_timed_flights(spark, data_dir), Warehouse.at(spark, warehouse_dir))

@@ -51,6 +51,6 @@ def forecast_last_week(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     return forecasts
 
 
-def daily_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_delay_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For each carrier and day of the last week, the forecast late share beside the real one."""
-    return forecast_last_week(read_table(spark, data_dir, "flight_info"), Warehouse.scratch(spark, "forecast"))
+    return forecast_last_week(read_table(spark, data_dir, "flight_info"), Warehouse.at(spark, warehouse_dir))

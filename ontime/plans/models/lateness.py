@@ -57,6 +57,6 @@ def predict_lateness(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     return scored
 
 
-def late_flight_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_flight_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For each flight of the last week, its predicted chance of landing late beside the truth."""
-    return predict_lateness(read_table(spark, data_dir, "flight_info"), Warehouse.scratch(spark, "lateness"))
+    return predict_lateness(read_table(spark, data_dir, "flight_info"), Warehouse.at(spark, warehouse_dir))

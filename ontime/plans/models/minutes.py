@@ -91,11 +91,11 @@ def _misses(scored: DataFrame, **predictors: Column) -> DataFrame:
     return unfold(scored, [], "predictor", ["miss"], misses)
 
 
-def landing_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_delay_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For each flight of the last week, the landing delay predicted at take-off beside the real one."""
-    return predict_landing_delays(read_table(spark, data_dir, "flight_info"), Warehouse.scratch(spark, "landing"))
+    return predict_landing_delays(read_table(spark, data_dir, "flight_info"), Warehouse.at(spark, warehouse_dir))
 
 
-def delay_buffer_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_buffer_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For each flight of the last week, the spare minutes that should be enough nine times in ten."""
-    return predict_buffers(read_table(spark, data_dir, "flight_info"), Warehouse.scratch(spark, "buffers"))
+    return predict_buffers(read_table(spark, data_dir, "flight_info"), Warehouse.at(spark, warehouse_dir))

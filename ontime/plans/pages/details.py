@@ -206,10 +206,10 @@ def detail_page_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_times(read_fetched_pages(spark, data_dir)).select("page_id", "has_gate", *TIME_FIELDS, "bad_time")
 
 
-def detail_page_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_page_status(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Which detail pages are good, unfinished or broken, and which links need another fetch."""
     pages = read_table(spark, data_dir, "detail_pages")
-    return triage_detail_pages(pages, Warehouse.scratch(spark, "detail-pages"))
+    return triage_detail_pages(pages, Warehouse.at(spark, warehouse_dir))
 
 
 def detail_page_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,6 +144,6 @@ def list_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_list_rows(read_table(spark, data_dir, "list_pages"))
 
 
-def list_page_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_page_status(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Which list pages are usable, which close a poll and which are broken."""
-    return triage_list_pages(read_table(spark, data_dir, "list_pages"), Warehouse.scratch(spark, "list-pages"))
+    return triage_list_pages(read_table(spark, data_dir, "list_pages"), Warehouse.at(spark, warehouse_dir))

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from ontime.functions.clocks import is_clock, page_date
 from ontime.operators.columns import with_costly_column
 from ontime.operators.dedup import drop_copies, keep_first
+from ontime.operators.lookup import attach
 from ontime.plans.delays.flights import LATE_AFTER, ROUTE, with_landing_delay
 from ontime.plans.loads.details import crawl_attempts
 from ontime.plans.loads.lists import with_day
 from ontime.plans.loads.utc import LOCAL_COLUMNS
+from ontime.plans.network.airports import airport_identity
 from ontime.schemas import MOMENTS
 from ontime.session import run_together
 from ontime.sources.tables import read_table, read_tables
@@ -66,6 +68,21 @@ def reconcile_arrivals(lists: DataFrame, records: DataFrame) -> DataFrame:
     return compared.select("link", "listed_arrival", "actual_arrival", status.alias("status"))
 
 
+def diversions_by_destination(reconciled: DataFrame, code_groups: DataFrame) -> DataFrame:
+    """Per listed destination: the flights with a known landing, and those that landed at another airport.
+
+    Codes are compared by their group, so a flight shown under a retired code of its destination is no diversion.
+    """
+    landed = reconciled.where("status IN ('match', 'different')")
+    for code in ["listed_arrival", "actual_arrival"]:
+        grouped = attach(landed, code_groups.select(F.col("code").alias(code), "group_code"), [code])
+        landed = grouped.withColumn(code, F.coalesce("group_code", code)).drop("group_code")
+    diverted = F.count_if(F.expr("status = 'different' AND listed_arrival <> actual_arrival"))
+    return landed.groupBy(F.col("listed_arrival").alias("airport_code")).agg(
+        F.count("*").alias("flights"), diverted.alias("diverted"), (diverted / F.count("*")).alias("diversion_rate")
+    )
+
+
 def coverage_by_day(lists: DataFrame, records: DataFrame) -> DataFrame:
     """Per day list: how many of its flights have a finished record, only unfinished ones, or none."""
     listed = with_day(lists.where("link IS NOT NULL")).select("dt", "corp", "link").distinct()
@@ -94,9 +111,9 @@ def revised_delays(records: DataFrame, late_after: int = LATE_AFTER) -> DataFram
     return flights.where(first_delay != last_delay).withColumn("verdict_changed", verdict_changed)
 
 
-def flight_info_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_info_validation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every field of the detail records that is missing or malformed."""
-    return validate_records(read_table(spark, data_dir, "flight_info"), Warehouse.scratch(spark, "validation"))
+    return validate_records(read_table(spark, data_dir, "flight_info"), Warehouse.at(spark, warehouse_dir))
 
 
 def list_detail_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +121,11 @@ def list_detail_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_arrivals(*read_tables(spark, data_dir, "flight_list", "flight_info"))
 
 
+def diversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the flights listed for each airport land somewhere else."""
+    return diversions_by_destination(list_detail_reconcile(spark, data_dir), airport_identity(spark, data_dir))
+
+
 def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day's listed flights that has a finished record, per carrier."""
     return coverage_by_day(*read_tables(spark, data_dir, "flight_list", "flight_info"))

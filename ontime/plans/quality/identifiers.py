@@ -62,7 +62,7 @@ def id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_ids({name: (read_table(spark, data_dir, name), ids) for name, ids in formats.items()})
 
 
-def airport_id_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_id_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stored airports that differ only by an uncleaned name, mapped to one id."""
     airports, lists = read_tables(spark, data_dir, "stored_airports", "flight_list")
-    return publish_airport_merges(airports, lists, Warehouse.scratch(spark, "airport-ids"))
+    return publish_airport_merges(airports, lists, Warehouse.at(spark, warehouse_dir))

@@ -50,10 +50,10 @@ def busiest_routes(lists: DataFrame, min_share: float = 0.002) -> DataFrame:
     return totalled.where(F.try_divide("sightings", "total_sightings") >= min_share)
 
 
-def approx_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Distinct flights per carrier by day, week and overall, estimated from small stored daily summaries."""
     lists = read_table(spark, data_dir, "flight_list")
-    return distinct_flights_by_period(store_daily_sketches(lists, Warehouse.scratch(spark, "sketches")))
+    return distinct_flights_by_period(store_daily_sketches(lists, Warehouse.at(spark, warehouse_dir)))
 
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,9 +130,9 @@ class Warehouse:
     root: str
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
-        """An empty warehouse in the shared folder of the cluster."""
-        return cls(spark, fresh_folder(spark, label))
+    def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
+        """The warehouse at ``root``, or without one an empty warehouse in the shared folder of the cluster."""
+        return cls(spark, root or fresh_folder(spark, "warehouse"))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -51,10 +51,10 @@ class StreamJob(ABC):
     def over_history(cls, spark: SparkSession, data_dir: str) -> DataFrame:
         """The result of streaming the stored input tables through the job, in a fresh warehouse."""
         streams = run_together(spark, *(partial(replay, spark, data_dir, *source) for source in cls.inputs.items()))
-        return cls.starting_from(Warehouse.scratch(spark, cls.name), data_dir).catch_up(*streams)
+        return cls.starting_from(Warehouse.at(spark), data_dir).catch_up(*streams)
 
     @classmethod
-    def starting_from(cls, warehouse: Warehouse, data_dir: str) -> "StreamJob":
+    def starting_from(cls, warehouse: Warehouse, data_dir: str | None) -> "StreamJob":
         """The job with its tables begun from those in ``data_dir``, for jobs that carry on earlier loads."""
         return cls(warehouse)
 

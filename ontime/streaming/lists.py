@@ -80,7 +80,7 @@ class AirportsAndRoutes(StreamJob):
     inputs = {"flight_list": ["row_id", "query_date", *ROUTE_COLUMNS]}
 
     @classmethod
-    def starting_from(cls, warehouse: Warehouse, data_dir: str) -> StreamJob:
+    def starting_from(cls, warehouse: Warehouse, data_dir: str | None) -> StreamJob:
         for table in (AIRPORTS, ROUTES):
             table.open(warehouse, data_dir)
         return cls(warehouse)

@@ -61,14 +61,30 @@ class PollCounts(StreamJob):
 
 
 def window_counts(sightings: DataFrame) -> DataFrame:
-    """Distinct sightings, polls and links per carrier and sliding window."""
-    window = F.window("query_date", f"{WINDOW_HOURS} hours", "1 hour")
-    per_poll = sightings.groupBy("corp", "query_date").agg(F.count_distinct("row_id").alias("rows"))
-    polls = per_poll.groupBy("corp", window).agg(F.sum("rows").alias("sightings"), F.count("*").alias("polls"))
-    links = sightings.groupBy("corp", window).agg(F.count_distinct("link").alias("links"))
-    return polls.join(links, ["corp", "window"]).selectExpr(
-        "corp", "window.start AS window_start", "window.end AS window_end", "sightings", "polls", "links"
+    """Distinct sightings, polls and links per carrier and sliding window.
+
+    Sightings and polls belong to one hour, so their hourly counts add up. A link does not; the windows of a day
+    that it falls into are gathered as bits of one number, so the shuffle carries one row per link and day.
+    """
+    hourly = sightings.withColumn("hour", hour_number("query_date"))
+    each_start = F.explode(F.sequence(F.col("hour") - (WINDOW_HOURS - 1), "hour"))
+    polls = (
+        hourly.groupBy("corp", "hour", "query_date")
+        .agg(F.count_distinct("row_id").alias("rows"))
+        .withColumn("start", each_start)
+    )
+    links = (
+        hourly.where("link IS NOT NULL")
+        .withColumn("start", each_start)
+        .groupBy("corp", "link", F.expr("start - pmod(start, 24) AS midnight"))
+        .agg(F.expr("bit_or(shiftleft(1, int(pmod(start, 24)))) AS windows"))
+        .withColumn("start", F.explode(F.expr("sequence(midnight, midnight + 23)")))
+        .where("bit_get(windows, int(start - midnight)) = 1")
     )
+    start = F.col("start")
+    bounds = time_of_minute(start * 60), time_of_minute((start + WINDOW_HOURS) * 60)
+    counts = stack(polls, links).groupBy("corp", start).agg(*bounds, F.sum("rows"), F.count("rows"), F.count("link"))
+    return counts.drop("start").toDF(*WINDOW_COUNTS.names)
 
 
 class OverdueDetails(StreamJob):

@@ -5,7 +5,7 @@ import pytest
 
 from ontime.cli import main
 from ontime.plans.loads.day_lists import published_day_lists
-from tests.support.datasets import QUERIES, arrow_table, assert_same_rows
+from tests.support.datasets import QUERIES, arrow_table, assert_same_rows, pick
 
 
 def test_list_describes_every_query(capsys):
@@ -24,6 +24,18 @@ def test_a_query_is_written_to_a_folder(spark, awkward, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rates"), awkward.by_sql("delay_rate_by_carrier"))
 
 
+def test_a_query_keeps_its_tables_in_the_given_warehouse(awkward, warehouse):
+    main(["query", "list_page_status", "--data", awkward.path, "--warehouse", warehouse.root])
+    broken = [page for page in awkward.answer("list_page_status") if page["status"] in ("failed", "no_table")]
+    quarantined = warehouse.read("quarantine/list_pages").drop("html")
+    assert_same_rows(quarantined, pick(broken, *quarantined.columns))
+
+
+def test_an_option_that_a_query_would_ignore_is_refused():
+    with pytest.raises(SystemExit, match="taxi_times takes no --late-after"):
+        main(["query", "taxi_times", "--data", "anywhere", "--late-after", "30"])
+
+
 def test_one_hour_is_loaded(spark, awkward, warehouse, tmp_path):
     folders = ["--data", awkward.path, "--warehouse", warehouse.root]
     main(["hourly", *folders, "--hours", "2025-10-05T02", "--publish-to", f"{tmp_path}/csv"])
