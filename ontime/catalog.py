@@ -1,4 +1,8 @@
-"""Finding the named queries: the public functions of ``(spark, data_dir)``."""
+"""Finding the named queries.
+
+Any public function in ``plans`` or ``streaming`` whose first two parameters are called ``spark`` and ``data_dir``
+is one. The command line and the tests pick it up from here, and the first line of its docstring describes it.
+"""
 
 import importlib
 import inspect

@@ -44,8 +44,8 @@ _WRITERS = {"parquet": lambda rows, folder: rows.write.parquet(folder), "csv": w
 
 def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name:<38}{inspect.getdoc(query).splitlines()[0]}")
+    lines = (f"{name:<38}{inspect.getdoc(query).splitlines()[0]}\n" for name, query in named_queries().items())
+    print("".join(lines), end="")
 
 
 def _query(args: argparse.Namespace) -> None:

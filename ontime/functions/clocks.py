@@ -15,6 +15,7 @@ from ontime.functions.text import WHITE_SPACE, as_column, before, empty_to_null,
 MINUTES_PER_DAY = 1440
 
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_TWO_WORDS = "([^ ]+) ([^ ]+)"
 _YEAR = "(?!0000)[0-9]{4}"
 # A date as detail pages show it, such as 2025年 11月 02日, up to the last unit.
 _PAGE_DATE = f"{_YEAR}年 [0-9]{{1,2}}月 [0-9]{{1,2}}"
@@ -73,9 +74,13 @@ def bare_time_text(text: Column | str) -> Column:
     return trim(before(without(plain_spaces(text), "\n\t"), "("))
 
 
+def is_clock_and_zone(bare_text: Column | str) -> Column:
+    return matches(bare_text, _TWO_WORDS)
+
+
 def split_clock_and_zone(bare_text: Column | str) -> tuple[Column, Column]:
     """The two words of ``00:20 CST``; both null unless there are exactly two."""
-    clock, zone = (F.regexp_extract(bare_text, r"\A([^ ]+) ([^ ]+)\z", word) for word in (1, 2))
+    clock, zone = (F.regexp_extract(bare_text, rf"\A{_TWO_WORDS}\z", word) for word in (1, 2))
     return empty_to_null(clock), empty_to_null(zone)
 
 

@@ -7,6 +7,7 @@ without a growing stack, however long or broken a page is.
 """
 
 from dataclasses import dataclass
+from html import unescape
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -34,6 +35,8 @@ _VALUE_WITH_MARKUP = (
 _TEXT_PIECE = "[^&]+|&#?[a-zA-Z0-9]*[;=]?"
 # The entities that nearly all pages get by with. "&amp;" goes last, so that what it yields is not decoded again.
 _USUAL_ENTITIES = {"&nbsp;": "\u00a0", "&#x27;": "'", "&#39;": "'", "&quot;": '"', "&copy;": "©", "&amp;": "&"}
+# HTML reads the character numbers from 128 to 159 as Windows-1252 does.
+_WINDOWS_CHARACTERS = "".join(unescape(f"&#{number};") for number in range(0x80, 0xA0))
 
 
 def _up_to(character: str, followed_by: str) -> str:
@@ -139,10 +142,8 @@ def _extract_all(html: Column | str, pattern: str) -> Column:
 
 def _decoded(text: Column) -> Column:
     def decode(piece):
-        character = F.when(piece.startswith("&#"), _numbered_character(piece)).when(
-            piece.startswith("&"), F.try_element_at(_named_characters(), piece)
-        )
-        return F.coalesce(character, piece)
+        numbered, named = _numbered_character(piece), F.try_element_at(_named_characters(), piece)
+        return F.coalesce(F.when(piece.startswith("&#"), numbered).when(piece.startswith("&"), named), piece)
 
     piece_by_piece = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TEXT_PIECE), 0), decode), "")
     replaced = text
@@ -163,5 +164,8 @@ def _numbered_character(entity: Column) -> Column:
     decimal = F.regexp_extract(entity, r"\A&#0*([0-9]{1,7});?\z", 1)
     hexadecimal = F.conv(F.regexp_extract(entity, r"(?i)\A&#x0*([0-9a-f]{1,6});?\z", 1), 16, 10)
     number = F.coalesce(hexadecimal, decimal).try_cast("int")
-    scalar_value = F.regexp_substr(F.lpad(F.hex(number), 8, "0"), F.lit("^(?!0{8}|0000D[89A-F])00(0.|10)...."))
-    return F.decode(F.unhex(scalar_value), "UTF-32")
+    return (
+        F.when(number.between(0x80, 0x9F), F.substring(F.lit(_WINDOWS_CHARACTERS), number - 0x7F, 1))
+        .when(number.between(0xD800, 0xDFFF), None)
+        .when(number.between(1, 0x10FFFF), F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))
+    )

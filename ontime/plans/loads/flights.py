@@ -13,7 +13,16 @@ from ontime.operators.dedup import keep_first
 from ontime.operators.lookup import attach
 from ontime.operators.numbering import assign_ids
 from ontime.plans.delays.flights import delay_at, finished_flights
-from ontime.plans.loads.dimensions import AIRPORTS, ROUTES, FindNew, NumberedTable, flag_new, new_airports, new_routes
+from ontime.plans.loads.dimensions import (
+    AIRPORTS,
+    FIRST_LISTED,
+    ROUTES,
+    FindNew,
+    NumberedTable,
+    flag_new,
+    new_airports,
+    new_routes,
+)
 from ontime.plans.loads.lists import LOAD_ORDER, prepare_lists, report_missing_lists
 from ontime.schemas import ARRIVAL_COLUMNS, DEPARTURE_COLUMNS, LANDING, LIST_FIELDS, ROUTE_COLUMNS
 from ontime.session import run_together
@@ -30,12 +39,13 @@ DIMENSION_IDS = ["departure_apt_id", "arrival_apt_id", "arl_id"]
 def renumbered_flights(stored: DataFrame, prepared: DataFrame, ids: IdFormat = FLIGHT_IDS) -> DataFrame:
     """Stored flights and then listed ones, numbered from 1. A link whose first row is incomplete is left out."""
     order = ["is_listed", F.asc_nulls_last("stored_number"), ids.column, *LOAD_ORDER]
+    listed = prepared.select("corp", "query_date", *LIST_FIELDS, *LOAD_ORDER)
     lined_up = stack(
-        stored.select(*FLIGHTS.columns, F.lit(False).alias("is_listed"), id_number(ids.column).alias("stored_number")),
-        prepared.select("corp", "query_date", *LIST_FIELDS, *LOAD_ORDER, F.lit(True).alias("is_listed")),
+        stored.withColumns({"is_listed": F.lit(False), "stored_number": id_number(ids.column)}),
+        listed.withColumns({"is_listed": F.lit(True), FIRST_LISTED: F.col("dt")}),
     )
     complete = keep_first(lined_up, ["link"], order).dropna(subset=LIST_FIELDS)
-    return select_columns(assign_ids(complete, order, ids), FLIGHTS.columns)
+    return select_columns(assign_ids(complete, order, ids), [*FLIGHTS.columns, FIRST_LISTED])
 
 
 def new_flights(stored: DataFrame, prepared: DataFrame, ids: IdFormat = FLIGHT_IDS) -> DataFrame:

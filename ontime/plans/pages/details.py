@@ -1,12 +1,13 @@
 """Detail pages: the planned and real times of one flight, and what else the site knows about it."""
 
 from functools import reduce
+from itertools import product
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.functions.clocks import bare_time_text, split_clock_and_zone
+from ontime.functions.clocks import bare_time_text, is_clock_and_zone, split_clock_and_zone
 from ontime.functions.markup import Selector, class_attributes, texts_of
 from ontime.functions.text import before, empty_to_null, plain_spaces, squeeze, trim, without, words
 from ontime.operators.columns import unfold, with_costly_column
@@ -97,22 +98,21 @@ def mentions_gate(body: Column | str) -> Column:
 def with_times(pages: DataFrame) -> DataFrame:
     """Add ``has_gate``, the eight clocks, the two zones and ``bad_time`` to pages that have a body."""
     located = pages.withColumns({"has_gate": mentions_gate(BODY), "blocks": TIME_BLOCK.every(BODY)})
+    # Without gate times, the blocks begin at the second of the four moments.
     runway_only = F.array(F.lit(None), F.get("blocks", 0), F.get("blocks", 1))
     by_moment = located.withColumn("blocks", F.when(F.col("has_gate"), F.col("blocks")).otherwise(runway_only))
     shown = {"estimate": lambda block: _SPAN.first(REAL_TIME.cut_first(block)), "actual": REAL_TIME.first}
     timed = by_moment.withColumns(
         {kind: F.transform(texts_of(F.transform("blocks", find)), bare_time_text) for kind, find in shown.items()}
     )
-    words = {
-        f"{moment}_{kind}": split_clock_and_zone(F.get(kind, place))
-        for place, moment in enumerate(MOMENTS)
-        for kind in shown
-    }
-    texts = F.concat(*(F.slice(kind, 1, len(MOMENTS)) for kind in shown))
-    fields = {name: clock for name, (clock, _) in words.items()} | {
-        "departure_timezone": words[f"{TAKEOFF}_actual"][1],
-        "arrive_timezone": words[f"{LANDING}_actual"][1],
-        "bad_time": F.exists(F.array_compact(texts), lambda text: (text != "") & (F.size(F.split(text, " ")) != 2)),
+    clocks, zones = {}, {}
+    for (place, moment), kind in product(enumerate(MOMENTS), shown):
+        clocks[f"{moment}_{kind}"], zones[moment, kind] = split_clock_and_zone(F.get(kind, place))
+    texts = F.array_compact(F.concat(*(F.slice(kind, 1, len(MOMENTS)) for kind in shown)))
+    fields = clocks | {
+        "departure_timezone": zones[TAKEOFF, "actual"],
+        "arrive_timezone": zones[LANDING, "actual"],
+        "bad_time": F.exists(texts, lambda text: (text != "") & ~is_clock_and_zone(text)),
     }
     return timed.withColumns(fields).drop("blocks", *shown)
 

@@ -9,6 +9,7 @@ from ontime.functions.csv_text import BYTE_ORDER_MARK
 from ontime.functions.text import words_to_null
 from ontime.schemas import STRING, schema_of
 from ontime.sources import filesystem
+from ontime.sources.tables import empty_table
 
 # Columns that look like numbers and must be read as text, whatever their case: phones begin with zeros.
 TEXT_COLUMNS = ["phone"]
@@ -52,4 +53,4 @@ def read_csv(
 
 def read_csv_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like ``read_csv``, but a path that does not exist yet reads as an empty typed table."""
-    return read_csv(spark, [path] if filesystem.exists(spark, path) else [], schema)
+    return read_csv(spark, path, schema) if filesystem.exists(spark, path) else empty_table(spark, keep_as_text(schema))

@@ -9,10 +9,24 @@ from pyspark.sql.types import StructType
 
 from ontime.session import setting
 from ontime.sources import csv_files, filesystem
+from ontime.sources.tables import empty_table
 
 MAX_ROWS_PER_FILE = 2_000_000
 
 
+def read_folders(
+    spark: SparkSession,
+    folders: list[str],
+    schema: StructType,
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read many folders, listing them with one task per core instead of Spark's one task per folder."""
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
+        return spark.read.load(folders, file_format, schema, **(options or {}))
+
+
 def write_partitioned(
     rows: DataFrame,
     root: str,
@@ -49,14 +63,11 @@ class DayFolders:
         """The rows of the given days, or of all. Folders that do not exist read as no rows."""
         present = {name for name in filesystem.names_in(self.spark, self.root) if name.startswith("dt=")}
         wanted = present if days is None else present & {f"dt={day}" for day in days}
-        reader = self.spark.read.schema(self.schema).format(self.file_format)
-        if self.file_format == "csv":
-            reader = reader.options(**csv_files.READ_OPTIONS)
-        if wanted:
-            reader = reader.option("basePath", self.root)
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
-            rows = reader.load([f"{self.root}/{name}" for name in sorted(wanted)]).select(*self.schema.names)
+        if not wanted:
+            return empty_table(self.spark, self.schema)
+        options = {"basePath": self.root} | (csv_files.READ_OPTIONS if self.file_format == "csv" else {})
+        folders = [f"{self.root}/{name}" for name in sorted(wanted)]
+        rows = read_folders(self.spark, folders, self.schema, self.file_format, options).select(*self.schema.names)
         # Neither folder names nor CSV tell an empty carrier code from a null one, and codes are never null.
         return rows.fillna({"corp": ""})
 

@@ -1,6 +1,8 @@
 """The input tables: one Parquet file or folder per table, read with its declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ontime.schemas import TABLES
 
@@ -12,6 +14,11 @@ class UnknownTableError(LookupError):
         super().__init__(f"there is no table {name!r} in {source}")
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A typed table that Spark knows to be empty, so that unions and joins with it cost nothing."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def table_path(data_dir: str, name: str) -> str:
     if name not in TABLES:
         raise UnknownTableError(name, data_dir)

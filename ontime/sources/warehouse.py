@@ -11,35 +11,35 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ontime.operators.columns import select_columns
 from ontime.operators.lookup import rows_not_in
 from ontime.sources import filesystem
-from ontime.sources.day_folders import write_partitioned
+from ontime.sources.day_folders import read_folders, write_partitioned
 from ontime.sources.scratch import fresh_folder
-from ontime.sources.tables import UnknownTableError
+from ontime.sources.tables import UnknownTableError, empty_table
 
 _DAY_FOLDER = "day"
 _MAX_QUARANTINE_FOLDERS = 32
 
 
-def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
-    """The days that occur in the rows. The calendar bounds their number, whatever the size of the data."""
-    return sorted(row[0] for row in rows.select(F.to_date(day)).distinct().collect())
+def distinct_days(rows: DataFrame, time: str) -> list[date]:
+    """The days on which a column or SQL expression falls. The calendar bounds their number, not the data."""
+    return sorted(day for (day,) in rows.selectExpr(f"date({time})").distinct().collect())
 
 
 class StoredTable:
-    """One table at its latest version. With ``day``, a date or time that is never null, it is laid out by day.
+    """One table at its latest version.
 
+    With ``day``, a column or SQL expression for a date or time that is never null, the table is laid out by day.
     Every change accepts ``notes``: small JSON values that are committed together with the rows.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, day: Column | str | None = None
-    ):
-        self.spark, self.path, self.day = spark, filesystem.qualified(spark, path), day
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, day: str | None = None):
+        self.spark, self.path = spark, filesystem.qualified(spark, path)
         names = filesystem.names_in(spark, f"{path}/versions")
         self.version = max((int(name.split(".")[0]) for name in names if name.endswith(".json")), default=0)
         if not self.version and schema is None:
@@ -47,13 +47,17 @@ class StoredTable:
             raise UnknownTableError(name, root)
         state = json.loads(filesystem.read_text(spark, self._version_file(self.version))) if self.version else {}
         self.schema = schema or StructType.fromJson(state["schema"])
-        self.folders: list[str] = state.get("folders", [])
+        self.day = state.get("day", day)
         self.notes: dict = state.get("notes", {})
+        # The table's own folders are listed relative to it, so that a warehouse can be moved or copied.
+        self.folders = [name if ":" in name else f"{self.path}/{name}" for name in state.get("folders", [])]
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, or those of some days. The result is not affected by later changes."""
         folders = self.folders if days is None else self._folders_of(days)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return read_folders(self.spark, folders, self.schema)
 
     def days(self) -> list[date]:
         """The days that hold rows, in a table that is laid out by day."""
@@ -61,14 +65,18 @@ class StoredTable:
 
     def start_from(self, parquet_path: str) -> "StoredTable":
         """Take over existing Parquet data without copying it, unless the table has been started already."""
+        if self.day is not None:
+            raise ValueError("a table that is laid out by day has to be written, not taken over")
         if not self.version:
             self._commit([filesystem.qualified(self.spark, parquet_path)], {})
         return self
 
     def replace(self, rows: DataFrame, **notes) -> None:
+        """Put the rows, which may be computed from this very table, in the place of all that it holds."""
         self._commit(self._write(rows), notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
+        """Add rows without rewriting any that are stored."""
         self._commit(self.folders + self._write(rows), notes)
 
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -91,7 +99,7 @@ class StoredTable:
         self.replace(self.read() if self.day is not None else self.read().hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
-        """Folders that only earlier versions or stopped runs refer to, for a retention job to clear."""
+        """Folders of earlier versions and stopped runs, for a retention job to clear while no job is running."""
         folders = [f"{self.path}/data/{name}" for name in filesystem.names_in(self.spark, f"{self.path}/data")]
         parts = (part for folder in folders for part in self._days_in(folder) or [folder])
         return sorted(set(parts) - set(self.folders))
@@ -106,15 +114,16 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows = rows.to(self.schema.toNullable())
+        rows = select_columns(rows, self.schema.names).to(self.schema.toNullable())
         if self.day is None:
             rows.write.parquet(folder)
             return [folder]
-        write_partitioned(rows.withColumn(_DAY_FOLDER, F.to_date(self.day)), folder, [_DAY_FOLDER])
+        write_partitioned(rows.withColumn(_DAY_FOLDER, F.expr(f"date({self.day})")), folder, [_DAY_FOLDER])
         return self._days_in(folder)
 
     def _commit(self, folders: list[str], notes: dict) -> None:
-        state = {"schema": self.schema.jsonValue(), "folders": folders, "notes": self.notes | notes}
+        names = [folder.removeprefix(f"{self.path}/") for folder in folders]
+        state = {"schema": self.schema.jsonValue(), "day": self.day, "folders": names, "notes": self.notes | notes}
         filesystem.publish_text(self.spark, self._version_file(self.version + 1), json.dumps(state))
         self.version, self.folders, self.notes = self.version + 1, folders, state["notes"]
 
@@ -137,7 +146,7 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: StructType | None = None, day: Column | str | None = None) -> StoredTable:
+    def table(self, name: str, schema: StructType | None = None, day: str | None = None) -> StoredTable:
         """Open a table. One that does not exist yet is empty if a schema is given, and an error otherwise."""
         return StoredTable(self.spark, self.path(name), schema, day)
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ontime.functions.clocks import on_days
 from ontime.operators.columns import stack
 from ontime.operators.dedup import drop_copies, keep_first
-from ontime.plans.delays.flights import LATE_AFTER, finished_flights, late_rates, with_landing_delay
+from ontime.plans.delays.flights import LATE_AFTER, finished_flights, finished_records, late_rates, with_landing_delay
 from ontime.schemas import BOOLEAN, DATE, DETAIL_FIELDS, DOUBLE, INT, LONG, schema_of
 from ontime.session import run_together
-from ontime.sources.scratch import materialize
 from ontime.sources.warehouse import Warehouse
 from ontime.streaming.job import StreamJob, touched_days, upsert
 
@@ -68,7 +67,7 @@ class DailyDelayRates(StreamJob):
         # A flight can move to another day. The days are noted with the commit, because a batch that is handed
         # over again could no longer tell which day the flight has left.
         if self.landings.notes.get("batch") != batch_id:
-            changes = materialize(finished_flights(batch))
+            changes = finished_records(batch)
             days = touched_days(self.landings, changes)
             self.landings.merge_days(changes, days, finished_flights, batch=batch_id, touched=list(map(str, days)))
         days = [date.fromisoformat(day) for day in self.landings.notes["touched"]]

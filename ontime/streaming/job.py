@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ontime.operators.columns import stack
 from ontime.operators.lookup import rows_in
 from ontime.session import run_together
-from ontime.sources.scratch import materialize
 from ontime.sources.warehouse import StoredTable, Warehouse, distinct_days
 from ontime.streaming.arrivals import replay
 
@@ -71,5 +70,4 @@ def upsert(table: StoredTable, rows: DataFrame, merge: Callable[[DataFrame], Dat
     ``merge`` reduces the rows of each link to one, on one of their days, whatever their order. Of the stored
     table only links and days are scanned, and only the touched days are rewritten.
     """
-    changes = materialize(merge(rows))
-    table.merge_days(changes, touched_days(table, changes), merge)
+    table.merge_days(rows, touched_days(table, rows), merge)

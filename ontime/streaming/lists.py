@@ -56,7 +56,8 @@ class LiveFlights(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_list_pages(batch)
-        seen = parsed.sightings.selectExpr("*", "query_date AS first_seen", "query_date AS last_seen")
+        sightings = parsed.sightings.withColumnRenamed("query_date", "last_seen")
+        seen = sightings.withColumn("first_seen", F.col("last_seen"))
         run_together(
             self.warehouse.spark,
             lambda: upsert(self.table, seen, self._latest_per_link),

@@ -99,7 +99,7 @@ class OverdueDetails(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = warehouse.table(self.name, DETAIL_STATUSES, day=F.coalesce("first_seen", "finished_at"))
+        self.table = warehouse.table(self.name, DETAIL_STATUSES, day="coalesce(first_seen, finished_at)")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         news = materialize(
@@ -111,7 +111,7 @@ class OverdueDetails(StreamJob):
         )
         before = datetime.fromisoformat(self.table.notes.get("time", str(datetime.min + DETAIL_DEADLINE)))
         now = max(before, news.agg(F.max("last_seen")).first()[0] or before)
-        changes = news.where(F.isnotnull("link") & F.isnotnull(self.table.day)).drop("last_seen")
+        changes = news.where(f"link IS NOT NULL AND {self.table.day} IS NOT NULL").drop("last_seen")
 
         def merge(rows: DataFrame) -> DataFrame:
             earliest = (F.min(name).alias(name) for name in ["first_seen", "finished_at"])

@@ -92,6 +92,7 @@ def test_ids_are_padded_and_never_cut(spark):
 def test_entities_are_decoded_once(spark):
     cases = {
         "&amp;lt; &#39;&#X27;&#0039 &NewLine;&nvlt;": "&lt; ''' \n<\u20d2",
+        "&#146;&#x1F600;&#27231;": "’😀機",
         "?a=1&copy=2 &copy x": "?a=1&copy=2 © x",
         "&#xD800; &#1114112; &#; & &nothing;": "&#xD800; &#1114112; &#; & &nothing;",
         None: None,

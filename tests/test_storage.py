@@ -1,8 +1,8 @@
 """The warehouse, file formats, databases and the shared folder."""
 
 import json
+import shutil
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from ontime.sources.csv_files import read_csv, read_csv_or_empty, write_csv
 from ontime.sources.database import Database
 from ontime.sources.scratch import fresh_folder, shared_folder
 from ontime.sources.tables import UnknownTableError, read_table
+from ontime.sources.warehouse import Warehouse
 from tests.support.datasets import assert_same_rows, pick
 
 NUMBERS = schema_of(("id", LONG), ("dt", DATE))
@@ -74,6 +75,19 @@ def test_compacting_keeps_the_rows(spark, warehouse):
     assert (len(table.folders), ids(warehouse.read("t"))) == (1, [0, 1, 2, 3, 4])
 
 
+def test_a_copied_warehouse_stands_alone_and_remembers_its_layout(spark, warehouse, tmp_path):
+    warehouse.table("t", NUMBERS, day="dt").replace(numbers(spark, 0, 4))
+    table = Warehouse(spark, str(shutil.copytree(warehouse.root, tmp_path / "copy"))).table("t")
+    assert all("/copy/" in file for file in table.read().inputFiles())
+    table.compact()
+    assert ids(table.read([MONDAY])) == [0, 2]
+
+
+def test_rows_that_lack_a_column_are_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="no column dt"):
+        warehouse.table("t", NUMBERS).append(spark.range(1))
+
+
 def test_a_second_writer_cannot_undo_the_first(spark, warehouse):
     first, second = warehouse.table("t", NUMBERS), warehouse.table("t", NUMBERS)
     first.append(numbers(spark, 0, 1))
@@ -132,7 +146,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_the_configured_shared_folder_is_used(tmp_path: Path):
+def test_the_configured_shared_folder_is_used(tmp_path):
     chosen = []
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": str(tmp_path)}))
