@@ -84,9 +84,9 @@ def split_clock_and_zone(bare_text: Column | str) -> tuple[Column, Column]:
     return empty_to_null(clock), empty_to_null(zone)
 
 
-def wall_time(moment: date | datetime) -> Column:
+def wall_time(moment: date | datetime | None) -> Column:
     """A literal wall-clock time. ``F.lit`` would read a datetime in the zone of the local machine."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
 def minute_number(date_text: Column | str, clock: Column | str) -> Column:

@@ -4,32 +4,76 @@ Adaptive execution splits an oversized join partition only if both sides come st
 that was just grouped by the key does not, as Spark reuses its partitioning. A null-safe comparison hashes
 differently, so both sides get a shuffle of their own, or a broadcast if Spark measures one as small enough.
 Null therefore matches null here; filter null keys out of the second table where it should match nothing.
+
+Adaptive execution goes by compressed bytes, and can overlook a hot key whose rows are much alike. Where both
+tables are large, pass a ``Salting`` as well.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SALT = "_salt"
+_SALTS = 1024
+_SAMPLED_SHARE = 0.02
+
+
+class Salting(NamedTuple):
+    """The hashes of the keys whose rows are dealt out among many tasks, and the column that deals them."""
+
+    hot_hashes: list[int]
+    spread_by: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], spread_by: str, min_share: float = 0.01) -> "Salting":
+        """Find the keys that hold ``min_share`` of a sample of the rows, so at most ``1 / min_share`` of them.
+
+        The choice only affects where rows are joined, never the result.
+        """
+        hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, seed=0)
+        counts = hashes.groupBy("key").count()
+        bar = F.greatest(counts.agg(F.sum("count")).scalar() * min_share, F.lit(_SALTS * _SAMPLED_SHARE))
+        return cls([row.key for row in counts.where(F.col("count") >= bar).collect()], spread_by)
+
+    def apply(self, rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Give each row of a hot key one of many salts, and copy that key's facts to all of them.
+
+        The salt also depends on the row's partition, which parts even exact copies and is the same on a retry.
+        """
+        typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+        salts = F.when(F.xxhash64(*typed_keys).isin(self.hot_hashes), _SALTS).otherwise(1)
+        return (
+            rows.withColumn(_SALT, F.pmod(F.hash(self.spread_by, F.spark_partition_id()), salts)),
+            facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
+
 
-def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left", salting: Salting | None = None
+) -> DataFrame:
     """Add to each row the other columns of the one row of ``facts`` that has its keys."""
+    if salting and salting.hot_hashes:
+        return attach(*salting.apply(rows, facts, keys), [*keys, _SALT], how).drop(_SALT)
     theirs = {key: f"_their_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(their_key)) for key, their_key in theirs.items()]
     return rows.join(facts.withColumnsRenamed(theirs), same_keys, how).drop(*theirs.values())
 
 
-def rows_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def rows_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], salting: Salting | None = None) -> DataFrame:
     """The rows whose keys occur in ``others``."""
-    return attach(rows, others.select(*keys).distinct(), keys, "left_semi")
+    return attach(rows, others.select(*keys).distinct(), keys, "left_semi", salting)
 
 
-def rows_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def rows_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], salting: Salting | None = None) -> DataFrame:
     """The rows whose keys do not occur in ``others``."""
-    return attach(rows, others.select(*keys).distinct(), keys, "left_anti")
+    return attach(rows, others.select(*keys).distinct(), keys, "left_anti", salting)
 
 
-def flag_rows_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def flag_rows_in(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str, salting: Salting | None = None
+) -> DataFrame:
     """All rows, with ``flag`` telling whether their keys occur in ``others``."""
     found = others.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return attach(rows, found, keys).withColumn(flag, F.isnotnull(flag))
+    return attach(rows, found, keys, "left", salting).withColumn(flag, F.isnotnull(flag))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ontime.operators.columns import unfold
-from ontime.operators.lookup import attach
+from ontime.operators.lookup import Salting, attach
 from ontime.operators.percentiles import FREQUENCY, histogram, histogram_percentile
 from ontime.plans.delays.flights import FLIGHT_NUMBER, LATE_AFTER, ROUTE, on_routes, read_timed_flights
 from ontime.sources.scratch import materialize
@@ -59,7 +59,8 @@ def unusual_delays(flights: DataFrame, min_flights: int = 10, min_score: float =
         .drop("flights")
     )
     score = deviation / F.greatest("route_spread", F.lit(1))
-    return attach(flown, routes, ROUTE, "inner").withColumn("score", score).where(F.abs("score") > min_score)
+    compared = attach(flown, routes, ROUTE, "inner", Salting.of(flown, ROUTE, "link"))
+    return compared.withColumn("score", score).where(F.abs("score") > min_score)
 
 
 def padding_for_punctuality(

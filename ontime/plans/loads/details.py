@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ontime.functions.clocks import wall_time
 from ontime.operators.dedup import drop_copies, keep_first
-from ontime.operators.lookup import flag_rows_in
+from ontime.operators.lookup import Salting, flag_rows_in
 from ontime.plans.delays.flights import finished_flights, finished_records
 from ontime.plans.pages.details import parse_detail_pages, quarantine_broken_pages
 from ontime.schemas import BOOLEAN, DETAIL_FIELDS, TABLES, schema_of
@@ -41,7 +41,8 @@ def ingest_detail_pages(pages: DataFrame, lists: DataFrame, warehouse: Warehouse
     can bring them in. Pages are parsed before any join, which keeps their HTML out of the shuffles.
     """
     table = open_details(warehouse)
-    parsed = materialize(flag_rows_in(parse_detail_pages(pages), lists, ["link"], "is_listed"))
+    salting = Salting.of(pages, ["link"], "page_id")
+    parsed = materialize(flag_rows_in(parse_detail_pages(pages), lists, ["link"], "is_listed", salting))
     records = keep_first(parsed.where("is_listed AND status = 'ok'"), ["link"], ["page_id"])
     unlisted = parsed.where("NOT is_listed").select("page_id", "corp", "link", "status")
     skipped, *_ = run_together(
@@ -64,7 +65,7 @@ def crawl_attempts(records: DataFrame) -> DataFrame:
 
 def due_sightings(lists: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Sightings not marked as crawled that are old enough at ``run_time``, which defaults to the latest poll."""
-    now = lists.agg(F.max("query_date")).scalar() if run_time is None else wall_time(run_time)
+    now = wall_time(run_time or lists.agg(F.max("query_date")).first()[0])
     polled = F.col("query_date")
     due = lists.where(F.expr("link IS NOT NULL AND sync = 0") & (polled <= now - F.lit(CRAWL_AFTER)))
     return due.withColumn("age_days", F.extract(F.lit("DAY"), now - polled))
@@ -81,7 +82,8 @@ def flights_to_crawl(lists: DataFrame, records: DataFrame, run_time: datetime |
 
 def with_sync_marks(lists: DataFrame, records: DataFrame) -> DataFrame:
     """Each sighting once, with ``sync`` set to 1 where its flight has a finished record, and ``changed``."""
-    flagged = flag_rows_in(drop_copies(lists, "row_id"), finished_records(records), ["link"], "collected")
+    salting = Salting.of(lists, ["link"], "row_id")
+    flagged = flag_rows_in(drop_copies(lists, "row_id"), finished_records(records), ["link"], "collected", salting)
     marks = {"sync": F.expr("if(collected, 1, sync)"), "changed": F.expr("collected AND sync IS DISTINCT FROM 1")}
     return flagged.withColumns(marks).drop("collected")
 

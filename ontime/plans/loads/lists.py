@@ -10,6 +10,7 @@ from ontime.functions.airports import clean_airport_name
 from ontime.functions.clocks import compact_text
 from ontime.operators.columns import unfold
 from ontime.schemas import AIRPORT_COLUMNS, ARRIVAL_COLUMNS, DEPARTURE_COLUMNS
+from ontime.sources.scratch import materialize
 from ontime.sources.tables import read_tables
 from ontime.sources.warehouse import Warehouse
 
@@ -48,16 +49,16 @@ def airport_ends(lists: DataFrame, keep: Sequence[str] = (), columns: Sequence[s
     return unfold(lists, keep, "side", columns, ends)
 
 
-def expected_lists(lists: DataFrame, carriers: DataFrame) -> DataFrame:
-    """``dt`` and ``corp`` of every configured carrier on every day from the first poll to the last."""
-    calendar = lists.agg(F.sequence(F.to_date(F.min("query_date")), F.to_date(F.max("query_date")))).scalar()
-    return carriers.withColumn("calendar", calendar).select(F.explode("calendar").alias("dt"), "corp")
+def expected_lists(present: DataFrame, carriers: DataFrame) -> DataFrame:
+    """``dt`` and ``corp`` of every configured carrier on every day from the first present list to the last."""
+    first, last = (F.lit(day).cast("date") for day in present.agg(F.min("dt"), F.max("dt")).first())
+    return carriers.select(F.explode(F.sequence(first, last)).alias("dt"), "corp")
 
 
 def absent_lists(lists: DataFrame, carriers: DataFrame) -> DataFrame:
     """The days on which a configured carrier has no list."""
-    present = with_day(lists).select("dt", "corp").distinct()
-    return expected_lists(lists, carriers).join(present, ["dt", "corp"], "left_anti")
+    present = materialize(with_day(lists).select("dt", "corp").distinct())
+    return expected_lists(present, carriers).join(present, ["dt", "corp"], "left_anti")
 
 
 def report_missing_lists(lists: DataFrame, carriers: DataFrame, warehouse: Warehouse) -> None:
@@ -69,8 +70,8 @@ def report_missing_lists(lists: DataFrame, carriers: DataFrame, warehouse: Wareh
 def day_list_sizes(lists: DataFrame, carriers: DataFrame) -> DataFrame:
     """Every expected day list with its file name, its numbers of sightings and links, and whether it is missing."""
     counts = F.count_distinct("row_id").alias("sightings"), F.count_distinct("link").alias("links")
-    sizes = with_day(lists).groupBy("dt", "corp").agg(*counts)
-    expected = expected_lists(lists, carriers).join(sizes, ["dt", "corp"], "left")
+    sizes = materialize(with_day(lists).groupBy("dt", "corp").agg(*counts))
+    expected = expected_lists(sizes, carriers).join(sizes, ["dt", "corp"], "left")
     return expected.select(
         "dt",
         "corp",

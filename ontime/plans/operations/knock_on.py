@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ontime.operators.columns import stack
 from ontime.operators.dedup import keep_top
 from ontime.operators.graph import trace_roots
-from ontime.operators.lookup import attach
+from ontime.operators.lookup import Salting, attach
 from ontime.operators.timeline import BLOCK, block_of, into_blocks
 from ontime.plans.delays.flights import (
     DESTINATION,
@@ -39,12 +39,13 @@ def with_inbound(
     timed = materialize(flights.select(*needed, takeoff_minute().alias("takeoff"), landing_minute().alias("landing")))
     arrivals = timed.withColumn("airport", F.col(DESTINATION)).select(*STATION, "landing", "link", "delay")
     departures = timed.withColumns({"airport": F.col(ORIGIN), "minute": F.col("takeoff") - min_ground})
-    deadlines = departures.select(*STATION, "minute").dropna().distinct()
+    deadline = [*STATION, "minute"]
+    deadlines = departures.select(*deadline).dropna().distinct()
     offers = _two_latest_arrivals(arrivals.dropna(), deadlines, max_ground - min_ground)
     # Faulty dates can make a flight land before it takes off, at its own airport. It is never its own inbound.
     other = F.when(F.col("latest.link") == F.col("link"), F.col("runner_up")).otherwise(F.col("latest"))
     inbound = F.when(F.col("takeoff") - other["landing"] <= max_ground, other)
-    return attach(departures, offers, [*STATION, "minute"]).select(
+    return attach(departures, offers, deadline, salting=Salting.of(departures, deadline, "link")).select(
         "link",
         "corp",
         "delay",
@@ -89,7 +90,7 @@ def trace_late_chains(paired: DataFrame, late_after: int = LATE_AFTER) -> DataFr
     traced = trace_roots(late)
     root_delays = late.where("parent IS NULL").selectExpr("node AS root", "delay AS root_delay")
     trees = traced.groupBy("root").agg(F.count("*").alias("tree_flights")).join(root_delays, "root")
-    return attach(traced, trees, ["root"]).selectExpr(
+    return attach(traced, trees, ["root"], salting=Salting.of(traced, ["root"], "node")).selectExpr(
         "node AS link", "root AS root_link", "depth", "root_delay", "tree_flights"
     )
 

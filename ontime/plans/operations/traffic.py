@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ontime.functions.clocks import MINUTES_PER_DAY, minutes_between, time_of_minute
 from ontime.operators.columns import unfold
-from ontime.operators.lookup import attach
+from ontime.operators.lookup import Salting, attach
 from ontime.operators.percentiles import FREQUENCY, histogram, histogram_percentile
 from ontime.operators.timeline import BLOCK, block_of, into_blocks
 from ontime.plans.delays.flights import (
@@ -55,11 +55,12 @@ def traffic_before_takeoff(flights: DataFrame, minutes: int = 60) -> DataFrame:
             landing_minute().alias("landing"),
         )
     )
-    ends = {True: ["airport", "minute"], False: [DESTINATION, "landing"]}
+    moment = ["airport", "minute"]
+    ends = {True: moment, False: [DESTINATION, "landing"]}
     per_minute = (
-        unfold(moved, [], "is_takeoff", ["airport", "minute"], ends)
+        unfold(moved, [], "is_takeoff", moment, ends)
         .dropna()
-        .groupBy("airport", "minute")
+        .groupBy(*moment)
         .agg(F.count_if("is_takeoff").alias("takeoffs"), F.count_if(~F.col("is_takeoff")).alias("landings"))
     )
     minute = F.col("minute")
@@ -69,9 +70,10 @@ def traffic_before_takeoff(flights: DataFrame, minutes: int = 60) -> DataFrame:
         into_blocks(per_minute, minute, minute + minutes)
         .withColumns(counts)
         .where((F.col(BLOCK) == block_of(minute)) & (F.col("takeoffs") > 0))
-        .select("airport", "minute", *counts)
+        .select(*moment, *counts)
     )
-    return attach(moved.dropna(subset=["airport", "minute"]), traffic, ["airport", "minute"]).select(
+    takeoffs = moved.dropna(subset=moment)
+    return attach(takeoffs, traffic, moment, salting=Salting.of(takeoffs, moment, "link")).select(
         "link", F.col("airport").alias(ORIGIN), time_of_minute(minute).alias("takeoff_local"), *counts, "takeoff_delay"
     )
 

@@ -11,7 +11,7 @@ from ontime.functions.clocks import bare_time_text, is_clock_and_zone, split_clo
 from ontime.functions.markup import Selector, class_attributes, texts_of
 from ontime.functions.text import before, empty_to_null, plain_spaces, squeeze, trim, without, words
 from ontime.operators.columns import unfold, with_costly_column
-from ontime.operators.lookup import flag_rows_in
+from ontime.operators.lookup import Salting, flag_rows_in
 from ontime.plans.pages.reading import BODY, with_body, with_texts
 from ontime.schemas import DETAIL_FIELDS, LANDING, MOMENTS, TAKEOFF
 from ontime.sources.scratch import materialize
@@ -148,7 +148,8 @@ def triage_detail_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Give every page its status, quarantine the broken ones, and mark links that have no ok page yet."""
     classified = materialize(classify_detail_pages(pages).select("page_id", "corp", "link", "status", "html"))
     quarantine_broken_pages(classified, warehouse)
-    flagged = flag_rows_in(classified.drop("html"), classified.where("status = 'ok'"), ["link"], "collected")
+    salting = Salting.of(classified, ["link"], "page_id")
+    flagged = flag_rows_in(classified.drop("html"), classified.where("status = 'ok'"), ["link"], "collected", salting)
     return flagged.withColumn("refetch", ~F.col("collected")).drop("collected")
 
 

@@ -73,13 +73,15 @@ def diversions_by_destination(reconciled: DataFrame, code_groups: DataFrame) ->
 
     Codes are compared by their group, so a flight shown under a retired code of its destination is no diversion.
     """
-    landed = reconciled.where("status IN ('match', 'different')")
-    for code in ["listed_arrival", "actual_arrival"]:
-        grouped = attach(landed, code_groups.select(F.col("code").alias(code), "group_code"), [code])
-        landed = grouped.withColumn(code, F.coalesce("group_code", code)).drop("group_code")
-    diverted = F.count_if(F.expr("status = 'different' AND listed_arrival <> actual_arrival"))
-    return landed.groupBy(F.col("listed_arrival").alias("airport_code")).agg(
-        F.count("*").alias("flights"), diverted.alias("diverted"), (diverted / F.count("*")).alias("diversion_rate")
+    codes = ["listed_arrival", "actual_arrival"]
+    landings = reconciled.where("status IN ('match', 'different')").groupBy(*codes, "status").count()
+    for code in codes:
+        grouped = attach(landings, code_groups.select(F.col("code").alias(code), "group_code"), [code])
+        landings = grouped.withColumn(code, F.coalesce("group_code", code)).drop("group_code")
+    flights = F.sum("count")
+    diverted = F.expr("sum(if(status = 'different' AND listed_arrival <> actual_arrival, count, 0))")
+    return landings.groupBy(F.col("listed_arrival").alias("airport_code")).agg(
+        flights.alias("flights"), diverted.alias("diverted"), (diverted / flights).alias("diversion_rate")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ontime.functions.text import empty_to_null, trim
 from ontime.operators.columns import unfold
 from ontime.operators.dedup import drop_copies
-from ontime.operators.lookup import rows_in
+from ontime.operators.lookup import Salting, rows_in
 from ontime.operators.ordering import with_previous
 from ontime.schemas import LIST_FIELDS
 from ontime.sources.tables import read_table
@@ -49,7 +49,7 @@ def changes_between_polls(lists: DataFrame, fields: Sequence[str] = WATCHED_FIEL
     linked = lists.where("link IS NOT NULL")
     varies = F.array(*(F.min(empty_to_null(name)) != F.max(empty_to_null(name)) for name in fields))
     changing = linked.groupBy("link").agg(F.array_contains(varies, True).alias("varies")).where("varies")
-    sightings = rows_in(linked, changing, ["link"])
+    sightings = rows_in(linked, changing, ["link"], Salting.of(linked, ["link"], "row_id"))
     values = unfold(sightings, ["link", "row_id", "query_date"], "field", ["value"], {name: [name] for name in fields})
     known = values.where("value <> ''")
     ordered = with_previous(known, ["link", "field"], ["query_date", "row_id"], "value", "old_value")

@@ -7,7 +7,7 @@ from ontime.functions.airports import clean_airport_name
 from ontime.functions.ids import FLIGHT_IDS, id_number
 from ontime.operators.columns import rename_columns, select_columns, stack
 from ontime.operators.dedup import keep_first
-from ontime.operators.lookup import flag_rows_in, rows_not_in
+from ontime.operators.lookup import Salting, flag_rows_in, rows_not_in
 from ontime.operators.numbering import assign_ids, largest_number
 from ontime.plans.delays.flights import finished_records
 from ontime.plans.loads.archive import with_source
@@ -126,10 +126,12 @@ def sightings_due_for_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 def sightings_without_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sightings whose flight has no finished record."""
     lists, records = read_tables(spark, data_dir, "flight_list", "flight_info")
-    return rows_not_in(lists.select("row_id", "corp", "query_date", "link"), finished_records(records), ["link"])
+    sightings, salting = lists.select("row_id", "corp", "query_date", "link"), Salting.of(lists, ["link"], "row_id")
+    return rows_not_in(sightings, finished_records(records), ["link"], salting)
 
 
 def sightings_with_collected_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting's stored mark beside whether its flight really has a finished record."""
     lists, records = read_tables(spark, data_dir, "flight_list", "flight_info")
-    return flag_rows_in(lists.select("row_id", "link", "sync"), finished_records(records), ["link"], "collected")
+    sightings, salting = lists.select("row_id", "link", "sync"), Salting.of(lists, ["link"], "row_id")
+    return flag_rows_in(sightings, finished_records(records), ["link"], "collected", salting)

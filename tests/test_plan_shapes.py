@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from ontime.functions.clocks import in_hours, on_days
 from ontime.operators.dedup import keep_first
-from ontime.operators.lookup import flag_rows_in, rows_not_in
+from ontime.operators.lookup import Salting, flag_rows_in, rows_not_in
 from ontime.operators.ordering import with_previous
 from ontime.plans.delays.rates import delay_rate_by_carrier
 from ontime.plans.pages.lists import END_OF_LIST, extract_list_rows
-from tests.support.datasets import QUERIES
+from tests.support.datasets import QUERIES, assert_same_rows
 
 
 def plan_of(rows) -> str:
@@ -69,6 +69,17 @@ def test_a_lookup_splits_the_hot_key(cluster_like, hot, look_up):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("hot_key", ["'0'", "NULL"])
+def test_salting_shares_a_hot_key_among_tasks_and_changes_no_row(hot, hot_key):
+    rows = hot.withColumn("key", F.expr(f"if(key = '0', {hot_key}, key)"))
+    others, salting = rows.where("id < 100"), Salting.of(rows, ["key"], "id")
+    salted = flag_rows_in(rows, others, ["key"], "found", salting)
+    tasks = salted.withColumn("task", F.spark_partition_id()).groupBy("task", "found").count().collect()
+    assert len(salting.hot_hashes) == 1
+    assert max(task["count"] for task in tasks) < 60_000 / 16
+    assert_same_rows(salted, flag_rows_in(rows, others, ["key"], "found"))
+
+
 def test_ordered_work_on_a_hot_key_is_shared_among_tasks(hot):
     ordered = with_previous(hot, ["key"], ["id"], "id", "before")
     tasks = ordered.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("before")).collect()
