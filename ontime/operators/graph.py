@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontime.operators.columns import stack
+from ontime.operators.dedup import keep_first
 from ontime.operators.lookup import attach
 from ontime.sources.scratch import materialize, write_through
 
@@ -128,18 +129,26 @@ def best_shortest_paths(edges: DataFrame) -> DataFrame:
     product of ``weight`` among the paths with that many. Edges must be distinct, and weights positive.
 
     This is a breadth-first search from all nodes at once. Only the best product per pair moves on to the next
-    pass, so paths are never listed.
+    pass, so paths are never listed. Once the frontier is no larger than the list of edges, it is cheap to extend
+    by all known paths instead of single edges, which doubles the distance in each pass along thin chains.
     """
-    frontier = known = materialize(edges.where("source <> target").withColumn("legs", F.lit(1)))
-    onward = frontier.selectExpr("source AS target", "target AS next_target", "weight AS next_weight")
-    for legs in count(2):
-        extended = frontier.join(onward, "target").where("source <> next_target")
-        best = extended.groupBy("source", F.col("next_target").alias("target")).agg(
-            F.max(F.col("weight") * F.col("next_weight")).alias("weight")
-        )
-        frontier = materialize(best.join(known, ["source", "target"], "left_anti").withColumn("legs", F.lit(legs)))
-        if frontier.isEmpty():
+    pair = ["source", "target"]
+    frontier = known = direct = materialize(edges.where("source <> target").withColumn("legs", F.lit(1)))
+    width = edge_count = direct.count()
+    distance = 1
+    for number in count(1):
+        if not width:
             return known
-        known = stack(known, frontier)
-        if legs % _PASSES_PER_WRITE == 0:
-            known = materialize(known.hint("rebalance", "source", "target"))
+        paths, step = (known, distance) if width <= edge_count else (direct, 1)
+        onward = paths.selectExpr("source AS target", "target AS beyond", "weight AS factor", "legs AS more_legs")
+        extended = frontier.join(onward, "target").selectExpr(
+            "source", "beyond AS target", "weight * factor AS weight", "legs + more_legs AS legs"
+        )
+        best = extended.where("source <> target").groupBy(*pair, "legs").agg(F.max("weight").alias("weight"))
+        unknown = best.join(known, pair, "left_anti")
+        reached = _end_pass(keep_first(unknown, pair, ["legs"]) if step > 1 else unknown, number)
+        known, distance = stack(known, reached), distance + step
+        if number % _PASSES_PER_WRITE == 0:
+            known = write_through(known)
+        frontier = reached.where(F.col("legs") == distance)
+        width = frontier.count()

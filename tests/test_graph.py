@@ -63,9 +63,10 @@ def test_airport_importance(dataset):
 
 
 def test_paths_prefer_fewer_legs_to_a_better_product(spark):
-    edges = [(node, node + 1, 0.9) for node in range(11)] + [(0, 2, 0.1)]
-    paths = best_shortest_paths(table(spark, edges, "source", "target", "weight"))
-    found = {(path.source, path.target): (path.legs, path.weight) for path in paths.collect()}
-    assert len(found) == 12 * 11 // 2
-    assert found[0, 11] == (10, pytest.approx(0.1 * 0.9**9))
-    assert found[1, 11] == (10, pytest.approx(0.9**10))
+    edges = [(node, node + 1, 0.9) for node in range(100)] + [(40, 42, 0.1), (60, 101, 1.0), (101, 62, 1.0)]
+    paths = best_shortest_paths(table(spark, edges, "source", "target", "weight")).collect()
+    found = {(path.source, path.target): (path.legs, path.weight) for path in paths}
+    assert len(paths) == len(found) == 101 * 100 // 2 + 100
+    assert found[0, 50] == (49, pytest.approx(0.1 * 0.9**48))
+    assert found[41, 100] == (59, pytest.approx(0.9**57))
+    assert found[0, 100] == (99, pytest.approx(0.1 * 0.9**96))
