@@ -9,10 +9,12 @@ from datetime import date, datetime
 from pathlib import Path
 
 from ontime.catalog import named_queries
+from ontime.plans.loads import intake
 from ontime.plans.loads.archive import import_archive, read_archive_folder
 from ontime.plans.loads.daily import run_daily_loads
 from ontime.plans.loads.day_lists import load_hours
 from ontime.plans.loads.exports import export_raw_lists
+from ontime.schemas import TABLES
 from ontime.session import build_session
 from ontime.sources.csv_files import write_csv
 from ontime.sources.database import Database
@@ -38,6 +40,13 @@ STREAM_JOBS = {
     ]
 }
 
+# Each kind of delivery with the page table that it is, if any, and how it is converted.
+_INTAKES = {
+    "list-pages": ("list_pages", intake.sightings_from_pages),
+    "list-files": (None, intake.sightings_from_files),
+    "detail-pages": ("detail_pages", intake.records_from_pages),
+    "detail-files": (None, intake.records_from_files),
+}
 _QUERY_OPTIONS = {"warehouse_dir": "--warehouse", "late_after": "--late-after"}
 _WRITERS = {"parquet": lambda rows, folder: rows.write.parquet(folder), "csv": write_csv, "json": write_json_lines}
 
@@ -62,6 +71,13 @@ def _query(args: argparse.Namespace) -> None:
         rows.show(truncate=False)
 
 
+def _intake(args: argparse.Namespace) -> None:
+    """Turn pages or CSV files into rows of flight_list or flight_info."""
+    spark, (pages, convert) = build_session(), _INTAKES[args.kind]
+    source = spark.read.schema(TABLES[pages]).parquet(args.source) if pages else read_archive_folder(spark, args.source)
+    convert(source, args.after_id).write.parquet(args.out)
+
+
 def _hourly(args: argparse.Namespace) -> None:
     """Merge the list pages of some hours into the day lists, and publish those days as CSV."""
     tables = read_tables(build_session(), args.data, "list_pages", "carriers")
@@ -123,6 +139,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--out", help="new folder to write the rows to")
     query.add_argument("--format", choices=_WRITERS, default="parquet")
 
+    delivery = command("intake", _intake)
+    delivery.add_argument("kind", choices=_INTAKES)
+    delivery.add_argument("source", help="Parquet pages, or a folder of CSV files")
+    delivery.add_argument("--out", required=True, help="new folder to write the rows to")
+    delivery.add_argument("--after-id", type=int, default=0, help="the largest id given so far")
+
     hourly = command("hourly", _hourly, *folders)
     hourly.add_argument("--hours", nargs="+", type=datetime.fromisoformat, help="such as 2025-10-01T14; default all")
     hourly.add_argument("--publish-to", nargs="+", required=True, metavar="ROOT", help="each gets the CSV day folders")

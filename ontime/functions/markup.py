@@ -1,6 +1,6 @@
 """Picking elements, attributes and text out of HTML with Spark's regular expressions.
 
-A page is passed through ``strip_hidden`` once; the other functions take that result or the inside of an
+A page is passed through ``simplify`` once; the other functions take that result or the inside of an
 element found in it. They allow any quoting, attribute order and tag case. The patterns have the form
 ``plain* (special plain*)*`` and never give back what they have matched, which Java runs in tight loops and
 without a growing stack, however long or broken a page is.
@@ -13,15 +13,19 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ontime.functions.text import NO_BREAK_SPACE
+
 # How deep an element may hold elements of its own name. Deeper ones make it appear to end early.
 MAX_NESTING = 40
 
+# The parts of a tag. Quotes count only after "=", and a quoted value may hold ">".
 _QUOTED = r"""(?>"[^"]*"|'[^']*')"""
 _REST_OF_TAG = rf"(?>[^>=]*(?:=\s*{_QUOTED}?[^>=]*)*+>?)"
 _ATTRIBUTE = rf"(?>[^\s/>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?[\s/]*)"
 _VALUE = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
 _TAG = rf"<(?:/?[a-zA-Z]{_REST_OF_TAG}|[!?][^>]*>?)"
 
+# What holds text that looks like tags and is none.
 _COMMENT = r"!--[^-]*(?:-(?!->)[^-]*)*+(?:-->)?"
 _SCRIPT_OR_STYLE = r"(?<code>script|style)[\s/>][^<]*(?:<(?!/\k<code>[\s/>])[^<]*)*+[^>]*>?"
 _HIDDEN = f"(?i)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE})"
@@ -33,8 +37,9 @@ _VALUE_WITH_MARKUP = (
 
 # Text falls into possible entities and what lies between. "&copy=" is a query parameter and stays as it is.
 _TEXT_PIECE = "[^&]+|&#?[a-zA-Z0-9]*[;=]?"
-# The entities that nearly all pages get by with. "&amp;" goes last, so that what it yields is not decoded again.
-_USUAL_ENTITIES = {"&nbsp;": "\u00a0", "&#x27;": "'", "&#39;": "'", "&quot;": '"', "&copy;": "©", "&amp;": "&"}
+# The entities that stay in a simplified page: those that must, and those that nearly every page has.
+_ESCAPES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "'"}
+_KEPT_ENTITIES = _ESCAPES | {"&nbsp;": NO_BREAK_SPACE, "&copy;": "©"}
 # HTML reads the character numbers from 128 to 159 as Windows-1252 does.
 _WINDOWS_CHARACTERS = "".join(unescape(f"&#{number};") for number in range(0x80, 0xA0))
 
@@ -112,13 +117,9 @@ class Selector:
         return pattern
 
 
-def strip_hidden(html: Column | str) -> Column:
-    """Remove all that may look like tags and is none: comments, scripts, styles, markup in attributes.
-
-    Finding the last of these means reading every tag, so that is done only for pages that may have any.
-    """
-    thoroughly = F.regexp_replace(html, f"{_HIDDEN}|{_VALUE_WITH_MARKUP}", "${kept}")
-    return F.when(_holds(html, "=", _OPENS_MARKUP), thoroughly).otherwise(F.regexp_replace(html, _HIDDEN, ""))
+def simplify(html: Column | str) -> Column:
+    """The page with only real tags left looking like tags, and with all but a few entities decoded."""
+    return F.get(F.transform(F.array(_without_hidden(html)), _with_few_entities), 0)
 
 
 def class_attributes(html: Column | str) -> Column:
@@ -140,23 +141,39 @@ def _extract_all(html: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(html, F.lit(f"(?i){pattern}"), 1)
 
 
-def _decoded(text: Column) -> Column:
-    def decode(piece):
-        numbered, named = _numbered_character(piece), F.try_element_at(_named_characters(), piece)
-        return F.coalesce(F.when(piece.startswith("&#"), numbered).when(piece.startswith("&"), named), piece)
+def _without_hidden(html: Column | str) -> Column:
+    """Remove comments, scripts, styles and markup in attributes. Only pages that may have the last pay for it."""
+    thoroughly = F.regexp_replace(html, f"{_HIDDEN}|{_VALUE_WITH_MARKUP}", "${kept}")
+    return F.when(_holds(html, "=", _OPENS_MARKUP), thoroughly).otherwise(F.regexp_replace(html, _HIDDEN, ""))
 
-    piece_by_piece = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TEXT_PIECE), 0), decode), "")
+
+def _with_few_entities(html: Column) -> Column:
+    """Spell the HTML with no entities but ``_KEPT_ENTITIES``. Most pages already are."""
+
+    def respelled(piece):
+        named = F.try_element_at(_named_characters(), piece)
+        text = F.coalesce(F.when(piece.startswith("&#"), _numbered_character(piece)).otherwise(named), piece)
+        for entity, character in _ESCAPES.items():
+            text = F.replace(text, F.lit(character), F.lit(entity))
+        return F.when(piece.startswith("&"), text).otherwise(piece)
+
+    has_others = _holds(html, "&", f"(?!{'|'.join(entity[1:] for entity in _KEPT_ENTITIES)})")
+    pieces = F.regexp_extract_all(html, F.lit(_TEXT_PIECE), 0)
+    return F.when(has_others, F.array_join(F.transform(pieces, respelled), "")).otherwise(html)
+
+
+def _decoded(text: Column) -> Column:
+    """Decode the kept entities, ``&amp;`` last so that what it yields is not decoded again."""
     replaced = text
-    for entity, character in _USUAL_ENTITIES.items():
+    for entity, character in reversed(_KEPT_ENTITIES.items()):
         replaced = F.replace(replaced, F.lit(entity), F.lit(character))
-    has_others = _holds(text, "&", f"(?!{'|'.join(entity[1:] for entity in _USUAL_ENTITIES)})")
-    return F.when(~text.contains("&"), text).when(has_others, piece_by_piece).otherwise(replaced)
+    return F.when(text.contains("&"), replaced).otherwise(text)
 
 
 def _named_characters() -> Column:
     """HTML's named entities as a constant map. Spark searches it in order, so low code points go first."""
-    entries = (f"&{name} {html5[name]}" for name in sorted(html5, key=html5.get))
-    return F.str_to_map(F.lit("\r".join(entries)), F.lit("\r"), F.lit(" "))
+    entries = (f"&{name}={html5[name]}" for name in sorted(html5, key=html5.get))
+    return F.str_to_map(F.lit(" ".join(entries)), F.lit(" "), F.lit("="))
 
 
 def _numbered_character(entity: Column) -> Column:

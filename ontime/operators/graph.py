@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ontime.operators.columns import stack
 from ontime.operators.dedup import keep_first
-from ontime.operators.lookup import attach
+from ontime.operators.lookup import Salting, attach
 from ontime.sources.scratch import materialize, write_through
 
 _PASSES_PER_WRITE = 4
@@ -58,8 +58,8 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     state = parents.where("parent IS NOT NULL").selectExpr("node", "parent AS above", "1L AS steps", "true AS open")
     still_open = None
     for number in count(1):
-        ahead = state.toDF("above", "further", "further_steps", "further_open")
-        looked_up = attach(state.where("open"), ahead, ["above"]).selectExpr(
+        climbing, ahead = state.where("open"), state.toDF("above", "further", "further_steps", "further_open")
+        looked_up = attach(climbing, ahead, ["above"], salting=Salting.of(climbing, ["above"], "node")).selectExpr(
             "node",
             "coalesce(further, above) AS above",
             "steps + coalesce(further_steps, 0) AS steps",
@@ -76,8 +76,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """From ``source``-``target``-``weight`` edges to each ``node``'s PageRank ``score``; the scores add up to 1.
 
     Nodes without outgoing edges give to all nodes alike, as the random jump does. That only scales the
-    solution, so this solves ``mass = 1 + damping * inflow(mass)`` and scales once at the end. ``tolerance``
-    bounds the summed error of all scores.
+    solution, so this solves ``mass = 1 + damping * inflow(mass)`` and scales once at the end. Each pass sends
+    what is still missing, the residual, some steps along the edges and adds the best mix of those steps to the
+    mass. ``tolerance`` bounds the summed error of all scores.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()

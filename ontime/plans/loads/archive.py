@@ -24,8 +24,6 @@ log = logging.getLogger(__name__)
 FILE_COLUMNS = ["query_date", *LIST_FIELDS]
 HISTORY_COLUMNS = ["source", "corp", *FILE_COLUMNS, "row_id", "sync", "flight_id", "file_id"]
 
-_FILE_NAME = rf"(?:\A|/)([0-9]{{8}})_([^/]+){re.escape(LIST_FILE_SUFFIX)}\z"
-
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All files under a folder in the shape of the ``list_files`` table. A file's id is a hash of its path."""
@@ -33,16 +31,17 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("xxhash64(path) AS file_id", "path AS file_path", "string(content) AS csv_text")
 
 
-def with_day_and_carrier(files: DataFrame) -> DataFrame:
-    """Add ``dt`` and ``corp`` from the file name; both are null if it is not that of a day list."""
-    dated = files.withColumn("dt", compact_date(F.regexp_extract("file_path", _FILE_NAME, 1)))
-    return dated.withColumn("corp", F.when(F.isnotnull("dt"), F.regexp_extract("file_path", _FILE_NAME, 2)))
+def with_day_and_carrier(files: DataFrame, suffix: str = LIST_FILE_SUFFIX) -> DataFrame:
+    """Add ``dt`` and ``corp`` from a file name of the form {yyyyMMdd}_{corp}{suffix}; else both are null."""
+    name = rf"(?:\A|/)([0-9]{{8}})_([^/]+){re.escape(suffix)}\z"
+    dated = files.withColumn("dt", compact_date(F.regexp_extract("file_path", name, 1)))
+    return dated.withColumn("corp", F.when(F.isnotnull("dt"), F.regexp_extract("file_path", name, 2)))
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """One row per ``record`` of each day list, with ``record_no``, ``fields``, the ``header`` and ``too_long``."""
+def split_files(files: DataFrame, suffix: str = LIST_FILE_SUFFIX) -> DataFrame:
+    """One row per ``record`` of each day file, with ``record_no``, ``fields``, the ``header`` and ``too_long``."""
     records = (
-        spread(with_day_and_carrier(files).where("dt IS NOT NULL"), "file_id")
+        spread(with_day_and_carrier(files, suffix).where("dt IS NOT NULL"), "file_id")
         .withColumn("records", csv_records("csv_text"))
         .withColumn("header", csv_fields(F.get("records", 0)))
         .selectExpr("file_id", "dt", "corp", "header", "posexplode(slice(records, 2, size(records))) AS (at, record)")
@@ -51,11 +50,11 @@ def split_files(files: DataFrame) -> DataFrame:
     return split.selectExpr("* EXCEPT (at)", "at + 1 AS record_no", "size(fields) > size(header) AS too_long")
 
 
-def named_fields(records: DataFrame, null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
-    """The records that fit their header, with ``FILE_COLUMNS`` as text, found by the names in the header."""
-    fields = (f"get(fields, int(array_position(header, '{name}')) - 1) AS {name}" for name in FILE_COLUMNS)
+def named_fields(records: DataFrame, columns: Sequence[str] = FILE_COLUMNS) -> DataFrame:
+    """The records that fit their header, with ``columns`` as text, found by the names in the header."""
+    fields = (f"get(fields, int(array_position(header, '{name}')) - 1) AS {name}" for name in columns)
     named = records.where("NOT too_long").selectExpr("file_id", "record_no", "dt", "corp", *fields)
-    return named.withColumns({name: words_to_null(name, null_words) for name in FILE_COLUMNS})
+    return named.withColumns({name: words_to_null(name, NULL_WORDS) for name in columns})
 
 
 def typed_rows(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontime.functions.markup import strip_hidden, texts_of
+from ontime.functions.markup import simplify, texts_of
 from ontime.operators.columns import spread
 
 BODY = "body"
@@ -13,7 +13,7 @@ BODY = "body"
 
 def with_body(pages: DataFrame) -> DataFrame:
     """Add ``body``: the page's HTML, ready for selectors."""
-    return spread(pages, "page_id").withColumn(BODY, strip_hidden("html"))
+    return spread(pages, "page_id").withColumn(BODY, simplify("html"))
 
 
 def with_texts(rows: DataFrame, fragments: Mapping[str, Column]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.functions.hours import hours_of_list
-from ontime.functions.markup import strip_hidden, text_of
+from ontime.functions.markup import simplify, text_of
 from ontime.functions.text import empty_to_null, matches, without, words_to_null
 from ontime.operators.columns import spread, with_costly_column
 from ontime.operators.dedup import keep_first
@@ -61,7 +61,7 @@ def with_results(lookups: DataFrame) -> DataFrame:
 
 def best_address(formatted: Column | str, marked_up: Column | str) -> Column:
     """The formatted address, or else the text of the address in HTML."""
-    return F.coalesce(empty_to_null(formatted), F.when(F.length(marked_up) > 0, text_of(strip_hidden(marked_up))))
+    return F.coalesce(empty_to_null(formatted), F.when(F.length(marked_up) > 0, text_of(simplify(marked_up))))
 
 
 def compact_phone(phone: Column | str) -> Column:

@@ -92,12 +92,13 @@ def test_ids_are_padded_and_never_cut(spark):
 def test_entities_are_decoded_once(spark):
     cases = {
         "&amp;lt; &#39;&#X27;&#0039 &NewLine;&nvlt;": "&lt; ''' \n<\u20d2",
+        "&#60;b&#62; &&#97;mp; &AMP;lt;": "<b> &amp; &lt;",
         "&#146;&#x1F600;&#27231;": "’😀機",
         "?a=1&copy=2 &copy x": "?a=1&copy=2 © x",
         "&#xD800; &#1114112; &#; & &nothing;": "&#xD800; &#1114112; &#; & &nothing;",
         None: None,
     }
-    check(spark, markup.text_of, cases)
+    check(spark, lambda html: markup.text_of(markup.simplify(html)), cases)
 
 
 def test_long_deep_and_broken_pages_are_read_to_their_end(spark):
@@ -112,4 +113,4 @@ def test_long_deep_and_broken_pages_are_read_to_their_end(spark):
         "<!-- never closed " + wanted: None,
     }
     selector = markup.Selector("div").of_class("x")
-    check(spark, lambda html: markup.text_of(selector.first(markup.strip_hidden(html))), cases)
+    check(spark, lambda html: markup.text_of(selector.first(markup.simplify(html))), cases)
