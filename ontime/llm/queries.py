@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from ontime.llm.decontamination import flag_contaminated
 from ontime.llm.documents import whole_text
 from ontime.llm.mixing import Mixture, mix_sources
+from ontime.llm.page_text import extract_main_text
+from ontime.llm.personal_data.patterns import BASE_KINDS
+from ontime.llm.personal_data.tagging import listed, tag_personal_data, train_tagger
 from ontime.llm.quality import judge_quality
 from ontime.llm.repeated_bytes import remove_repeated_bytes
 from ontime.llm.sentence_spans import remove_repeated_sentences
@@ -29,6 +32,15 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data: counts and a digest of the base spans, and the list of all spans."""
+    tagged = tag_personal_data(read_corpus(spark, data_dir), train_tagger())
+    counts = (F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in BASE_KINDS)
+    return tagged.withColumn("base", F.filter("spans", lambda span: span.base)).select(
+        "doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(tagged.spans).alias("spans")
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds at least 80% of the five-word shingles of a benchmark item."""
     return flag_contaminated(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
@@ -71,6 +83,12 @@ def mixture_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_mixture(read_corpus(spark, data_dir)).usage()
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_shared_lines")
+
+
 def repeated_sentence_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of sentences that came before in the corpus."""
     return remove_repeated_sentences(read_corpus(spark, data_dir))
