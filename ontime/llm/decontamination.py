@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontime.llm.documents import KEY, drop_documents, keyed, shingles, whole_text
+from ontime.operators.columns import with_costly_column
 from ontime.operators.lookup import attach
 from ontime.sources.scratch import write_through
 
@@ -91,7 +92,7 @@ def _item_shingles(items: DataFrame, length: int, threshold: float) -> DataFrame
 
 def _document_signatures(docs: DataFrame, length: int, least_needed: int, miss_chance: float) -> DataFrame:
     """Each document's smallest hashes, as many as its partition needs for the smallest item."""
-    hashed = keyed(docs, _sorted_hashes(_text_shingles(length)).alias("hashes"))
+    hashed = with_costly_column(keyed(docs, "text"), "hashes", _sorted_hashes(_text_shingles(length)))
     partition = F.ceil(F.log(_PARTITION_GROWTH, F.size("hashes") + 1))
     sized = hashed.withColumn("upper", F.ceil(F.pow(F.lit(_PARTITION_GROWTH), partition)))
     signature = F.slice("hashes", 1, _depth(F.lit(least_needed), miss_chance))
@@ -102,6 +103,5 @@ def _verified(docs: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
     """Compare the shingles themselves, so that neither the sketch nor a hash collision can add a pair."""
     pairs = attach(keyed(docs, "text"), candidates, KEY, "inner")
     shared = F.size(F.array_intersect(_text_shingles(length), "shingles"))
-    # Behind a generator, the count is not copied into the join's condition and computed twice.
-    counted = pairs.withColumn("shared", F.explode(F.array(shared))).where("shared >= needed")
+    counted = with_costly_column(pairs, "shared", shared).where("shared >= needed")
     return counted.groupBy(*KEY, "item_id").agg(F.max(F.col("shared") / F.size("shingles")).alias("containment"))
