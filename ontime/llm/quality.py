@@ -5,20 +5,23 @@ is DataFrame functions. Texts are read once and never shuffled; calibration work
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontime.llm.binomial import lower_tail_p_value
-from ontime.llm.documents import KEY, drop_documents, keyed, shingles, text_words, whole_text
+from ontime.llm.documents import KEY, drop_documents, keyed, text_words, whole_text
 from ontime.operators.dedup import keep_first
 from ontime.operators.lookup import attach
 from ontime.sources.scratch import write_through
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-_WINDOW_WORDS = 3
+# The words of the windows in which repeats are looked for.
+_WINDOW = ("first", "second", "third")
 # Cutoffs lie on a grid that is fixed before any label is seen.
 _GRID_STEPS = 1000
 
@@ -74,8 +77,8 @@ def quality_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
-    phrases = shingles(F.col("words"), _WINDOW_WORDS)
-    windows = F.sort_array(F.transform(phrases, lambda phrase, at: F.struct(phrase.alias("phrase"), at.alias("at"))))
+    shifted = (F.slice("words", 1 + skip, F.size("words")).alias(name) for skip, name in enumerate(_WINDOW))
+    windows = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(0), F.size("words")).alias("at")))
     signals = split.withColumn("windows", windows).select(
         *KEY, "stratum", *(count.cast("long").alias(name) for name, count in counts.items())
     )
@@ -84,16 +87,19 @@ def quality_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """Sorting has made equal windows neighbours, so a text of any length costs n log n and no shuffle."""
+    """Sorting has made equal windows neighbours, so a text of any length costs n log n and no shuffle.
+
+    Windows that run past the end of the text hold a null, and so equal no other.
+    """
+
+    def equals_next(place: Column) -> Column:
+        return reduce(and_, (F.get(windows, place)[word] == F.get(windows, place + 1)[word] for word in _WINDOW[::-1]))
 
     def covered(place: Column) -> Column:
         starts = windows[place]["at"], windows[place + 1]["at"]
-        return F.array(*(start + step for start in starts for step in range(_WINDOW_WORDS)))
+        return F.array(*(start + step for start in starts for step in range(len(_WINDOW))))
 
-    twins = F.filter(
-        F.sequence(F.lit(0), F.size(windows)),
-        lambda place: F.get(windows, place)["phrase"] == F.get(windows, place + 1)["phrase"],
-    )
+    twins = F.filter(F.sequence(F.lit(0), F.size(windows)), equals_next)
     return F.size(F.array_distinct(F.flatten(F.transform(twins, covered))))
 
 
