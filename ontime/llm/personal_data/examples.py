@@ -2,7 +2,7 @@
 
 In a form, ``#`` is a digit, ``^`` a capital or digit, ``~`` a hexadecimal digit and ``*`` any letter or digit.
 ``{word}``, ``{Word}``, ``{byte}`` and ``{card}`` are an invented word, a capitalised one, a number up to 255 and
-a card number. In a context, ``{}`` stands for the value.
+a card number; ``{no_card}`` has a wrong check digit. In a context, ``{}`` stands for the value.
 """
 
 import re
@@ -36,7 +36,8 @@ _TEMPLATES = (
     (None, ("#", "##", "###", "####", "#.#", "#.##", "#,###", "#.##.#", "#th", "{word}#"), (*_BARE, "Version {}.")),
     (None, ("####-##-##", "##/##/####", "##:##:##", "####-####", "## {Word} ####", "{Word} ##, ####"), _BARE),
     (None, ("# ## ### ##", "#### #### ####", "### ### ###", "#.# #.# #.#", "9##.{byte}.3##.{byte}"), _BARE),
-    (None, ("#" * 8, "#" * 10, "#" * 13, "#" * 16, "978-#-###-#####-#", "^^-#####"), (*_BARE, "order {}", "ISBN {}")),
+    (None, ("#" * 8, "#" * 10, "#" * 13, "978-#-###-#####-#", "^^-#####"), (*_BARE, "order {}", "ISBN {}")),
+    (None, ("{no_card}",), _BARE),
     (None, ("~" * 8, "~" * 18, "~" * 32, "~" * 40, "{word}#{word}##", "{word}####"), (*_BARE, "commit {}", "id={}")),
     (None, ("{Word} {Word}", "{Word} {Word} {Word}", "The {Word} {Word}"), (*_BARE, "is {}", "the {}", "title: {}")),
     (None, ("{Word} {Word}",), ("{word}. {}", "{word}. {}.", "{Word}. {}", "{word}, {}", "{word}. {},")),
@@ -85,10 +86,10 @@ def _fill(field: str, random: Random) -> str:
             return _word(random).capitalize()
         case "{byte}":
             return str(random.randrange(256))
-        case "{card}":
+        case "{card}" | "{no_card}":
             body = "".join(random.choices(string.digits, k=15))
-            number = next(body + digit for digit in string.digits if is_card_number(body + digit))
-            return random.choice(("", " ", "-")).join(re.findall("....", number))
+            endings = [digit for digit in string.digits if is_card_number(body + digit) == (field == "{card}")]
+            return random.choice(("", "", " ", "-")).join(re.findall("....", body + random.choice(endings)))
     return random.choice(_SYMBOLS[field])
 
 

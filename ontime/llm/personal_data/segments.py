@@ -21,7 +21,7 @@ _MARK = re.compile(
     rf"[0-9@\[({_CAPITAL}](?:(?<=[0-9@])|(?<=[\[(])at[\])]"
     rf"|(?<=\b[{_CAPITAL}])(?:[^\W\d]++|(?<=[MD])rs?\.|(?<=M)[sx]\.|(?<=P)rof\.)(?= [{_CAPITAL}]) )"
 )
-_RUN = re.compile(r"(.)\1+")
+_REPEATED = re.compile(r"(.)\1*(?=\1)")
 
 
 class Passage:
@@ -30,7 +30,8 @@ class Passage:
     def __init__(self, text: str, bounds: list[tuple[int, int]], marked: set[int]):
         self.text, self.bounds, self._marked = text, bounds, marked
         self._tokens = [text[start:end] for start, end in bounds]
-        self._shapes = [_shape(_pattern(token)) for token in self._tokens]
+        self._pattern = _pattern(text[bounds[0][0] : bounds[-1][1]])
+        self._shapes = [_shape(self._pattern_of(*extent)) for extent in bounds]
 
     def __len__(self) -> int:
         return len(self.bounds)
@@ -52,36 +53,39 @@ class Passage:
 
     def features(self, first: int, stop: int) -> list[Hashable]:
         start, end = self.extent(first, stop)
-        value, shapes = self.text[start:end], self._shapes[first:stop]
-        pattern = _pattern(value)
-        shape, classes = _shape(pattern), "".join(sorted(set(pattern)))
-        before = ["", "", *(token.lower() for token in self._tokens[max(0, first - _CONTEXT_TOKENS) : first])]
-        cues = [word for word in before if word.isidentifier() or not word]
-        neighbours = self._shapes[first - 1] if first else "", self._shapes[stop] if stop < len(self) else ""
+        value, pattern, shapes = self.text[start:end], self._pattern_of(start, end), self._shapes[first:stop]
+        classes = "".join(sorted(set(pattern)))
+        is_card, is_token = not classes.strip("9 -") and is_card_number(value), stop - first == 1
+        before = ["", "", *map(str.lower, self._tokens[max(0, first - _CONTEXT_TOKENS) : first])]
+        cues = ["", "", *filter(str.isidentifier, before)]
         return [
             ("tokens", stop - first),
-            ("shape", shape),
+            ("shape", _shape(pattern)),
             ("pattern", pattern),
             ("classes", classes, stop - first),
             ("length", classes, min(len(value) // 4, 12)),
             ("digits", min(pattern.count("9"), 20), "a" in classes or "A" in classes),
-            ("checks", is_card_number(value) and set(classes) <= set("9 -"), _is_address(value), is_email(value)),
+            ("checks", is_card, is_token and _is_address(value), is_token and is_email(value)),
             ("plain words", shapes.count("a")),
             ("first", shapes[0]),
             ("last", shapes[-1]),
             ("prefix", value[:4] if value[0].isalpha() else pattern[:4]),
             ("last word", self._tokens[stop - 1].lower()),
             ("before", before[-1]),
-            ("two before", *before[-2:]),
+            ("two before", before[-2], before[-1]),
             ("cue", cues[-1]),
             ("earlier cue", cues[-2]),
-            ("shape before", neighbours[0]),
-            ("shape after", neighbours[1]),
+            ("shape before", self._shapes[first - 1] if first else ""),
+            ("shape after", self._shapes[stop] if stop < len(self.bounds) else ""),
         ]
 
+    def _pattern_of(self, start: int, end: int) -> str:
+        return self._pattern[start - self.bounds[0][0] : end - self.bounds[0][0]]
+
 
 def passages(text: str) -> Iterator[Passage]:
     """The stretches of a text that hold all its candidates, each with the context that their features read."""
+    # A match that ends in a space announces the next token; any other ends within the marked one.
     marks = [match.end() - (not match[0].endswith(" ")) for match in _MARK.finditer(text)]
     if not marks:
         return
@@ -95,12 +99,13 @@ def passages(text: str) -> Iterator[Passage]:
 
 
 def _pattern(value: str) -> str:
+    """The text with ``9`` for each digit, ``A`` for each capital and ``a`` for each other letter."""
     return "".join(["9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in value])
 
 
 def _shape(pattern: str) -> str:
     """A pattern without its runs. A word that keeps changing between letters and digits is just ``mixed``."""
-    shape = _RUN.sub(r"\1", pattern)
+    shape = _REPEATED.sub("", pattern)
     return "mixed" if len(shape) > 3 and shape.isalnum() else shape
 
 

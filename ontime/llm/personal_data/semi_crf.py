@@ -17,6 +17,7 @@ from ontime.llm.personal_data.segments import MAX_TOKENS, Passage, passages
 Example = tuple[str, Sequence[Span]]
 
 _PLAIN = 0
+_LENGTHS = np.arange(1, MAX_TOKENS + 1, dtype=np.int8)[:, None]
 _MIN_PASSAGES_PER_FEATURE = 3
 _BATCH_PASSAGES = 32
 _LEARNING_RATE = 0.4
@@ -54,9 +55,9 @@ class SemiCrf:
             entering = best[first, :, None] + self.transitions
             came_from[first] = entering.argmax(axis=0)
             offers = entering.max(axis=0) + self.segment_scores(passage, first)
-            extra, labels = np.nonzero(offers > best[first + 1 : first + 1 + MAX_TOKENS])
-            best[first + 1 + extra, labels] = offers[extra, labels]
-            lengths[first + 1 + extra, labels] = extra + 1
+            ends = slice(first + 1, first + 1 + MAX_TOKENS)
+            np.copyto(lengths[ends], _LENGTHS, where=offers > best[ends])
+            np.maximum(best[ends], offers, out=best[ends])
 
         found, stop, label = [], size, (best[size] + self.transitions[:, _PLAIN]).argmax()
         while stop:
