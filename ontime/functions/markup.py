@@ -3,7 +3,8 @@
 A page is passed through ``simplify`` once; the other functions take that result or the inside of an
 element found in it. They allow any quoting, attribute order and tag case. The patterns have the form
 ``plain* (special plain*)*`` and never give back what they have matched, which Java runs in tight loops and
-without a growing stack, however long or broken a page is.
+without a growing stack, however long or broken a page is. A pattern cannot count, so ``simplify`` does: it gives
+a start tag and its end tag the same depth number, which makes nesting of any depth a plain search.
 """
 
 from dataclasses import dataclass
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ontime.functions.text import NO_BREAK_SPACE
 
-# How deep an element may hold elements of its own name. Deeper ones make it appear to end early.
-MAX_NESTING = 40
+# The elements that can be selected. ``simplify`` writes their depth into their tags, as in ``<div#2>``.
+SELECTABLE_TAGS = ["a", "div", "h1", "i", "span", "table", "td", "tr"]
+_DEPTH = "#-?[0-9]++"
 
 # The parts of a tag. Quotes count only after "=", and a quoted value may hold ">".
 _QUOTED = r"""(?>"[^"]*"|'[^']*')"""
@@ -65,6 +67,10 @@ class Selector:
     tag: str
     after_name: str = r"[\s/>]"
 
+    def __post_init__(self) -> None:
+        if self.tag not in SELECTABLE_TAGS:
+            raise ValueError(f"add {self.tag!r} to SELECTABLE_TAGS, so that its depth is counted")
+
     def of_class(self, name: str) -> "Selector":
         """Those that have ``name`` as a whole name among their classes."""
         among = [rf"{quote}(?:(?!{name}[\s{quote}])(?>[^{quote}\s]*)\s)*+{name}[\s{quote}]" for quote in "\"'"]
@@ -78,48 +84,54 @@ class Selector:
 
     def first(self, html: Column | str) -> Column:
         """The inside of the first match; null if there is none."""
-        return F.get(_extract_all(html, rf"{self._to_first}{_REST_OF_TAG}({self._inside})"), 0)
+        return F.get(_extract_all(html, f"{self._to_first}{self._start_tag}({self._inside})", 2), 0)
 
     def outermost(self, html: Column | str) -> Column:
         """The insides of the matches that lie in no other match, such as the rows of one table."""
-        return _extract_all(html, f"{self._start_tag}({self._inside})")
+        return _extract_all(html, f"{self._start_tag}({self._inside})", 2)
 
     def every(self, html: Column | str) -> Column:
         """The insides of all matches, nested ones too, in the order in which they start."""
-        return _extract_all(html, f"{self._start_tag}(?=({self._inside}))")
+        return _extract_all(html, f"{self._start_tag}(?=({self._inside}))", 2)
 
     def attribute(self, html: Column | str, name: str) -> Column:
         """An attribute of the first match, still encoded; null if either is missing."""
-        return F.get(_extract_all(html, f"{self._to_first}{self.tag}{_to_value_of(name)}{_VALUE}"), 0)
+        return F.get(_extract_all(html, f"{self._to_first}<{self._name}{_to_value_of(name)}{_VALUE}"), 0)
 
     def cut_first(self, html: Column | str) -> Column:
         """The HTML without what the first match holds."""
-        return F.regexp_replace(html, f"(?i)({self._to_first}{_REST_OF_TAG}){self._inside}", "$1")
+        return F.regexp_replace(html, f"(?i)({self._to_first}{self._start_tag}){self._inside}", "$1")
 
     def _where(self, attribute: str, forms: list[str]) -> "Selector":
         return Selector(self.tag, f"{_to_value_of(attribute)}(?-i:{'|'.join(forms)})")
 
+    @property
+    def _name(self) -> str:
+        return f"{self.tag}(?:{_DEPTH}|)"
+
     @property
     def _to_first(self) -> str:
-        return rf"\A{_up_to('<', self.tag + self.after_name)}<"
+        return rf"\A{_up_to('<', self._name + self.after_name)}"
 
     @property
     def _start_tag(self) -> str:
-        return f"<(?={self.tag}{self.after_name}){_REST_OF_TAG}"
+        return f"<{self.tag}(?<depth>{_DEPTH}|)(?={self.after_name}){_REST_OF_TAG}"
 
     @property
     def _inside(self) -> str:
-        """Everything up to the end tag that belongs to this element and not to a nested one."""
-        name = rf"{self.tag}[\s>]"
-        pattern = _up_to("<", f"/{name}")
-        for _ in range(MAX_NESTING):
-            pattern = f"[^<]*(?:<(?:{name}{pattern}<?|(?!/{name}))[^<]*)*+"
-        return pattern
+        """Everything up to the end tag that has the start tag's depth."""
+        return _up_to("<", rf"/{self.tag}\k<depth>[\s>]")
 
 
 def simplify(html: Column | str) -> Column:
-    """The page with only real tags left looking like tags, and with all but a few entities decoded."""
-    return F.get(F.transform(F.array(_without_hidden(html)), _with_few_entities), 0)
+    """The page with only real tags left looking like tags, their depths counted, and most entities decoded."""
+    plain = F.get(F.transform(F.array(_without_hidden(html)), _with_few_entities), 0)
+    return F.aggregate(F.lit([_to_next_counted_tag(tag) for tag in SELECTABLE_TAGS]), plain, _with_depths)
+
+
+def without_depths(html: Column | str) -> Column:
+    """A part of a simplified page as ordinary HTML again."""
+    return F.regexp_replace(html, rf"(</?\w++){_DEPTH}", "$1")
 
 
 def class_attributes(html: Column | str) -> Column:
@@ -137,8 +149,41 @@ def text_of(fragment: Column | str) -> Column:
     return F.get(texts_of(F.array(fragment)), 0)
 
 
-def _extract_all(html: Column | str, pattern: str) -> Column:
-    return F.regexp_extract_all(html, F.lit(f"(?i){pattern}"), 1)
+def _extract_all(html: Column | str, pattern: str, group: int = 1) -> Column:
+    return F.regexp_extract_all(html, F.lit(f"(?i){pattern}"), group)
+
+
+def _to_next_counted_tag(tag: str) -> str:
+    """Up to the end of the name in the next start or end tag of this kind, or else to the end of the page.
+
+    An element that holds none of its own kind leaves the depth as it was, so it is passed over and gets no number.
+    """
+    either = rf"/?{tag}[\s>]"
+    innermost = rf"{tag}[\s>]{_up_to('<', either)}</"
+    return rf"(?i)(?!\z)[^<]*+(?:<(?:(?!{either})|{innermost})[^<]*+)*+(?:</?{tag})?"
+
+
+def _with_depths(html: Column, to_next_tag: Column) -> Column:
+    """Write the running count of open elements of one kind after the names in their tags.
+
+    Before the start tag number ``n`` that is tag number ``at``, ``n`` elements have begun and ``at - n`` have
+    ended; likewise for end tags. So the count needs no loop that carries the growing page along.
+    """
+
+    def counted(pieces: Column) -> Column:
+        def is_end(at: Column) -> Column:
+            return F.substring_index(pieces[at], "<", -1).startswith("/")
+
+        def marked(at: Column, depth: Column) -> Column:
+            return F.struct(at.alias("at"), F.concat(pieces[at], F.lit("#"), depth).alias("piece"))
+
+        tags = F.sequence(F.lit(0), F.size(pieces) - 2)
+        starts = F.transform(F.filter(tags, lambda at: ~is_end(at)), lambda at, n: marked(at, n - (at - n)))
+        ends = F.transform(F.filter(tags, is_end), lambda at, n: marked(at, (at - n) - n - 1))
+        page = F.concat_ws("", F.sort_array(F.concat(starts, ends))["piece"], F.element_at(pieces, -1))
+        return F.when(F.size(pieces) > 1, page).otherwise(html)
+
+    return F.get(F.transform(F.array(F.regexp_extract_all(html, to_next_tag, 0)), counted), 0)
 
 
 def _without_hidden(html: Column | str) -> Column:

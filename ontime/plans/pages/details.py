@@ -139,6 +139,12 @@ def parse_detail_pages(pages: DataFrame) -> DataFrame:
     return with_summary(classify_detail_pages(pages)).drop(BODY, "has_gate", "bad_time")
 
 
+def parse_good_pages(pages: DataFrame) -> DataFrame:
+    """Like ``parse_detail_pages``, but only ok pages pay for their summary fields; the others' are null."""
+    classified = classify_detail_pages(pages).withColumn(BODY, F.expr(f"if(status = 'ok', {BODY}, NULL)"))
+    return with_summary(classified).drop(BODY, "has_gate", "bad_time")
+
+
 def quarantine_broken_pages(classified: DataFrame, warehouse: Warehouse) -> None:
     broken = classified.where(F.col("status").isin(BROKEN_STATUSES))
     warehouse.quarantine("detail_pages", broken.select("page_id", "corp", "link", "status", "html"), ["page_id"])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.functions.airports import has_too_many_codes, split_airport_codes
-from ontime.functions.markup import Selector, texts_of
+from ontime.functions.markup import Selector, texts_of, without_depths
 from ontime.functions.text import empty_to_null
 from ontime.operators.columns import with_costly_column
 from ontime.plans.pages.reading import BODY, with_body, with_texts
@@ -34,6 +34,11 @@ class ParsedLists(NamedTuple):
     sightings: DataFrame
     rejects: DataFrame
 
+    @classmethod
+    def of(cls, parsed: DataFrame) -> "ParsedLists":
+        usable = parsed.where("reason IS NULL").drop("reason", "html")
+        return cls(usable, parsed.where("reason IS NOT NULL").drop(*LIST_FIELDS))
+
     def quarantine(self, warehouse: Warehouse) -> None:
         warehouse.quarantine("list_rows", self.rejects, ["page_id", "position"])
 
@@ -113,17 +118,16 @@ def extract_list_rows(pages: DataFrame, site: str = SITE) -> DataFrame:
     return _with_list_fields(flight_rows(pages), site).select(*SIGHTING_COLUMNS, "reject_reason")
 
 
-def parse_list_pages(pages: DataFrame, site: str = SITE) -> ParsedLists:
-    """Parse the pages once and divide the outcome. A reject keeps the HTML of its page or row."""
+def sightings_and_rejects(pages: DataFrame, site: str = SITE) -> DataFrame:
+    """One row per flight row or broken page. A reject has a ``reason``, and the ``html`` of its page or row."""
     rows = _with_list_fields(split_into_rows(_keeping_broken_html(classify_list_pages(pages))), site)
-    evidence = F.when(F.isnotnull("reject_reason"), F.coalesce("row", "html"))
-    parsed = materialize(
-        rows.select(*SIGHTING_COLUMNS, F.col("reject_reason").alias("reason"), evidence.alias("html"))
-    )
-    return ParsedLists(
-        parsed.where("reason IS NULL").drop("reason", "html"),
-        parsed.where("reason IS NOT NULL").drop(*LIST_FIELDS),
-    )
+    evidence = F.when(F.isnotnull("reject_reason"), F.coalesce(without_depths("row"), "html"))
+    return rows.select(*SIGHTING_COLUMNS, F.col("reject_reason").alias("reason"), evidence.alias("html"))
+
+
+def parse_list_pages(pages: DataFrame, site: str = SITE) -> ParsedLists:
+    """Parse the pages once and divide the outcome."""
+    return ParsedLists.of(materialize(sightings_and_rejects(pages, site)))
 
 
 def triage_list_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:

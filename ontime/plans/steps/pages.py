@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ontime.functions.airports import split_airport_codes
 from ontime.functions.clocks import bare_time_text, split_clock_and_zone
-from ontime.functions.markup import text_of, texts_of
+from ontime.functions.markup import text_of, texts_of, without_depths
 from ontime.functions.text import squeeze
 from ontime.operators.columns import unfold
 from ontime.plans.pages import details, lists
@@ -15,6 +15,10 @@ from ontime.sources.tables import read_table
 _ROW_KEY = ["page_id", "position"]
 
 
+def _flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lists.flight_rows(read_table(spark, data_dir, "list_pages")).select(*_ROW_KEY, "row")
+
+
 def list_pages_before_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched list pages that are not the end page of their poll."""
     pages = with_body(read_table(spark, data_dir, "list_pages"))
@@ -23,12 +27,12 @@ def list_pages_before_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_row_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HTML of each flight row."""
-    return lists.flight_rows(read_table(spark, data_dir, "list_pages")).select(*_ROW_KEY, "row")
+    return _flight_rows(spark, data_dir).withColumn("row", without_depths("row"))
 
 
 def list_cell_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the cells of each flight row show, before any cleaning."""
-    return lists.with_cell_texts(list_row_markup(spark, data_dir)).drop("row")
+    return lists.with_cell_texts(_flight_rows(spark, data_dir)).drop("row")
 
 
 def list_row_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,11 +90,11 @@ def read_list_page(page):
     is_end = any(italic.text == END_SENTENCE for italic in root.all("i"))
     status = "failed" if page["html"] is None else "end" if is_end else "ok" if tables else "no_table"
     rows = tables[0].all("tr", nested=False)[2:] if status == "ok" else []
-    read = [{**page, "position": position, **_read_list_row(row)} for position, row in enumerate(rows)]
+    read = [{**page, "position": position, **read_list_row(row)} for position, row in enumerate(rows)]
     return {**page, "status": status, "flight_rows": len(rows), "rows": read}
 
 
-def _read_list_row(row):
+def read_list_row(row):
     cells = row.all("td", nested=False)
     anchor = nth(cells, 0).first("span").first("a")
     href = anchor.attributes.get("href")

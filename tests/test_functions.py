@@ -102,7 +102,7 @@ def test_entities_are_decoded_once(spark):
 
 
 def test_long_deep_and_broken_pages_are_read_to_their_end(spark):
-    wanted, deep = "<div class=x>found</div>", markup.MAX_NESTING
+    wanted, deep = "<div class=x>found</div>", 50_000
     cases = {
         "<b>filler</b>" * 200_000 + wanted: "found",
         "<script>" + "if (a<b) {}" * 200_000 + "</script>" + wanted: "found",

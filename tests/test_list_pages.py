@@ -6,9 +6,9 @@ from operator import itemgetter
 
 from ontime.plans.loads.day_lists import DAY_LIST
 from ontime.plans.pages.lists import SIGHTING_COLUMNS
-from ontime.schemas import ROUTE_COLUMNS
+from ontime.schemas import LIST_FIELDS, ROUTE_COLUMNS
 from tests.support.datasets import assert_same_rows, first_per, pick
-from tests.support.page_trees import read_list_page
+from tests.support.page_trees import read_list_page, read_list_row, tree
 
 
 @cache
@@ -106,7 +106,8 @@ def test_single_steps(awkward):
     ]
     shown = [*key, "href", "departure_codes", "arrival_codes"]
     assert_same_rows(pick(awkward.answer("list_pages_before_end"), "page_id"), pick(open_pages, "page_id"))
-    assert_same_rows(pick(awkward.answer("list_row_markup"), *key), pick(rows, *key))
+    marked_up = [{**row, **read_list_row(tree(row["row"]))} for row in awkward.answer("list_row_markup")]
+    assert_same_rows(pick(marked_up, *key, *LIST_FIELDS), pick(rows, *key, *LIST_FIELDS))
     assert_same_rows(pick(awkward.answer("list_cell_texts"), *shown), pick(rows, *shown))
     assert_same_rows(awkward.answer("list_row_links"), pick(rows, *key, "href", "link"))
     assert_same_rows(awkward.answer("list_airport_codes"), pick(ends, *key, "side", "codes", "code_1", "code_2"))
