@@ -13,6 +13,7 @@ from ontime.sources.scratch import materialize, write_through
 
 _PASSES_PER_WRITE = 4
 _POWER_STEPS = 8
+_HUB_SALTS = 32
 
 
 def _end_pass(rows: DataFrame, number: int) -> DataFrame:
@@ -130,26 +131,31 @@ def best_shortest_paths(edges: DataFrame) -> DataFrame:
     product of ``weight`` among the paths with that many. Edges must be distinct, and weights positive.
 
     This is a breadth-first search from all nodes at once. Only the best product per pair moves on to the next
-    pass, so paths are never listed. Once the frontier is no larger than the list of edges, it is cheap to extend
-    by all known paths instead of single edges, which doubles the distance in each pass along thin chains.
+    pass, so paths are never listed. Each pass extends the frontier by the known paths of up to a third of its
+    distance, so the passes grow with the logarithm of the longest path. The join is salted by origin, which
+    shares the pairs that meet at a hub among many tasks.
     """
     pair = ["source", "target"]
-    frontier = known = direct = materialize(edges.where("source <> target").withColumn("legs", F.lit(1)))
-    width = edge_count = direct.count()
+    frontier = known = materialize(edges.where("source <> target").withColumn("legs", F.lit(1)))
     distance = 1
     for number in count(1):
-        if not width:
+        if frontier.isEmpty():
             return known
-        paths, step = (known, distance) if width <= edge_count else (direct, 1)
-        onward = paths.selectExpr("source AS target", "target AS beyond", "weight AS factor", "legs AS more_legs")
-        extended = frontier.join(onward, "target").selectExpr(
+        step = max(1, distance // 3)
+        onward = known.where(F.col("legs") <= step).selectExpr(
+            "source AS target",
+            "target AS beyond",
+            "weight AS factor",
+            "legs AS more_legs",
+            f"explode(sequence(0, {_HUB_SALTS - 1})) AS salt",
+        )
+        salted = frontier.withColumn("salt", F.pmod(F.hash("source"), _HUB_SALTS))
+        extended = salted.join(onward, ["target", "salt"]).selectExpr(
             "source", "beyond AS target", "weight * factor AS weight", "legs + more_legs AS legs"
         )
         best = extended.where("source <> target").groupBy(*pair, "legs").agg(F.max("weight").alias("weight"))
-        unknown = best.join(known, pair, "left_anti")
-        reached = _end_pass(keep_first(unknown, pair, ["legs"]) if step > 1 else unknown, number)
+        reached = _end_pass(keep_first(best.join(known, pair, "left_anti"), pair, ["legs"]), number)
         known, distance = stack(known, reached), distance + step
         if number % _PASSES_PER_WRITE == 0:
             known = write_through(known)
         frontier = reached.where(F.col("legs") == distance)
-        width = frontier.count()

@@ -32,7 +32,10 @@ PLANNED_TRAITS = ["corp", "flight_type", *ROUTE, "route", "number", "hour"]
 # The ridge penalty: every trait starts out as if this many flights had shown it to have no effect.
 PRIOR_FLIGHTS = 30
 
-_MIN_FEATURE_BITS, _MAX_FEATURE_BITS = 12, 22
+# How many features the traits are hashed into, whatever the size of the data. Pass more to the fitting functions
+# where there are tens of thousands of routes and flight numbers, so that few of them share a feature.
+NUM_FEATURES = 1 << 16
+
 _OPTIMISER = {"weightCol": "weight", "standardization": False, "maxIter": 60, "tol": 1e-5}
 
 
@@ -61,24 +64,24 @@ def split_by_time(records: DataFrame, *more: Column) -> Split:
     return Split(flights.where("NOT is_coming"), flights.where("is_coming"))
 
 
-def fit_late_odds(flights: DataFrame, traits: Sequence[str]) -> list[Transformer]:
+def fit_late_odds(flights: DataFrame, traits: Sequence[str], num_features: int = NUM_FEATURES) -> list[Transformer]:
     """The stages of a ridge logistic regression of ``is_late`` on text traits. Needs at least one flight."""
     label = F.col("is_late").cast("double").alias("label")
     cells = materialize(flights.groupBy(*traits, label).agg(F.count("*").alias("weight")))
-    count, weight, variance = _describe(cells)
-    hasher = _hasher(traits, count)
+    weight, variance = _describe(cells)
     regression = LogisticRegression(family="binomial", regParam=PRIOR_FLIGHTS * variance / weight, **_OPTIMISER)
-    return [hasher, regression.fit(hasher.transform(cells))]
+    return _fitted(regression, cells, traits, num_features)
 
 
-def fit_means(flights: DataFrame, traits: Sequence[str], target: Column) -> list[Transformer]:
+def fit_means(
+    flights: DataFrame, traits: Sequence[str], target: Column, num_features: int = NUM_FEATURES
+) -> list[Transformer]:
     """The stages of a ridge regression that adds the expected ``target`` as ``prediction``. Needs a flight."""
     cells = materialize(flights.groupBy(*traits).agg(F.avg(target).alias("label"), F.count("*").alias("weight")))
-    count, weight, variance = _describe(cells)
-    hasher = _hasher(traits, count)
+    weight, variance = _describe(cells)
     # Spark divides the penalty by the standard deviation of the label.
     regression = LinearRegression(solver="l-bfgs", regParam=PRIOR_FLIGHTS * variance**0.5 / weight, **_OPTIMISER)
-    return [hasher, regression.fit(hasher.transform(cells))]
+    return _fitted(regression, cells, traits, num_features)
 
 
 def saved_and_reloaded(model: PipelineModel, name: str, warehouse: Warehouse) -> PipelineModel:
@@ -95,12 +98,17 @@ def report_measures(measures: DataFrame, name: str, warehouse: Warehouse) -> Non
         log.info("%s: %s", name, row.asDict())
 
 
-def _describe(cells: DataFrame) -> tuple[int, int, float]:
-    """The number of weighted rows, their total weight and the variance of their label."""
+def _describe(cells: DataFrame) -> tuple[int, float]:
+    """The total weight of the rows and the variance of their label."""
     mean, mean_square = "sum(weight * label) / sum(weight)", "sum(weight * label * label) / sum(weight)"
-    return cells.selectExpr("count(*)", "sum(weight)", f"greatest({mean_square} - pow({mean}, 2), 0)").first()
+    return cells.selectExpr("sum(weight)", f"greatest({mean_square} - pow({mean}, 2), 0)").first()
 
 
-def _hasher(traits: Sequence[str], cells: int) -> FeatureHasher:
-    bits = min(max((2 * cells).bit_length(), _MIN_FEATURE_BITS), _MAX_FEATURE_BITS)
-    return FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=1 << bits)
+def _fitted(
+    regression: LogisticRegression | LinearRegression, cells: DataFrame, traits: Sequence[str], num_features: int
+) -> list[Transformer]:
+    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=num_features)
+    model = regression.fit(hasher.transform(cells))
+    if model.summary.totalIterations >= regression.getMaxIter():
+        log.warning("the fit stopped after %d iterations without converging", regression.getMaxIter())
+    return [hasher, model]

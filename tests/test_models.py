@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ontime.plans.delays.flights import ROUTE, timed_flights
+from ontime.plans.models import training
 from ontime.plans.models.clusters import PROFILE, cluster_routes
 from ontime.plans.models.factors import explain_lateness
 from ontime.plans.models.forecast import forecast_last_week
@@ -51,9 +52,14 @@ def test_landing_delay_beats_the_takeoff_delay(large_sample, split):
     assert (scored.delay - scored.predicted_delay).abs().mean() < (scored.delay - scored.takeoff_delay).abs().mean()
 
 
-def test_buffers_cover_nine_in_ten_and_beat_one_buffer_for_all(large_sample, split):
-    past, coming = split
-    buffers = pd.DataFrame(large_sample.answer("delay_buffer_model")).set_index("link").buffer_minutes[coming.index]
+@pytest.mark.parametrize("weeks_earlier", [0, 1, 2])
+def test_buffers_cover_nine_in_ten_and_beat_one_buffer_for_all(large_sample, split, warehouse, weeks_earlier):
+    flights = pd.concat(split)
+    last = flights.dt.max() - timedelta(weeks=weeks_earlier)
+    last_known = last - timedelta(days=7)
+    past, coming = flights[flights.dt <= last_known], flights[(flights.dt > last_known) & (flights.dt <= last)]
+    predicted = predict_buffers(large_sample.table("flight_info").where(F.col("dt") <= last), warehouse)
+    buffers = pd.DataFrame(rows_of(predicted)).set_index("link").buffer_minutes[coming.index]
 
     def loss(minutes):
         return np.maximum(0.9 * (coming.delay - minutes), 0.1 * (minutes - coming.delay)).mean()
@@ -151,3 +157,9 @@ def test_the_planted_cause_of_lateness_is_found(awkward):
 def test_no_factor_explains_anything_if_no_flight_is_late(awkward):
     factors = explain_lateness(timed_flights(awkward.table("flight_info"), late_after=720))
     assert {(row.base_risk, row.added_risk, row.share) for row in factors.collect()} == {(0, 0, None)}
+
+
+def test_the_feature_width_is_a_parameter_and_an_unfinished_fit_is_reported(awkward, monkeypatch, caplog):
+    monkeypatch.setitem(training._OPTIMISER, "maxIter", 1)
+    _, model = training.fit_late_odds(timed_flights(awkward.table("flight_info")), ["corp", *ROUTE], num_features=64)
+    assert model.numFeatures == 64 and "without converging" in caplog.text
