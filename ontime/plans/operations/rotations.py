@@ -23,9 +23,10 @@ NEEDED_TURNAROUND_MINUTES = 60
 def chain_rotations(flights: DataFrame, zones: DataFrame, late_after: int = LATE_AFTER) -> DataFrame:
     """Every finished flight as a ``leg`` of a ``rotation``, which is named by the link of its first flight.
 
-    A flight follows at most one flight and is followed by at most one. Its turnaround is ``too_tight`` if it
-    took off late after the aircraft had landed with less than the needed time left. A flight whose type, times
-    or zones are unknown is a rotation of its own.
+    A flight follows at most one flight and is followed by at most one. Its turnaround is ``planned_too_short`` if
+    the timetable gives it less than the needed time, however the day went. It is ``squeezed`` if the timetable gave
+    enough and a late inbound flight took that away. A flight whose type, times or zones are unknown is a rotation
+    of its own.
     """
     described = ["link", "corp", "flight_type", "flight_no", *ROUTE]
     delays = delay_at(TAKEOFF).alias("takeoff_delay"), delay_at(LANDING).alias("landing_delay")
@@ -33,8 +34,8 @@ def chain_rotations(flights: DataFrame, zones: DataFrame, late_after: int = LATE
     linked = materialize(legs.join(_turnarounds(legs), "link", "left"))
     traced = trace_roots(linked.selectExpr("link AS node", "previous_link AS parent"))
     placed = linked.join(traced.selectExpr("node AS link", "root AS rotation", "depth + 1 AS leg"), "link")
-    pressed = F.expr("planned_ground_minutes - inbound_delay") < NEEDED_TURNAROUND_MINUTES
-    too_tight = F.when(F.isnotnull("previous_link"), pressed & (F.col("takeoff_delay") > late_after))
+    too_short = F.col("planned_ground_minutes") < NEEDED_TURNAROUND_MINUTES
+    squeezed = ~too_short & (F.expr("planned_ground_minutes - inbound_delay") < NEEDED_TURNAROUND_MINUTES)
     return placed.select(
         "rotation",
         "leg",
@@ -46,7 +47,8 @@ def chain_rotations(flights: DataFrame, zones: DataFrame, late_after: int = LATE
         "ground_minutes",
         "inbound_delay",
         "takeoff_delay",
-        too_tight.alias("too_tight"),
+        too_short.alias("planned_too_short"),
+        squeezed.alias("squeezed"),
     )
 
 
@@ -80,16 +82,21 @@ def _turnarounds(legs: DataFrame) -> DataFrame:
 
 
 def turnaround_pressure(rotations: DataFrame) -> DataFrame:
-    """Per carrier and airport: its turnarounds, how many were too tight, and the take-off minutes those cost."""
-    tight = F.col("too_tight")
-    turnarounds = rotations.where("previous_link IS NOT NULL")
-    return turnarounds.groupBy("corp", F.col(ORIGIN).alias("airport_code")).agg(
-        F.count("*").alias("turnarounds"),
-        F.count_if(tight).alias("too_tight"),
-        (F.count_if(tight) / F.count("*")).alias("tight_rate"),
-        F.zeroifnull(F.sum(F.when(tight, F.col("takeoff_delay")))).alias("lost_minutes"),
-        F.avg(F.when(tight, F.col("planned_ground_minutes"))).alias("mean_planned_when_tight"),
-    )
+    """Per carrier and airport: its turnarounds and, for each cause of tightness, their number and share.
+
+    The lost minutes are those by which such turnarounds' flights took off late.
+    """
+    measures = [
+        measure
+        for cause in ["planned_too_short", "squeezed"]
+        for measure in [
+            f"count_if({cause}) AS {cause}",
+            f"count_if({cause}) / count(*) AS {cause}_rate",
+            f"sum(if({cause}, greatest(takeoff_delay, 0), 0)) AS {cause}_lost_minutes",
+        ]
+    ]
+    stations = rotations.where("previous_link IS NOT NULL").groupBy("corp", F.col(ORIGIN).alias("airport_code"))
+    return stations.agg(F.count("*").alias("turnarounds"), *map(F.expr, measures))
 
 
 def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +105,5 @@ def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tight_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airports at which each carrier plans too little time between an aircraft's flights."""
+    """Where each carrier plans too little time between an aircraft's flights, and where late inbounds squeeze it."""
     return turnaround_pressure(aircraft_rotations(spark, data_dir))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ontime.functions.clocks import local_time, minute_number, page_date, time_of_minute, utc_minute
 from ontime.operators.columns import drop_columns
 from ontime.operators.dedup import drop_copies
-from ontime.plans.delays.flights import DELAY_COLUMNS, finished_records, with_all_delays
-from ontime.plans.loads.utc import LOCAL_COLUMNS, arrived, with_zones, zone_resolution
+from ontime.plans.delays.flights import DELAY_COLUMNS, with_all_delays
+from ontime.plans.loads.utc import LOCAL_COLUMNS, with_zones, zone_resolution
 from ontime.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ def _zoned_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that are left once those of unfinished flights are dropped."""
-    return arrived(finished_records(read_table(spark, data_dir, "flight_info")))
+    return read_table(spark, data_dir, "flight_info").dropna(subset=["landing_time_actual", "arrival_date"])
 
 
 def record_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-SELECT * FROM flight_info WHERE link IS NOT NULL AND landing_time_actual IS NOT NULL AND arrival_date IS NOT NULL
+SELECT * FROM flight_info WHERE landing_time_actual IS NOT NULL AND arrival_date IS NOT NULL

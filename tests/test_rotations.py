@@ -1,8 +1,12 @@
 """Aircraft rotations against a walk through each station's timetable with a stack of waiting aircraft."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import timedelta
 
+from ontime.plans.operations.rotations import chain_rotations, turnaround_pressure
+from tests.support.datasets import frame
+from tests.support.timetables import flight_record, utc_zones
+
 MINUTE = timedelta(minutes=1)
 
 
@@ -38,21 +42,24 @@ def test_every_flight_is_one_leg_of_one_rotation(dataset):
     for link, leg in legs.items():
         inbound = legs.get(leg["previous_link"])
         if inbound is None:
-            assert (leg["rotation"], leg["leg"], leg["too_tight"]) == (link, 1, None)
+            assert (leg["rotation"], leg["leg"], leg["planned_too_short"], leg["squeezed"]) == (link, 1, None, None)
         else:
             assert (leg["rotation"], leg["leg"]) == (inbound["rotation"], inbound["leg"] + 1)
             assert leg["takeoff_utc"] - inbound["landing_utc"] == leg["ground_minutes"] * MINUTE
-            minutes_left = leg["ground_minutes"] - leg["takeoff_delay"]
-            assert leg["too_tight"] == (minutes_left < 60 and leg["takeoff_delay"] > 15)
-
-
-def test_tight_turnarounds_add_up_the_rotations(awkward):
-    awkward.begin(["tight_turnarounds"])
-    expected = defaultdict(Counter)
-    for leg in awkward.answer("aircraft_rotations"):
-        if leg["previous_link"] is not None:
-            station, tight = expected[leg["corp"], leg["departure_airport_code"]], leg["too_tight"]
-            station.update(turnarounds=1, too_tight=tight, lost_minutes=tight * leg["takeoff_delay"])
-    counts = ["turnarounds", "too_tight", "lost_minutes"]
-    stations = awkward.answer("tight_turnarounds")
-    assert {(row["corp"], row["airport_code"]): {name: row[name] for name in counts} for row in stations} == expected
+            planned, left = leg["planned_ground_minutes"], leg["ground_minutes"] - leg["takeoff_delay"]
+            assert (leg["planned_too_short"], leg["squeezed"]) == (planned < 60, planned >= 60 > left)
+
+
+def test_a_short_plan_is_told_from_a_late_inbound(spark):
+    timetable = [
+        flight_record(1, "A", "B", takeoff=("06:00", "06:00"), landing=("07:00", "07:00")),
+        flight_record(2, "B", "C", takeoff=("07:35", "07:35"), landing=("09:00", "13:50")),
+        flight_record(3, "C", "D", takeoff=("14:00", "14:40"), landing=("16:00", "16:30")),
+        flight_record(4, "D", "E", takeoff=("18:00", "18:20"), landing=("19:00", "19:20")),
+    ]
+    rotations = chain_rotations(frame(spark, "flight_info", timetable), utc_zones(spark, "ABCDE"))
+    assert sorted(turnaround_pressure(rotations).drop("corp").collect()) == [
+        ("B", 1, 1, 1.0, 0, 0, 0.0, 0),
+        ("C", 1, 0, 0.0, 0, 1, 1.0, 40),
+        ("D", 1, 0, 0.0, 0, 0, 0.0, 0),
+    ]
