@@ -9,11 +9,15 @@ from datetime import date, datetime
 from pathlib import Path
 
 from ontime.catalog import named_queries
+from ontime.functions.clocks import days_between
 from ontime.plans.loads import intake
 from ontime.plans.loads.archive import import_archive, read_archive_folder
 from ontime.plans.loads.daily import run_daily_loads
 from ontime.plans.loads.day_lists import load_hours
+from ontime.plans.loads.detail_files import DetailFiles, file_details
+from ontime.plans.loads.details import ingest_detail_pages, open_details
 from ontime.plans.loads.exports import export_raw_lists
+from ontime.plans.loads.master_tables import TableNames, load_master_tables
 from ontime.schemas import TABLES
 from ontime.session import build_session
 from ontime.sources.csv_files import write_csv
@@ -75,7 +79,7 @@ def _intake(args: argparse.Namespace) -> None:
     """Turn pages or CSV files into rows of flight_list or flight_info."""
     spark, (pages, convert) = build_session(), _INTAKES[args.kind]
     source = spark.read.schema(TABLES[pages]).parquet(args.source) if pages else read_archive_folder(spark, args.source)
-    convert(source, args.after_id).write.parquet(args.out)
+    convert(source, _warehouse(args), args.after_id).write.parquet(args.out)
 
 
 def _hourly(args: argparse.Namespace) -> None:
@@ -89,6 +93,26 @@ def _daily(args: argparse.Namespace) -> None:
     run_daily_loads(args.data, _warehouse(args), args.first, args.last).orderBy("run_date", ascending=False).show()
 
 
+def _details(args: argparse.Namespace) -> None:
+    """Merge the detail pages that were fetched in a range of days into the detail table."""
+    pages, lists, records = read_tables(build_session(), args.data, "detail_pages", "flight_list", "flight_info")
+    open_details(_warehouse(args), records)
+    ingest_detail_pages(pages, lists, _warehouse(args), days_between(args.first, args.last))
+
+
+def _detail_files(args: argparse.Namespace) -> None:
+    """Keep one CSV file of finished detail records per carrier for a range of list days."""
+    files = DetailFiles(build_session(), args.out)
+    file_details(args.data, files, _warehouse(args), days_between(args.first, args.last))
+
+
+def _master_tables(args: argparse.Namespace) -> None:
+    """Merge a folder of CSV day lists into the airport, route and flight tables of a database."""
+    spark = build_session()
+    files, carriers = read_archive_folder(spark, args.folder), read_table(spark, args.data, "carriers")
+    load_master_tables(files, carriers, _database(args), args.out, _warehouse(args), TableNames(*args.tables))
+
+
 def _import_archive(args: argparse.Namespace) -> None:
     """Import a folder of CSV day lists."""
     import_archive(read_archive_folder(build_session(), args.folder), _warehouse(args))
@@ -101,8 +125,7 @@ def _export_raw(args: argparse.Namespace) -> None:
 
 def _publish(args: argparse.Namespace) -> None:
     """Replace tables in a database by the warehouse tables of the same names."""
-    options = json.loads(args.jdbc.read_text()) if args.jdbc else {}
-    database = Database(build_session(), options.pop("url", None), options)
+    database = _database(args)
     for name in args.tables:
         database.replace(name, _warehouse(args).read(name))
 
@@ -118,6 +141,12 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse)
 
 
+def _database(args: argparse.Namespace) -> Database:
+    if args.jdbc:
+        return Database.over_jdbc(build_session(), json.loads(args.jdbc.read_text()), args.schema)
+    return Database(build_session(), args.schema)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ontime", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -139,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--out", help="new folder to write the rows to")
     query.add_argument("--format", choices=_WRITERS, default="parquet")
 
-    delivery = command("intake", _intake)
+    delivery = command("intake", _intake, "--warehouse")
     delivery.add_argument("kind", choices=_INTAKES)
     delivery.add_argument("source", help="Parquet pages, or a folder of CSV files")
     delivery.add_argument("--out", required=True, help="new folder to write the rows to")
@@ -149,15 +178,30 @@ def _parser() -> argparse.ArgumentParser:
     hourly.add_argument("--hours", nargs="+", type=datetime.fromisoformat, help="such as 2025-10-01T14; default all")
     hourly.add_argument("--publish-to", nargs="+", required=True, metavar="ROOT", help="each gets the CSV day folders")
 
-    daily = command("daily", _daily, *folders)
-    daily.add_argument("--first", required=True, type=date.fromisoformat, help="first run date")
-    daily.add_argument("--last", required=True, type=date.fromisoformat, help="last run date")
+    def with_days(arguments, kind):
+        for end in ["first", "last"]:
+            arguments.add_argument(f"--{end}", required=True, type=date.fromisoformat, help=f"{end} {kind}")
+        return arguments
+
+    def with_database(arguments):
+        arguments.add_argument("--jdbc", type=Path, help="JSON file of JDBC options; default Spark's catalog")
+        arguments.add_argument("--schema", help="the schema that holds the tables; default the current one")
+        return arguments
+
+    with_days(command("daily", _daily, *folders), "run date")
+    with_days(command("details", _details, *folders), "day of fetching")
+    day_files = with_days(command("detail-files", _detail_files, *folders), "list day")
+    day_files.add_argument("--out", required=True, help="folder of the CSV files")
 
     command("import-archive", _import_archive, "--warehouse").add_argument("folder", help="searched with subfolders")
 
-    publish = command("publish", _publish, "--warehouse")
+    master = with_database(command("master-tables", _master_tables, *folders))
+    master.add_argument("folder", help="of the CSV day lists, searched with subfolders")
+    master.add_argument("--tables", nargs=3, default=TableNames(), metavar=TableNames._fields, help="their SQL names")
+    master.add_argument("--out", required=True, help="folder that gets the airport and route tables as CSV")
+
+    publish = with_database(command("publish", _publish, "--warehouse"))
     publish.add_argument("tables", nargs="+", help="such as airports routes flights")
-    publish.add_argument("--jdbc", type=Path, help="JSON file of JDBC options with a url; default Spark's catalog")
 
     export = command("export-raw", _export_raw, "--data")
     export.add_argument("--out", required=True, help="root of the CSV folders")

@@ -131,9 +131,14 @@ def utc_minute(local_minute: Column | str, zone_id: Column | str) -> Column:
     return F.floor(F.when(leads_back, by_later_offset).otherwise(shifted(local, F.to_utc_timestamp)) / 60)
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """Every day from ``first`` to ``last``, both included."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def day_array(days: Collection[date]) -> Column:
     """The days as one literal array."""
-    return F.split(F.lit(" ".join(map(str, days))), " ").cast("array<date>")
+    return F.array_remove(F.split(F.lit(" ".join(map(str, days))), " "), "").cast("array<date>")
 
 
 def on_days(time: str, days: Collection[date]) -> Column:

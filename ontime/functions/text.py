@@ -56,6 +56,11 @@ def words_to_null(text: Column | str, null_words: Sequence[str]) -> Column:
     return F.when(~text.isin(*null_words), text)
 
 
+def percent_decoded(text: Column | str) -> Column:
+    """Undo the ``%XX`` escapes of a path. Unlike in a query string, a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text matches. Unlike ``$``, this does not overlook a closing line feed."""
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))

@@ -11,13 +11,15 @@ from ontime.functions.clocks import compact_date, strict_timestamp
 from ontime.functions.csv_text import NULL_WORDS, csv_fields, csv_records
 from ontime.functions.text import words_to_null
 from ontime.operators.columns import select_columns, spread, stack, with_costly_column
+from ontime.operators.lookup import rows_not_in
 from ontime.plans.loads.lists import LIST_FILE_SUFFIX
 from ontime.schemas import LIST_FIELDS
 from ontime.session import run_together
 from ontime.sources.day_folders import DayFolders
+from ontime.sources.publishing import finish_publishing
 from ontime.sources.scratch import materialize
 from ontime.sources.tables import read_table, read_tables
-from ontime.sources.warehouse import Warehouse
+from ontime.sources.warehouse import Warehouse, distinct_days
 
 log = logging.getLogger(__name__)
 
@@ -62,22 +64,30 @@ def typed_rows(records: DataFrame) -> DataFrame:
     return named_fields(records).withColumn("query_date", strict_timestamp("query_date"))
 
 
-def import_archive(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write the rows of an archive by day and carrier, replacing an earlier import of those, and return them.
-
-    Files with other names are reported, and records with more fields than their header are quarantined.
-    """
-    records = materialize(split_files(files).withColumn("record", F.expr("if(too_long, record, NULL)")))
-    rows = typed_rows(records)
-    other_files = with_day_and_carrier(files).where("dt IS NULL").select("file_id", "file_path")
+def screen_files(files: DataFrame, warehouse: Warehouse, suffix: str = LIST_FILE_SUFFIX) -> DataFrame:
+    """The records of ``split_files``. Files with other names are reported, and over-long records quarantined."""
+    records = materialize(split_files(files, suffix).withColumn("record", F.expr("if(too_long, record, NULL)")))
+    other_files = with_day_and_carrier(files, suffix).where("dt IS NULL").select("file_id", "file_path")
     too_long = records.where("too_long").select("file_id", "record_no", "record")
-    skipped, *_ = run_together(
+    skipped, _ = run_together(
         warehouse.spark,
         lambda: warehouse.save("reports/skipped_files", other_files).count(),
         lambda: warehouse.quarantine("archive_records", too_long, ["file_id", "record_no"]),
-        lambda: DayFolders(warehouse.spark, warehouse.path("archived_lists"), rows.schema).replace(rows),
     )
-    log.info("%d files were skipped because they are not named like a day list", skipped)
+    log.info("%d files were skipped because their names do not end in a day, a carrier and %s", skipped, suffix)
+    return records
+
+
+def import_archive(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the rows of an archive by day and carrier, and return them.
+
+    They replace an earlier import of the same ``file_id``. Rows of other files stay, even of those with the same name.
+    """
+    rows = typed_rows(screen_files(files, warehouse))
+    folders = DayFolders(warehouse.spark, warehouse.path("archived_lists"), rows.schema)
+    finish_publishing(warehouse.spark, folders.root)
+    days = distinct_days(with_day_and_carrier(files).where("dt IS NOT NULL"), "dt")
+    folders.replace(stack(rows_not_in(folders.read(days), files, ["file_id"]), rows), days)
     return rows
 
 

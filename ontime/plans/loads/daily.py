@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.functions.clocks import compact_text, day_array, on_days
+from ontime.functions.clocks import compact_text, day_array, days_between, on_days
 from ontime.operators.columns import stack
 from ontime.plans.loads.dimensions import FIRST_LISTED, FindNew, NumberedTable
 from ontime.plans.loads.flights import LIST_LOADS
@@ -55,8 +55,7 @@ def run_daily_loads(
     nothing, and the log's figures are counted in the tables, so a stop at any point changes no result.
     """
     run_log = warehouse.table("run_log", RUN_LOG)
-    asked = {first + timedelta(days=offset) for offset in range((last - first).days + 1)}
-    pending = sorted(asked - set(distinct_days(run_log.read(), "run_date")))
+    pending = sorted(set(days_between(first, last)) - set(distinct_days(run_log.read(), "run_date")))
     for start in range(0, len(pending), dates_per_pass):
         run_dates = pending[start : start + dates_per_pass]
         run_log.append(_run_pass(data_dir, warehouse, run_dates))

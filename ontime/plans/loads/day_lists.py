@@ -17,10 +17,11 @@ from ontime.plans.loads.lists import of_configured_carriers, with_day
 from ontime.plans.pages.lists import parse_list_pages
 from ontime.schemas import BOOLEAN, DATE, INT, LIST_FIELDS, LONG, TIMESTAMP, schema_of
 from ontime.session import run_together
+from ontime.sources.changes import Changes
 from ontime.sources.day_folders import DayFolders
 from ontime.sources.scratch import materialize
 from ontime.sources.tables import read_tables
-from ontime.sources.warehouse import Warehouse, distinct_days
+from ontime.sources.warehouse import StoredTable, Warehouse, distinct_days
 
 log = logging.getLogger(__name__)
 
@@ -50,26 +51,33 @@ def load_hours(
     warehouse: Warehouse,
     csv_roots: Sequence[str],
 ) -> list[date]:
-    """Merge the pages polled in ``hours`` (None for all) into their days, and return those days.
+    """Merge the pages polled in ``hours`` (None for all) into their days, and return the days that were published.
 
     The warehouse table keeps what decides between sightings, so hours may come in any order and any number of
-    times. Each changed day is then written from it to every one of ``csv_roots``; if such a write fails, so
-    does the run, and running it again completes the folders.
+    times. Each changed day is then written from its files, without a shuffle, to every one of ``csv_roots``. If such
+    a write fails, so does the run; the table notes the days that are still owed, and the next run publishes them.
     """
     spark = warehouse.spark
     parsed = parse_list_pages(pages if hours is None else pages.where(in_hours("query_date", hours)))
-    sightings = with_day(of_configured_carriers(parsed.sightings, carriers))
-    days = distinct_days(sightings, "dt")
     table = warehouse.table("day_lists", _RANKED_DAY_LIST, day="dt")
-    run_together(
-        spark, lambda: table.merge_days(sightings, days, first_sighting_of_day), lambda: parsed.quarantine(warehouse)
-    )
-    merged = table.read(days)
-    run_together(spark, *(partial(published_day_lists(spark, root).replace, merged) for root in csv_roots))
+    sightings = with_day(of_configured_carriers(parsed.sightings, carriers))
+    run_together(spark, lambda: _merge_sightings(table, sightings), lambda: parsed.quarantine(warehouse))
+    days = [date.fromisoformat(day) for day in table.notes["unpublished"]]
+    if days:
+        merged, copies = table.read(days), [published_day_lists(spark, root) for root in csv_roots]
+        run_together(spark, *(partial(copy.replace, merged, grouped=True) for copy in copies))
+        table.note(unpublished=[])
     log.info("published %d day lists to %s", len(days), ", ".join(csv_roots))
     return days
 
 
+def _merge_sightings(table: StoredTable, sightings: DataFrame) -> None:
+    stored = table.read(distinct_days(sightings, "dt") if table.folders else [])
+    held = rows_in(stored, sightings, ["dt", "link"])
+    changes = Changes.between(table, held, first_sighting_of_day(stack(held, sightings)))
+    changes.commit(unpublished=sorted({*table.notes.get("unpublished", []), *map(str, changes.days)}))
+
+
 @dataclass(frozen=True)
 class CarrierDayLists:
     """One list per day and carrier, with one row per link.

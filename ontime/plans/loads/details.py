@@ -1,26 +1,29 @@
 """The detail table, and the bookkeeping of which listed flights still need their detail page."""
 
 import logging
-from datetime import datetime, timedelta
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.functions.clocks import wall_time
+from ontime.functions.clocks import on_days, wall_time
 from ontime.operators.dedup import drop_copies, keep_first
-from ontime.operators.lookup import Salting, flag_rows_in
+from ontime.operators.lookup import Salting, flag_rows_in, rows_in
 from ontime.plans.delays.flights import finished_flights, finished_records
-from ontime.plans.pages.details import parse_detail_pages, quarantine_broken_pages
-from ontime.schemas import BOOLEAN, DETAIL_FIELDS, TABLES, schema_of
+from ontime.plans.loads.lists import with_day
+from ontime.plans.pages.details import parse_good_pages, quarantine_broken_pages
+from ontime.schemas import BOOLEAN, DETAIL_FIELDS, LONG, TABLES, schema_of
 from ontime.session import run_together
-from ontime.sources.scratch import materialize
-from ontime.sources.tables import read_table, read_tables, table_path
-from ontime.sources.warehouse import StoredTable, Warehouse
+from ontime.sources.scratch import materialize, write_through
+from ontime.sources.tables import read_tables
+from ontime.sources.warehouse import StoredTable, Warehouse, distinct_days
 
 log = logging.getLogger(__name__)
 
 DETAILS = schema_of("corp", *DETAIL_FIELDS, ("is_new", BOOLEAN))
-MARKED_LIST = schema_of(*TABLES["flight_list"], ("changed", BOOLEAN))
+# ``marked_in`` is the number of the update that set a row's mark.
+MARKED_LIST = schema_of(*TABLES["flight_list"], ("marked_in", LONG))
 
 # How long after its sighting a flight is sure to have landed, so that its page is worth fetching.
 CRAWL_AFTER = timedelta(days=2)
@@ -34,15 +37,19 @@ def open_details(warehouse: Warehouse, earlier_records: DataFrame | None = None)
     return table
 
 
-def ingest_detail_pages(pages: DataFrame, lists: DataFrame, warehouse: Warehouse) -> DataFrame:
+def ingest_detail_pages(
+    pages: DataFrame, lists: DataFrame, warehouse: Warehouse, fetch_days: Collection[date] | None = None
+) -> DataFrame:
     """Add the first good page of each listed flight that the detail table lacks, and return the table.
 
-    Broken pages and pages of unlisted links are set aside. Unfinished flights leave no trace, so a later page
-    can bring them in. Pages are parsed before any join, which keeps their HTML out of the shuffles.
+    Only pages fetched on ``fetch_days`` are read, or all without them. Broken pages and pages of unlisted links
+    are set aside. Unfinished flights leave no trace, so a later page can bring them in. Pages are parsed before
+    any join, which keeps their HTML out of the shuffles.
     """
     table = open_details(warehouse)
+    pages = pages if fetch_days is None else pages.where(on_days("fetched_at", fetch_days))
     salting = Salting.of(pages, ["link"], "page_id")
-    parsed = materialize(flag_rows_in(parse_detail_pages(pages), lists, ["link"], "is_listed", salting))
+    parsed = materialize(flag_rows_in(parse_good_pages(pages), lists, ["link"], "is_listed", salting))
     records = keep_first(parsed.where("is_listed AND status = 'ok'"), ["link"], ["page_id"])
     unlisted = parsed.where("NOT is_listed").select("page_id", "corp", "link", "status")
     skipped, *_ = run_together(
@@ -80,17 +87,31 @@ def flights_to_crawl(lists: DataFrame, records: DataFrame, run_time: datetime |
     )
 
 
-def with_sync_marks(lists: DataFrame, records: DataFrame) -> DataFrame:
-    """Each sighting once, with ``sync`` set to 1 where its flight has a finished record, and ``changed``."""
-    salting = Salting.of(lists, ["link"], "row_id")
-    flagged = flag_rows_in(drop_copies(lists, "row_id"), finished_records(records), ["link"], "collected", salting)
-    marks = {"sync": F.expr("if(collected, 1, sync)"), "changed": F.expr("collected AND sync IS DISTINCT FROM 1")}
-    return flagged.withColumns(marks).drop("collected")
+def open_marked_list(warehouse: Warehouse, lists: DataFrame) -> StoredTable:
+    """The stored list, laid out by day. On first use it starts from ``lists``, with each sighting once."""
+    table = warehouse.table("flight_list", MARKED_LIST, day="query_date")
+    if not table.version:
+        table.replace(drop_copies(lists, "row_id").withColumn("marked_in", F.lit(None).cast(LONG)))
+    return table
+
 
+def update_sync_marks(table: StoredTable, records: DataFrame) -> DataFrame:
+    """Set ``sync`` to 1 where a flight has a finished record. Returns the list, with what this update ``changed``.
 
-def update_sync_marks(table: StoredTable, records: DataFrame) -> None:
-    """Replace a stored list by its marked form; ``changed`` then tells what this update did."""
-    table.replace(with_sync_marks(table.read(), records))
+    The changes are found on three columns, and only the days that have one are read whole and rewritten.
+    """
+    update = table.notes.get("updates", 0) + 1
+    unmarked = with_day(table.read().where("sync IS DISTINCT FROM 1")).select("link", "dt").distinct()
+    due = write_through(rows_in(unmarked, finished_records(records), ["link"]))
+    days = distinct_days(due, "dt")
+    stored = table.read(days)
+    flagged = flag_rows_in(stored, due, ["link"], "collected", Salting.of(stored, ["link"], "row_id"))
+    marks = {
+        "sync": F.expr("if(collected, 1, sync)"),
+        "marked_in": F.expr(f"if(collected AND sync IS DISTINCT FROM 1, {update}, marked_in)"),
+    }
+    table.replace_days(flagged.withColumns(marks), days, updates=update)
+    return table.read().withColumn("changed", F.col("marked_in").eqNullSafe(update)).drop("marked_in")
 
 
 def detail_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -108,7 +129,6 @@ def pending_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_synced(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stored list after marking the sightings of flights whose details have been collected."""
-    table = Warehouse.at(spark, warehouse_dir).table("flight_list", MARKED_LIST)
-    table.start_from(table_path(data_dir, "flight_list"))
-    update_sync_marks(table, read_table(spark, data_dir, "flight_info"))
-    return table.read().select("row_id", "corp", "query_date", "link", "sync", "changed")
+    lists, records = read_tables(spark, data_dir, "flight_list", "flight_info")
+    marked = update_sync_marks(open_marked_list(Warehouse.at(spark, warehouse_dir), lists), records)
+    return marked.select("row_id", "corp", "query_date", "link", "sync", "changed")

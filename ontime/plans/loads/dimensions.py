@@ -48,12 +48,15 @@ class NumberedTable:
     def new_rows(self, stored: DataFrame, offers: DataFrame, order: Sequence[str]) -> DataFrame:
         """The first offer of each complete key that is not stored, with the next ids in ``order``.
 
-        Stored keys are dropped before anything else, so only what is new is sorted and numbered.
+        Offers are reduced to one per key on the map side before they meet the stored table, so a hub loads no
+        single task. Only what is new is then sorted and numbered.
         """
         key = list(self.key)
-        unknown = offers.dropna(subset=key).join(stored, key, "left_anti")
         needed = dict.fromkeys(name for name in [*self.columns, "dt", *order] if name != self.ids.column)
-        numbered = assign_ids(keep_first(unknown.select(*needed), key, order), order, self.ids, after=stored)
+        firsts = keep_first(offers.dropna(subset=key).select(*needed), key, order)
+        # Spark would push an anti join back below the reduction; it leaves an outer join where it is.
+        joined = firsts.join(stored.select(*key, F.lit(True).alias("is_stored")), key, "left")
+        numbered = assign_ids(joined.where("is_stored IS NULL"), order, self.ids, after=stored)
         return numbered.select(*self.columns, F.col("dt").alias(FIRST_LISTED))
 
 

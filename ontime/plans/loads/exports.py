@@ -23,9 +23,9 @@ def raw_zone(spark: SparkSession, root: str) -> DayFolders:
 
 
 def export_raw_lists(lists: DataFrame, root: str, days: Collection[date] | None = None) -> None:
-    """Write each sighting of the given days, or of all, once. The folders of other days stay as they are."""
+    """Write each sighting of the given days, or of all, once. Each day is replaced whole, and no other."""
     due = lists if days is None else lists.where(on_days("query_date", days))
-    raw_zone(lists.sparkSession, root).replace(with_day(drop_copies(due, "row_id")))
+    raw_zone(lists.sparkSession, root).replace(with_day(drop_copies(due, "row_id")), days or [])
 
 
 def raw_zone_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ontime.functions.ids import FLIGHT_IDS, IdFormat, id_number
 from ontime.operators.columns import rename_columns, select_columns, stack
-from ontime.operators.dedup import keep_first
+from ontime.operators.dedup import drop_copies, keep_first
 from ontime.operators.lookup import attach
 from ontime.operators.numbering import assign_ids
 from ontime.plans.delays.flights import delay_at, finished_flights
@@ -44,7 +44,7 @@ def renumbered_flights(stored: DataFrame, prepared: DataFrame, ids: IdFormat = F
         stored.withColumns({"is_listed": F.lit(False), "stored_number": id_number(ids.column)}),
         listed.withColumns({"is_listed": F.lit(True), FIRST_LISTED: F.col("dt")}),
     )
-    complete = keep_first(lined_up, ["link"], order).dropna(subset=LIST_FIELDS)
+    complete = keep_first(lined_up, ["link"], order).dropna(subset=[*LIST_FIELDS, "query_date"])
     return select_columns(assign_ids(complete, order, ids), [*FLIGHTS.columns, FIRST_LISTED])
 
 
@@ -73,7 +73,7 @@ def rebuild_flights(lists: DataFrame, carriers: DataFrame, warehouse: Warehouse)
     run_together(
         warehouse.spark,
         lambda: table.replace(renumbered_flights(table.read(), prepared)),
-        lambda: cleaned.replace(prepared),
+        lambda: cleaned.replace(drop_copies(prepared, "row_id")),
         lambda: report_missing_lists(lists, carriers, warehouse),
     )
     return select_columns(table.read(), FLIGHTS.columns)

@@ -1,8 +1,8 @@
 """Making the two tables that most jobs read, ``flight_list`` and ``flight_info``, from pages or CSV files.
 
 Ids tell the order of arrival. Pass the largest id given so far as ``after_id``, and a delivery can be added to the
-table's folder, or dropped where a stream is watching. Broken pages, unusable rows and over-long records are left
-out here; the page status queries and the archive import tell which those are.
+table's folder, or dropped where a stream is watching. Broken pages, unusable rows and over-long records go to the
+warehouse's quarantine with their reason, and files with other names to its reports.
 """
 
 from collections.abc import Sequence
@@ -12,41 +12,45 @@ from pyspark.sql import functions as F
 
 from ontime.operators.columns import select_columns
 from ontime.operators.ordering import with_position
-from ontime.plans.loads.archive import named_fields, split_files, typed_rows
+from ontime.plans.loads.archive import named_fields, screen_files, typed_rows
 from ontime.plans.loads.daily import DETAIL_LAG_DAYS
-from ontime.plans.pages.details import BROKEN_STATUSES, parse_detail_pages
+from ontime.plans.loads.detail_files import DETAIL_FILE_SUFFIX
+from ontime.plans.pages.details import BROKEN_STATUSES, parse_detail_pages, quarantine_broken_pages
 from ontime.plans.pages.lists import parse_list_pages
 from ontime.schemas import DETAIL_FIELDS, TABLES
 from ontime.sources.scratch import materialize
-
-# A day's detail records are in a file named {yyyyMMdd}_{corp} and this.
-DETAIL_FILE_SUFFIX = "_FlightsTable.csv"
+from ontime.sources.warehouse import Warehouse
 
 _FILE_ORDER = ["dt", "file_id", "record_no"]
 
 
-def sightings_from_pages(pages: DataFrame, after_id: int = 0) -> DataFrame:
+def sightings_from_pages(pages: DataFrame, warehouse: Warehouse, after_id: int = 0) -> DataFrame:
     """The usable rows of list pages, marked as not crawled yet."""
-    sightings = parse_list_pages(pages).sightings.withColumn("sync", F.lit(0))
+    parsed = parse_list_pages(pages)
+    parsed.quarantine(warehouse)
+    sightings = parsed.sightings.withColumn("sync", F.lit(0))
     return _numbered(sightings, "flight_list", ["page_id", "position"], after_id)
 
 
-def sightings_from_files(files: DataFrame, after_id: int = 0) -> DataFrame:
+def sightings_from_files(files: DataFrame, warehouse: Warehouse, after_id: int = 0) -> DataFrame:
     """The rows of CSV day lists. An unreadable poll time becomes the start of the file's day."""
     known = {"query_date": F.expr("coalesce(query_date, cast(dt AS timestamp_ntz))"), "sync": F.expr("int(NULL)")}
-    return _numbered(typed_rows(split_files(files)).withColumns(known), "flight_list", _FILE_ORDER, after_id)
+    rows = typed_rows(screen_files(files, warehouse))
+    return _numbered(rows.withColumns(known), "flight_list", _FILE_ORDER, after_id)
 
 
-def records_from_pages(pages: DataFrame, after_id: int = 0) -> DataFrame:
+def records_from_pages(pages: DataFrame, warehouse: Warehouse, after_id: int = 0) -> DataFrame:
     """The records of detail pages that are not broken, dated to the list day that their fetch belongs to."""
-    records = materialize(parse_detail_pages(pages).where(~F.col("status").isin(BROKEN_STATUSES)))
+    parsed = materialize(parse_detail_pages(pages))
+    quarantine_broken_pages(parsed, warehouse)
+    records = parsed.where(~F.col("status").isin(BROKEN_STATUSES))
     dated = records.withColumn("dt", F.date_sub(F.to_date("fetched_at"), DETAIL_LAG_DAYS))
     return _numbered(dated, "flight_info", ["page_id"], after_id)
 
 
-def records_from_files(files: DataFrame, after_id: int = 0) -> DataFrame:
+def records_from_files(files: DataFrame, warehouse: Warehouse, after_id: int = 0) -> DataFrame:
     """The records of CSV detail files, whose headers may be in any case, as fetched on their day's run date."""
-    split = split_files(files, DETAIL_FILE_SUFFIX).withColumn("header", F.transform("header", F.lower))
+    split = screen_files(files, warehouse, DETAIL_FILE_SUFFIX).withColumn("header", F.transform("header", F.lower))
     fetched_at = F.date_add("dt", DETAIL_LAG_DAYS).cast("timestamp_ntz")
     records = named_fields(split, DETAIL_FIELDS).withColumn("fetched_at", fetched_at)
     return _numbered(records, "flight_info", _FILE_ORDER, after_id)

@@ -1,13 +1,14 @@
 """Preparing flight list rows for the loads, and telling which day lists are missing."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.functions.airports import clean_airport_name
-from ontime.functions.clocks import compact_text
+from ontime.functions.clocks import compact_text, day_array, days_between
 from ontime.operators.columns import unfold
 from ontime.schemas import AIRPORT_COLUMNS, ARRIVAL_COLUMNS, DEPARTURE_COLUMNS
 from ontime.sources.scratch import materialize
@@ -49,21 +50,25 @@ def airport_ends(lists: DataFrame, keep: Sequence[str] = (), columns: Sequence[s
     return unfold(lists, keep, "side", columns, ends)
 
 
-def expected_lists(present: DataFrame, carriers: DataFrame) -> DataFrame:
-    """``dt`` and ``corp`` of every configured carrier on every day from the first present list to the last."""
-    first, last = (F.lit(day).cast("date") for day in present.agg(F.min("dt"), F.max("dt")).first())
-    return carriers.select(F.explode(F.sequence(first, last)).alias("dt"), "corp")
+def expected_lists(present: DataFrame, carriers: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    """``dt`` and ``corp`` of every configured carrier on the days, or else from the first present list to the last."""
+    if days is None:
+        first, last = present.agg(F.min("dt"), F.max("dt")).first()
+        days = days_between(first, last) if first else []
+    return carriers.select(F.explode(day_array(days)).alias("dt"), "corp")
 
 
-def absent_lists(lists: DataFrame, carriers: DataFrame) -> DataFrame:
+def absent_lists(lists: DataFrame, carriers: DataFrame, days: Collection[date] | None = None) -> DataFrame:
     """The days on which a configured carrier has no list."""
     present = materialize(with_day(lists).select("dt", "corp").distinct())
-    return expected_lists(present, carriers).join(present, ["dt", "corp"], "left_anti")
+    return expected_lists(present, carriers, days).join(present, ["dt", "corp"], "left_anti")
 
 
-def report_missing_lists(lists: DataFrame, carriers: DataFrame, warehouse: Warehouse) -> None:
+def report_missing_lists(
+    lists: DataFrame, carriers: DataFrame, warehouse: Warehouse, days: Collection[date] | None = None
+) -> None:
     """Write down the absent lists. The loads go on without them."""
-    missing = warehouse.save("reports/missing_lists", absent_lists(lists, carriers))
+    missing = warehouse.save("reports/missing_lists", absent_lists(lists, carriers, days))
     log.info("%d day lists of configured carriers are missing and were skipped", missing.count())
 
 

@@ -98,7 +98,7 @@ def distinct_places(places: DataFrame) -> DataFrame:
 
 def save_places(places: DataFrame, folder: str) -> None:
     """Write places as CSV, with the opening hours as the text of a JSON list."""
-    write_csv(places.withColumn("opening_hours", F.to_json("opening_hours")).select(*PLACE_FILE.names), folder)
+    write_csv(places.select(*PLACE_FILE.names), folder)
 
 
 def load_places(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,20 @@
 """UTF-8 CSV files with a header, in a dialect that gives every value back except the empty string."""
 
+import csv
+import re
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from ontime.functions.csv_text import BYTE_ORDER_MARK
-from ontime.functions.text import words_to_null
+from ontime.functions.text import percent_decoded, words_to_null
+from ontime.operators.columns import stack
 from ontime.schemas import STRING, schema_of
 from ontime.sources import filesystem
-from ontime.sources.tables import empty_table
+from ontime.sources.tables import empty_table, read_paths
 
 # Columns that look like numbers and must be read as text, whatever their case: phones begin with zeros.
 TEXT_COLUMNS = ["phone"]
@@ -22,7 +27,7 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 WRITE_OPTIONS = _DIALECT | {"lineSep": "\n", "emptyValue": ""}
-READ_OPTIONS = _DIALECT | {"multiLine": "true", "mode": "FAILFAST"}
+READ_OPTIONS = _DIALECT | {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 
 
 def with_byte_order_mark(rows: DataFrame) -> DataFrame:
@@ -30,8 +35,25 @@ def with_byte_order_mark(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists", byte_order_mark: bool = False) -> None:
-    (with_byte_order_mark(rows) if byte_order_mark else rows).write.options(**WRITE_OPTIONS).csv(folder, mode)
+def write_csv(rows: DataFrame, folder: str, byte_order_mark: bool = False) -> None:
+    """Write a new folder of CSV files. Lists, maps and records are saved as JSON text."""
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
+    rows = rows.withColumns({name: F.to_json(name) for name in nested})
+    (with_byte_order_mark(rows) if byte_order_mark else rows).write.options(**WRITE_OPTIONS).csv(folder)
+
+
+def write_named_csv(rows: DataFrame, folder: str) -> None:
+    """Write one file for each value of ``file_name``, with ``%XX`` for characters that a path cannot hold.
+
+    One task writes each file. Where a single name may have very many rows, use ``DayFolders`` instead.
+    """
+    spark, parts = rows.sparkSession, f"{folder}/_parts"
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(tasks, "file_name").write.partitionBy("file_name")
+    writer.options(maxRecordsPerFile=0, **WRITE_OPTIONS).csv(parts)
+    written = read_paths(spark, parts, schema_of("value"), "text").inputFiles()
+    new_paths = {file: f"{folder}/{file.split('/')[-2].removeprefix('file_name=')}" for file in map(unquote, written)}
+    filesystem.move(spark, new_paths)
 
 
 def keep_as_text(schema: StructType, names: Collection[str] = TEXT_COLUMNS) -> StructType:
@@ -41,14 +63,45 @@ def keep_as_text(schema: StructType, names: Collection[str] = TEXT_COLUMNS) -> S
 
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType, null_words: Sequence[str] = ()
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: StructType,
+    null_words: Sequence[str] = (),
+    with_file_name: bool = False,
 ) -> DataFrame:
-    """Read files whose columns stand in the order of ``schema``. Empty fields and ``null_words`` are null."""
-    rows = spark.read.schema(keep_as_text(schema)).options(**READ_OPTIONS).csv(paths)
-    if not null_words:
-        return rows
-    texts = [field.name for field in rows.schema if field.dataType == STRING]
-    return rows.withColumns({name: words_to_null(name, null_words) for name in texts})
+    """Read the columns of ``schema`` by the names in each file's header, in any order and any case.
+
+    Columns that a file lacks are null, and others that it has are ignored. Empty fields and ``null_words`` are
+    null. On request, ``file_name`` tells where each row came from.
+    """
+    schema = keep_as_text(schema)
+    layouts = (_read_layout(spark, files, header, schema) for header, files in _files_by_header(spark, paths).items())
+    rows = stack(empty_table(spark, schema_of(*schema, "_file_name")), *layouts)
+    texts = [field.name for field in schema if field.dataType == STRING and null_words]
+    rows = rows.withColumns({name: words_to_null(name, null_words) for name in texts})
+    return rows.withColumnRenamed("_file_name", "file_name") if with_file_name else rows.drop("_file_name")
+
+
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers see no pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def _files_by_header(spark: SparkSession, paths: str | list[str]) -> dict[str, list[str]]:
+    """The files that begin with each first line. Only paths come back, which Spark has listed already."""
+    lines = read_paths(spark, paths, schema_of("value"), "text").where("_metadata.file_block_start = 0 AND value <> ''")
+    placed = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS place")
+    headers = placed.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    grouped = headers.groupBy("header").agg(F.collect_list("file")).collect()
+    return {header: [literal_path(unquote(file)) for file in files] for header, files in grouped}
+
+
+def _read_layout(spark: SparkSession, files: list[str], header: str, schema: StructType) -> DataFrame:
+    names = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]))
+    wanted = {field.name.lower(): field for field in schema}
+    rows = read_paths(spark, files, schema_of(*(wanted.get(name.lower(), name) for name in names)), "csv", READ_OPTIONS)
+    file_name = percent_decoded("_metadata.file_name").alias("_file_name")
+    return rows.select(*(name for name in schema.names if name in rows.columns), file_name)
 
 
 def read_csv_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,58 +1,81 @@
-"""Tables in a relational database or in Spark's catalog, behind one interface."""
+"""SQL tables by name, in the session's own catalog or in a relational database that is attached as a catalog."""
 
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.sources.scratch import materialize
 from ontime.sources.tables import UnknownTableError
 
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+
 
 @dataclass(frozen=True)
 class Database:
-    """The database at a JDBC ``url``, or without one the session's catalog.
+    """The tables of one ``namespace``, by default the session's current one. A table has one writer at a time.
 
-    ``options`` are Spark's JDBC options, such as user and password. ``connections`` bounds how many tasks talk
-    to the database at once.
+    ``connections`` bounds how many tasks talk to a relational database at once.
     """
 
     spark: SparkSession
-    url: str | None = field(default=None, repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    namespace: str | None = None
     connections: int = 16
 
+    @classmethod
+    def over_jdbc(cls, spark: SparkSession, options: Mapping[str, str], schema: str | None = None) -> "Database":
+        """The database that Spark's JDBC ``options`` name: url, user, password and so on."""
+        catalog = f"jdbc_{uuid.uuid4().hex}"
+        spark.conf.set(f"spark.sql.catalog.{catalog}", _JDBC_CATALOG)
+        for option, value in options.items():
+            spark.conf.set(f"spark.sql.catalog.{catalog}.{option}", value)
+        return cls(spark, f"{catalog}.{schema}" if schema else catalog)
+
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """A whole table. Over JDBC, name a number or time column as ``split_by`` to read it in parallel."""
-        if self.url is None:
-            return self._catalog_table(name)
-        options = dict(self.options)
-        rows = self.spark.read.jdbc(self.url, name, properties=options)
+        table = next(filter(self._exists, [name, _successor(name)]), None)
+        if table is None:
+            raise UnknownTableError(name, self.namespace or "the catalog")
+        rows = self.spark.table(self._qualified(table))
         low, high = rows.agg(F.min(split_by), F.max(split_by)).first() if split_by else (None, None)
         if low is None:
             return rows
         ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-        return self.spark.read.options(**ranges).jdbc(self.url, name, properties=options)
+        return self.spark.read.options(**ranges).table(self._qualified(table))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace a table's rows, which may have been computed from that very table.
+        """Create or replace a table with rows that may have been computed from that very table.
 
-        The new rows are checkpointed before the old ones go. The switch itself is not atomic, so use this to
-        publish copies of warehouse tables, which can be published again.
+        The rows go to a staging table, which takes over the name only once it is whole. So a failed write leaves
+        the old table, and after a stop between the renames ``read`` finds the new one. The old table is not
+        dropped; it stays as ``<name>__old_<id>`` for a retention job.
         """
-        settled = materialize(rows).write.mode("overwrite")
-        if self.url is None:
-            settled.saveAsTable(name)
-        else:
-            writer = settled.options(truncate=True, numPartitions=self.connections)
-            writer.jdbc(self.url, name, properties=dict(self.options))
-
-    def _catalog_table(self, name: str) -> DataFrame:
-        try:
-            return self.spark.table(name)
-        except AnalysisException as error:
-            if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
-                raise UnknownTableError(name, "the catalog") from error
-            raise
+        draft = f"{name}__draft_{uuid.uuid4().hex[:12]}"
+        rows.write.option("numPartitions", self.connections).saveAsTable(self._qualified(draft))
+        if self._exists(_successor(name)):
+            self._hand_over(name)
+        self._rename(draft, _successor(name))
+        self._hand_over(name)
+
+    def _hand_over(self, name: str) -> None:
+        if self._exists(name):
+            self._rename(name, f"{name}__old_{uuid.uuid4().hex[:12]}")
+        self._rename(_successor(name), name)
+
+    def _rename(self, name: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._qualified(name)} RENAME TO {_quoted(new_name)}")
+
+    def _exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._qualified(name))
+
+    def _qualified(self, name: str) -> str:
+        return f"{self.namespace}.{_quoted(name)}" if self.namespace else _quoted(name)
+
+
+def _successor(name: str) -> str:
+    return f"{name}__next"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

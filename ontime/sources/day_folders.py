@@ -9,43 +9,28 @@ from pyspark.sql.types import StructType
 
 from ontime.session import setting
 from ontime.sources import csv_files, filesystem
-from ontime.sources.tables import empty_table
+from ontime.sources.publishing import publish
+from ontime.sources.tables import empty_table, read_paths
 
 MAX_ROWS_PER_FILE = 2_000_000
 
 
-def read_folders(
-    spark: SparkSession,
-    folders: list[str],
-    schema: StructType,
-    file_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Read many folders, listing them with one task per core instead of Spark's one task per folder."""
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
-        return spark.read.load(folders, file_format, schema, **(options or {}))
-
-
 def write_partitioned(
     rows: DataFrame,
     root: str,
     by: Sequence[str],
-    mode: str = "errorifexists",
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
+    grouped: bool = False,
 ) -> None:
-    """Write one folder per value of ``by``. Mode ``overwrite`` replaces only the folders that get rows.
+    """Add files to one folder per value of ``by``. Rows that come ``grouped`` that way are written without a shuffle.
 
     Rebalancing gives a small folder one file and spreads a large one over many tasks. Opening files costs
     more than their bytes suggest, so even little data is left on several tasks.
     """
     with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
-        (
-            rows.hint("rebalance", *by)
-            .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
-            .save(root, file_format, mode, list(by), **(options or {}))
-        )
+        writer = (rows if grouped else rows.hint("rebalance", *by)).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer.save(root, file_format, "append", list(by), **(options or {}))
 
 
 @dataclass(frozen=True)
@@ -67,22 +52,23 @@ class DayFolders:
             return empty_table(self.spark, self.schema)
         options = {"basePath": self.root} | (csv_files.READ_OPTIONS if self.file_format == "csv" else {})
         folders = [f"{self.root}/{name}" for name in sorted(wanted)]
-        rows = read_folders(self.spark, folders, self.schema, self.file_format, options).select(*self.schema.names)
+        rows = read_paths(self.spark, folders, self.schema, self.file_format, options).select(*self.schema.names)
         # Neither folder names nor CSV tell an empty carrier code from a null one, and codes are never null.
         return rows.fillna({"corp": ""})
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the folders that the rows belong in, and no others."""
-        self._write(rows, "overwrite")
+    def replace(self, rows: DataFrame, days: Collection[date] = (), grouped: bool = False) -> None:
+        """Replace, each as a whole, the days that have rows and the named ``days``, which may have none."""
+        covering = [f"dt={day}" for day in days]
+        publish(self.spark, self.root, lambda folder: self._write(rows, folder, grouped), covering)
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the folders that the rows belong in."""
-        self._write(rows, "append")
+        self._write(rows, self.root, grouped=False)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, grouped: bool) -> None:
         by = ["dt", "corp"] if self.by_carrier else ["dt"]
         rows = rows.select(*(name for name in self.schema.names if name not in by), *by)
         if self.byte_order_mark:
             rows = csv_files.with_byte_order_mark(rows)
         options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else None
-        write_partitioned(rows, self.root, by, mode, self.file_format, options)
+        write_partitioned(rows, folder, by, self.file_format, options, grouped)

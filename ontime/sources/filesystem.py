@@ -1,12 +1,15 @@
 """The few direct file operations that the library needs, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -50,3 +53,14 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if files.exists(location) or not files.rename(draft, location):
         raise FileExistsError(f"{path} was written by another run")
+
+
+def move(spark: SparkSession, new_paths: Mapping[str, str]) -> None:
+    """Give files or folders of one file system new, free paths, in order. Missing parent folders are made."""
+    for parent in {new_path.rpartition("/")[0] for new_path in new_paths.values()}:
+        files, location = _locate(spark, parent)
+        files.mkdirs(location)
+    as_path = getattr(spark._jvm, _PATH_CLASS)
+    for path, new_path in new_paths.items():
+        if not files.rename(as_path(path), as_path(new_path)):
+            raise OSError(f"{path} could not be moved to {new_path}")

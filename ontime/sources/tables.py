@@ -1,10 +1,13 @@
 """The input tables: one Parquet file or folder per table, read with its declared schema."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ontime.schemas import TABLES
+from ontime.session import setting
 
 
 class UnknownTableError(LookupError):
@@ -32,3 +35,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_paths(
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: StructType,
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read many files or folders, listing them with one task per core instead of Spark's one task for each."""
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
+        return spark.read.load(paths, file_format, schema, **(options or {}))

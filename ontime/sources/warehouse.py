@@ -7,7 +7,9 @@ version file that lists the folders now in use. Nothing is ever deleted. A table
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,11 +20,12 @@ from pyspark.sql.types import StructType
 from ontime.operators.columns import select_columns
 from ontime.operators.lookup import rows_not_in
 from ontime.sources import filesystem
-from ontime.sources.day_folders import read_folders, write_partitioned
+from ontime.sources.day_folders import write_partitioned
 from ontime.sources.scratch import fresh_folder
-from ontime.sources.tables import UnknownTableError, empty_table
+from ontime.sources.tables import UnknownTableError, empty_table, read_paths
 
 _DAY_FOLDER = "day"
+_MAX_FOLDERS_PER_DAY = 8
 _MAX_QUARANTINE_FOLDERS = 32
 
 
@@ -40,8 +43,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, day: str | None = None):
         self.spark, self.path = spark, filesystem.qualified(spark, path)
-        names = filesystem.names_in(spark, f"{path}/versions")
-        self.version = max((int(name.split(".")[0]) for name in names if name.endswith(".json")), default=0)
+        self.version = self._latest_version()
         if not self.version and schema is None:
             root, _, name = path.rpartition("/")
             raise UnknownTableError(name, root)
@@ -57,11 +59,11 @@ class StoredTable:
         folders = self.folders if days is None else self._folders_of(days)
         if not folders:
             return empty_table(self.spark, self.schema)
-        return read_folders(self.spark, folders, self.schema)
+        return read_paths(self.spark, folders, self.schema)
 
     def days(self) -> list[date]:
         """The days that hold rows, in a table that is laid out by day."""
-        return sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in self.folders})
+        return sorted(self._folders_per_day())
 
     def start_from(self, parquet_path: str) -> "StoredTable":
         """Take over existing Parquet data without copying it, unless the table has been started already."""
@@ -76,23 +78,28 @@ class StoredTable:
         self._commit(self._write(rows), notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows without rewriting any that are stored."""
-        self._commit(self.folders + self._write(rows), notes)
+        """Add rows to those that are stored."""
+        self.replace_days(rows, [], **notes)
 
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not stored yet, so that a retry adds nothing."""
         self.append(rows_not_in(rows, self.read(), keys) if self.folders else rows)
 
     def replace_days(self, rows: DataFrame, days: Collection[date], **notes) -> None:
-        """Put the rows in the place of all that the days hold. Other days are not touched."""
-        kept = sorted(set(self.folders) - set(self._folders_of(days)))
+        """Put the rows in the place of all that the days hold. Rows of other days are added to those.
+
+        A day that appends have left in many folders is joined into one on the way.
+        """
+        scattered = {day for day, count in self._folders_per_day().items() if count >= _MAX_FOLDERS_PER_DAY} - set(days)
+        if scattered:
+            rows = select_columns(rows, self.schema.names).unionByName(self.read(scattered))
+        kept = sorted(set(self.folders) - set(self._folders_of({*days, *scattered})))
         self._commit(kept + self._write(rows), notes)
 
-    def merge_days(
-        self, rows: DataFrame, days: Collection[date], merge: Callable[[DataFrame], DataFrame], **notes
-    ) -> None:
-        """Replace the days by what ``merge`` makes of their stored rows and the new ones together."""
-        self.replace_days(merge(self.read(days).select(*rows.columns).unionByName(rows)), days, **notes)
+    def note(self, **notes) -> None:
+        """Commit notes that differ from the stored ones, without touching a row."""
+        if self.notes | notes != self.notes:
+            self._commit(self.folders, notes)
 
     def compact(self) -> None:
         """Rewrite the many small folders that appends leave behind as one."""
@@ -104,6 +111,20 @@ class StoredTable:
         parts = (part for folder in folders for part in self._days_in(folder) or [folder])
         return sorted(set(parts) - set(self.folders))
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a binary search finds the last without listing them."""
+
+        def is_free(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._version_file(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def _folders_per_day(self) -> Counter[date]:
+        return Counter(date.fromisoformat(folder.rpartition("=")[2]) for folder in self.folders if self.day)
+
     def _folders_of(self, days: Collection[date]) -> list[str]:
         names = {f"{_DAY_FOLDER}={day}" for day in days}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
@@ -160,8 +181,16 @@ class Warehouse:
         return table.read()
 
     def quarantine(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Set unusable input aside in the table ``quarantine/<name>``, each key once however often it comes."""
+        """Set unusable input aside in the table ``quarantine/<name>``, each key once however often it comes.
+
+        The first key is an id in order of arrival, so the range of the new ones lets the scan skip the older files.
+        """
         table = self.table(f"quarantine/{name}", rows.schema)
-        table.add_missing(rows, keys)
+        if table.version:
+            lowest, highest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+            if lowest is None:
+                return
+            rows = rows_not_in(rows, table.read().where(F.col(keys[0]).between(lowest, highest)), keys)
+        table.append(rows)
         if len(table.folders) > _MAX_QUARANTINE_FOLDERS:
             table.compact()

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current as files arrive.
 
-Polls and records can come days late and must still count, so no watermark could ever let Spark drop state.
-The jobs therefore keep their state in warehouse tables laid out by day, and each micro-batch rewrites only the
-days that it touches. Applying a batch twice changes nothing, and neither does the order or cutting of batches.
+Polls and records can come days late and must still count, so the jobs use no watermark. Their rows live in
+warehouse tables laid out by day, and Spark's state store remembers on which days each link was seen. A micro-batch
+so reads only the days of its own links, appends new rows, and rewrites a day only if one of its rows changed.
+Applying a batch twice changes nothing, and neither does the order or cutting of batches.
 """

@@ -9,24 +9,27 @@ from ontime.schemas import TABLES
 from ontime.sources.scratch import fresh_folder
 from ontime.sources.tables import read_table, table_path
 
+# Spark skips files that are this much older than the newest it has seen; by default, a week.
+_NEVER_TOO_OLD = "365000d"
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that land in a folder, as a stream with the declared schema of an input table."""
-    reader = spark.readStream.schema(TABLES[table])
+    """The files that land in a folder, however old their time stamps, as a stream with an input table's schema."""
+    reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", _NEVER_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, folder: str, table: str, columns: Sequence[str], batches: int = 3) -> DataFrame:
-    """A stored input table as a stream of about ``batches`` batches, to fill a job's tables from history.
+def replay(spark: SparkSession, folder: str, table: str, batches: int = 3) -> DataFrame:
+    """A stored input table, which must be a folder of files, streamed where it lies in at most ``batches`` batches."""
+    files = len(read_table(spark, folder, table).inputFiles())
+    return read_arrivals(spark, table_path(folder, table), table, math.ceil(files / batches))
+
 
-    A table of many files is streamed where it lies. Of a table with too few, the needed ``columns`` are first
-    copied into a few files per batch, cut by order of arrival.
-    """
-    rows, source = read_table(spark, folder, table), table_path(folder, table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        source, files = fresh_folder(spark, "replay"), batches * spark.sparkContext.defaultParallelism
-        rows.repartitionByRange(files, rows.columns[0]).select(*columns).write.parquet(source)
-        rows = spark.read.schema(rows.schema).parquet(source)
-    return read_arrivals(spark, source, table, math.ceil(len(rows.inputFiles()) / batches))
+def replay_copy(spark: SparkSession, folder: str, table: str, columns: Sequence[str], batches: int = 3) -> DataFrame:
+    """Like ``replay``, for a table in any layout: its ``columns`` are first copied into files by order of arrival."""
+    rows, copy = read_table(spark, folder, table), fresh_folder(spark, "replay")
+    files = batches * spark.sparkContext.defaultParallelism
+    rows.repartitionByRange(files, rows.columns[0]).select(*columns).write.parquet(table_path(copy, table))
+    return replay(spark, copy, table, batches)

@@ -12,7 +12,8 @@ from ontime.plans.delays.flights import LATE_AFTER, finished_flights, finished_r
 from ontime.schemas import BOOLEAN, DATE, DETAIL_FIELDS, DOUBLE, INT, LONG, schema_of
 from ontime.session import run_together
 from ontime.sources.warehouse import Warehouse
-from ontime.streaming.job import StreamJob, touched_days, upsert
+from ontime.streaming.job import StreamJob
+from ontime.streaming.link_days import LinkedBatch, with_link_days
 
 _RECORD = [("record_id", LONG), "corp", ("dt", DATE)]
 
@@ -33,12 +34,16 @@ class CurrentDetails(StreamJob):
         super().__init__(warehouse)
         self.table = warehouse.table(self.name, CURRENT_DETAILS, day="dt")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_link_days(stream, "dt")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        linked = batch.where("link IS NOT NULL").withColumn("finished", F.isnotnull("landing_time_actual"))
-        unlinked = drop_copies(batch.where("link IS NULL"), "record_id")
+        arrived = LinkedBatch.of(batch)
+        linked = arrived.rows.where("link IS NOT NULL").withColumn("finished", F.isnotnull("landing_time_actual"))
+        unlinked = drop_copies(arrived.rows.where("link IS NULL"), "record_id")
         run_together(
             self.warehouse.spark,
-            lambda: upsert(self.table, linked, self._current_per_link),
+            lambda: arrived.changes_to(self.table, linked, self._current_per_link).commit(),
             lambda: self.warehouse.quarantine("unlinked_records", unlinked, ["record_id"]),
         )
 
@@ -63,13 +68,18 @@ class DailyDelayRates(StreamJob):
         self.landings = warehouse.table(f"state/{self.name}", LANDINGS, day="dt")
         self.rates = warehouse.table(self.name, DAILY_RATES)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_link_days(finished_records(stream), "dt")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = LinkedBatch.of(batch)
         # A flight can move to another day. The days are noted with the commit, because a batch that is handed
         # over again could no longer tell which day the flight has left.
         if self.landings.notes.get("batch") != batch_id:
-            changes = finished_records(batch)
-            days = touched_days(self.landings, changes)
-            self.landings.merge_days(changes, days, finished_flights, batch=batch_id, touched=list(map(str, days)))
+            changes = arrived.changes_to(self.landings, arrived.rows, finished_flights)
+            if not changes.days:
+                return
+            changes.commit(batch=batch_id, touched=list(map(str, changes.days)))
         days = [date.fromisoformat(day) for day in self.landings.notes["touched"]]
         flights = with_landing_delay(self.landings.read(days), self.late_after)
         counted = late_rates(flights, ["corp", "dt"], F.max("delay").alias("max_delay"))

@@ -1,8 +1,7 @@
-"""What all stream jobs share: how they are started, and how a batch is merged into a table."""
+"""What all stream jobs share: how they are started and resumed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import ClassVar
 
@@ -10,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ontime.operators.columns import stack
-from ontime.operators.lookup import rows_in
 from ontime.session import run_together
-from ontime.sources.warehouse import StoredTable, Warehouse, distinct_days
-from ontime.streaming.arrivals import replay
+from ontime.sources.warehouse import Warehouse
+from ontime.streaming.arrivals import replay_copy
 
 
 class StreamJob(ABC):
@@ -26,6 +24,10 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The steps that run in the stream itself, before ``apply`` gets its batches."""
+        return stream
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch into the tables. After a stop, Spark hands over the last batch again."""
@@ -37,7 +39,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from where the job last stopped: at intervals such as ``1 hour``, or else until caught up."""
         needed = (stream.select(*columns) for stream, columns in zip(streams, self.inputs.values(), strict=True))
-        writer = stack(*needed).writeStream.foreachBatch(self.apply)
+        writer = self.prepare(stack(*needed)).writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=self.warehouse.path(f"progress/{self.name}"))
 
@@ -48,26 +50,11 @@ class StreamJob(ABC):
 
     @classmethod
     def over_history(cls, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The result of streaming the stored input tables through the job, in a fresh warehouse."""
-        streams = run_together(spark, *(partial(replay, spark, data_dir, *source) for source in cls.inputs.items()))
+        """The result of streaming copies of the stored input tables through the job, in a fresh warehouse."""
+        streams = run_together(spark, *(partial(replay_copy, spark, data_dir, *each) for each in cls.inputs.items()))
         return cls.starting_from(Warehouse.at(spark), data_dir).catch_up(*streams)
 
     @classmethod
     def starting_from(cls, warehouse: Warehouse, data_dir: str | None) -> "StreamJob":
         """The job with its tables begun from those in ``data_dir``, for jobs that carry on earlier loads."""
         return cls(warehouse)
-
-
-def touched_days(table: StoredTable, changes: DataFrame) -> list[date]:
-    """The days on which a table holds the links of the changes, and those on which the changes fall."""
-    holders = [rows_in(table.read(), changes, ["link"])] if table.folders else []
-    return distinct_days(stack(*holders, changes), table.day)
-
-
-def upsert(table: StoredTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge rows into a table that is laid out by day, in one commit.
-
-    ``merge`` reduces the rows of each link to one, on one of their days, whatever their order. Of the stored
-    table only links and days are scanned, and only the touched days are rewritten.
-    """
-    table.merge_days(rows, touched_days(table, rows), merge)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ontime.operators.dedup import drop_copies, keep_first
 from ontime.plans.loads.dimensions import AIRPORTS, ROUTES, FindNew, NumberedTable, flag_new, new_airports, new_routes
 from ontime.plans.loads.lists import with_clean_names, with_day
-from ontime.plans.pages.lists import parse_list_pages
+from ontime.plans.pages.lists import ParsedLists, sightings_and_rejects
 from ontime.schemas import DATE, INT, LIST_FIELDS, LONG, ROUTE_COLUMNS, TABLES, TIMESTAMP, schema_of
 from ontime.session import run_together
 from ontime.sources.warehouse import Warehouse
-from ontime.streaming.job import StreamJob, upsert
+from ontime.streaming.job import StreamJob
+from ontime.streaming.link_days import LinkedBatch, with_link_days
 
 _LATEST_FIELDS = ["corp", "flight_no", "flight_type", *ROUTE_COLUMNS]
 
@@ -32,11 +33,16 @@ class FirstSightings(StreamJob):
         super().__init__(warehouse)
         self.table = warehouse.table(self.name, FIRST_SIGHTINGS, day="dt")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_link_days(stream, "query_date")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        linked, unlinked = with_day(batch.where("link IS NOT NULL")), drop_copies(batch.where("link IS NULL"), "row_id")
+        arrived, first = LinkedBatch.of(batch), partial(keep_first, keys=["link"], order=["row_id"])
+        linked = with_day(arrived.rows.where("link IS NOT NULL"))
+        unlinked = drop_copies(arrived.rows.where("link IS NULL"), "row_id")
         run_together(
             self.warehouse.spark,
-            lambda: upsert(self.table, linked, partial(keep_first, keys=["link"], order=["row_id"])),
+            lambda: arrived.changes_to(self.table, linked, first).commit(),
             lambda: self.warehouse.quarantine("unlinked_sightings", unlinked, ["row_id"]),
         )
 
@@ -54,13 +60,17 @@ class LiveFlights(StreamJob):
         super().__init__(warehouse)
         self.table = warehouse.table(self.name, LIVE_FLIGHTS, day="last_seen")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_link_days(sightings_and_rejects(stream), "query_date")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_list_pages(batch)
+        arrived = LinkedBatch.of(batch)
+        parsed = ParsedLists.of(arrived.rows)
         sightings = parsed.sightings.withColumnRenamed("query_date", "last_seen")
         seen = sightings.withColumn("first_seen", F.col("last_seen"))
         run_together(
             self.warehouse.spark,
-            lambda: upsert(self.table, seen, self._latest_per_link),
+            lambda: arrived.changes_to(self.table, seen, self._latest_per_link).commit(),
             lambda: parsed.quarantine(self.warehouse),
         )
 

@@ -1,6 +1,6 @@
 """Streams that watch the crawl itself: its volume, its overdue details and how long flights stay listed."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ontime.functions.clocks import hour_number, in_hours, time_of_minute, wall_time
 from ontime.operators.columns import stack
 from ontime.schemas import LONG, TIMESTAMP, schema_of
-from ontime.session import run_together
+from ontime.sources.changes import Changes
 from ontime.sources.scratch import materialize
-from ontime.sources.warehouse import Warehouse, distinct_days
-from ontime.streaming.job import StreamJob, touched_days
+from ontime.sources.warehouse import StoredTable, Warehouse, distinct_days
+from ontime.streaming.job import StreamJob
+from ontime.streaming.link_days import LinkedBatch, with_link_days
 
 WINDOW_HOURS = 3
 DETAIL_DEADLINE = timedelta(hours=72)
@@ -31,11 +32,17 @@ COUNTED_ROWS = schema_of(("row_id", LONG), ("query_date", TIMESTAMP))
 SESSIONS = schema_of("link", ("first_seen", TIMESTAMP), ("last_seen", TIMESTAMP), ("sightings", LONG))
 
 
+def _uncounted(sightings: DataFrame, counted: StoredTable) -> DataFrame:
+    """The sightings, each once, that a table of counted rows lacks. Only their own days are read."""
+    known = counted.read(distinct_days(sightings, "query_date"))
+    return materialize(sightings.distinct().join(known, "row_id", "left_anti"))
+
+
 class PollCounts(StreamJob):
     """Keeps exact counts of sightings, polls and links per carrier in windows that slide by the hour.
 
-    Distinct counts cannot be added up, so the sightings are kept and the windows that a batch falls into are
-    counted again. That also makes a repeated row or batch harmless.
+    Distinct counts cannot be added up, so each sighting is kept once and the windows that new ones fall into are
+    counted again. The sightings are stored last, so after a stop a batch is still new and gives the same counts.
     """
 
     name = "poll_counts"
@@ -47,14 +54,18 @@ class PollCounts(StreamJob):
         self.counts = warehouse.table(self.name, WINDOW_COUNTS, day="window_start")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        polled_hours = batch.select(time_of_minute(hour_number("query_date") * 60)).distinct()
-        hours, _ = run_together(self.warehouse.spark, polled_hours.collect, lambda: self.sightings.append(batch))
+        fresh = _uncounted(batch, self.sightings)
+        hours = fresh.select(time_of_minute(hour_number("query_date") * 60)).distinct().collect()
+        if not hours:
+            return
         offsets = [timedelta(hours=offset) for offset in range(WINDOW_HOURS)]
         starts = {hour - offset for (hour,) in hours for offset in offsets}
         covered = {start + offset for start in starts for offset in offsets}
-        rows = self.sightings.read({hour.date() for hour in covered}).where(in_hours("query_date", covered))
-        days, stale = {start.date() for start in starts}, in_hours("window_start", starts)
-        self.counts.replace_days(stack(self.counts.read(days).where(~stale), window_counts(rows).where(stale)), days)
+        stored = self.sightings.read({hour.date() for hour in covered}).where(in_hours("query_date", covered))
+        stale = in_hours("window_start", starts)
+        held = self.counts.read({start.date() for start in starts}).where(stale)
+        Changes.between(self.counts, held, window_counts(stack(stored, fresh)).where(stale)).commit()
+        self.sightings.append(fresh)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -101,9 +112,13 @@ class OverdueDetails(StreamJob):
         super().__init__(warehouse)
         self.table = warehouse.table(self.name, DETAIL_STATUSES, day="coalesce(first_seen, finished_at)")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_link_days(stream, "coalesce(query_date, fetched_at)")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = LinkedBatch.of(batch)
         news = materialize(
-            batch.groupBy("link").agg(
+            arrived.rows.groupBy("link").agg(
                 F.min("query_date").alias("first_seen"),
                 F.max("query_date").alias("last_seen"),
                 F.expr("min(fetched_at) FILTER (WHERE landing_time_actual IS NOT NULL)").alias("finished_at"),
@@ -111,22 +126,19 @@ class OverdueDetails(StreamJob):
         )
         before = datetime.fromisoformat(self.table.notes.get("time", str(datetime.min + DETAIL_DEADLINE)))
         now = max(before, news.agg(F.max("last_seen")).first()[0] or before)
-        changes = news.where(f"link IS NOT NULL AND {self.table.day} IS NOT NULL").drop("last_seen")
-
-        def merge(rows: DataFrame) -> DataFrame:
-            earliest = (F.min(name).alias(name) for name in ["first_seen", "finished_at"])
-            return rows.groupBy("link").agg(*earliest).withColumn("status", detail_status(now))
-
-        days = {*touched_days(self.table, changes), *self._days_falling_due(before, now)}
-        self.table.merge_days(changes, days, merge, time=str(now))
+        held = stack(arrived.held_in(self.table), self._falling_due(before, now)).distinct()
+        rows = stack(held, news.where(f"link IS NOT NULL AND {self.table.day} IS NOT NULL"))
+        earliest = rows.groupBy("link").agg(*(F.min(name).alias(name) for name in ["first_seen", "finished_at"]))
+        Changes.between(self.table, held, earliest.withColumn("status", detail_status(now))).commit(time=str(now))
 
     def result(self) -> DataFrame:
         return self.table.read().where("first_seen IS NOT NULL")
 
-    def _days_falling_due(self, before: datetime, now: datetime) -> list[date]:
-        """The stored days with flights whose deadline passed while the time moved on."""
+    def _falling_due(self, before: datetime, now: datetime) -> DataFrame:
+        """The stored flights whose deadline passed while the time moved on."""
         first, last = (before - DETAIL_DEADLINE).date(), (now - DETAIL_DEADLINE).date()
-        return [day for day in self.table.days() if first <= day <= last]
+        days = [day for day in self.table.days() if first <= day <= last and before < now]
+        return self.table.read(days).where(F.col("status") != detail_status(now))
 
 
 def detail_status(now: datetime) -> Column:
@@ -152,38 +164,45 @@ class ListingSessions(StreamJob):
         self.counted = warehouse.table(f"state/{self.name}", COUNTED_ROWS, day="query_date")
         self.sessions = warehouse.table(self.name, SESSIONS, day="last_seen")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_link_days(stream.where("link IS NOT NULL"), "query_date")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.counted.read(distinct_days(batch, "query_date"))
-        fresh = materialize(batch.where("link IS NOT NULL").distinct().join(known, "row_id", "left_anti"))
+        arrived = LinkedBatch.of(batch)
+        fresh = _uncounted(arrived.rows, self.counted)
+        if fresh.isEmpty():
+            return
         # Sightings are added up, so the sessions note the batch that they already hold. The rows are marked as
         # counted only afterwards; a stop in between then skips the first step and repeats the second.
         if self.sessions.notes.get("batch") != batch_id:
-            pieces = materialize(sessions_of(fresh))
-            self.sessions.merge_days(pieces, self._days_near(pieces), join_sessions, batch=batch_id)
+            held = self._sessions_near(fresh, arrived.links)
+            joined = join_sessions(stack(held, hourly_pieces(fresh)))
+            Changes.between(self.sessions, held, joined).commit(batch=batch_id)
         self.counted.append(fresh)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _days_near(self, pieces: DataFrame) -> list[date]:
-        """The days of new pieces of sessions, and of the stored sessions that they may join."""
+    def _sessions_near(self, sightings: DataFrame, links: DataFrame) -> DataFrame:
+        """The stored sessions that the sightings may join. Each ends on a day on which its link was seen."""
         gap = F.lit(SESSION_GAP)
-        reach = (F.min("first_seen") - gap).alias("reach_from"), (F.max("last_seen") + gap).alias("reach_to")
-        stored = self.sessions.read().join(pieces.groupBy("link").agg(*reach), "link")
-        near = stored.where("last_seen >= reach_from AND first_seen <= reach_to")
-        return distinct_days(stack(near, pieces), self.sessions.day)
+        reach = sightings.groupBy("link").agg(
+            (F.min("query_date") - gap).alias("reach_from"), (F.max("query_date") + gap).alias("reach_to")
+        )
+        endings = reach.join(links, "link").selectExpr("explode(filter(seen_days, day -> day >= date(reach_from)))")
+        stored = self.sessions.read(distinct_days(endings, "col")).join(reach, "link")
+        return stored.where("last_seen >= reach_from AND first_seen <= reach_to").select(*SESSIONS.names)
 
 
-def sessions_of(sightings: DataFrame) -> DataFrame:
-    """The sessions of distinct sightings.
+def hourly_pieces(sightings: DataFrame) -> DataFrame:
+    """Pieces of sessions, from distinct sightings.
 
     Those within one clock hour always belong together and are counted first, so even the stand-in link that
-    all hidden flights share reaches the window with one row per hour.
+    all hidden flights share reaches the window of ``join_sessions`` with one row per hour.
     """
-    hours = sightings.groupBy("link", hour_number("query_date").alias("hour")).agg(
+    return sightings.groupBy("link", hour_number("query_date").alias("hour")).agg(
         F.min("query_date").alias("first_seen"), F.max("query_date").alias("last_seen"), F.count("*").alias("sightings")
     )
-    return join_sessions(hours)
 
 
 def join_sessions(pieces: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime
 from ontime.functions.csv_text import NULL_WORDS
 from ontime.plans.loads.archive import FILE_COLUMNS, HISTORY_COLUMNS, import_archive
 from ontime.sources.day_folders import DayFolders
-from tests.support.datasets import assert_same_rows, pick
+from tests.support.datasets import assert_same_rows, frame, pick
 
 COLUMNS = ["file_id", "record_no", "dt", "corp", *FILE_COLUMNS]
 
@@ -65,6 +65,20 @@ def test_importing_twice_stores_reports_and_quarantines_once(awkward, warehouse)
     assert_same_rows(warehouse.read("reports/skipped_files"), pick(skipped, "file_id", "file_path"))
 
 
+def test_importing_folders_in_turn_equals_importing_them_together(spark, warehouse):
+    def file(file_id, *links):
+        path = f"folder{file_id}/20250901_AAA_FlightList.csv"
+        return {"file_id": file_id, "file_path": path, "csv_text": "\n".join(["link", *links])}
+
+    def stored_after(*files):
+        schema = import_archive(frame(spark, "list_files", list(files)), warehouse).schema
+        return sorted(row.link for row in DayFolders(spark, warehouse.path("archived_lists"), schema).read().collect())
+
+    assert stored_after(file(1, "a", "b")) == ["a", "b"]
+    assert stored_after(file(2, "c")) == ["a", "b", "c"]
+    assert stored_after(file(1)) == ["c"]
+
+
 def test_single_steps(awkward):
     rows = read_archive(awkward)[0]
     as_text = [{**row, "query_date": row["written"]} for row in rows]

@@ -5,6 +5,7 @@ import pytest
 
 from ontime.cli import main
 from ontime.plans.loads.day_lists import published_day_lists
+from ontime.plans.places.lookups import load_places
 from tests.support.datasets import QUERIES, arrow_table, assert_same_rows, pick
 
 
@@ -24,6 +25,12 @@ def test_a_query_is_written_to_a_folder(spark, awkward, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rates"), awkward.by_sql("delay_rate_by_carrier"))
 
 
+def test_a_list_column_is_written_as_csv(spark, awkward, tmp_path):
+    main(["query", "place_flatten", "--data", awkward.path, "--out", f"{tmp_path}/places", "--format", "csv"])
+    hours = load_places(spark, f"{tmp_path}/places").select("lookup_id", "opening_hours")
+    assert_same_rows(hours, pick(awkward.answer("place_flatten"), *hours.columns))
+
+
 def test_a_query_keeps_its_tables_in_the_given_warehouse(awkward, warehouse):
     main(["query", "list_page_status", "--data", awkward.path, "--warehouse", warehouse.root])
     broken = [page for page in awkward.answer("list_page_status") if page["status"] in ("failed", "no_table")]

@@ -17,34 +17,37 @@ def numbered(rows, table, first_id=1):
     return pick(({**row, identifier: number} for number, row in enumerate(rows, first_id)), *columns)
 
 
-def test_sightings_from_pages_go_on_from_the_last_id(awkward):
+def test_sightings_from_pages_go_on_from_the_last_id(awkward, warehouse):
     usable = [{**row, "sync": 0} for row in awkward.answer("list_page_rows") if row["reject_reason"] is None]
     expected = numbered(sorted(usable, key=itemgetter("page_id", "position")), "flight_list", first_id=101)
-    assert_same_rows(sightings_from_pages(awkward.table("list_pages"), after_id=100), expected)
+    assert_same_rows(sightings_from_pages(awkward.table("list_pages"), warehouse, after_id=100), expected)
+    assert_same_rows(warehouse.read("quarantine/list_rows"), awkward.answer("list_rejects"))
 
 
-def test_sightings_from_files_always_have_a_poll_time(awkward):
+def test_sightings_from_files_always_have_a_poll_time(awkward, warehouse):
     rows = sorted(awkward.answer("list_csv_import"), key=itemgetter("dt", "file_id", "record_no"))
     timed = ({**row, "query_date": row["query_date"] or datetime.combine(row["dt"], time())} for row in rows)
-    assert_same_rows(sightings_from_files(awkward.table("list_files")), numbered(timed, "flight_list"))
+    assert_same_rows(sightings_from_files(awkward.table("list_files"), warehouse), numbered(timed, "flight_list"))
 
 
-def test_records_from_pages_give_the_rates_that_the_pages_give(spark, awkward, tmp_path):
+def test_records_from_pages_give_the_rates_that_the_pages_give(spark, awkward, warehouse, tmp_path):
     pages = table_path(awkward.path, "detail_pages")
-    main(["intake", "detail-pages", pages, "--out", table_path(str(tmp_path), "flight_info")])
+    folders = ["--warehouse", warehouse.root, "--out", table_path(str(tmp_path), "flight_info")]
+    main(["intake", "detail-pages", pages, *folders])
     columns = ["corp", "flights", "late_flights", "late_rate"]
     expected = pick((carrier for carrier in awkward.answer("pages_to_delay_rates") if carrier["flights"]), *columns)
     assert_same_rows(delay_rate_by_carrier(spark, str(tmp_path)).select(*columns), expected)
 
 
-def test_records_come_back_from_a_csv_file(spark, awkward, tmp_path):
+def test_records_come_back_from_a_csv_file(spark, awkward, warehouse, tmp_path):
     day = awkward.rows("flight_info")[0]["dt"]
     records = [row for row in awkward.rows("flight_info") if (row["dt"], row["corp"]) == (day, "AAA")]
     (tmp_path / "files").mkdir()
     with open(tmp_path / "files" / f"{day:%Y%m%d}_AAA_FlightsTable.csv", "w", encoding="utf-8", newline="") as file:
         csv.writer(file).writerows([map(str.upper, DETAIL_FIELDS), *map(itemgetter(*DETAIL_FIELDS), records)])
 
-    main(["intake", "detail-files", f"{tmp_path}/files", "--out", table_path(str(tmp_path), "flight_info")])
+    folders = ["--warehouse", warehouse.root, "--out", table_path(str(tmp_path), "flight_info")]
+    main(["intake", "detail-files", f"{tmp_path}/files", *folders])
     fetched = {"fetched_at": datetime.combine(day + timedelta(days=2), time())}
     expected = ({name: value or None for name, value in row.items()} | fetched for row in records)
     assert_same_rows(read_table(spark, str(tmp_path), "flight_info"), numbered(expected, "flight_info"))

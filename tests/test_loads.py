@@ -12,10 +12,10 @@ from ontime.plans.delays.rates import delay_rate_by_carrier
 from ontime.plans.loads.daily import run_daily_loads, run_period
 from ontime.plans.loads.day_lists import CarrierDayLists, load_hours, published_day_lists
 from ontime.plans.loads.details import (
-    MARKED_LIST,
     flights_to_crawl,
     ingest_detail_pages,
     open_details,
+    open_marked_list,
     update_sync_marks,
 )
 from ontime.plans.loads.dimensions import AIRPORTS, ROUTES, flag_new, load_airports, load_routes
@@ -27,7 +27,6 @@ from ontime.plans.pages.details import BROKEN_STATUSES
 from ontime.plans.quality.details import validate_records
 from ontime.schemas import TABLES
 from ontime.sources.csv_files import read_csv
-from ontime.sources.tables import table_path
 from tests.support.datasets import assert_same_rows, pick, rows_of
 from tests.support.stops import stopping_at
 
@@ -53,6 +52,10 @@ def test_hours_can_be_loaded_in_any_order_and_again(spark, awkward, warehouse, t
         assert all(file.read_bytes().startswith(b"\xef\xbb\xbfcorp,query_date,") for file in files_in(root))
     assert_same_rows(warehouse.read("quarantine/list_rows"), awkward.answer("list_rejects"))
 
+    written = files_in(warehouse.path("day_lists"), "*") | files_in(roots[0])
+    assert load_hours(*tables, later, warehouse, roots) == []
+    assert files_in(warehouse.path("day_lists"), "*") | files_in(roots[0]) == written
+
 
 def test_a_failed_copy_fails_the_hourly_run_and_a_retry_completes_it(spark, awkward, warehouse, tmp_path):
     tables = awkward.table("list_pages"), awkward.table("carriers")
@@ -119,7 +122,7 @@ def test_a_stopped_rebuild_leaves_the_old_flights_and_the_cleaned_lists(spark, a
     cleaned = spark.read.parquet(warehouse.path("cleaned_lists/dt=2025-10-04/corp=AAA"))
     assert_same_rows(warehouse.read("flights").select(*FLIGHTS.columns), awkward.rows("stored_flights"))
     expected = [row for row in awkward.by_sql("prepared_lists") if (row["dt"].day, row["corp"]) == (4, "AAA")]
-    assert_same_rows(cleaned.distinct(), pick(expected, *cleaned.columns))
+    assert_same_rows(cleaned, pick({row["row_id"]: row for row in expected}.values(), *cleaned.columns))
 
 
 def test_appending_flights_day_by_day_across_a_stop_equals_one_load(awkward, warehouse):
@@ -161,13 +164,37 @@ def test_exporting_a_day_again_replaces_that_day_only(spark, awkward, tmp_path):
     assert_same_rows(raw_zone(spark, root).read(), awkward.by_sql("raw_zone_export"))
 
 
-def test_marking_again_changes_no_mark(awkward, warehouse):
-    table = warehouse.table("flight_list", MARKED_LIST).start_from(table_path(awkward.path, "flight_list"))
-    for _ in range(2):
-        update_sync_marks(table, awkward.table("flight_info"))
-    marks = {row["row_id"]: row["sync"] for row in awkward.by_sql("mark_synced")}
-    rows = {row["row_id"]: row for row in awkward.rows("flight_list")}
-    assert_same_rows(table.read(), [{**rows[row_id], "sync": sync, "changed": False} for row_id, sync in marks.items()])
+def test_a_day_that_lost_a_carrier_or_all_rows_leaves_nothing_stale(spark, awkward, tmp_path):
+    lists, root, days = awkward.table("flight_list"), str(tmp_path / "raw"), [date(2025, 10, 4), date(2025, 10, 5)]
+    export_raw_lists(lists, root, days)
+    export_raw_lists(lists.where("corp <> 'AAA' AND day(query_date) = 4"), root, days)
+    expected = [row for row in awkward.by_sql("raw_zone_export") if row["corp"] != "AAA" and row["dt"] == days[0]]
+    assert_same_rows(raw_zone(spark, root).read(), expected)
+
+
+def test_marking_rewrites_only_the_days_that_change(awkward, warehouse):
+    table, records = open_marked_list(warehouse, awkward.table("flight_list")), awkward.table("flight_info")
+    marks = {row["row_id"]: row for row in awkward.by_sql("mark_synced")}
+    last = max((row for row in marks.values() if row["changed"]), key=lambda row: row["link"])["link"]
+    late = {row_id: row["changed"] and row["link"] == last for row_id, row in marks.items()}
+    update_sync_marks(table, records.where(F.col("link") != last))
+
+    folders, rows = set(table.folders), {row["row_id"]: row for row in awkward.rows("flight_list")}
+    expected = [{**rows[row_id], "sync": row["sync"], "changed": late[row_id]} for row_id, row in marks.items()]
+    assert_same_rows(update_sync_marks(table, records), expected)
+    assert len(folders - set(table.folders)) == len({row["query_date"].date() for row in expected if row["changed"]})
+
+    folders = set(table.folders)
+    assert_same_rows(update_sync_marks(table, records), [row | {"changed": False} for row in expected])
+    assert set(table.folders) == folders
+
+
+def test_detail_ingest_reads_only_the_pages_of_its_days(awkward, warehouse):
+    pages = awkward.table("detail_pages").withColumn("fetched_at", F.expr("make_timestamp_ntz(2025, 10, 6, 0, 0, 0)"))
+    lists = awkward.table("flight_list")
+    open_details(warehouse, awkward.table("flight_info"))
+    assert ingest_detail_pages(pages, lists, warehouse, [date(2025, 10, 5)]).where("is_new").count() == 0
+    assert_same_rows(ingest_detail_pages(pages, lists, warehouse, [date(2025, 10, 6)]), awkward.answer("detail_ingest"))
 
 
 def test_utc_errors_explain_exactly_the_missing_times(awkward, warehouse):

@@ -13,8 +13,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ontime.schemas import DATE, LONG, schema_of
+from ontime.sources import filesystem
 from ontime.sources.csv_files import read_csv, read_csv_or_empty, write_csv
 from ontime.sources.database import Database
+from ontime.sources.day_folders import DayFolders
+from ontime.sources.publishing import finish_publishing
 from ontime.sources.scratch import fresh_folder, shared_folder
 from ontime.sources.tables import UnknownTableError, read_table
 from ontime.sources.warehouse import Warehouse
@@ -75,6 +78,15 @@ def test_compacting_keeps_the_rows(spark, warehouse):
     assert (len(table.folders), ids(warehouse.read("t"))) == (1, [0, 1, 2, 3, 4])
 
 
+def test_a_day_of_many_appends_is_compacted_and_opening_lists_no_versions(spark, warehouse, monkeypatch):
+    for version in range(1, 11):
+        warehouse.table("t", NUMBERS, day="dt").append(numbers(spark, 2 * version, 2 * version + 1))
+        with monkeypatch.context() as patch:
+            patch.delattr(filesystem, "names_in")
+            assert warehouse.table("t").version == version
+    assert (len(warehouse.table("t").folders), ids(warehouse.read("t"))) == (2, list(range(2, 21, 2)))
+
+
 def test_a_copied_warehouse_stands_alone_and_remembers_its_layout(spark, warehouse, tmp_path):
     warehouse.table("t", NUMBERS, day="dt").replace(numbers(spark, 0, 4))
     table = Warehouse(spark, str(shutil.copytree(warehouse.root, tmp_path / "copy"))).table("t")
@@ -117,6 +129,37 @@ def test_csv_files_with_windows_line_ends_are_read(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), schema_of("a", "b")), [{"a": "x", "b": "y"}])
 
 
+def test_csv_columns_are_found_by_each_files_header(spark, tmp_path):
+    files = {
+        "moved.csv": "link,seats,flight_no\n/1,7,AA1\n",
+        "extra [100%].csv": '\ufeff"FLIGHT_NO",note,link,seats\nAA2,"a\nb",/2,8\n',
+        "absent.csv": "\nlink\n/3\n",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    rows = read_csv(spark, str(tmp_path), schema_of("flight_no", "link", ("seats", LONG)), with_file_name=True)
+    assert set(rows.collect()) == {
+        ("AA1", "/1", 7, "moved.csv"),
+        ("AA2", "/2", 8, "extra [100%].csv"),
+        (None, "/3", None, "absent.csv"),
+    }
+
+
+def test_a_stopped_swap_is_completed_by_the_next_run(spark, tmp_path, monkeypatch):
+    folders, move = DayFolders(spark, str(tmp_path), schema_of(*NUMBERS, "corp"), by_carrier=False), filesystem.move
+
+    def only_the_first(spark, new_paths):
+        move(spark, dict([next(iter(new_paths.items()))]))
+
+    folders.replace(numbers(spark, 0, 4).withColumn("corp", F.lit("AAA")))
+    with monkeypatch.context() as patch:
+        patch.setattr(filesystem, "move", only_the_first)
+        folders.replace(folders.read([MONDAY]).where("id > 0"), [TUESDAY])
+    finish_publishing(spark, folders.root)
+    assert ids(folders.read()) == [2]
+
+
 def test_json_records_give_the_stored_flights_back(dataset):
     stored, loaded = dataset.rows("stored_flights"), dataset.answer("flight_records_json")
     as_text = [{**row, "query_date": row["query_date"].isoformat(timespec="microseconds")} for row in stored]
@@ -139,6 +182,26 @@ def test_a_catalog_table_can_be_replaced_by_what_is_read_from_it(spark):
     assert ids(catalog.read("numbers")) == [2, 3]
 
 
+def test_a_failed_write_leaves_the_old_catalog_table_whole(spark):
+    catalog = Database(spark)
+    catalog.replace("kept", numbers(spark, 0, 4))
+    with pytest.raises(PySparkException, match="disk full"):
+        catalog.replace("kept", numbers(spark, 0, 100).where("if(id = 99, raise_error('disk full'), true)"))
+    assert ids(catalog.read("kept")) == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("renames, expected", [(1, [0, 1]), (2, [2, 3])])
+def test_a_stopped_replacement_leaves_one_catalog_table_whole(spark, monkeypatch, renames, expected):
+    catalog, name, allowed = Database(spark), f"stopped_{renames}", iter([Database._rename] * renames)
+    catalog.replace(name, numbers(spark, 0, 2))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Database, "_rename", lambda *arguments: next(allowed)(*arguments))
+        catalog.replace(name, numbers(spark, 2, 4))
+    assert ids(catalog.read(name)) == expected
+    catalog.replace(name, catalog.read(name).union(numbers(spark, 9, 10)))
+    assert ids(spark.table(name)) == [*expected, 9]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

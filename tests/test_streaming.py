@@ -1,14 +1,21 @@
 """Streams stopped at their most delicate commit and started again end with the result of a single batch."""
 
+import os
+import time
+from datetime import datetime
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
+from ontime.sources.warehouse import StoredTable
 from ontime.streaming.arrivals import read_arrivals, replay
 from ontime.streaming.details import CurrentDetails, DailyDelayRates
 from ontime.streaming.lists import AirportsAndRoutes, FirstSightings, LiveFlights
 from ontime.streaming.monitoring import ListingSessions, OverdueDetails, PollCounts
 from tests.support.datasets import arrow_table, assert_same_rows, pick, rows_of
 from tests.support.stops import stopping_at
+from tests.support.timetables import flight_record
 
 FILES = 3
 
@@ -91,6 +98,47 @@ def test_airports_and_routes_get_each_next_number_once(awkward, warehouse, resum
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward, warehouse, tmp_path):
     land(awkward, "flight_list", tmp_path / "flight_list.parquet")
-    query = FirstSightings(warehouse).start(replay(spark, str(tmp_path), "flight_list", []))
+    query = FirstSightings(warehouse).start(replay(spark, str(tmp_path), "flight_list"))
     query.awaitTermination()
     assert [str(tmp_path) in batch.sources[0].description for batch in query.recentProgress] == [True] * FILES
+
+
+def deliver(job, folder, number, days):
+    """Land a file, stamped a month older than the one before, in which each day lists a flight of its own and the
+    stand-in link of hidden flights. Then let the job catch up.
+    """
+    rows = []
+    for day in days:
+        for row_id, link in enumerate([f"/{day}", "/hidden"], start=2 * day):
+            html = f"<table class='prettyTable fullWidth'><tr></tr><tr></tr><tr><td><span><a href={link}>"
+            sighting = {"row_id": row_id, "page_id": row_id, "query_date": datetime(2025, 10, day, 12), "html": html}
+            rows.append(flight_record(row_id, "A", "B", day=day, link=link, **sighting))
+    for table in job.inputs:
+        (folder / table).mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, rows), folder / table / f"{number}.parquet")
+        os.utime(folder / table / f"{number}.parquet", (time.time() - number * 30 * 86_400,) * 2)
+    return job.catch_up(*(read_arrivals(job.warehouse.spark, str(folder / table), table) for table in job.inputs))
+
+
+@pytest.mark.parametrize(
+    "kind", [FirstSightings, LiveFlights, CurrentDetails, DailyDelayRates, PollCounts, OverdueDetails, ListingSessions]
+)
+def test_a_batch_costs_what_it_holds_however_old_its_file(warehouse, tmp_path, monkeypatch, kind):
+    job, read, days_read = kind(warehouse), StoredTable.read, set()
+    rows_before = deliver(job, tmp_path, 0, range(1, 21)).count()
+
+    def watched(table, days=None):
+        rows = read(table, days)
+        days_read.update(int(file.split("/")[-2][-2:]) for file in rows.inputFiles() if table.day)
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "read", watched)
+        patch.setattr(kind, "result", lambda job: None)
+        deliver(job, tmp_path, 1, [21])
+    assert job.result().count() > rows_before
+    assert days_read.isdisjoint(range(3, 17))
+
+    day_folders = set(Path(warehouse.root).rglob("day=*"))
+    deliver(job, tmp_path, 2, [5, 21])
+    assert set(Path(warehouse.root).rglob("day=*")) == day_folders
