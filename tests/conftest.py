@@ -7,6 +7,7 @@ from ontime.session import build_session
 from ontime.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.datasets import Dataset, write_tables
+from tests.support.plans import watch_actions
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +21,9 @@ def spark(tmp_path_factory):
         # A zone with clock changes shows any result that wrongly depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Sydney",
     }
-    return build_session("local[*]", settings)
+    with pytest.MonkeyPatch.context() as patch:
+        watch_actions(patch)
+        yield build_session(f"local[{os.environ.get('TEST_CORES', '*')}]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,7 @@ from ontime.catalog import named_queries
 from ontime.schemas import TABLES
 from ontime.sources.tables import read_table, table_path
 from ontime.sql_text import sql_for
+from tests.support.plans import unscalable_steps
 
 QUERIES = named_queries()
 
@@ -70,13 +71,13 @@ class Dataset:
         self.begin([name])
         return self._runs[name].result()[1]
 
-    def result(self, name: str) -> DataFrame:
+    def unscalable_steps(self, name: str) -> list[str]:
         self.begin([name])
         return self._runs[name].result()[0]
 
     def _run(self, name: str):
-        result = QUERIES[name](self.spark, self.path)
-        return result, rows_of(result)
+        with unscalable_steps(self.spark, f"{self.path} {name}") as steps:
+            return steps, rows_of(QUERIES[name](self.spark, self.path))
 
 
 def pick(rows, *columns: str) -> list[dict]:

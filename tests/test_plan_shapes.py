@@ -11,12 +11,14 @@ from ontime.operators.dedup import keep_first
 from ontime.operators.lookup import Salting, flag_rows_in, rows_not_in
 from ontime.operators.ordering import with_previous
 from ontime.plans.delays.rates import delay_rate_by_carrier
+from ontime.plans.loads.dimensions import new_airports
+from ontime.plans.loads.lists import prepare_lists
 from ontime.plans.pages.lists import END_OF_LIST, extract_list_rows
+from ontime.session import run_together
+from ontime.sources.scratch import materialize, write_through
+from ontime.sources.tables import read_tables
 from tests.support.datasets import QUERIES, assert_same_rows
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support.plans import plan_of, unscalable_steps
 
 
 @pytest.fixture
@@ -29,9 +31,24 @@ def hot(cluster_like):
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_python_no_cross_join_and_no_window_over_everything(awkward, name, selected_queries):
     awkward.begin(selected_queries)
-    plan = plan_of(awkward.result(name))
-    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|BroadcastNestedLoopJoin", plan)
-    assert not re.search(r"Window .*\n(.*(Sort|QueryStage|AQEShuffleRead).*\n)*.*Exchange SinglePartition", plan)
+    assert awkward.unscalable_steps(name) == []
+
+
+@pytest.mark.parametrize("hide", [materialize, write_through])
+def test_the_check_sees_behind_checkpoints_and_writes(spark, hide):
+    crossed = spark.range(3).crossJoin(spark.range(3).toDF("other"))
+    numbered = spark.range(9).selectExpr("rank() OVER (ORDER BY -id) AS place")
+    with unscalable_steps(spark, hide.__name__) as steps:
+        run_together(spark, lambda: hide(crossed).collect(), lambda: hide(numbered).collect())
+    assert set(steps) == {"BroadcastNestedLoopJoin", "Window"}
+
+
+def test_offers_are_reduced_before_they_meet_the_stored_table(cluster_like, awkward, monkeypatch):
+    plans = []
+    monkeypatch.setattr("ontime.operators.ordering.materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    stored, *lists = read_tables(cluster_like, awkward.path, "stored_airports", "flight_list", "carriers")
+    new_airports(stored, prepare_lists(*lists))
+    assert re.search(r"(?s)SortMergeJoin \[airport.*Exchange[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", plans[0])
 
 
 def test_the_main_report_reads_five_columns_and_shuffles_twice(cluster_like, awkward):
