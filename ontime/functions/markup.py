@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from ontime.functions.text import NO_BREAK_SPACE
 
-# The elements that can be selected. ``simplify`` writes their depth into their tags, as in ``<div#2>``.
-SELECTABLE_TAGS = ["a", "div", "h1", "i", "span", "table", "td", "tr"]
+# ``simplify`` writes the depth of these elements into their tags, as in ``<div#2>``. Rows and cells can hold their
+# own kind only by way of a table, so they are counted with it.
+COUNTED_TAGS = [["div"], ["span"], ["i"], ["table", "tr", "td"]]
+# Elements that HTML does not let hold their own kind.
+_FLAT_TAGS = ["a", "h1"]
 _DEPTH = "#-?[0-9]++"
 
 # The parts of a tag. Quotes count only after "=", and a quoted value may hold ">".
@@ -68,8 +71,8 @@ class Selector:
     after_name: str = r"[\s/>]"
 
     def __post_init__(self) -> None:
-        if self.tag not in SELECTABLE_TAGS:
-            raise ValueError(f"add {self.tag!r} to SELECTABLE_TAGS, so that its depth is counted")
+        if not any(self.tag in tags for tags in [*COUNTED_TAGS, _FLAT_TAGS]):
+            raise ValueError(f"add {self.tag!r} to COUNTED_TAGS before selecting it")
 
     def of_class(self, name: str) -> "Selector":
         """Those that have ``name`` as a whole name among their classes."""
@@ -126,7 +129,7 @@ class Selector:
 def simplify(html: Column | str) -> Column:
     """The page with only real tags left looking like tags, their depths counted, and most entities decoded."""
     plain = F.get(F.transform(F.array(_without_hidden(html)), _with_few_entities), 0)
-    return F.aggregate(F.lit([_to_next_counted_tag(tag) for tag in SELECTABLE_TAGS]), plain, _with_depths)
+    return F.aggregate(F.lit([_to_next_counted_tag(*tags) for tags in COUNTED_TAGS]), plain, _with_depths)
 
 
 def without_depths(html: Column | str) -> Column:
@@ -153,14 +156,14 @@ def _extract_all(html: Column | str, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract_all(html, F.lit(f"(?i){pattern}"), group)
 
 
-def _to_next_counted_tag(tag: str) -> str:
-    """Up to the end of the name in the next start or end tag of this kind, or else to the end of the page.
+def _to_next_counted_tag(tag: str, *parts: str) -> str:
+    """Up to the end of the name in the next start or end tag of these kinds, or else to the end of the page.
 
     An element that holds none of its own kind leaves the depth as it was, so it is passed over and gets no number.
     """
-    either = rf"/?{tag}[\s>]"
-    innermost = rf"{tag}[\s>]{_up_to('<', either)}</"
-    return rf"(?i)(?!\z)[^<]*+(?:<(?:(?!{either})|{innermost})[^<]*+)*+(?:</?{tag})?"
+    counted = f"/?(?:{'|'.join([tag, *parts])})"
+    innermost = rf"{tag}[\s>]" + _up_to("<", rf"/?{tag}[\s>]") + "</"
+    return rf"(?i)(?!\z)[^<]*(?:<(?:(?!{counted}[\s>])|{innermost})[^<]*)*+(?:<{counted})?"
 
 
 def _with_depths(html: Column, to_next_tag: Column) -> Column:
