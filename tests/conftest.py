@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from threading import Event, Thread
 
 import pytest
 
@@ -72,6 +73,25 @@ def cluster_like(spark):
     return session
 
 
+@pytest.fixture
+def losing_shuffles(spark):
+    """Make Spark forget all shuffle output a few times, which forces it to compute stages anew."""
+    tracker, done = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), Event()
+
+    def forget():
+        # Spark gives up on a stage at its fourth failure.
+        for _ in range(3):
+            if done.wait(1):
+                return
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    saboteur = Thread(target=forget)
+    saboteur.start()
+    yield
+    done.set()
+    saboteur.join()
+
+
 @pytest.fixture
 def selected_queries(request):
     """The ``name`` of every selected case of the running test, so that all of them can be begun at once."""

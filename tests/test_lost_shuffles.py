@@ -1,31 +1,10 @@
 """Jobs give the same rows when shuffle output vanishes, as it does with a lost executor."""
 
-from threading import Event, Thread
-
 import pytest
 
 from tests.support.datasets import QUERIES, assert_same_rows
 
 
-@pytest.fixture
-def losing_shuffles(spark):
-    """Make Spark forget all shuffle output a few times, which forces it to compute stages anew."""
-    tracker, done = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), Event()
-
-    def forget():
-        # Spark gives up on a stage at its fourth failure.
-        for _ in range(3):
-            if done.wait(1):
-                return
-            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-
-    saboteur = Thread(target=forget)
-    saboteur.start()
-    yield
-    done.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize("name", ["flight_fact_append", "late_streaks", "mark_synced", "stream_flight_sessions"])
 def test_result_survives_lost_shuffle_output(awkward, cluster_like, losing_shuffles, name):
     assert_same_rows(QUERIES[name](cluster_like, awkward.path), awkward.by_sql(name))
