@@ -4,15 +4,18 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 the folder of the corpus's tables. All but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ontime.llm.decontamination import drop_contaminated
 from ontime.llm.execution import end_phase
 from ontime.llm.quality import drop_low_quality
 from ontime.llm.queries import SHARDS, training_mixture
-from ontime.llm.sharding import interleave_shards
+from ontime.llm.sharding import interleave_shards, write_shards
 from ontime.llm.simhash import drop_near_duplicates
 from ontime.llm.tables import read_corpus
+from ontime.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = end_phase(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("shards", help="new folder to write the shards to")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.corpus), args.shards)
+
+
+if __name__ == "__main__":
+    main()
