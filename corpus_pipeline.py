@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` is
 the folder of the corpus's tables. All but the last return the columns of ``documents``.
+
+In every stage, texts are read whole, a null id is an id like others, further columns are carried along whatever
+their names, and no rows give no rows.
 """
 
 import argparse
@@ -19,27 +22,43 @@ from ontime.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the base rules or a cutoff calibrated on the labelled ones."""
+    """Drop documents that fail the base rules or a cutoff calibrated on the labelled ones.
+
+    Null and empty texts go, a null language is a stratum, a score at the cutoff passes, and repeated rows stay.
+    """
     return drop_low_quality(docs, read_corpus(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words are one group. Null ids come last, ties go by the text's hash, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item.
+
+    A containment of exactly 0.8 counts. Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"), shingle_words=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document comes once for each epoch that takes words of it."""
+    """Bring the sources to their weights: a document comes once for each epoch that takes words of it.
+
+    A document of which an epoch draws only some blocks is cut to those. A null source is a source, texts without
+    words go, repeated rows each count, and ties in the seeded order go by id.
+    """
     return training_mixture(docs).documents()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row a ``shard`` and a ``slot``, so that every shard has the mixture."""
+    """Give each row a ``shard`` and a ``slot``, so that every shard has the mixture.
+
+    Every row is placed, also repeated ones and those with nulls. Ties go by a seeded hash.
+    """
     return interleave_shards(docs, SHARDS)
 
 
