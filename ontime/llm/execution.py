@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ontime.sources.scratch import write_through
+from ontime.sources.scratch import fresh_folder
 
 _ROWS_AT_ONCE = 128
 
@@ -36,6 +36,9 @@ def end_phase(rows: DataFrame) -> DataFrame:
     Spark frees a shuffle only once its handle has been garbage collected, which on an idle heap can take half
     an hour. Without the nudge, a job would need disk for all of its phases at once.
     """
-    written = write_through(rows)
-    rows.sparkSession._jvm.System.gc()
-    return written
+    spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, "phase")
+    rows.write.parquet(folder, compression="zstd")
+    # Spark's listeners hold on to the last query's plan until another one has run.
+    spark.range(0).collect()
+    spark._jvm.System.gc()
+    return spark.read.schema(rows.schema).parquet(folder)

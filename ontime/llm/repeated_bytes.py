@@ -25,7 +25,6 @@ from ontime.llm.execution import end_phase, flat_map
 from ontime.llm.suffix_arrays import Shard
 from ontime.operators.columns import stack
 from ontime.operators.lookup import attach
-from ontime.sources.scratch import write_through
 
 # A run of window starts in a document, from ``first`` up to ``stop``.
 _RUN = "doc_id long, text_hash long, first long, stop long"
@@ -55,32 +54,31 @@ def remove_repeated_bytes(
         return _unique_runs(rows, length, shard_bytes)
 
     unique = pieces.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(merge, _RUN)
-    runs = stack(suspects.withColumn("sign", F.lit(1)), stack(unique, *cleared).withColumn("sign", F.lit(-1)))
+    runs = stack(suspects.withColumn("sign", F.lit(1)), stack(unique, cleared).withColumn("sign", F.lit(-1)))
     verdicts = runs.groupBy(*KEY).agg(F.collect_set(F.array("first", "stop", "sign")).alias("runs"))
     judged = attach(texts, end_phase(verdicts), KEY).select("doc_id", "bytes", "runs")
     return flat_map(judged, partial(_cut_out, length=length), _RESULT)
 
 
-def _routed(texts: DataFrame, length: int, crowd: int) -> tuple[DataFrame, list[DataFrame], DataFrame]:
+def _routed(texts: DataFrame, length: int, crowd: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The runs that may repeat, those of them that a longer gram proves unique, and the pieces left to sort."""
     pieces = texts.select(*KEY, F.lit(0).alias("first"), "bytes", F.lit(1).alias("copies"))
-    shared_runs, cleared, ready = [], [], []
+    screened, ready = [], []
     for gram in (max(1, length // 6), length - length // 12, length):
         cut = partial(_cut_on_anchors, length=length, gram=gram)
-        runs = write_through(flat_map(pieces, cut, f"{_RUN}, origin long, anchor long, chances long"))
+        runs = end_phase(flat_map(pieces, cut, f"{_RUN}, origin long, anchor long, chances long"))
         totals = runs.groupBy("anchor").agg(F.sum("chances").alias("all_chances"), F.count("*").alias("pieces"))
         is_crowded = (F.col("pieces") > crowd) & F.lit(gram < length)
         repeated = totals.where("all_chances > 1").select("anchor", is_crowded.alias("crowded"))
-        shared = end_phase(attach(runs.drop("chances"), repeated, ["anchor"], "inner"))
-        if shared_runs:
-            cleared.append(attach(runs, repeated, ["anchor"], "left_anti").select(*_RUN_COLUMNS))
-        shared_runs.append(shared)
-        distinct = end_phase(_distinct_pieces(pieces, shared, length))
+        # At first a lone anchor just makes no suspect. Later it clears one, so its runs stay, with a null.
+        screened.append(end_phase(attach(runs.drop("chances"), repeated, ["anchor"], "left" if screened else "inner")))
+        distinct = end_phase(_distinct_pieces(pieces, screened[-1].where("crowded IS NOT NULL"), length))
         ready.append(distinct.where("NOT crowded"))
         pieces = distinct.where("crowded").select(*pieces.columns)
         if pieces.isEmpty():
             break
-    return shared_runs[0].select(*_RUN_COLUMNS), cleared, stack(*ready)
+    cleared = stack(*screened).where("crowded IS NULL")
+    return screened[0].select(*_RUN_COLUMNS), cleared.select(*_RUN_COLUMNS), stack(*ready)
 
 
 def _cut_on_anchors(
