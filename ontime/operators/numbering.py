@@ -12,9 +12,7 @@ def largest_number(stored: DataFrame, ids: IdFormat) -> DataFrame:
     return stored.agg(F.zeroifnull(F.max(id_number(ids.column))).alias("max_number"))
 
 
-def assign_ids(rows: DataFrame, order: Order, ids: IdFormat, after: DataFrame | None = None) -> DataFrame:
-    """Give the rows ids in ``order``: from 1, or following on from the largest id in the table ``after``."""
-    number = F.col("_position")
-    if after is not None:
-        number += largest_number(after, ids).scalar()
+def assign_ids(rows: DataFrame, order: Order, ids: IdFormat, after: DataFrame | int = 0) -> DataFrame:
+    """Give the rows ids in ``order``, following on from a number or from the largest id in a table."""
+    number = F.col("_position") + (after if isinstance(after, int) else largest_number(after, ids).scalar())
     return with_position(rows, order, "_position").withColumn(ids.column, ids.spell(number)).drop("_position")

@@ -2,6 +2,7 @@
 day before are converted to UTC.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ontime.functions.clocks import compact_text, day_array, days_between, on_days
 from ontime.operators.columns import stack
-from ontime.plans.loads.dimensions import FIRST_LISTED, FindNew, NumberedTable
+from ontime.plans.loads.dimensions import FindNew, NumberedTable
 from ontime.plans.loads.flights import LIST_LOADS
 from ontime.plans.loads.lists import prepare_lists
 from ontime.plans.loads.utc import UTC_COLUMNS, conversion_errors, convert_to_utc
@@ -71,9 +72,10 @@ def _run_pass(data_dir: str, warehouse: Warehouse, run_dates: Sequence[date]) ->
     each_run_date = F.explode(day_array(run_dates))
 
     def extend(numbered: NumberedTable, find_new: FindNew) -> DataFrame:
-        table = numbered.open(warehouse, data_dir)
-        table.append(find_new(table.read(), prepared))
-        intakes = table.read().groupBy(F.date_add(FIRST_LISTED, LIST_LAG_DAYS).alias("loaded_on")).count()
+        by_day = json.dumps(numbered.extend(numbered.open(warehouse, data_dir), find_new, prepared))
+        entries = F.explode(F.from_json(F.lit(by_day), "map<string, long>")).alias("listed", "count")
+        loaded_on = F.date_add(F.col("listed").try_cast("date"), LIST_LAG_DAYS)
+        intakes = warehouse.spark.range(1).select(entries).withColumn("loaded_on", loaded_on)
         return intakes.withColumn("run_date", each_run_date).selectExpr(
             "run_date",
             f"if(loaded_on = run_date, count, 0) AS new_{numbered.name}",

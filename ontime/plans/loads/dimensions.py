@@ -1,13 +1,14 @@
 """The airport and route tables, whose ids never change once they are given."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.functions.ids import AIRPORT_IDS, ROUTE_IDS, IdFormat
+from ontime.functions.ids import AIRPORT_IDS, ROUTE_IDS, IdFormat, id_number
 from ontime.operators.columns import stack
 from ontime.operators.dedup import keep_first
 from ontime.operators.numbering import assign_ids
@@ -23,8 +24,8 @@ log = logging.getLogger(__name__)
 # The day of the list that brought a row into its table; null for the rows that the table began with.
 FIRST_LISTED = "first_listed"
 
-# From a table's stored rows and prepared list rows to the numbered rows that the lists add.
-FindNew = Callable[[DataFrame, DataFrame], DataFrame]
+# From a table's stored rows, prepared list rows and, if known, its ``largest`` id number to the rows that the lists add.
+FindNew = Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,22 @@ class NumberedTable:
         table = warehouse.table(self.name, schema_of(*TABLES[self.earlier_loads], (FIRST_LISTED, DATE)))
         return table.start_from(table_path(data_dir, self.earlier_loads)) if data_dir else table
 
-    def new_rows(self, stored: DataFrame, offers: DataFrame, order: Sequence[str]) -> DataFrame:
+    def extend(self, table: StoredTable, find_new: FindNew, prepared: DataFrame) -> Counter[str]:
+        """Append the rows that the lists add, and return how many of all rows each list day brought ("" for none).
+
+        These counts and the largest id are committed with the rows. The table is scanned for them only if its last
+        change came from another job.
+        """
+        tallied = table.notes.get("tallied_version") == table.version
+        intakes, largest = table.notes["tally"] if tallied else self._tally(table.read())
+        added = find_new(table.read(), prepared, largest=largest)
+        new_intakes, _ = self._tally(added)
+        intakes = Counter(intakes) + new_intakes
+        if new_intakes:
+            table.append(added, tally=[intakes, largest + new_intakes.total()], tallied_version=table.version + 1)
+        return intakes
+
+    def new_rows(self, stored: DataFrame, offers: DataFrame, order: Sequence[str], largest: int | None) -> DataFrame:
         """The first offer of each complete key that is not stored, with the next ids in ``order``.
 
         Offers are reduced to one per key on the map side before they meet the stored table, so a hub loads no
@@ -56,23 +72,29 @@ class NumberedTable:
         firsts = keep_first(offers.dropna(subset=key).select(*needed), key, order)
         # Spark would push an anti join back below the reduction; it leaves an outer join where it is.
         joined = firsts.join(stored.select(*key, F.lit(True).alias("is_stored")), key, "left")
-        numbered = assign_ids(joined.where("is_stored IS NULL"), order, self.ids, after=stored)
+        after = stored if largest is None else largest
+        numbered = assign_ids(joined.where("is_stored IS NULL"), order, self.ids, after)
         return numbered.select(*self.columns, F.col("dt").alias(FIRST_LISTED))
 
+    def _tally(self, rows: DataFrame) -> tuple[Counter[str], int]:
+        figures = F.count("*"), F.zeroifnull(F.max(id_number(self.ids.column)))
+        days = rows.groupBy(FIRST_LISTED).agg(*figures).collect()
+        return Counter({str(day or ""): size for day, size, _ in days}), max((top for *_, top in days), default=0)
+
 
 AIRPORTS = NumberedTable("airports", "stored_airports", AIRPORT_IDS, AIRPORT_COLUMNS)
 ROUTES = NumberedTable("routes", "stored_routes", ROUTE_IDS, ROUTE_COLUMNS)
 
 
-def new_airports(stored: DataFrame, prepared: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+def new_airports(stored: DataFrame, prepared: DataFrame, largest: int | None = None) -> DataFrame:
     """The airports that prepared list rows add. Each list's departures are numbered before its arrivals."""
-    *list_order, row_order = order
-    return AIRPORTS.new_rows(stored, airport_ends(prepared, order), [*list_order, "side", row_order])
+    *list_order, row_order = LOAD_ORDER
+    return AIRPORTS.new_rows(stored, airport_ends(prepared, LOAD_ORDER), [*list_order, "side", row_order], largest)
 
 
-def new_routes(stored: DataFrame, prepared: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+def new_routes(stored: DataFrame, prepared: DataFrame, largest: int | None = None) -> DataFrame:
     """The routes that prepared list rows add."""
-    return ROUTES.new_rows(stored, prepared, order)
+    return ROUTES.new_rows(stored, prepared, LOAD_ORDER, largest)
 
 
 def flag_new(table: DataFrame) -> DataFrame:

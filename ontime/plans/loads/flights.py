@@ -48,13 +48,15 @@ def renumbered_flights(stored: DataFrame, prepared: DataFrame, ids: IdFormat = F
     return select_columns(assign_ids(complete, order, ids), [*FLIGHTS.columns, FIRST_LISTED])
 
 
-def new_flights(stored: DataFrame, prepared: DataFrame, ids: IdFormat = FLIGHT_IDS) -> DataFrame:
+def new_flights(
+    stored: DataFrame, prepared: DataFrame, largest: int | None = None, ids: IdFormat = FLIGHT_IDS
+) -> DataFrame:
     """The flights that prepared list rows add, numbered after the stored ones.
 
     Each day offers only a link's first row, so many days at once give what one day after another would.
     """
     daily_firsts = keep_first(prepared, ["link", "dt"], LOAD_ORDER[1:]).dropna(subset=LIST_FIELDS)
-    return replace(FLIGHTS, ids=ids).new_rows(stored, daily_firsts, LOAD_ORDER)
+    return replace(FLIGHTS, ids=ids).new_rows(stored, daily_firsts, LOAD_ORDER, largest)
 
 
 # The tables that list rows are loaded into, each with the way to find its new rows.
@@ -81,7 +83,7 @@ def rebuild_flights(lists: DataFrame, carriers: DataFrame, warehouse: Warehouse)
 
 def append_flights(table: StoredTable, prepared: DataFrame, ids: IdFormat = FLIGHT_IDS) -> None:
     """Add only the new flights. Their numbers become taken in the same commit, so none is lost or given twice."""
-    table.append(new_flights(table.read(), prepared, ids))
+    FLIGHTS.extend(table, partial(new_flights, ids=ids), prepared)
 
 
 def with_dimension_ids(flights: DataFrame, airports: DataFrame, routes: DataFrame) -> DataFrame:

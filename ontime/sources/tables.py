@@ -19,7 +19,7 @@ class UnknownTableError(LookupError):
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed table that Spark knows to be empty, so that unions and joins with it cost nothing."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.operators.dedup import drop_copies, keep_first
-from ontime.plans.loads.dimensions import AIRPORTS, ROUTES, FindNew, NumberedTable, flag_new, new_airports, new_routes
+from ontime.plans.loads.dimensions import AIRPORTS, ROUTES, flag_new, new_airports, new_routes
 from ontime.plans.loads.lists import with_clean_names, with_day
 from ontime.plans.pages.lists import ParsedLists, sightings_and_rejects
 from ontime.schemas import DATE, INT, LIST_FIELDS, LONG, ROUTE_COLUMNS, TABLES, TIMESTAMP, schema_of
@@ -99,14 +99,11 @@ class AirportsAndRoutes(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Every carrier counts here, so all have the same place in the load order.
         prepared = with_clean_names(with_day(batch)).withColumn("corp_order", F.lit(0))
-
-        def extend(numbered: NumberedTable, find_new: FindNew) -> None:
-            table = numbered.open(self.warehouse)
-            added = find_new(table.read(), prepared)
-            if not added.isEmpty():
-                table.append(added)
-
-        run_together(self.warehouse.spark, partial(extend, AIRPORTS, new_airports), partial(extend, ROUTES, new_routes))
+        run_together(
+            self.warehouse.spark,
+            lambda: AIRPORTS.extend(AIRPORTS.open(self.warehouse), new_airports, prepared),
+            lambda: ROUTES.extend(ROUTES.open(self.warehouse), new_routes, prepared),
+        )
 
     def result(self) -> DataFrame:
         return flag_new(AIRPORTS.open(self.warehouse).read())
