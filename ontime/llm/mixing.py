@@ -131,7 +131,8 @@ def mix_sources(
     shards = -(-sum(stream.slots for stream in streams) // shard_blocks)
     fill = partial(_fill_shards, streams=streams, shard_blocks=shard_blocks, seed=seed)
     slots = spark.range(shards).mapInArrow(fill, ", ".join(f"{name} long" for name in _SLOT_COLUMNS))
-    return Mixture(docs, write_through(packed), slots, block_tokens)
+    # Spark would take the slots to be as small as the list of shards, and broadcast them; files have their real size.
+    return Mixture(docs, write_through(packed), write_through(slots), block_tokens)
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], budget: float, max_epochs: int) -> list[Fraction]:
