@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ontime.llm.documents import KEY, drop_documents, keyed, shingles, whole_text
 from ontime.operators.columns import with_costly_column
+from ontime.operators.dedup import keep_first
 from ontime.operators.lookup import attach
 from ontime.sources.scratch import write_through
 
@@ -49,10 +50,13 @@ def contained_items(
 
     signatures = _document_signatures(docs, shingle_words, least_needed or 1, miss_chance)
     sketch = F.slice(_sorted_hashes(F.col("shingles")), 1, F.size("shingles") - F.col("needed") + 1)
-    probes = tests.select(*_ITEM_KEY, "needed", F.explode(sketch).alias("minhash"))
+    probes = tests.select("needed", F.explode(sketch).alias("minhash"))
     in_reach = (F.col("upper") >= F.col("needed")) & (F.col("place") < _depth(F.col("needed"), miss_chance))
-    candidates = signatures.join(side(probes), "minhash").where(in_reach).select(*KEY, *_ITEM_KEY).distinct()
-    return _verified(docs, attach(candidates, side(tests), _ITEM_KEY, "inner"), shingle_words)
+    candidates = signatures.join(side(probes), "minhash").where(in_reach).select(*KEY).distinct()
+
+    suspects = keep_first(attach(keyed(docs, "text"), write_through(candidates), KEY, "left_semi"), KEY, KEY)
+    wanted = tests.selectExpr(*_ITEM_KEY, "needed", "size(shingles) AS size", "explode(shingles) AS shingle")
+    return _verified(suspects, side(wanted), shingle_words)
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
@@ -99,9 +103,11 @@ def _document_signatures(docs: DataFrame, length: int, least_needed: int, miss_c
     return sized.select(*KEY, "upper", F.posexplode(signature).alias("place", "minhash"))
 
 
-def _verified(docs: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
-    """Compare the shingles themselves, so that neither the sketch nor a hash collision can add a pair."""
-    pairs = attach(keyed(docs, "text"), candidates, KEY, "inner")
-    shared = F.size(F.array_intersect(_text_shingles(length), "shingles"))
-    counted = with_costly_column(pairs, "shared", shared).where("shared >= needed")
-    return counted.groupBy(*KEY, "item_id").agg(F.max(F.col("shared") / F.size("shingles")).alias("containment"))
+def _verified(suspects: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Compare the shingles themselves, so that neither the sketch nor a hash collision can add a pair.
+
+    A text is split once, even if it holds a whole benchmark.
+    """
+    present = suspects.select(*KEY, F.explode(F.array_distinct(_text_shingles(length))).alias("shingle"))
+    shared = present.join(wanted, "shingle").groupBy(*KEY, *_ITEM_KEY, "needed", "size").count()
+    return shared.where("count >= needed").groupBy(*KEY, "item_id").agg(F.expr("max(count / size) AS containment"))
