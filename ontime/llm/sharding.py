@@ -8,11 +8,15 @@ range slices of narrow rows, so no source is confined to one task. Everything he
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ontime.operators.columns import stack
 from ontime.operators.dedup import drop_copies
 from ontime.operators.lookup import attach
 from ontime.operators.ordering import with_position, with_running_totals
 from ontime.sources.scratch import write_through
 
+# Rows that are equal in every column are handled in batches of this many, so any number of them can be shared out.
+_BATCH_COPIES = 1024
+
 
 def interleave_shards(rows: DataFrame, shards: int, source: str = "source", seed: int = 0) -> DataFrame:
     """Every row with all its columns, its ``shard`` from 0, and its ``slot`` in that shard, gapless from 0.
@@ -26,9 +30,12 @@ def interleave_shards(rows: DataFrame, shards: int, source: str = "source", seed
         raise ValueError("there must be at least one shard")
     packed = rows.select(F.col(source).alias("source"), F.struct("*").dropFields("shard", "slot").alias("row"))
     packed = packed.withColumn("digest", F.unhex(F.md5(F.to_json("row"))))
-    counted = write_through(packed.groupBy("source", "digest").agg(F.count("*").alias("copies")))
-    contents = drop_copies(packed.select("digest", "row"), "digest")
-    return _places(counted, shards, seed).join(contents, "digest").select("row.*", "shard", "slot")
+    batches = write_through(_batches_of_copies(packed))
+    places, contents = _places(batches, shards, seed), drop_copies(packed.select("digest", "row"), "digest")
+    # First batches meet their row where dropping copies left it. Only rows with further ones are shuffled again.
+    handed_on = contents.join(batches.where("batch > 0"), "digest").repartition("digest", "batch")
+    placed = stack(places.where("batch = 0").join(contents, "digest"), places.join(handed_on, ["digest", "batch"]))
+    return placed.select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_part: int = 100_000) -> None:
@@ -38,15 +45,22 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_part: int = 100_000)
     ordered.write.partitionBy("shard", "part").parquet(folder)
 
 
-def _places(counted: DataFrame, shards: int, seed: int) -> DataFrame:
-    sizes = write_through(counted.groupBy("source").agg(F.sum("copies").alias("source_rows")))
+def _batches_of_copies(packed: DataFrame) -> DataFrame:
+    counted = packed.groupBy("source", "digest").count()
+    batches = counted.withColumn("batch", F.expr(f"explode(sequence(0, (count - 1) div {_BATCH_COPIES}))"))
+    copies = F.expr(f"least(count - batch * {_BATCH_COPIES}, {_BATCH_COPIES})")
+    return batches.select("source", "digest", "batch", copies.alias("copies")).repartition("digest", "batch")
+
+
+def _places(batches: DataFrame, shards: int, seed: int) -> DataFrame:
+    sizes = write_through(batches.groupBy("source").agg(F.sum("copies").alias("source_rows")))
     total = sizes.agg(F.sum("source_rows")).first()[0] or 1
-    each = counted.select("source", "digest", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    drawn = each.select("source", "digest", F.xxhash64(F.lit(seed), "digest", "copy").alias("draw"))
+    each = batches.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    drawn = each.select("source", "digest", "batch", F.xxhash64(F.lit(seed), "digest", "batch", "copy").alias("draw"))
     ranked = with_running_totals(drawn, ["source"], ["draw", "digest"], {"rank": F.lit(1)})
     fraction = (F.col("rank") - 0.5) / F.col("source_rows")
-    fractions = attach(ranked, sizes, ["source"]).select(fraction.alias("fraction"), "draw", "digest")
+    fractions = attach(ranked, sizes, ["source"]).select(fraction.alias("fraction"), "draw", "digest", "batch")
     ordered = with_position(fractions, fractions.columns, "position")
     cut = ordered.withColumn("shard", F.expr(f"(position - 1) * {shards} div {total}"))
-    first_position = F.expr(f"(shard * {total} + {shards - 1}) div {shards} + 1")
-    return cut.select("digest", F.col("shard").cast("int"), (F.col("position") - first_position).alias("slot"))
+    first_position = f"(shard * {total} + {shards - 1}) div {shards} + 1"
+    return cut.selectExpr("digest", "batch", "int(shard) AS shard", f"position - ({first_position}) AS slot")

@@ -44,6 +44,14 @@ def test_only_the_seed_changes_the_places(spark, cluster_like):
     assert usual == places(documents(cluster_like, ROWS[::-1]).repartition(5), 0) != places(documents(spark, ROWS), 1)
 
 
+def test_very_many_equal_rows_are_shared_among_tasks(cluster_like):
+    rows = cluster_like.range(0, 30_000, numPartitions=3).selectExpr("'hot' AS source", "least(id, 100) AS doc_id")
+    sharded = interleave_shards(rows, 7).withColumn("task", F.spark_partition_id())
+    placed = [row for shard in by_shard(sharded, 7) for row in shard]
+    assert Counter(row.doc_id for row in placed) == Counter(min(number, 100) for number in range(30_000))
+    assert max(Counter(row.task for row in placed).values()) < 10_000
+
+
 def test_fewer_rows_than_shards_and_none(spark):
     by_shard(interleave_shards(documents(spark, ROWS[:3]), 40), 40)
     assert interleave_shards(documents(spark, []), 40).count() == 0
