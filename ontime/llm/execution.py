@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,8 @@ _ROWS_AT_ONCE = 128
 def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``function`` with the values of each row; the tuples it gives are the rows of the result.
 
-    Only a few rows at a time exist as Python objects, so a worker needs little more memory than one batch.
+    Only a few rows at a time exist as Python objects, so a worker needs little more memory than one batch. Bytes of
+    a string that are no valid UTF-8 arrive as U+FFFD.
     """
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -27,7 +29,9 @@ def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
                 if results:
                     yield pa.record_batch(list(zip(*results)), schema=layout)
 
-    return rows.mapInArrow(run, schema)
+    numbered = rows.toDF(*(f"value_{at}" for at in range(len(rows.columns))))
+    values = (F.make_valid_utf8(name) if kind == "string" else name for name, kind in numbered.dtypes)
+    return numbered.select(*values).mapInArrow(run, schema)
 
 
 def end_phase(rows: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ _AROUND_NAME = re.compile(
 )
 # Elements whose end tag may be left out before another of their kind.
 _SELF_ENDING = set("dd dt li option td th tr".split())
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
@@ -36,7 +38,7 @@ class Line(NamedTuple):
 def page_lines(html: str) -> list[Line]:
     """The non-empty blocks in page order, with references decoded and white space reduced. ``br`` ends a line."""
     reader = _Reader()
-    reader.feed(html)
+    reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.lines
 
@@ -78,6 +80,9 @@ class _Reader(HTMLParser):
         return self.parse_bogus_comment(at, report)
 
     def close(self) -> None:
+        """A tag or comment that the page ends in is no text. The inherited method would take quadratic time on it."""
+        if re.match("<[A-Za-z!/?]", self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
 

@@ -56,7 +56,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_lines(lines: list[Line], partner_hashes: bytes) -> tuple[list[str], int]:
     """The lines that stay, and how many of all lines are aligned with the partner's."""
-    shared = set(aligned_positions(np.frombuffer(line_hashes(lines), np.int64), np.frombuffer(partner_hashes, np.int64)))
+    sequences = (np.frombuffer(hashes, np.int64) for hashes in (line_hashes(lines), partner_hashes))
+    shared = set(aligned_positions(*sequences))
     own = [text for at, (text, zone) in enumerate(lines) if zone == ARTICLE or zone == UNDECLARED and at not in shared]
     return own or [text for text, zone in lines if zone == UNDECLARED], len(shared)
 

@@ -16,9 +16,9 @@ MAX_TOKENS = 8
 _CONTEXT_TOKENS = 4
 
 _CAPITAL = "A-ZÀ-ÖØ-Þ"
-_TOKEN = re.compile(r"[\[(](?:at|dot)[\])]|[\w+](?:[\w.@%+/:'-]*\w)?|\S")
+_TOKEN = re.compile(r"[\[(](?:at|dot)[\])]|\+?\w(?:[\w.@%+/:'-]*\w)?|\S")
 _MARK = re.compile(
-    rf"[0-9@\[({_CAPITAL}](?:(?<=[0-9@])|(?<=[\[(])at[\])]"
+    rf"[0-9@\[({_CAPITAL}](?:(?<=[0-9@])[0-9]*+|(?<=[\[(])at[\])]"
     rf"|(?<=\b[{_CAPITAL}])(?:[^\W\d]++|(?<=[MD])rs?\.|(?<=M)[sx]\.|(?<=P)rof\.)(?= [{_CAPITAL}]) )"
 )
 _REPEATED = re.compile(r"(.)\1*(?=\1)")

@@ -35,8 +35,8 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def prose(seed: int, words: int) -> str:
-    random = Random(seed)
-    return " ".join("".join(random.choices("abcdefghijklmnopqrstuvwxyzé", k=random.randint(2, 7))) for _ in range(words))
+    random, letters = Random(seed), "abcdefghijklmnopqrstuvwxyzé"
+    return " ".join("".join(random.choices(letters, k=random.randint(2, 7))) for _ in range(words))
 
 
 def odd_rows() -> list[tuple]:

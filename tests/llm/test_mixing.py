@@ -12,9 +12,10 @@ from ontime.llm.sampling import permuted, shard_counts
 from tests.llm.support import documents, in_order, odd_rows, stored, tuples
 
 SETTINGS = {"budget": 1.5, "max_epochs": 2, "block_tokens": 16, "shard_blocks": 20}
+SOURCES = ["é", "B", "a", None]
 # Every word names its document and its place there.
 ROWS = [
-    (at, " " + "\n ".join(f"{at}:{word}" for word in range(Random(at).randrange(60))), None, ["é", "B", "a", None][at % 4])
+    (at, " " + "\n ".join(f"{at}:{word}" for word in range(Random(at).randrange(60))), None, SOURCES[at % 4])
     for at in range(120)
 ]
 

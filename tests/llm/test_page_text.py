@@ -47,8 +47,10 @@ def test_alignment_is_a_longest_common_subsequence():
         ("<div id=comments><article>c</article></div><div class='has-sidebar shadow adapt'>a</div>", ["a"]),
         ("<ul><li class=promo>x<li>a</ul></div><p class=cookie-notice>x<p>b<![odd]>", ["a", "b"]),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, ["deep"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
+        ("<p>cut off" + "<a " * 100_000, ["cut off"]),
     ],
-    ids=["unseen", "text", "landmarks", "article", "names", "unclosed", "deep"],
+    ids=["unseen", "text", "landmarks", "article", "names", "unclosed", "deep", "long numbers", "cut off"],
 )
 def test_what_the_markup_alone_gives(html, expected):
     assert main_lines(page_lines(html), b"")[0] == expected

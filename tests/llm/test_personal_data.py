@@ -76,8 +76,15 @@ def test_base_patterns_agree_with_their_plain_forms():
         assert sorted(base_spans(text), key=lambda span: span.start) == plain_base_spans(text)
 
 
-def test_very_long_words_are_searched_in_linear_time():
-    assert base_spans("a" * 500_000 + "@ " + "7" * 500_000 + ".1.1.1") == []
+def test_very_long_words_are_searched_in_linear_time(model):
+    text = "a" * 500_000 + "@ " + "7" * 500_000 + ".1.1.1\n" + "+" * 500_000
+    assert base_spans(text) == []
+    assert model.spans(text + "\nkim@example.org")[-1] == ("email", len(text) + 1, len(text) + 16)
+
+
+def test_broken_utf8_is_read(spark, model):
+    docs = spark.sql("SELECT 1 AS doc_id, concat(string(X'FF'), ' kim@example.org') AS text")
+    assert tuples(tag_personal_data(docs, model), "masked") == [("\ufffd [email]",)]
 
 
 def test_accuracy_on_held_out_sentences(model):

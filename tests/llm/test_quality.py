@@ -67,7 +67,8 @@ def test_only_strata_with_enough_labels_reject_junk(spark):
 def test_empty_tables(spark):
     no_labels = table(spark, "labels", [])
     assert judge_quality(documents(spark, []), no_labels).count() == 0
-    assert tuples(judge_quality(documents(spark, [(1, prose(1, 50)), (2, "")]), no_labels), "kept") == [(False,), (True,)]
+    verdicts = judge_quality(documents(spark, [(1, prose(1, 50)), (2, "")]), no_labels)
+    assert tuples(verdicts, "doc_id", "kept") == [(1, True), (2, False)]
 
 
 def test_the_sample_corpus(spark, corpus_dir, by_sql):
