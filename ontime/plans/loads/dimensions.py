@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 # The day of the list that brought a row into its table; null for the rows that the table began with.
 FIRST_LISTED = "first_listed"
 
-# From a table's stored rows, prepared list rows and, if known, its ``largest`` id number to the rows that the lists add.
+# From a table's stored rows, prepared list rows and, if known, its ``largest`` id number to the rows they add.
 FindNew = Callable[..., DataFrame]
 
 
