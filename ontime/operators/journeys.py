@@ -1,8 +1,8 @@
 """Earliest arrivals in a timetable, for many trips at once. Times are whole minutes.
 
-Pass ``n`` finds the earliest arrival at every stop with at most ``n`` legs, as in Delling, Pajor and Werneck,
-"Round-based public transit routing", 2012. A trip keeps one row per stop, so journeys are never listed. It meets
-one row per onward route, joined by stop and day, so neither a hub nor a long timetable multiplies its work.
+Pass ``n`` finds the earliest arrival at every stop with at most ``n`` legs, as in RAPTOR (Delling, Pajor and
+Werneck, 2012). A trip keeps one row per stop, so journeys are never listed. It meets one row per onward route,
+joined by stop and day, so neither a hub nor a long timetable multiplies its work.
 """
 
 from itertools import count
