@@ -89,7 +89,10 @@ ROUTES = NumberedTable("routes", "stored_routes", ROUTE_IDS, ROUTE_COLUMNS)
 def new_airports(stored: DataFrame, prepared: DataFrame, largest: int | None = None) -> DataFrame:
     """The airports that prepared list rows add. Each list's departures are numbered before its arrivals."""
     *list_order, row_order = LOAD_ORDER
-    return AIRPORTS.new_rows(stored, airport_ends(prepared, LOAD_ORDER), [*list_order, "side", row_order], largest)
+    # A list names an airport many times. Hashing those repeats away is cheaper than sorting them.
+    per_list = airport_ends(prepared, LOAD_ORDER).groupBy(*AIRPORT_COLUMNS, *list_order, "side")
+    offers = per_list.agg(F.min(row_order).alias(row_order))
+    return AIRPORTS.new_rows(stored, offers, [*list_order, "side", row_order], largest)
 
 
 def new_routes(stored: DataFrame, prepared: DataFrame, largest: int | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from where the job last stopped: at intervals such as ``1 hour``, or else until caught up."""
         needed = (stream.select(*columns) for stream, columns in zip(streams, self.inputs.values(), strict=True))
-        writer = self.prepare(stack(*needed)).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.prepare(stack(*needed)).writeStream.outputMode("update").foreachBatch(self._apply_cached)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=self.warehouse.path(f"progress/{self.name}"))
 
@@ -58,3 +58,11 @@ class StreamJob(ABC):
     def starting_from(cls, warehouse: Warehouse, data_dir: str | None) -> "StreamJob":
         """The job with its tables begun from those in ``data_dir``, for jobs that carry on earlier loads."""
         return cls(warehouse)
+
+    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
+        """Compute a batch once and in full, which also updates the state store, however often ``apply`` reads it."""
+        try:
+            batch.persist().count()
+            self.apply(batch, batch_id)
+        finally:
+            batch.unpersist()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ontime.functions.clocks import day_array
 from ontime.operators.columns import stack
 from ontime.sources.changes import Changes
-from ontime.sources.scratch import materialize
 from ontime.sources.warehouse import StoredTable, distinct_days
 
 
@@ -32,9 +31,8 @@ class LinkedBatch:
 
     @classmethod
     def of(cls, batch: DataFrame) -> "LinkedBatch":
-        once = materialize(batch)
-        links = once.where("seen_days IS NOT NULL").select("link", "seen_days")
-        return cls(once.where("seen_days IS NULL").drop("seen_days"), links)
+        links = batch.where("seen_days IS NOT NULL").select("link", "seen_days")
+        return cls(batch.where("seen_days IS NULL").drop("seen_days"), links)
 
     def held_in(self, table: StoredTable) -> DataFrame:
         """The rows of these links in a table that has one row per link, on a day on which the link was seen.
