@@ -46,7 +46,7 @@ def large_sample(spark, pool):
 
 @pytest.fixture(scope="session")
 def awkward(spark, pool, tmp_path_factory):
-    return Dataset(spark, write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()), pool)
+    return Dataset(spark, write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()), pool, watch_plans=True)
 
 
 @pytest.fixture(scope="session")

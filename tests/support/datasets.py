@@ -42,7 +42,8 @@ def rows_of(rows: DataFrame) -> list[dict]:
 class Dataset:
     """A folder of input tables. Each named query runs on it once, and several can run side by side."""
 
-    def __init__(self, spark: SparkSession, path: str, pool: Executor):
+    def __init__(self, spark: SparkSession, path: str, pool: Executor, watch_plans: bool = False):
+        self._watch_plans = watch_plans
         self.spark, self.path, self._pool, self._runs = spark, path, pool, {}
         self.duck = duckdb.connect()
         for name in TABLES:
@@ -72,11 +73,12 @@ class Dataset:
         return self._runs[name].result()[1]
 
     def unscalable_steps(self, name: str) -> list[str]:
+        assert self._watch_plans
         self.begin([name])
         return self._runs[name].result()[0]
 
     def _run(self, name: str):
-        with unscalable_steps(self.spark, f"{self.path} {name}") as steps:
+        with unscalable_steps(self.spark, f"{self.path} {name}" if self._watch_plans else None) as steps:
             return steps, rows_of(QUERIES[name](self.spark, self.path))
 
 

@@ -43,8 +43,8 @@ def watch_actions(patch: pytest.MonkeyPatch) -> None:
 
 
 @contextmanager
-def unscalable_steps(spark: SparkSession, label: str) -> Iterator[list[str]]:
-    """The Python steps, cross joins and windows over everything that the block runs."""
+def unscalable_steps(spark: SparkSession, label: str | None) -> Iterator[list[str]]:
+    """The Python steps, cross joins and windows over everything that the block runs, if it has a label."""
     spark.sparkContext.setLocalProperty(_LABEL, label)
     try:
         yield _recorded[label]
