@@ -16,6 +16,8 @@ from ontime.sources.scratch import write_through
 
 # Rows that are equal in every column are handled in batches of this many, so any number of them can be shared out.
 _BATCH_COPIES = 1024
+# By default JSON drops microseconds, which would make different rows look equal.
+_WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def interleave_shards(rows: DataFrame, shards: int, source: str = "source", seed: int = 0) -> DataFrame:
@@ -29,7 +31,7 @@ def interleave_shards(rows: DataFrame, shards: int, source: str = "source", seed
     if shards < 1:
         raise ValueError("there must be at least one shard")
     packed = rows.select(F.col(source).alias("source"), F.struct("*").dropFields("shard", "slot").alias("row"))
-    packed = packed.withColumn("digest", F.unhex(F.md5(F.to_json("row"))))
+    packed = packed.withColumn("digest", F.unhex(F.md5(F.to_json("row", _WHOLE_TIMES))))
     batches = write_through(_batches_of_copies(packed))
     places, contents = _places(batches, shards, seed), drop_copies(packed.select("digest", "row"), "digest")
     # First batches meet their row where dropping copies left it. Only rows with further ones are shuffled again.

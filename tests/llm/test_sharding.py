@@ -52,6 +52,11 @@ def test_very_many_equal_rows_are_shared_among_tasks(cluster_like):
     assert max(Counter(row.task for row in placed).values()) < 10_000
 
 
+def test_rows_a_microsecond_apart_stay_different(spark):
+    rows = spark.range(3).selectExpr("'s' AS source", "timestamp_micros(id) AS seen", "map('a', 1) AS notes")
+    assert tuples(interleave_shards(rows, 2).drop("shard", "slot")) == tuples(rows)
+
+
 def test_fewer_rows_than_shards_and_none(spark):
     by_shard(interleave_shards(documents(spark, ROWS[:3]), 40), 40)
     assert interleave_shards(documents(spark, []), 40).count() == 0
