@@ -8,27 +8,28 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from ontime.llm.suffix_arrays import ODD_MULTIPLIER, packed_bytes
+
 # A periodic text has one anchor throughout; longer runs are cut into several.
 MAX_RUN_WINDOWS = 1024
 _WINDOWS_AT_ONCE = 1 << 16
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def anchored_runs(text: bytes, length: int, gram: int) -> Iterator[tuple[int, int, int]]:
     """``(first, stop, anchor)`` for runs that together hold every start of a window of ``length`` bytes once."""
-    data = np.frombuffer(text, np.uint8)
+    data, width = np.frombuffer(text, np.uint8), min(gram, 8)
     for base in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
-        symbols = data[base : base + _WINDOWS_AT_ONCE + length - 1].astype(np.uint64)
-        anchors = _sliding(_sliding(symbols, gram, _hash_pair).view(np.int64), length - gram + 1, np.minimum)
+        part = data[base : base + _WINDOWS_AT_ONCE + length - 1]
+        hashes = _sliding(packed_bytes(part, width)[: len(part) - width + 1], gram, _hash_pair, reach=width)
+        anchors = _sliding((hashes * ODD_MULTIPLIER).view(np.int64), length - gram + 1, np.minimum)
         firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
         for first, stop, anchor in zip(firsts, [*firsts[1:], len(anchors)], anchors[firsts].tolist()):
             for start in range(first, stop, MAX_RUN_WINDOWS):
                 yield base + start, base + min(start + MAX_RUN_WINDOWS, stop), anchor
 
 
-def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
-    """Combine every ``width`` neighbouring values, doubling the reach in each step."""
-    reach = 1
+def _sliding(values: np.ndarray, width: int, combine, reach: int = 1) -> np.ndarray:
+    """From values that each stand for ``reach`` positions to values for ``width``, doubling the reach in each step."""
     while reach < width:
         step = min(reach, width - reach)
         values, reach = combine(values[:-step], values[step:]), reach + step
@@ -36,8 +37,7 @@ def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
 
 
 def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left * _ODD_MULTIPLIER
+    mixed = left * ODD_MULTIPLIER
     mixed ^= mixed >> np.uint64(29)
     mixed += right
-    mixed *= _ODD_MULTIPLIER
     return mixed

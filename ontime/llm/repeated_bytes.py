@@ -121,7 +121,7 @@ def _slice_pieces(
 def _unique_runs(bucket: pa.Table, length: int, shard_bytes: int) -> pa.Table:
     """The runs of windows that occur only once in a bucket, and so only once in the corpus."""
     texts = bucket["bytes"].to_pylist()
-    anchors, copies, firsts = (bucket[name].to_numpy() for name in ["anchor", "copies", "first"])
+    copies, firsts = bucket["copies"].to_numpy(), bucket["first"].to_numpy()
     shard_of = np.cumsum([len(text) for text in texts]) // shard_bytes
     members = [np.flatnonzero(shard_of == number) for number in np.unique(shard_of)]
     shards = [Shard([texts[row] for row in rows], length) for rows in members]
@@ -130,7 +130,7 @@ def _unique_runs(bucket: pa.Table, length: int, shard_bytes: int) -> pa.Table:
     owners = [rows[shard.piece_at(shard.lone_windows)] for rows, shard in zip(members, shards)]
     unique = [copies[rows] == 1 for rows in owners]
     for own, other in permutations(range(len(shards)), 2):
-        asked = np.flatnonzero(unique[own] & np.isin(anchors, anchors[members[other]])[owners[own]])
+        asked = np.flatnonzero(unique[own])
         unique[own][asked] = ~shards[own].found_in(shards[other], lone[own][asked])
 
     rows = np.concatenate([owner[kept] for owner, kept in zip(owners, unique)])

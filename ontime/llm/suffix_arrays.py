@@ -7,12 +7,15 @@ Sorting follows Larsson and Sadakane, "Faster suffix sorting", 2007, and common
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Two ranks and a position share one 64-bit sort key, which bounds a shard.
 _FIELD_BITS = 21
 MAX_SHARD_BYTES = (1 << _FIELD_BITS) - 1
 _LANE_LENGTH = 32
 _PROBES_AT_ONCE = 1 << 15
+_TAG_BITS = 22
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -58,26 +61,28 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     """How many bytes, up to ``limit``, each suffix in ``order`` shares with the one before it.
 
     A suffix shares at most one byte fewer with its predecessor than the suffix one position earlier did, so the
-    comparison resumes there. The text is cut into lanes that take these steps side by side, eight bytes at a time.
+    comparison resumes there. The text is cut into lanes that take these steps side by side. Most comparisons end
+    within eight bytes; only the others look at ``limit`` bytes.
     """
     size = len(text)
     previous = np.full(size, size)
     previous[order[1:]] = order[:-1]
-    words = _overlapping(text, np.dtype("<u8")).copy()
+    padded = np.concatenate([text, np.zeros(limit + 8, np.uint8)])
+    words, stretches = packed_bytes(padded), sliding_window_view(padded, limit + 1)
     lengths = np.zeros(size, np.int32)
     known = np.zeros(-(-size // _LANE_LENGTH), np.int64)
     for step in range(_LANE_LENGTH):
-        here = np.arange(step, size, _LANE_LENGTH)
-        there = previous[here]
+        here, there = np.arange(step, size, _LANE_LENGTH), previous[step::_LANE_LENGTH]
         room = np.minimum(size - np.maximum(here, there), limit)
-        known = np.clip(known[: len(here)] - 1, 0, room)
-        growing = np.flatnonzero(known < room)
-        while len(growing):
-            matched = known[growing]
-            differing = words[here[growing] + matched] ^ words[there[growing] + matched]
-            known[growing] = matched + (np.bitwise_count(~differing & (differing - 1)) >> 3)
-            growing = growing[(differing == 0) & (matched + 8 < room[growing])]
-        lengths[here] = known = np.minimum(known, room)
+        known = np.minimum(np.maximum(known[: len(here)] - 1, 0), room)
+        here, there = here + known, there + known
+        differing = words[here] ^ words[there]
+        gained = (np.bitwise_count(~differing & (differing - 1)) >> 3).astype(np.int64)
+        long = np.flatnonzero((differing == 0) & (known + 8 < room))
+        unequal = stretches[here[long]] != stretches[there[long]]
+        unequal[:, limit] = True
+        gained[long] = unequal.argmax(axis=1)
+        lengths[step::_LANE_LENGTH] = known = np.minimum(known + gained, room)
     return lengths[order]
 
 
@@ -87,6 +92,11 @@ def _overlapping(text: np.ndarray, dtype: np.dtype) -> np.ndarray:
     return np.ndarray(len(text), dtype, padded, strides=(1,))
 
 
+def packed_bytes(text: np.ndarray, width: int = 8) -> np.ndarray:
+    """At every position of the text, the next ``width`` bytes as one 64-bit word."""
+    return _overlapping(text, np.dtype("<u8")) << np.uint64(64 - 8 * width)
+
+
 class Shard:
     """Pieces of text laid end to end and indexed. A window is ``length`` bytes that lie within one piece."""
 
@@ -97,6 +107,9 @@ class Shard:
         self._strings = _overlapping(text, np.dtype(f"S{length}"))
         self._order = suffix_array(text)
         is_window = np.arange(len(text)) + length <= np.repeat(self.starts + self.sizes, self.sizes)
+        self._tags = _end_tags(text, length)
+        self._has_tag = np.zeros(1 << _TAG_BITS, bool)
+        self._has_tag[self._tags[is_window]] = True
         groups = np.cumsum(common_prefixes(text, self._order, length) < length)
         equal_windows = np.bincount(groups, is_window[self._order])[groups]
         self._equals_a_window = equal_windows > 0
@@ -107,11 +120,23 @@ class Shard:
         return np.searchsorted(self.starts, positions, side="right") - 1
 
     def found_in(self, other: "Shard", positions: np.ndarray) -> np.ndarray:
-        """Which of this shard's windows at ``positions`` the other shard has too, by binary search of its array."""
-        found, order = np.zeros(len(positions), bool), other._order.astype(np.intp)
-        for start in range(0, len(positions), _PROBES_AT_ONCE):
-            probes = self._strings[positions[start : start + _PROBES_AT_ONCE]]
+        """Which of this shard's windows at ``positions`` the other shard has too, by binary search of its array.
+
+        A window is searched only if one of the other's has the same tag, which spares most searches that would fail.
+        """
+        found, order = other._has_tag[self._tags[positions]], other._order.astype(np.intp)
+        possible = np.flatnonzero(found)
+        for start in range(0, len(possible), _PROBES_AT_ONCE):
+            asked = possible[start : start + _PROBES_AT_ONCE]
+            probes = self._strings[positions[asked]]
             slots = np.searchsorted(other._strings, probes, side="right", sorter=order) - 1
-            equal = other._strings[order[slots]] == probes
-            found[start : start + _PROBES_AT_ONCE] = equal & other._equals_a_window[slots]
+            found[asked] = (other._strings[order[slots]] == probes) & other._equals_a_window[slots]
         return found
+
+
+def _end_tags(text: np.ndarray, length: int) -> np.ndarray:
+    """At every position, a short hash of the first and last bytes of the ``length`` that begin there."""
+    width = min(length, 8)
+    words = packed_bytes(text, width)
+    mixed = (((words * ODD_MULTIPLIER) >> np.uint64(16)) ^ np.roll(words, width - length)) * ODD_MULTIPLIER
+    return (mixed >> np.uint64(64 - _TAG_BITS)).astype(np.int32)
