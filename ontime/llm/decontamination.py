@@ -7,10 +7,14 @@ deep its signatures must be searched for an item of a given size. Signatures are
 If an item must share ``needed`` shingles with a document of at most ``upper``, the chance that none of them is
 among the document's ``k`` smallest hashes is at most ``(1 - k / upper) ** needed``. The item's side loses nothing:
 it may lack only ``size - needed`` shingles, so the smallest shared hash is among its ``size - needed + 1`` smallest.
-Everything here is DataFrame functions.
+
+Items often share a template, and its phrases may be in much of the corpus too. Such a phrase costs a document one
+row, not one for each item that has it. Everything here is DataFrame functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontime.llm.documents import KEY, drop_documents, keyed, shingles, whole_text
@@ -50,13 +54,14 @@ def contained_items(
 
     signatures = _document_signatures(docs, shingle_words, least_needed or 1, miss_chance)
     sketch = F.slice(_sorted_hashes(F.col("shingles")), 1, F.size("shingles") - F.col("needed") + 1)
-    probes = tests.select("needed", F.explode(sketch).alias("minhash"))
+    hashes = tests.select("needed", F.explode(sketch).alias("minhash"))
+    # Of the items with one hash, the smallest searches deepest, so it can stand for all of them.
+    probes = hashes.groupBy("minhash").agg(F.min("needed").alias("needed"))
     in_reach = (F.col("upper") >= F.col("needed")) & (F.col("place") < _depth(F.col("needed"), miss_chance))
     candidates = signatures.join(side(probes), "minhash").where(in_reach).select(*KEY).distinct()
 
     suspects = keep_first(attach(keyed(docs, "text"), write_through(candidates), KEY, "left_semi"), KEY, KEY)
-    wanted = tests.selectExpr(*_ITEM_KEY, "needed", "size(shingles) AS size", "explode(shingles) AS shingle")
-    return _verified(suspects, side(wanted), shingle_words)
+    return _verified(suspects, write_through(_item_parts(tests)), shingle_words, side)
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
@@ -103,11 +108,32 @@ def _document_signatures(docs: DataFrame, length: int, least_needed: int, miss_c
     return sized.select(*KEY, "upper", F.posexplode(signature).alias("place", "minhash"))
 
 
-def _verified(suspects: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+def _item_parts(tests: DataFrame) -> DataFrame:
+    """Each ``shingle`` of each item, the ``part`` that it is counted in, and whether it is ``telling``.
+
+    The shingles that no other item has form one part, and every shared one is a part of its own. Telling are the
+    ``size - needed + 1`` that the fewest items have; a text without any of them cannot contain the item.
+    """
+    wanted = tests.selectExpr(*_ITEM_KEY, "needed", "size(shingles) AS size", "explode(shingles) AS shingle")
+    counted = attach(wanted, wanted.groupBy("shingle").agg(F.count("*").alias("holders")), ["shingle"])
+    rarest_first = Window.partitionBy(*_ITEM_KEY).orderBy("holders", "shingle")
+    part = F.when(F.col("holders") == 1, F.first("shingle").over(rarest_first)).otherwise(F.col("shingle"))
+    telling = F.row_number().over(rarest_first) <= F.expr("size - needed + 1")
+    return counted.withColumns({"part": part, "telling": telling}).drop("holders")
+
+
+def _verified(suspects: DataFrame, wanted: DataFrame, length: int, side: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Compare the shingles themselves, so that neither the sketch nor a hash collision can add a pair.
 
-    A text is split once, even if it holds a whole benchmark.
+    A text is split once, even if it holds a whole benchmark, and meets only the items of its telling parts.
     """
     present = suspects.select(*KEY, F.explode(F.array_distinct(_text_shingles(length))).alias("shingle"))
-    shared = present.join(wanted, "shingle").groupBy(*KEY, *_ITEM_KEY, "needed", "size").count()
-    return shared.where("count >= needed").groupBy(*KEY, "item_id").agg(F.expr("max(count / size) AS containment"))
+    known = present.join(side(wanted.select("shingle", "part").distinct()), "shingle")
+    held = write_through(known.groupBy(*KEY, "part").count())
+
+    telling = wanted.where("telling").select("part", *_ITEM_KEY).distinct()
+    pairs = attach(held, side(telling), ["part"], "inner").select(*KEY, *_ITEM_KEY).distinct()
+    asked = attach(pairs, side(wanted.select(*_ITEM_KEY, "needed", "size", "part").distinct()), _ITEM_KEY, "inner")
+    answered = attach(asked, held, [*KEY, "part"], "inner")
+    totals = answered.groupBy(*KEY, *_ITEM_KEY, "needed", "size").agg(F.sum("count").alias("shared"))
+    return totals.where("shared >= needed").groupBy(*KEY, "item_id").agg(F.expr("max(shared / size) AS containment"))

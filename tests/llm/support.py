@@ -1,5 +1,7 @@
 """Small corpora for the tests. All their text is made up."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from random import Random
 
 import pyarrow as pa
@@ -66,3 +68,22 @@ def in_order(rows) -> list:
 
 def stored(folder: str, name: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pylist()]
+
+
+@contextmanager
+def join_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, once the block has ended, how many rows each join in it gave by Spark's own metrics."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    sizes, before = [], last_execution()
+    yield sizes
+    for execution in range(before + 1, last_execution() + 1):
+        values = {entry._1(): entry._2() for entry in listed(store.executionMetrics(execution).toList())}
+        joins = (node for node in listed(store.planGraph(execution).allNodes()) if "Join" in node.name())
+        counters = (each for join in joins for each in listed(join.metrics()) if each.name() == "number of output rows")
+        sizes.extend(int(values.get(counter.accumulatorId(), "0").replace(",", "")) for counter in counters)

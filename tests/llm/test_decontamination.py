@@ -6,7 +6,7 @@ import pytest
 
 from ontime.llm.decontamination import contained_items, drop_contaminated, flag_contaminated
 from ontime.llm.queries import benchmark_contamination
-from tests.llm.support import documents, in_order, odd_rows, prose, table, tuples, with_clashes
+from tests.llm.support import documents, in_order, join_sizes, odd_rows, prose, table, tuples, with_clashes
 
 ITEMS = [(at, prose(at, words)) for at, words in enumerate([5, 9, 14, 24, 54, 400])]
 ITEMS += [(6, None), (7, ""), (8, "two words"), (None, prose(50, 20)), ITEMS[2]]
@@ -17,8 +17,8 @@ def phrases(text):
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
 
 
-def by_comparing(rows):
-    items = [(item_id, phrases(text)) for item_id, text in ITEMS if phrases(text)]
+def by_comparing(rows, benchmark=ITEMS):
+    items = [(item_id, phrases(text)) for item_id, text in benchmark if phrases(text)]
     texts = [(doc_id, phrases(text)) for doc_id, text in rows]
     shares = {(doc_id, item_id, len(item & text) / len(item)) for doc_id, text in texts for item_id, item in items}
     return in_order(pair for pair in shares if pair[2] >= 0.8)
@@ -43,6 +43,19 @@ def test_items_are_found_in_documents_of_every_size(cluster_like, broadcast_byte
     assert {0.8, 0.9, 1.0} <= {share for *_, share in expected}
 
 
+def test_a_shared_template_does_not_pair_every_document_with_every_item(spark):
+    template, count = prose(1, 24), 400
+    items = [(at, f"{template} {prose(100 + at, 10 + at % 3)}") for at in range(count)]
+    items += [(count, items[0][1]), (count + 1, f"{template} {prose(2, 3)}")]
+    rows = [(at, f"{prose(1000 + at, 10)} {template} {prose(2000 + at, 10)}") for at in range(count)]
+    rows += [(count + at, " ".join(items[at][1].split()[at // 2 :])) for at in range(20)]
+    rows += [(count + at, " ".join(items[at][1].split()[:at])) for at in range(20, 36)]
+    with join_sizes(spark) as sizes:
+        found = contained_items(documents(spark, rows), table(spark, "benchmark", items))
+        assert tuples(found, "doc_id", "item_id", "containment") == by_comparing(rows, items)
+    assert count < max(sizes) < count * count / 10
+
+
 def test_clean_rows_stay_whole(spark):
     leaks = [(905, ITEMS[3][1]), (None, ITEMS[4][1])]
     kept = drop_contaminated(documents(spark, leaks + odd_rows()), table(spark, "benchmark", ITEMS))
