@@ -44,8 +44,8 @@ class Mixture:
     def fragments(self) -> DataFrame:
         """For each slot, the documents in its block and the tokens from ``first`` to ``stop`` that it takes of them."""
         width = self.block_tokens
-        blocks = F.expr(f"explode(sequence(start div {width}, (start + size - 1) div {width}))")
-        parts = self.packed.where("size > 0").select(*KEY, "source_no", "start", "size", blocks.alias("block"))
+        blocks = F.expr(f"explode(sequence(start div {width}, (start + size - 1) div {width})) AS block")
+        parts = self.packed.where("size > 0").select(*KEY, "source", "source_no", "start", "size", blocks)
         bounds = {
             "first": F.expr(f"greatest(block * {width} - start, 0)"),
             "stop": F.expr(f"least(block * {width} + length - start, size)"),
@@ -74,9 +74,9 @@ class Mixture:
         A text that is taken whole is unchanged. One that also lies in a block which the epoch did not draw is cut
         to the tokens taken, with their spacing, and ``n_chars`` follows it if there is such a column.
         """
-        cuts = self._with_rows(F.struct(F.struct("start", "epoch").alias("visit"), "first", "stop", "size"))
+        cuts = self._with_rows(F.struct("epoch", "first", "stop", "size"))
         visits = cuts.selectExpr(
-            "row", "explode(transform(array_distinct(cuts.visit), v -> filter(cuts, c -> c.visit = v))) AS cuts"
+            "row", "explode(transform(array_distinct(cuts.epoch), e -> filter(cuts, c -> c.epoch = e))) AS cuts"
         )
         spaced = r"regexp_extract_all(row.text, r'(?:\A\s++)?\S++\s*+', 0)"
         taken = "flatten(transform(cuts, c -> slice(tokens, int(c.first + 1), int(c.stop - c.first))))"
@@ -86,10 +86,13 @@ class Mixture:
         return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in mixed.columns else mixed
 
     def _with_rows(self, cut) -> DataFrame:
-        """Each distinct document that is used, as ``row``, with its ``cuts``. Its text is shuffled once."""
-        key = F.struct(*KEY).alias("key")
-        cuts = self.fragments().groupBy(key).agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
-        rows = keyed(self.docs, F.struct("*").alias("row")).select(key, "row")
+        """Each input row that is used, as ``row``, with its ``cuts``. A text is shuffled once for each source.
+
+        Repeated rows lie at different starts, so a list holds the cuts of one row however many copies it has.
+        """
+        key = F.struct(*KEY, "source").alias("key")
+        cuts = self.fragments().groupBy(key, "start").agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
+        rows = keyed(self.docs, F.col("source").cast("string"), F.struct("*").alias("row")).select(key, "row")
         others = F.to_json(F.col("row").dropFields("text"))
         return keep_first(rows, ["key"], [others]).join(cuts, "key")
 

@@ -89,6 +89,12 @@ def test_odd_rows_and_weights_by_name(spark):
     assert tuples(mixture.documents(), "doc_id", "text") == in_order(odd_rows()[3:] * 2)
 
 
+def test_a_row_that_is_in_several_sources_counts_for_each(spark):
+    rows = [(doc_id, "one two three", "en", source) for doc_id in (7, None) for source in ("a", "a", "b", None)]
+    mixed = mix_sources(documents(spark, rows), (2, 1, 1), budget=2, block_tokens=2).documents()
+    assert tuples(mixed, "doc_id", "text", "lang", "source") == in_order(rows * 2)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_tokens(spark, rows):
     mixture = mix_sources(documents(spark, rows), (1,))
