@@ -36,7 +36,8 @@ PRIOR_FLIGHTS = 30
 # where there are tens of thousands of routes and flight numbers, so that few of them share a feature.
 NUM_FEATURES = 1 << 16
 
-_OPTIMISER = {"weightCol": "weight", "standardization": False, "maxIter": 60, "tol": 1e-5}
+# The tolerance is what ends a fit. The limit on iterations only stops one that would never settle.
+_OPTIMISER = {"weightCol": "weight", "standardization": False, "maxIter": 300, "tol": 1e-5}
 
 
 class Split(NamedTuple):

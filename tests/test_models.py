@@ -163,3 +163,8 @@ def test_the_feature_width_is_a_parameter_and_an_unfinished_fit_is_reported(awkw
     monkeypatch.setitem(training._OPTIMISER, "maxIter", 1)
     _, model = training.fit_late_odds(timed_flights(awkward.table("flight_info")), ["corp", *ROUTE], num_features=64)
     assert model.numFeatures == 64 and "without converging" in caplog.text
+
+
+def test_the_fit_over_all_factors_converges(large_sample, caplog):
+    explain_lateness(timed_flights(large_sample.table("flight_info")))
+    assert "without converging" not in caplog.text
