@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.functions.clocks import in_hours, on_days
@@ -30,6 +30,8 @@ CARRIER_DAY_LIST = schema_of(*DAY_LIST, ("is_new", BOOLEAN))
 
 _RANKED_DAY_LIST = schema_of(*DAY_LIST, ("corp_order", INT), ("page_id", LONG), ("position", INT))
 _CARRIER_DAY = ["dt", "corp"]
+_DAY_LINK = ["dt", "link"]
+_PAGE_ORDER = ("page_id", "position")
 # Where a row of a carrier's day list can come from, in the order in which they win.
 _IN_FOLDER, _EARLIER, _POLLED = range(3)
 
@@ -39,9 +41,13 @@ def published_day_lists(spark: SparkSession, root: str) -> DayFolders:
     return DayFolders(spark, root, DAY_LIST, "csv", by_carrier=False, byte_order_mark=True)
 
 
-def first_sighting_of_day(sightings: DataFrame, arrival: Sequence[str] = ("page_id", "position")) -> DataFrame:
+def first_sighting_of_day(sightings: DataFrame, arrival: Sequence[str] = _PAGE_ORDER) -> DataFrame:
     """One row per day and link: that of the earliest hour, and within it of the carrier polled first."""
-    return keep_first(sightings, ["dt", "link"], [F.hour("query_date"), "corp_order", *arrival])
+    return keep_first(sightings, _DAY_LINK, _poll_order(arrival))
+
+
+def _poll_order(arrival: Sequence[str]) -> list[Column | str]:
+    return [F.hour("query_date"), "corp_order", *arrival]
 
 
 def load_hours(
@@ -73,8 +79,8 @@ def load_hours(
 
 def _merge_sightings(table: StoredTable, sightings: DataFrame) -> None:
     stored = table.read(distinct_days(sightings, "dt") if table.folders else [])
-    held = rows_in(stored, sightings, ["dt", "link"])
-    changes = Changes.between(table, held, first_sighting_of_day(stack(held, sightings)))
+    held = rows_in(stored, sightings, _DAY_LINK)
+    changes = Changes.keeping_first(table, held, sightings, _DAY_LINK, _poll_order(_PAGE_ORDER))
     changes.commit(unpublished=sorted({*table.notes.get("unpublished", []), *map(str, changes.days)}))
 
 

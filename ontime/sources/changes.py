@@ -1,12 +1,14 @@
 """Changing a table that is laid out by day at the cost of the change: a day is rewritten only if it loses a row."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontime.operators.columns import stack
+from ontime.operators.dedup import keep_top
 from ontime.operators.lookup import attach
 from ontime.sources.scratch import materialize
 from ontime.sources.warehouse import StoredTable
@@ -24,9 +26,24 @@ class Changes:
     @classmethod
     def between(cls, table: StoredTable, held: DataFrame, current: DataFrame) -> "Changes":
         """What it takes to put ``current`` in the place of ``held``, some of the table's rows. Rows are distinct."""
-        names = table.schema.names
-        signed = (rows.select(*names, F.lit(sign).alias("sign")) for rows, sign in [(held, -1), (current, 1)])
-        rows = materialize(stack(*signed).groupBy(*names).agg(F.sum("sign").alias("sign")).where("sign <> 0"))
+        netted = _signed(table, held, current).groupBy(*table.schema.names).agg(F.sum("sign").alias("sign"))
+        return cls._of(table, netted.where("sign <> 0"))
+
+    @classmethod
+    def keeping_first(
+        cls, table: StoredTable, held: DataFrame, news: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> "Changes":
+        """What ``news`` change in a table that keeps the first row of each key. ``held`` are its rows of their keys.
+
+        A held row wins a tie. There is one shuffle, to which a task sends at most two rows of a key.
+        """
+        rivals = keep_top(_signed(table, held, news), keys, ["sign", *order], 2, "_place").drop("_place")
+        wins = F.row_number().over(Window.partitionBy(*keys).orderBy(*order, "sign")) == 1
+        return cls._of(table, rivals.withColumn("_wins", wins).where("_wins = (sign > 0)").drop("_wins"))
+
+    @classmethod
+    def _of(cls, table: StoredTable, signed: DataFrame) -> "Changes":
+        rows = materialize(signed)
         least = dict(rows.groupBy(F.expr(f"date({table.day})")).min("sign").collect())
         return cls(table, rows, sorted(least), [day for day, sign in least.items() if sign < 0])
 
@@ -38,3 +55,7 @@ class Changes:
         stored, lost = self.table.read(self.losing_days), self.rows.where("sign < 0")
         staying = [attach(stored, lost, self.table.schema.names, "left_anti")] if self.losing_days else []
         self.table.replace_days(stack(*staying, self.rows.where("sign > 0")), self.losing_days, **notes)
+
+
+def _signed(table: StoredTable, old: DataFrame, new: DataFrame) -> DataFrame:
+    return stack(*(rows.select(*table.schema.names, F.lit(sign).alias("sign")) for rows, sign in [(old, -1), (new, 1)]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ontime.functions.clocks import on_days
 from ontime.operators.columns import stack
-from ontime.operators.dedup import drop_copies, keep_first
+from ontime.operators.dedup import drop_copies
 from ontime.plans.delays.flights import LATE_AFTER, finished_flights, finished_records, late_rates, with_landing_delay
 from ontime.schemas import BOOLEAN, DATE, DETAIL_FIELDS, DOUBLE, INT, LONG, schema_of
 from ontime.session import run_together
@@ -41,20 +41,16 @@ class CurrentDetails(StreamJob):
         arrived = LinkedBatch.of(batch)
         linked = arrived.rows.where("link IS NOT NULL").withColumn("finished", F.isnotnull("landing_time_actual"))
         unlinked = drop_copies(arrived.rows.where("link IS NULL"), "record_id")
+        best_first = [F.when(F.col("finished"), F.col("record_id")).asc_nulls_last(), F.desc("record_id")]
         run_together(
             self.warehouse.spark,
-            lambda: arrived.changes_to(self.table, linked, self._current_per_link).commit(),
+            lambda: arrived.firsts_in(self.table, linked, best_first).commit(),
             lambda: self.warehouse.quarantine("unlinked_records", unlinked, ["record_id"]),
         )
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    @staticmethod
-    def _current_per_link(records: DataFrame) -> DataFrame:
-        finished_id = F.when(F.col("finished"), F.col("record_id"))
-        return keep_first(records, ["link"], [finished_id.asc_nulls_last(), F.desc("record_id")])
-
 
 class DailyDelayRates(StreamJob):
     """Keeps each carrier's late share per day, counting again the days whose flights a batch changed."""

@@ -4,10 +4,10 @@ The stream keeps, in Spark's state store, the days on which it has seen each lin
 yields the links of the current batch, and its rows travel to the job beside the batch's own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontime.functions.clocks import day_array
@@ -56,3 +56,7 @@ class LinkedBatch:
         """What ``news`` about these links change, where ``merge`` reduces the rows of a link to one in any order."""
         held = self.held_in(table)
         return Changes.between(table, held, merge(stack(held, news)))
+
+    def firsts_in(self, table: StoredTable, news: DataFrame, order: Sequence[Column | str]) -> Changes:
+        """What ``news`` about these links change in a table that keeps each link's first row in ``order``."""
+        return Changes.keeping_first(table, self.held_in(table), news, ["link"], order)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.operators.dedup import drop_copies, keep_first
+from ontime.operators.dedup import drop_copies
 from ontime.plans.loads.dimensions import AIRPORTS, ROUTES, flag_new, new_airports, new_routes
 from ontime.plans.loads.lists import with_clean_names, with_day
 from ontime.plans.pages.lists import ParsedLists, sightings_and_rejects
@@ -37,12 +37,12 @@ class FirstSightings(StreamJob):
         return with_link_days(stream, "query_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, first = LinkedBatch.of(batch), partial(keep_first, keys=["link"], order=["row_id"])
+        arrived = LinkedBatch.of(batch)
         linked = with_day(arrived.rows.where("link IS NOT NULL"))
         unlinked = drop_copies(arrived.rows.where("link IS NULL"), "row_id")
         run_together(
             self.warehouse.spark,
-            lambda: arrived.changes_to(self.table, linked, first).commit(),
+            lambda: arrived.firsts_in(self.table, linked, ["row_id"]).commit(),
             lambda: self.warehouse.quarantine("unlinked_sightings", unlinked, ["row_id"]),
         )
 
