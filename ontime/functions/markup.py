@@ -7,6 +7,7 @@ without a growing stack, however long or broken a page is. A pattern cannot coun
 a start tag and its end tag the same depth number, which makes nesting of any depth a plain search.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
@@ -126,10 +127,14 @@ class Selector:
         return _up_to("<", rf"/{self.tag}\k<depth>[\s>]")
 
 
-def simplify(html: Column | str) -> Column:
-    """The page with only real tags left looking like tags, their depths counted, and most entities decoded."""
+def simplify(html: Column | str, selectors: Collection[Selector] = ()) -> Column:
+    """The page with only real tags left looking like tags, their depths counted, and most entities decoded.
+
+    Each kind of tag takes a pass over the page. Given ``selectors``, only their kinds are counted and may be selected.
+    """
+    counted = [tags for tags in COUNTED_TAGS if not selectors or any(each.tag in tags for each in selectors)]
     plain = F.get(F.transform(F.array(_without_hidden(html)), _with_few_entities), 0)
-    return F.aggregate(F.lit([_to_next_counted_tag(*tags) for tags in COUNTED_TAGS]), plain, _with_depths)
+    return F.aggregate(F.lit([_to_next_counted_tag(*tags) for tags in counted]), plain, _with_depths)
 
 
 def without_depths(html: Column | str) -> Column:

@@ -18,7 +18,8 @@ from ontime.sources.scratch import materialize
 from ontime.sources.tables import read_table
 from ontime.sources.warehouse import Warehouse
 
-_DIV, _HEADING, _SPAN = map(Selector, ["div", "h1", "span"])
+_ELEMENTS = [Selector(tag) for tag in ["div", "h1", "span"]]
+_DIV, _HEADING, _SPAN = _ELEMENTS
 
 # How the tracking site builds a detail page.
 IDENT = _DIV.of_class("flightPageIdent")
@@ -57,6 +58,10 @@ TIME_FIELDS = [name for name in DETAIL_FIELDS if name.endswith(("_estimate", "_a
 SUMMARY_FIELDS = [name for name in DETAIL_FIELDS if name not in [*TIME_FIELDS, "link"]]
 
 
+def _with_body(pages: DataFrame) -> DataFrame:
+    return with_body(pages, _ELEMENTS)
+
+
 def labelled_row(data_rows: Column | str, label: str) -> Column:
     """The last of the data rows whose label is exactly ``label``; null if there is none."""
     last_first = F.reverse(data_rows)
@@ -130,7 +135,7 @@ def classify_detail_pages(pages: DataFrame) -> DataFrame:
         .when(F.isnull("landing_time_actual"), "unfinished")
         .otherwise("ok")
     )
-    classified = with_costly_column(with_times(with_body(pages)), "status", status)
+    classified = with_costly_column(with_times(_with_body(pages)), "status", status)
     return classified.withColumn("html", F.when(F.col("status").isin(BROKEN_STATUSES), F.col("html")))
 
 
@@ -165,7 +170,7 @@ def extract_labels(pages: DataFrame) -> DataFrame:
     def of_each_row(part: Selector) -> Column:
         return F.transform(texts_of(F.transform("facts", part.first)), squeeze)
 
-    facts = with_body(pages).select("page_id", DATA_ROW.every(BODY).alias("facts"))
+    facts = _with_body(pages).select("page_id", DATA_ROW.every(BODY).alias("facts"))
     texts = facts.withColumns({"labels": of_each_row(DATA_LABEL), "values": of_each_row(DATA_VALUE)})
     labelled = texts.withColumn("label", F.explode(F.array_distinct(F.array_remove(F.array_compact("labels"), ""))))
     label, rows = F.col("label"), F.size("labels")
@@ -181,7 +186,7 @@ def extract_labels(pages: DataFrame) -> DataFrame:
 
 def count_watched_classes(pages: DataFrame) -> DataFrame:
     """Per fetch day and watched class: how many elements have it, and how many pages lack it."""
-    fetched = with_body(pages.where("html IS NOT NULL"))
+    fetched = _with_body(pages.where("html IS NOT NULL"))
     per_element = F.transform(class_attributes(BODY), lambda names: F.array_distinct(words(names)))
     classes = fetched.select(F.to_date("fetched_at").alias("dt"), F.flatten(per_element).alias("classes"))
     counts = {name: [F.size("classes") - F.size(F.array_remove("classes", name))] for name in WATCHED_CLASSES}
@@ -200,7 +205,7 @@ def count_watched_classes(pages: DataFrame) -> DataFrame:
 
 def read_fetched_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The detail pages in a folder of input tables whose fetch succeeded, with their body."""
-    return with_body(read_table(spark, folder, "detail_pages").where("html IS NOT NULL"))
+    return _with_body(read_table(spark, folder, "detail_pages").where("html IS NOT NULL"))
 
 
 def detail_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ AIRPORT_LABEL = Selector("span").having("dir", "ltr")
 BROKEN_STATUSES = ["failed", "no_table"]
 SIGHTING_COLUMNS = ["page_id", "position", "corp", "query_date", *LIST_FIELDS]
 
-_ANCHOR, _CELL, _ITALIC, _ROW, _SPAN = map(Selector, ["a", "td", "i", "tr", "span"])
+_ELEMENTS = [Selector(tag) for tag in ["a", "td", "i", "tr", "span"]]
+_ANCHOR, _CELL, _ITALIC, _ROW, _SPAN = _ELEMENTS
 
 
 class ParsedLists(NamedTuple):
@@ -54,7 +55,7 @@ def absolute_link(href: Column | str, site: str = SITE) -> Column:
 
 def classify_list_pages(pages: DataFrame) -> DataFrame:
     """Add ``status`` (failed, end, no_table or ok) and ``rows``, the HTML of an ok page's flight rows."""
-    tabled = with_body(pages).withColumn("rows", _ROW.outermost(FLIGHT_TABLE.first(BODY)))
+    tabled = with_body(pages, [FLIGHT_TABLE, *_ELEMENTS]).withColumn("rows", _ROW.outermost(FLIGHT_TABLE.first(BODY)))
     status = (
         F.when(F.isnull(BODY), "failed")
         .when(is_end_page(BODY), "end")

@@ -1,19 +1,19 @@
 """Steps that both kinds of page share."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontime.functions.markup import simplify, texts_of
+from ontime.functions.markup import Selector, simplify, texts_of
 from ontime.operators.columns import spread
 
 BODY = "body"
 
 
-def with_body(pages: DataFrame) -> DataFrame:
-    """Add ``body``: the page's HTML, ready for selectors."""
-    return spread(pages, "page_id").withColumn(BODY, simplify("html"))
+def with_body(pages: DataFrame, selectors: Collection[Selector] = ()) -> DataFrame:
+    """Add ``body``: the page's HTML, ready for selecting the tags of ``selectors``, or without them any tag."""
+    return spread(pages, "page_id").withColumn(BODY, simplify("html", selectors))
 
 
 def with_texts(rows: DataFrame, fragments: Mapping[str, Column]) -> DataFrame:
