@@ -1,7 +1,10 @@
-"""Removing passages that repeat across a corpus, by sliding spans of sentences.
+"""Removing passages that repeat across a corpus, by sliding spans of sentences and windows of words.
 
 Only digests of the spans meet in the global join. The first occurrence of each is found by an aggregate that is
 combined on the map side, so a span that is in a third of all documents loads no single task.
+
+A passage may begin and end inside sentences, where spans of whole sentences cannot see it. Long passages are therefore
+also searched word by word, which misses none.
 """
 
 import re
@@ -10,17 +13,22 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ontime.llm.documents import KEY, keyed, whole_text
 from ontime.llm.execution import end_phase, flat_map
+from ontime.llm.word_windows import pieces, windows
+from ontime.operators.columns import stack
 from ontime.operators.lookup import attach
 from ontime.sources.scratch import write_through
 
 # A sentence ends at a line break, at a full-width mark, or at a mark with any closing quotes before white space.
 _SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<=[.!?])["')\]”’»]*+\s++|(?<![.!?])\s*+)""")
+_WORD = re.compile(r"\S+", re.ASCII)
+_SAME_FATE = re.compile(rb"\x00+|\x01+")
+_SPANS = "doc_id long, text_hash long, first int, stop int, digest binary"
 
 
 @dataclass(frozen=True)
@@ -53,16 +61,22 @@ class SpanRule:
                 yield first, stop
 
 
-def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """For each row: its ``text`` without the sentences that a later occurrence of a repeated span covers.
+def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule(), passage_words: int = 51) -> DataFrame:
+    """For each row: its ``text`` without the later occurrences of repeated spans and of repeated passages.
+
+    A span is a run of whole sentences that meets the ``rule``. A passage is any run of at least ``passage_words``
+    words; of a sentence in which it begins or ends, the other words stay.
 
-    ``n_sentences`` counts the sentences of the input, and ``n_removed`` and ``removed_chars`` what went. Spans are
-    equal if their words are, by a 128-bit digest. The first occurrence is that with the smallest id (null last),
-    then hash of the text, then position. So a document also loses its own repeats, and repeated rows share a result.
+    ``n_sentences`` counts the sentences of the input, ``n_removed`` those that went whole, and ``removed_chars`` all
+    that went. Runs are equal if their words are, by a 128-bit digest. The first occurrence is that with the smallest
+    id (null last), then hash of the text, then position. So a document also loses its own repeats, and repeated rows
+    share a result.
 
     A null text is empty. A text too short for a span is unchanged, and texts of any length are read whole. Other
     columns are ignored, and no rows give no rows.
     """
+    if passage_words < 1:
+        raise ValueError("a passage must have at least one word")
 
     def digests(doc_id: int | None, text_hash: int, text: str) -> Iterator[tuple]:
         words = [sentence.encode().split() for sentence in split_sentences(text)]
@@ -71,17 +85,19 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
             yield doc_id, text_hash, first, stop, xxh3_128_digest(b" ".join(plain[first:stop]))
 
     texts = keyed(docs, whole_text().alias("text"))
-    spans = write_through(flat_map(texts, digests, "doc_id long, text_hash long, first int, stop int, digest binary"))
-    repeated = end_phase(spans.groupBy("digest").count().where("count > 1").select("digest"))
-    occurrences = end_phase(attach(spans, repeated, ["digest"], "left_semi"))
-
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), *KEY, "first")
-    earliest = occurrences.groupBy("digest").agg(F.min(place).alias("earliest"))
-    later = attach(occurrences, earliest, ["digest"], "inner").where(place > F.col("earliest"))
-    doomed = later.groupBy(*KEY).agg(F.collect_set(F.array("first", "stop")).alias("spans"))
+    spans = _sharing(write_through(flat_map(texts, digests, _SPANS)), "digest")
+    later_spans = end_phase(_later(spans, _earliest(spans)))
+    later = stack(
+        later_spans.withColumn("by_word", F.lit(False)),
+        _later_passages(texts, passage_words).withColumn("by_word", F.lit(True)),
+    )
+    bounds, by_word = F.array("first", "stop"), F.col("by_word")
+    doomed = later.groupBy(*KEY).agg(
+        F.collect_set(F.when(~by_word, bounds)).alias("spans"), F.collect_set(F.when(by_word, bounds)).alias("passages")
+    )
     return flat_map(
-        attach(texts, doomed, KEY).select("doc_id", "text", "spans"),
-        _without_spans,
+        attach(texts, end_phase(doomed), KEY).select("doc_id", "text", "spans", "passages"),
+        _without_repeats,
         "doc_id long, text string, n_sentences long, n_removed long, removed_chars long",
     )
 
@@ -95,18 +111,74 @@ def split_sentences(text: str) -> list[str]:
     return [text[start:end] for start, end in pairwise(cuts) if start < end]
 
 
-def _without_spans(doc_id: int | None, text: str, spans: list[list[int]] | None) -> list[tuple]:
-    """A line break at the end of a removed sentence moves to the sentence before, so lines never run together."""
+def _later_passages(texts: DataFrame, length: int) -> DataFrame:
+    """Runs of words that together cover just the later occurrences of all windows of ``length`` words.
+
+    A later copy of a piece goes whole. Only pieces that differ but share an anchor are compared window by window.
+    """
+
+    def piece_digests(doc_id: int | None, text_hash: int, text: str) -> Iterator[tuple]:
+        return ((doc_id, text_hash, *piece) for piece in pieces(text.encode().split(), length))
+
+    def window_digests(doc_id: int | None, text_hash: int, text: str, runs: list[list[int]]) -> Iterator[tuple]:
+        words = text.encode().split()
+        return ((doc_id, text_hash, *window) for run in runs for window in windows(words, *run, length))
+
+    anchored = _sharing(end_phase(flat_map(texts, piece_digests, f"{_SPANS}, anchor long")), "anchor")
+    originals = end_phase(_earliest(anchored, "anchor"))
+    rivals = _sharing(originals, "anchor").select("earliest.*")
+    unsettled = end_phase(rivals.groupBy(*KEY).agg(F.collect_list(F.array("first", "stop")).alias("runs")))
+    compared = _sharing(end_phase(flat_map(attach(texts, unsettled, KEY, "inner"), window_digests, _SPANS)), "digest")
+    return stack(_later(anchored, originals.drop("anchor")), _later(compared, _earliest(compared)))
+
+
+def _sharing(runs: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in this column is also that of another row."""
+    repeated = end_phase(runs.groupBy(column).count().where("count > 1").select(column))
+    return end_phase(attach(runs, repeated, [column], "left_semi"))
+
+
+def _place() -> Column:
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *KEY, "first", "stop")
+
+
+def _earliest(runs: DataFrame, *carried: str) -> DataFrame:
+    return runs.groupBy("digest", *carried).agg(F.min(_place()).alias("earliest"))
+
+
+def _later(runs: DataFrame, earliest: DataFrame) -> DataFrame:
+    return attach(runs, earliest, ["digest"], "inner").where(_place() > F.col("earliest")).select(*KEY, "first", "stop")
+
+
+def _without_repeats(
+    doc_id: int | None, text: str, spans: list[list[int]] | None, passages: list[list[int]] | None
+) -> list[tuple]:
+    """A line break at the end of a removed part moves to the part before, so lines never run together."""
     sentences = split_sentences(text)
-    removed = {at for first, stop in spans or [] for at in range(first, stop)}
-    kept = []
-    for at, sentence in enumerate(sentences if removed else []):
-        if at not in removed:
-            kept.append(sentence)
-        elif kept and "\n" in _gap_after(sentence) and "\n" not in _gap_after(kept[-1]):
-            kept[-1] = kept[-1].rstrip() + _gap_after(sentence)
-    rest = "".join(kept) if removed else text
-    return [(doc_id, rest, len(sentences), len(removed), len(text) - len(rest))]
+    if not spans and not passages:
+        return [(doc_id, text, len(sentences), 0, 0)]
+    starts, gone = list(accumulate(map(len, sentences), initial=0)), bytearray(len(text))
+    _strike(gone, spans, starts)
+    if passages:
+        _strike(gone, passages, [0, *[word.start() for word in _WORD.finditer(text)][1:], len(text)])
+
+    kept, removed = [], 0
+    for start, end in pairwise(starts):
+        removed += gone.find(0, start, end) < 0
+        for run in _SAME_FATE.finditer(gone, start, end):
+            part = text[run.start() : run.end()]
+            if not gone[run.start()]:
+                kept.append(part)
+            elif kept and "\n" in _gap_after(part) and "\n" not in _gap_after(kept[-1]):
+                kept[-1] = kept[-1].rstrip() + _gap_after(part)
+    rest = "".join(kept)
+    return [(doc_id, rest, len(sentences), removed, len(text) - len(rest))]
+
+
+def _strike(gone: bytearray, runs: list[list[int]], starts: list[int]) -> None:
+    """Mark the characters of runs of sentences or words, given where each of those starts."""
+    for first, stop in runs:
+        gone[starts[first] : starts[stop]] = b"\1" * (starts[stop] - starts[first])
 
 
 def _gap_after(sentence: str) -> str:

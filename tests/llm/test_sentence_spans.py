@@ -1,5 +1,6 @@
 """Removing repeated spans, against hand-made cases and against one walk through the corpus in order."""
 
+from itertools import accumulate, pairwise
 from random import Random
 
 import pytest
@@ -23,6 +24,31 @@ def shortest_runs(counts):
     return {(a, b) for a, b in runs if enough(a, b) and not (enough(a + 1, b) and enough(a, b - 1))}
 
 
+def by_walking(rows):
+    """Each id with the words that stay, and how many sentences it has and loses, from every span and every 51 words."""
+    seen_spans, seen_windows = set(), set()
+    for doc_id, text in sorted(rows):
+        counts, words, gone = [len(sentence.split()) for sentence in split_sentences(text)], text.split(), set()
+        starts = list(accumulate(counts, initial=0))
+        spans = [(starts[first], starts[stop]) for first, stop in sorted(shortest_runs(counts))]
+        for seen, runs in (seen_spans, spans), (seen_windows, [(at, at + 51) for at in range(len(words) - 50)]):
+            for first, stop in runs:
+                run = " ".join(words[first:stop])
+                gone.update(range(first, stop) if run in seen else [])
+                seen.add(run)
+        removed = sum(gone.issuperset(range(*sentence)) for sentence in pairwise(starts))
+        yield doc_id, [word for at, word in enumerate(words) if at not in gone], len(counts), removed
+
+
+def assert_as_by_walking(cleaned, rows):
+    result, texts = {row.doc_id: row for row in cleaned.collect()}, dict(rows)
+    for doc_id, words, *counts in by_walking(rows):
+        row = result.pop(doc_id)
+        assert row.text.split() == words
+        assert row[2:] == (*counts, len(texts[doc_id]) - len(row.text))
+    assert not result
+
+
 @pytest.mark.parametrize(
     "sentences",
     [["\n One. ", 'Two 3.5?!" ', "three\n\n", "four"], ["一。", "二！ ", "a.b."], []],
@@ -49,6 +75,8 @@ def test_only_later_occurrences_go(cluster_like):
         (5, f"{said(14, 1, 2, 3).strip()}\n{said(15)}", f"{said(14).strip()}\n{said(15)}"),
         (6, "Yes. No. Maybe. " + said(16, words=55), "Yes. No. Maybe. " + said(16, words=55)),
         (7, said(16, words=55) + "Yes. No. Maybe.", "Yes. No. Maybe."),
+        (8, f"So {said(17, 18, words=20)}{prose(19, 11)} once.", f"So {said(17, 18, words=20)}{prose(19, 11)} once."),
+        (9, f"Then {said(17, 18, words=20)}{prose(19, 11)}\nagain.", "Then\nagain."),
         (None, said(3, 4, 5), ""),
         *((at, said(1, 2, 3, 4, 5), "") for at in range(10, 200)),
         *((doc_id, text, text or "") for doc_id, text in odd_rows()),
@@ -57,18 +85,21 @@ def test_only_later_occurrences_go(cluster_like):
     assert tuples(result, "doc_id", "text") == in_order((doc_id, text) for doc_id, _, text in cases)
 
 
+def test_passages_that_begin_and_end_inside_sentences(cluster_like):
+    rows = [(1000, "la " * 200), (1001, f"{prose(1001, 7)} " * 30), (1002, f"{prose(1002, 51)} and {prose(1002, 51)}")]
+    for seed in range(60):
+        random = Random(seed)
+        words = [word + random.choice([""] * seed + ["."]) for word in prose(seed, 160).split()]
+        for copy, length in enumerate(random.sample([50, 51, 52, 76, 92, 160], 6)):
+            first, doc_id = random.randrange(161 - length), 100 + 6 * seed + copy
+            rows.append((doc_id, " ".join([prose(doc_id, 9), *words[first : first + length], prose(2000 + doc_id, 9)])))
+    assert_as_by_walking(remove_repeated_sentences(documents(cluster_like, rows)), rows)
+
+
 def test_no_rows(spark):
     assert remove_repeated_sentences(documents(spark, [])).count() == 0
 
 
 def test_the_sample_corpus(spark, corpus_dir):
-    result, seen = {row.doc_id: row for row in repeated_sentence_removal(spark, corpus_dir).collect()}, set()
-    for doc_id, text in sorted(stored(corpus_dir, "documents", "doc_id", "text")):
-        sentences, removed, row = [sentence.split() for sentence in split_sentences(text)], set(), result.pop(doc_id)
-        for first, stop in sorted(shortest_runs([len(sentence) for sentence in sentences])):
-            span = " ".join(word for sentence in sentences[first:stop] for word in sentence)
-            removed.update(range(first, stop) if span in seen else [])
-            seen.add(span)
-        assert row.text.split() == [word for at, words in enumerate(sentences) if at not in removed for word in words]
-        assert row[2:] == (len(sentences), len(removed), len(text) - len(row.text))
-    assert not result
+    rows = stored(corpus_dir, "documents", "doc_id", "text")
+    assert_as_by_walking(repeated_sentence_removal(spark, corpus_dir), rows)
