@@ -62,13 +62,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards that have equally many rows and the same mixture of sources."""
-    records = read_corpus(spark, data_dir).select(
-        "doc_id",
-        "source",
-        (F.octet_length(whole_text()).cast("long") + _RECORD_OVERHEAD_BYTES).alias("size"),
-        F.crc32(whole_text()).alias("text_crc32"),
-    )
-    return interleave_shards(records, SHARDS).selectExpr(
+    sharded = interleave_shards(read_corpus(spark, data_dir), SHARDS)
+    size = F.octet_length(whole_text()).cast("long") + _RECORD_OVERHEAD_BYTES
+    return sharded.withColumns({"size": size, "text_crc32": F.crc32(whole_text())}).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
 

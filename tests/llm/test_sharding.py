@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ontime.llm.queries import shard_placement
 from ontime.llm.sharding import interleave_shards, write_shards
+from ontime.llm.tables import read_corpus
 from tests.llm.support import documents, in_order, odd_rows, stored, tuples
 
 SOURCES = ["hot"] * 10 + ["b"] * 5 + ["c", "c", "", None]
@@ -68,6 +69,11 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
     assert [slot for part in parts for slot in pq.read_table(part)["slot"].to_pylist()] == list(range(25))
 
 
+def test_the_reported_places_are_those_of_the_whole_documents(spark, corpus_dir):
+    sharded, place = interleave_shards(read_corpus(spark, corpus_dir), 40), ["doc_id", "shard", "slot"]
+    assert tuples(shard_placement(spark, corpus_dir), *place) == tuples(sharded, *place)
+
+
 def test_the_sample_corpus(spark, corpus_dir):
     placed = shard_placement(spark, corpus_dir)
     by_shard(placed, 40)
