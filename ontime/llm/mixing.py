@@ -53,20 +53,27 @@ class Mixture:
         return parts.join(self.slots, ["source_no", "block"]).withColumns(bounds).where("first < stop")
 
     def usage(self) -> DataFrame:
-        """For each input row: its ``size``, its source's size and ``target``, and the tokens ``taken`` from it."""
+        """For each input row: its ``size``, its source's size and ``target``, and the tokens ``taken`` into blocks."""
         place = ["source_no", "start", "size"]
-        taken = self.fragments().groupBy(*place).agg(F.expr("sum(stop - first) AS taken"))
+        taken = self.blocks().select(F.inline("parts")).groupBy(*place).agg(F.sum("taken").alias("taken"))
         joined = self.packed.join(taken, place, "left").fillna(0, ["taken"])
         return joined.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:
-        """The mix as a trainer reads it: the ``tokens`` of each ``shard`` and ``slot``."""
-        cuts = self._with_rows(F.struct("shard", "slot", "start", "first", "stop"))
-        split = with_costly_column(cuts.select("row.text", "cuts"), "tokens", text_words())
-        part = "struct(c.shard, c.slot, c.start, slice(tokens, int(c.first + 1), int(c.stop - c.first)) AS part)"
+        """The mix as a trainer reads it: the ``tokens`` of each ``shard`` and ``slot``.
+
+        ``parts`` lists a block's documents in order: ``doc_id``, its place in its source, and the tokens ``taken``.
+        """
+        cuts = self._with_rows(F.struct("shard", "slot", "source_no", "start", "size", "first", "stop"))
+        split = with_costly_column(cuts.select("key.doc_id", "row.text", "cuts"), "tokens", text_words())
+        # A part is shuffled as one string, which is much smaller than an array of its tokens.
+        joined = "concat_ws(' ', slice(tokens, int(c.first + 1), int(c.stop - c.first))) AS text"
+        part = f"struct(c.shard, c.slot, struct(c.start, c.source_no, c.size, doc_id, {joined}) AS part)"
         parts = split.selectExpr(f"inline(transform(cuts, c -> {part}))")
-        in_order = F.sort_array(F.collect_list(F.struct("start", "part")))
-        return parts.groupBy("shard", "slot").agg(F.flatten(in_order["part"]).alias("tokens"))
+        filled = parts.groupBy("shard", "slot").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        account = "struct(p.doc_id, p.source_no, p.start, p.size, size(split(p.text, ' ')) AS taken)"
+        tokens = "split(concat_ws(' ', parts.text), ' ') AS tokens"
+        return filled.selectExpr("shard", "slot", tokens, f"transform(parts, p -> {account}) AS parts")
 
     def documents(self) -> DataFrame:
         """The mix as rows like the input's: one for each epoch that takes tokens of a document.

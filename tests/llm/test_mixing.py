@@ -1,6 +1,7 @@
 """A mix meets its targets, and its blocks, its documents and its accounts all tell the same."""
 
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -82,6 +83,16 @@ def test_blocks_documents_and_usage_agree(spark, cluster_like):
     assert tuples(again.blocks()) == in_order(map(tuple, blocks))
 
 
+def test_usage_counts_what_the_blocks_hold(spark):
+    planned = mix_sources(documents(spark, ROWS), (5, 2, 1), **SETTINGS)
+    halved, held = replace(planned, docs=planned.docs.where("doc_id < 60")), Counter()
+    for block in halved.blocks().collect():
+        owners = [int(token.split(":")[0]) for token in block.tokens]
+        assert owners == [part.doc_id for part in block.parts for _ in range(part.taken)]
+        held.update(owners)
+    assert held and held == +Counter({row.doc_id: row.taken for row in halved.usage().collect()})
+
+
 def test_odd_rows_and_weights_by_name(spark):
     mixture = mix_sources(documents(spark, [*odd_rows(), (1, "left out", None, "unnamed")]), {None: 1}, budget=2)
     sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text in odd_rows()]
