@@ -1,13 +1,11 @@
 """Candidate segments of a text, and the features of a segment as a whole.
 
-A candidate is at most ``MAX_TOKENS`` tokens on one line and holds a marked token: one with a digit or an at sign,
-or a capitalised word after a title or another such word. All other text can only be labelled as plain, so the best
-labelling of a whole text is that of its passages around the marks, each decoded by itself.
+Every run of at most ``MAX_TOKENS`` tokens on one line is a candidate, if it begins with a word, a number or an opening
+bracket and ends with a word or a number. The model alone decides which of them are personal data.
 """
 
 import ipaddress
 import re
-from bisect import bisect_right
 from collections.abc import Hashable, Iterator
 
 from ontime.llm.personal_data.patterns import is_card_number, is_email
@@ -15,20 +13,15 @@ from ontime.llm.personal_data.patterns import is_card_number, is_email
 MAX_TOKENS = 8
 _CONTEXT_TOKENS = 4
 
-_CAPITAL = "A-ZÀ-ÖØ-Þ"
 _TOKEN = re.compile(r"[\[(](?:at|dot)[\])]|\+?\w(?:[\w.@%+/:'-]*\w)?|\S")
-_MARK = re.compile(
-    rf"[0-9@\[({_CAPITAL}](?:(?<=[0-9@])[0-9]*+|(?<=[\[(])at[\])]"
-    rf"|(?<=\b[{_CAPITAL}])(?:[^\W\d]++|(?<=[MD])rs?\.|(?<=M)[sx]\.|(?<=P)rof\.)(?= [{_CAPITAL}]) )"
-)
 _REPEATED = re.compile(r"(.)\1*(?=\1)")
 
 
 class Passage:
-    """Neighbouring tokens of a text, with the positions of the marked ones."""
+    """Neighbouring tokens of a text."""
 
-    def __init__(self, text: str, bounds: list[tuple[int, int]], marked: set[int]):
-        self.text, self.bounds, self._marked = text, bounds, marked
+    def __init__(self, text: str, bounds: list[tuple[int, int]]):
+        self.text, self.bounds = text, bounds
         self._tokens = [text[start:end] for start, end in bounds]
         self._pattern = _pattern(text[bounds[0][0] : bounds[-1][1]])
         self._shapes = [_shape(self._pattern_of(*extent)) for extent in bounds]
@@ -40,12 +33,10 @@ class Passage:
         """The ends of the candidates that begin with this token."""
         if self._tokens[first] != "(" and not self._tokens[first][-1].isalnum():
             return
-        marked = False
         for last in range(first, min(first + MAX_TOKENS, len(self))):
             if last > first and "\n" in self.text[self.bounds[last - 1][1] : self.bounds[last][0]]:
                 return
-            marked = marked or last in self._marked
-            if marked and self._tokens[last][-1].isalnum():
+            if self._tokens[last][-1].isalnum():
                 yield last + 1
 
     def extent(self, first: int, stop: int) -> tuple[int, int]:
@@ -84,18 +75,9 @@ class Passage:
 
 
 def passages(text: str) -> Iterator[Passage]:
-    """The stretches of a text that hold all its candidates, each with the context that their features read."""
-    # A match that ends in a space announces the next token; any other ends within the marked one.
-    marks = [match.end() - (not match[0].endswith(" ")) for match in _MARK.finditer(text)]
-    if not marks:
-        return
-    bounds = [match.span() for match in _TOKEN.finditer(text)]
-    marked = sorted({bisect_right(bounds, (mark, len(text))) - 1 for mark in marks})
-    reach = MAX_TOKENS + _CONTEXT_TOKENS
-    breaks = [at for at in range(1, len(marked)) if marked[at] - marked[at - 1] > 2 * reach]
-    for begin, end in zip([0, *breaks], [*breaks, len(marked)]):
-        first = max(0, marked[begin] - reach)
-        yield Passage(text, bounds[first : marked[end - 1] + reach], {at - first for at in marked[begin:end]})
+    """All the tokens of a text as one passage. A blank text has none."""
+    if bounds := [match.span() for match in _TOKEN.finditer(text)]:
+        yield Passage(text, bounds)
 
 
 def _pattern(value: str) -> str:

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from ontime.llm.personal_data.examples import made_up_examples
-from ontime.llm.personal_data.patterns import BASE_KINDS, base_spans
+from ontime.llm.personal_data.patterns import BASE_KINDS, Span, base_spans
 from ontime.llm.personal_data.segments import passages
-from ontime.llm.personal_data.semi_crf import SemiCrf, expected_counts
+from ontime.llm.personal_data.semi_crf import SemiCrf, expected_counts, train
 from ontime.llm.personal_data.tagging import tag_personal_data, train_tagger
 from ontime.llm.queries import personal_data_spans
 from tests.llm.support import documents, in_order, odd_rows, prose, stored, tuples
@@ -111,6 +111,22 @@ def test_the_model_adds_to_the_base_spans_and_leaves_clean_text(spark, model):
     assert tag_personal_data(documents(spark, []), model).count() == 0
 
 
+@pytest.mark.parametrize(
+    "before, value, kind",
+    [("my name is ", "Anna", "name"), ("ask Dr. ", "Łukasz", "name"), ("password=", "kTqZmWxbRe", "secret")],
+)
+def test_values_without_digits_are_found(model, before, value, kind):
+    # The names and the password are made up for the test.
+    assert model.spans(before + value) == [(kind, len(before), len(before + value))]
+
+
+def test_labelled_lower_case_words_are_learnt():
+    # The passwords are made up for the test.
+    values = [prose(at, 1) for at in range(80)]
+    examples = [(f"password={value} {prose(len(value), 4)}", [Span("secret", 9, 9 + len(value))]) for value in values]
+    assert train(examples).spans("password=huntertwo was set") == [("secret", 9, 18)]
+
+
 def test_labelled_rows_teach_a_new_kind(spark):
     rows = [(f"badge Q/{at:04} {prose(at, 3)}", [("badge", 6, 12)]) for at in range(80)] + [(None, None)]
     labelled = spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: int, end: int>>")
