@@ -12,7 +12,8 @@ Items often share a template, and its phrases may be in much of the corpus too.
 row, not one for each item that has it. Everything here is DataFrame functions.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,16 +44,19 @@ def contained_items(
     are broadcast if their shingles measure at most ``broadcast_bytes``, and joined by shuffle otherwise.
 
     Null and empty texts contain nothing and are contained in nothing. An item of fewer words than a shingle is
-    only found in a document of just those words. Null ids are ids like others, repeated rows give one row, other
+    found wherever all its words stand in a row. Null ids are ids like others, repeated rows give one row, other
     columns are ignored, and an empty table on either side gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     tests = write_through(_item_shingles(items, shingle_words, threshold))
-    weight, least_needed = tests.agg(F.sum(F.octet_length(F.concat_ws(" ", "shingles"))), F.min("needed")).first()
+    weight, least_needed, lengths = tests.agg(
+        F.sum(F.octet_length(F.concat_ws(" ", "shingles"))), F.min("needed"), F.collect_set("shingle_words")
+    ).first()
+    lengths = sorted(lengths) or [shingle_words]
     side = F.broadcast if (weight or 0) <= broadcast_bytes else lambda rows: rows
 
-    signatures = _document_signatures(docs, shingle_words, least_needed or 1, miss_chance)
+    signatures = _document_signatures(docs, lengths, least_needed or 1, miss_chance)
     sketch = F.slice(_sorted_hashes(F.col("shingles")), 1, F.size("shingles") - F.col("needed") + 1)
     hashes = tests.select("needed", F.explode(sketch).alias("minhash"))
     # Of the items with one hash, the smallest searches deepest, so it can stand for all of them.
@@ -61,7 +65,7 @@ def contained_items(
     candidates = signatures.join(side(probes), "minhash").where(in_reach).select(*KEY).distinct()
 
     suspects = keep_first(attach(keyed(docs, "text"), write_through(candidates), KEY, "left_semi"), KEY, KEY)
-    return _verified(suspects, write_through(_item_parts(tests)), shingle_words, side)
+    return _verified(suspects, write_through(_item_parts(tests)), lengths, side)
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
@@ -77,8 +81,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     return drop_documents(docs, write_through(contained_items(docs, items, **options).select(*KEY)))
 
 
-def _text_shingles(length: int) -> Column:
-    return shingles(F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), length)
+def _text_shingles(lengths: Sequence[int]) -> Column:
+    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return reduce(F.concat, (shingles(words, length) for length in lengths))
 
 
 def _sorted_hashes(phrases: Column) -> Column:
@@ -93,15 +98,16 @@ def _depth(needed: Column, miss_chance: float) -> Column:
 def _item_shingles(items: DataFrame, length: int, threshold: float) -> DataFrame:
     distinct = items.select("item_id", whole_text().alias("text")).distinct()
     tests = distinct.select(
-        "item_id", F.xxhash64("text").alias("item_hash"), F.array_distinct(_text_shingles(length)).alias("shingles")
+        "item_id", F.xxhash64("text").alias("item_hash"), F.array_distinct(_text_shingles([length])).alias("shingles")
     )
     needed = F.ceil(F.round(F.size("shingles") * threshold, 9)).cast("int")
-    return tests.withColumn("needed", needed).where("needed > 0")
+    shingle_words = F.size(F.split(F.get("shingles", 0), " "))
+    return tests.withColumns({"needed": needed, "shingle_words": shingle_words}).where("needed > 0")
 
 
-def _document_signatures(docs: DataFrame, length: int, least_needed: int, miss_chance: float) -> DataFrame:
+def _document_signatures(docs: DataFrame, lengths: Sequence[int], least_needed: int, miss_chance: float) -> DataFrame:
     """Each document's smallest hashes, as many as its partition needs for the smallest item."""
-    hashed = with_costly_column(keyed(docs, "text"), "hashes", _sorted_hashes(_text_shingles(length)))
+    hashed = with_costly_column(keyed(docs, "text"), "hashes", _sorted_hashes(_text_shingles(lengths)))
     partition = F.ceil(F.log(_PARTITION_GROWTH, F.size("hashes") + 1))
     sized = hashed.withColumn("upper", F.ceil(F.pow(F.lit(_PARTITION_GROWTH), partition)))
     signature = F.slice("hashes", 1, _depth(F.lit(least_needed), miss_chance))
@@ -122,12 +128,14 @@ def _item_parts(tests: DataFrame) -> DataFrame:
     return counted.withColumns({"part": part, "telling": telling}).drop("holders")
 
 
-def _verified(suspects: DataFrame, wanted: DataFrame, length: int, side: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _verified(
+    suspects: DataFrame, wanted: DataFrame, lengths: Sequence[int], side: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Compare the shingles themselves, so that neither the sketch nor a hash collision can add a pair.
 
     A text is split once, even if it holds a whole benchmark, and meets only the items of its telling parts.
     """
-    present = suspects.select(*KEY, F.explode(F.array_distinct(_text_shingles(length))).alias("shingle"))
+    present = suspects.select(*KEY, F.explode(F.array_distinct(_text_shingles(lengths))).alias("shingle"))
     known = present.join(side(wanted.select("shingle", "part").distinct()), "shingle")
     held = write_through(known.groupBy(*KEY, "part").count())
 

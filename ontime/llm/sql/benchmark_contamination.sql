@@ -15,6 +15,11 @@ WITH texts AS (
     SELECT phrases.id AS doc_id, items.id AS item_id, count(*) / items.size AS containment
     FROM phrases JOIN items USING (phrase) WHERE phrases.side = 'document'
     GROUP BY phrases.id, items.id, items.variant, items.size HAVING 5 * count(*) >= 4 * items.size
+    UNION ALL
+    SELECT doc.id, item.id, 1
+    FROM (FROM split WHERE side = 'document') AS doc
+    JOIN (FROM split WHERE side = 'item' AND len(words) BETWEEN 1 AND 4) AS item
+      ON contains(' ' || array_to_string(doc.words, ' ') || ' ', ' ' || array_to_string(item.words, ' ') || ' ')
 ), found AS (
     SELECT doc_id, count(DISTINCT [item_id]) AS n_items, max(containment) AS containment FROM pairs GROUP BY doc_id
 )

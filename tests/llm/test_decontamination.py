@@ -12,14 +12,14 @@ ITEMS = [(at, prose(at, words)) for at, words in enumerate([5, 9, 14, 24, 54, 40
 ITEMS += [(6, None), (7, ""), (8, "two words"), (None, prose(50, 20)), ITEMS[2]]
 
 
-def phrases(text):
+def phrases(text, length=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
+    return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1))} - {()}
 
 
 def by_comparing(rows, benchmark=ITEMS):
     items = [(item_id, phrases(text)) for item_id, text in benchmark if phrases(text)]
-    texts = [(doc_id, phrases(text)) for doc_id, text in rows]
+    texts = [(doc_id, {run for length in range(1, 6) for run in phrases(text, length)}) for doc_id, text in rows]
     shares = {(doc_id, item_id, len(item & text) / len(item)) for doc_id, text in texts for item_id, item in items}
     return in_order(pair for pair in shares if pair[2] >= 0.8)
 
@@ -43,6 +43,14 @@ def test_items_are_found_in_documents_of_every_size(cluster_like, broadcast_byte
     assert {0.8, 0.9, 1.0} <= {share for *_, share in expected}
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = [(1, "w1"), (2, "x1 x2"), (3, "y1 y2 y3"), (4, "Z1, z2 z3 z4?"), (5, prose(5, 20))]
+    rows = [(at, f"{prose(10 + at, 300)} {text} {prose(20 + at, at % 2 * 300)}") for at, text in items]
+    rows.append((6, "w11 x2 x1 y1 y2 and y3 z1 z2 z3"))
+    found = contained_items(documents(spark, rows), table(spark, "benchmark", items))
+    assert tuples(found, "doc_id", "item_id", "containment") == [(at, at, 1.0) for at, _ in items]
+
+
 def test_a_shared_template_does_not_pair_every_document_with_every_item(spark):
     template, count = prose(1, 24), 400
     items = [(at, f"{template} {prose(100 + at, 10 + at % 3)}") for at in range(count)]
