@@ -7,88 +7,123 @@ bracket and ends with a word or a number. The model alone decides which of them
 import ipaddress
 import re
 from collections.abc import Hashable, Iterator
+from itertools import accumulate
 
 from ontime.llm.personal_data.patterns import is_card_number, is_email
 
 MAX_TOKENS = 8
-_CONTEXT_TOKENS = 4
-
-_TOKEN = re.compile(r"[\[(](?:at|dot)[\])]|\+?\w(?:[\w.@%+/:'-]*\w)?|\S")
+CONTEXT_TOKENS = 4
+PREFIX_LENGTH = 4
+LENGTH_STEP = 4
+MAX_LENGTH_STEPS = 12
+MAX_DIGITS = 20
+MIXED_SHAPE = "mixed"
+
+# The first branch is a short cut for what the second would match too.
+_SPACED_TOKEN = re.compile(r" [a-z]++(?= )|\s*+(?:[\[(](?:at|dot)[\])]|\+?\w(?:[\w.@%+/:'-]*\w)?|\S)")
 _REPEATED = re.compile(r"(.)\1*(?=\1)")
 
 
 class Passage:
-    """Neighbouring tokens of a text."""
+    """The tokens of a text. ``pieces`` has each of them with the white space before it."""
 
-    def __init__(self, text: str, bounds: list[tuple[int, int]]):
-        self.text, self.bounds = text, bounds
-        self._tokens = [text[start:end] for start, end in bounds]
-        self._pattern = _pattern(text[bounds[0][0] : bounds[-1][1]])
-        self._shapes = [_shape(self._pattern_of(*extent)) for extent in bounds]
+    def __init__(self, text: str, pieces: list[str]):
+        self.text, self.pieces = text, pieces
+        self._ends: list[int] = []
+        self._shapes: dict[int, str] = {}
 
     def __len__(self) -> int:
-        return len(self.bounds)
+        return len(self.pieces)
 
     def stops(self, first: int) -> Iterator[int]:
         """The ends of the candidates that begin with this token."""
-        if self._tokens[first] != "(" and not self._tokens[first][-1].isalnum():
+        if not can_begin(self._token(first)):
             return
         for last in range(first, min(first + MAX_TOKENS, len(self))):
-            if last > first and "\n" in self.text[self.bounds[last - 1][1] : self.bounds[last][0]]:
+            if last > first and "\n" in self.pieces[last]:
                 return
-            if self._tokens[last][-1].isalnum():
+            if can_end(self.pieces[last]):
                 yield last + 1
 
     def extent(self, first: int, stop: int) -> tuple[int, int]:
-        return self.bounds[first][0], self.bounds[stop - 1][1]
+        self._ends = self._ends or list(accumulate(map(len, self.pieces)))
+        return self._ends[first] - len(self._token(first)), self._ends[stop - 1]
 
     def features(self, first: int, stop: int) -> list[Hashable]:
+        """What the model knows of a segment. Each feature also needs its term in ``ceilings``."""
         start, end = self.extent(first, stop)
-        value, pattern, shapes = self.text[start:end], self._pattern_of(start, end), self._shapes[first:stop]
+        value, shapes = self.text[start:end], [self._shape(at) for at in range(first, stop)]
+        pattern = pattern_of(value)
         classes = "".join(sorted(set(pattern)))
         is_card, is_token = not classes.strip("9 -") and is_card_number(value), stop - first == 1
-        before = ["", "", *map(str.lower, self._tokens[max(0, first - _CONTEXT_TOKENS) : first])]
+        before = ["", "", *(piece.lstrip().lower() for piece in self.pieces[max(0, first - CONTEXT_TOKENS) : first])]
         cues = ["", "", *filter(str.isidentifier, before)]
         return [
             ("tokens", stop - first),
-            ("shape", _shape(pattern)),
+            ("shape", shape_of(pattern)),
             ("pattern", pattern),
             ("classes", classes, stop - first),
-            ("length", classes, min(len(value) // 4, 12)),
-            ("digits", min(pattern.count("9"), 20), "a" in classes or "A" in classes),
+            ("length", classes, min(len(value) // LENGTH_STEP, MAX_LENGTH_STEPS)),
+            ("digits", min(pattern.count("9"), MAX_DIGITS), "a" in classes or "A" in classes),
             ("checks", is_card, is_token and _is_address(value), is_token and is_email(value)),
             ("plain words", shapes.count("a")),
             ("first", shapes[0]),
             ("last", shapes[-1]),
-            ("prefix", value[:4] if value[0].isalpha() else pattern[:4]),
-            ("last word", self._tokens[stop - 1].lower()),
+            ("prefix", prefix_of(value, pattern)),
+            ("last word", self._token(stop - 1).lower()),
             ("before", before[-1]),
             ("two before", before[-2], before[-1]),
             ("cue", cues[-1]),
             ("earlier cue", cues[-2]),
-            ("shape before", self._shapes[first - 1] if first else ""),
-            ("shape after", self._shapes[stop] if stop < len(self.bounds) else ""),
+            ("shape before", self._shape(first - 1) if first else ""),
+            ("shape after", self._shape(stop) if stop < len(self) else ""),
         ]
 
-    def _pattern_of(self, start: int, end: int) -> str:
-        return self._pattern[start - self.bounds[0][0] : end - self.bounds[0][0]]
+    def _token(self, at: int) -> str:
+        return self.pieces[at].lstrip()
+
+    def _shape(self, at: int) -> str:
+        if at not in self._shapes:
+            self._shapes[at] = shape_of(pattern_of(self._token(at)))
+        return self._shapes[at]
 
 
 def passages(text: str) -> Iterator[Passage]:
     """All the tokens of a text as one passage. A blank text has none."""
-    if bounds := [match.span() for match in _TOKEN.finditer(text)]:
-        yield Passage(text, bounds)
+    if pieces := _SPACED_TOKEN.findall(text.rstrip()):
+        yield Passage(text, pieces)
+
+
+def can_begin(token: str) -> bool:
+    return token == "(" or can_end(token)
+
+
+def can_end(token: str) -> bool:
+    return token[-1].isalnum()
 
 
-def _pattern(value: str) -> str:
+class _CharacterClasses(dict):
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        return self.setdefault(code, "9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c)
+
+
+_CLASSES = _CharacterClasses()
+
+
+def pattern_of(value: str) -> str:
     """The text with ``9`` for each digit, ``A`` for each capital and ``a`` for each other letter."""
-    return "".join(["9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in value])
+    return value.translate(_CLASSES)
 
 
-def _shape(pattern: str) -> str:
+def shape_of(pattern: str) -> str:
     """A pattern without its runs. A word that keeps changing between letters and digits is just ``mixed``."""
     shape = _REPEATED.sub("", pattern)
-    return "mixed" if len(shape) > 3 and shape.isalnum() else shape
+    return MIXED_SHAPE if len(shape) > 3 and shape.isalnum() else shape
+
+
+def prefix_of(value: str, pattern: str) -> str:
+    return (value if value[0].isalpha() else pattern)[:PREFIX_LENGTH]
 
 
 def _is_address(value: str) -> bool:

@@ -6,11 +6,12 @@ feature weights and of the transitions between neighbouring labels, so boundarie
 
 from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 
+from ontime.llm.personal_data.ceilings import Ceilings
 from ontime.llm.personal_data.patterns import Span
 from ontime.llm.personal_data.segments import MAX_TOKENS, Passage, passages
 
@@ -23,7 +24,7 @@ _BATCH_PASSAGES = 32
 _LEARNING_RATE = 0.4
 
 
-@dataclass(frozen=True)
+@dataclass
 class SemiCrf:
     """``weights`` has a row per feature, row 0 for unknown ones, and a column per label, column 0 for plain."""
 
@@ -31,30 +32,59 @@ class SemiCrf:
     rows: dict[Hashable, int]
     weights: np.ndarray
     transitions: np.ndarray
+    _ceilings: Ceilings | None = field(default=None, init=False, repr=False, compare=False)
 
     def spans(self, text: str) -> list[Span]:
         """The entities of the best labelling of a whole text."""
         return [span for passage in passages(text) for span in self.decode(passage)]
 
-    def segment_scores(self, passage: Passage, first: int) -> np.ndarray:
-        """The score of each length and label for a segment that begins at a token; minus infinity if impossible."""
+    def segment_scores(self, passage: Passage, first: int, stops: Sequence[int] | None = None) -> np.ndarray:
+        """The score of each length and label for a segment that begins at a token; minus infinity if impossible.
+
+        Given ``stops``, entities can end only there.
+        """
         scores = np.full((MAX_TOKENS, len(self.transitions)), -np.inf)
         scores[0, _PLAIN] = 0
-        if stops := list(passage.stops(first)):
+        if stops := list(passage.stops(first) if stops is None else stops):
             rows = [[self.rows.get(feature, 0) for feature in passage.features(first, stop)] for stop in stops]
             scores[np.array(stops) - first - 1, 1:] = self.weights[rows, 1:].sum(axis=1)
         return scores
 
     def decode(self, passage: Passage) -> list[Span]:
-        """Viterbi's recursion over segments. Plain text stands before and after a passage."""
-        size = len(passage)
+        """The entities of the best labelling. Plain text stands before and after a passage.
+
+        A token in no contending segment is plain, so the stretches between such tokens are decoded each alone.
+        """
+        found, stops, end = [], {}, 0
+        for first, stop in self.ceilings.contenders(passage):
+            if stops and first > end:
+                found += self._decode_stretch(passage, stops, end)
+                stops = {}
+            stops.setdefault(first, []).append(stop)
+            end = max(end, stop)
+        return found + self._decode_stretch(passage, stops, end) if stops else found
+
+    @property
+    def ceilings(self) -> Ceilings:
+        """Made at the first decoding, after which the weights must not change."""
+        self._ceilings = self._ceilings or Ceilings(self.rows, self.weights, self.transitions)
+        return self._ceilings
+
+    def __reduce__(self) -> tuple:
+        """A model travels without its ceilings and the tokens that they remember."""
+        return SemiCrf, (self.kinds, self.rows, self.weights, self.transitions)
+
+    def _decode_stretch(self, passage: Passage, stops: dict[int, list[int]], end: int) -> list[Span]:
+        """Viterbi's recursion over the segments with these ``stops`` for each first token."""
+        start = min(stops)
+        size = end - start
         best = np.full((size + MAX_TOKENS, len(self.transitions)), -np.inf)
         lengths, came_from = np.zeros(best.shape, np.int8), np.zeros(best.shape, np.int16)
         best[0, _PLAIN] = 0
         for first in range(size):
             entering = best[first, :, None] + self.transitions
             came_from[first] = entering.argmax(axis=0)
-            offers = entering.max(axis=0) + self.segment_scores(passage, first)
+            offers = entering.max(axis=0) + self.segment_scores(passage, start + first, stops.get(start + first, []))
             ends = slice(first + 1, first + 1 + MAX_TOKENS)
             np.copyto(lengths[ends], _LENGTHS, where=offers > best[ends])
             np.maximum(best[ends], offers, out=best[ends])
@@ -63,7 +93,7 @@ class SemiCrf:
         while stop:
             first = stop - int(lengths[stop, label])
             if label != _PLAIN:
-                found.append(Span(self.kinds[label - 1], *passage.extent(first, stop)))
+                found.append(Span(self.kinds[label - 1], *passage.extent(start + first, start + stop)))
             stop, label = first, came_from[first, label]
         return found[::-1]
 

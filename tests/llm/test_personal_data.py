@@ -9,7 +9,7 @@ import pytest
 
 from ontime.llm.personal_data.examples import made_up_examples
 from ontime.llm.personal_data.patterns import BASE_KINDS, Span, base_spans
-from ontime.llm.personal_data.segments import passages
+from ontime.llm.personal_data.segments import Passage, passages
 from ontime.llm.personal_data.semi_crf import SemiCrf, expected_counts, train
 from ontime.llm.personal_data.tagging import tag_personal_data, train_tagger
 from ontime.llm.queries import personal_data_spans
@@ -69,6 +69,41 @@ def test_decoding_and_expectations_agree_with_listing_every_labelling(seed):
     assert np.allclose(expected[0][:, :, 0], segments) and np.allclose(expected[1], moves)
 
 
+def decoded_in_full(model, passage):
+    """The entities of the best labelling when every segment is scored."""
+    best = [{0: (0, [])}] + [{} for _ in range(len(passage))]
+    for first in range(len(passage)):
+        scores = model.segment_scores(passage, first)
+        for extra, label in zip(*np.nonzero(np.isfinite(scores))):
+            stop = first + extra + 1
+            score, spans = max((s + model.transitions[last, label], spans) for last, (s, spans) in best[first].items())
+            entity = [(model.kinds[label - 1], *passage.extent(first, stop))] if label else []
+            offer = score + scores[extra, label], spans + entity
+            best[stop][label] = max(offer, best[stop].get(label, offer))
+    return max((score + model.transitions[label, 0], spans) for label, (score, spans) in best[-1].items())[1]
+
+
+@pytest.mark.parametrize("noise", [0, 0.1, 0.3, 0.6])
+def test_skipping_hopeless_segments_changes_no_labelling(model, noise, monkeypatch):
+    monkeypatch.setattr("ontime.llm.personal_data.ceilings._TOKENS_AT_ONCE", 37)
+    random = np.random.default_rng(0)
+    weights = model.weights + random.normal(0, noise, model.weights.shape)
+    shaken = SemiCrf(model.kinds, model.rows, weights, random.normal(model.transitions, 3 * noise))
+    joints = [" ", "\n", "\t", " \u00a0", " Łukasz İl ", " ٣½ ", "😀", " _ ", "(", " \r\n "]
+    sentences = [text + random.choice(joints) for text, _ in made_up_examples(150, seed=7)]
+    for start in range(0, len(sentences), 10):
+        (passage,) = passages("".join(sentences[start : start + 10]))
+        assert shaken.decode(passage) == decoded_in_full(shaken, passage)
+
+
+def test_few_segments_of_plain_prose_are_spelled_out(model, monkeypatch):
+    spelled, features = [], Passage.features
+    monkeypatch.setattr(Passage, "features", lambda *segment: spelled.append(segment) or features(*segment))
+    text = prose(1, 5000) + " my name is Anna"
+    assert model.spans(text) == [("name", len(text) - 4, len(text))]
+    assert len(spelled) < 100
+
+
 def test_base_patterns_agree_with_their_plain_forms():
     parts = ["a", "_", "@", "a@b.c", ".", ".", "-", " ", "+1", "(", "0", "25", "256", "1.2", "4111 1111", "٣"]
     for seed in range(4000):
