@@ -7,7 +7,7 @@ are shuffled only when the mix is read.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 from itertools import cycle, islice
@@ -63,15 +63,24 @@ class Mixture:
         """The mix as a trainer reads it: the ``tokens`` of each ``shard`` and ``slot``.
 
         ``parts`` lists a block's documents in order: ``doc_id``, its place in its source, and the tokens ``taken``.
+        A block is packed once, however many slots draw it, and then cut to the length of each.
         """
-        cuts = self._with_rows(F.struct("shard", "slot", "source_no", "start", "size", "first", "stop"))
+        block = ["source_no", "block"]
+        drawn = replace(self, slots=self.slots.groupBy(*block).agg(F.max("length").alias("length")))
+        cuts = drawn._with_rows(F.struct(*block, "start", "size", "first", "stop"))
         split = with_costly_column(cuts.select("key.doc_id", "row.text", "cuts"), "tokens", text_words())
         # A part is shuffled as one string, which is much smaller than an array of its tokens.
         joined = "concat_ws(' ', slice(tokens, int(c.first + 1), int(c.stop - c.first))) AS text"
-        part = f"struct(c.shard, c.slot, struct(c.start, c.source_no, c.size, doc_id, {joined}) AS part)"
+        place = f"(c.start + c.first) % {self.block_tokens} AS place"
+        part = f"struct(c.source_no, c.block, struct({place}, c.start, c.size, doc_id, {joined}) AS part)"
         parts = split.selectExpr(f"inline(transform(cuts, c -> {part}))")
-        filled = parts.groupBy("shard", "slot").agg(F.sort_array(F.collect_list("part")).alias("parts"))
-        account = "struct(p.doc_id, p.source_no, p.start, p.size, size(split(p.text, ' ')) AS taken)"
+        packed = parts.groupBy(*block).agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        shortened = "substring_index(p.text, ' ', int(length - p.place)) AS text"
+        cut = f"struct(p.doc_id, source_no, p.start, p.size, {shortened})"
+        within = f"transform(filter(parts, p -> p.place < length), p -> {cut})"
+        filled = packed.join(self.slots, block).selectExpr("shard", "slot", f"{within} AS parts")
+        spaces = "octet_length(p.text) - octet_length(replace(p.text, ' '))"
+        account = f"struct(p.doc_id, p.source_no, p.start, p.size, {spaces} + 1 AS taken)"
         tokens = "split(concat_ws(' ', parts.text), ' ') AS tokens"
         return filled.selectExpr("shard", "slot", tokens, f"transform(parts, p -> {account}) AS parts")
 
@@ -97,7 +106,8 @@ class Mixture:
 
         Repeated rows lie at different starts, so a list holds the cuts of one row however many copies it has.
         """
-        key = F.struct(*KEY, "source").alias("key")
+        # Keys that differ even in which fields can be null are cast for the join, which shuffles the texts again.
+        key = F.struct(*KEY, "source").cast("struct<doc_id: long, text_hash: long, source: string>").alias("key")
         cuts = self.fragments().groupBy(key, "start").agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
         rows = keyed(self.docs, F.col("source").cast("string"), F.struct("*").alias("row")).select(key, "row")
         others = F.to_json(F.col("row").dropFields("text"))

@@ -11,6 +11,7 @@ from ontime.llm.mixing import capped_targets, mix_sources
 from ontime.llm.queries import mixture_usage
 from ontime.llm.sampling import permuted, shard_counts
 from tests.llm.support import documents, in_order, odd_rows, stored, tuples
+from tests.support.plans import inputs_of
 
 SETTINGS = {"budget": 1.5, "max_epochs": 2, "block_tokens": 16, "shard_blocks": 20}
 SOURCES = ["é", "B", "a", None]
@@ -93,6 +94,12 @@ def test_usage_counts_what_the_blocks_hold(spark):
     assert held and held == +Counter({row.doc_id: row.taken for row in halved.usage().collect()})
 
 
+def test_a_text_is_shuffled_once_whole_and_once_in_parts_for_all_its_slots(cluster_like):
+    shuffles = inputs_of(mix_sources(documents(cluster_like, ROWS), (5, 2, 1), **SETTINGS).blocks(), "Exchange")
+    assert len([columns for columns in shuffles if "key" in columns and not columns & {"cuts", "start"}]) == 1
+    assert not any({"slot", "buf"} <= columns for columns in shuffles)
+
+
 def test_odd_rows_and_weights_by_name(spark):
     mixture = mix_sources(documents(spark, [*odd_rows(), (1, "left out", None, "unnamed")]), {None: 1}, budget=2)
     sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text in odd_rows()]

@@ -25,6 +25,12 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def inputs_of(rows, step: str) -> list[set[str]]:
+    """The names of the columns that enter each step of a kind, such as ``Exchange``."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(rf"\d\) {step}\b.*\nInput (.*)", plan)]
+
+
 def watch_actions(patch: pytest.MonkeyPatch) -> None:
     """Make every action check its plan while a recording is on. Spark hands the label on to a query's threads."""
 
