@@ -17,10 +17,18 @@ from ontime.sources.scratch import materialize
 _SLICE, _INDEX = "_slice", "_index"
 # ``monotonically_increasing_id`` counts the rows of a partition in its low 33 bits.
 _INDEX_MASK = (1 << 33) - 1
+# The sizes of the ranges of ``in_ranges``.
+_MAX_RANGE_ROWS, _MIN_RANGE_ROWS = 500_000, 5_000
 
 Order = Sequence[Column | str]
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal the rows out by ranges of their keys. More rows make more ranges, so a task can sort one in memory."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(count // _MAX_RANGE_ROWS + 1, min(count // _MIN_RANGE_ROWS, cores)), *keys)
+
+
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows 1, 2, 3 and on, without gaps."""
     sliced = _sliced(rows, order)

@@ -4,14 +4,16 @@ import logging
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ontime.functions.clocks import on_days, wall_time
-from ontime.operators.dedup import drop_copies, keep_first
+from ontime.operators.columns import stack
+from ontime.operators.dedup import keep_first
 from ontime.operators.lookup import Salting, flag_rows_in, rows_in
+from ontime.operators.ordering import in_ranges
 from ontime.plans.delays.flights import finished_flights, finished_records
-from ontime.plans.loads.lists import with_day
+from ontime.plans.loads.lists import STORED_ORDER, with_day
 from ontime.plans.pages.details import parse_good_pages, quarantine_broken_pages
 from ontime.schemas import BOOLEAN, DETAIL_FIELDS, LONG, TABLES, schema_of
 from ontime.session import run_together
@@ -91,7 +93,7 @@ def open_marked_list(warehouse: Warehouse, lists: DataFrame) -> StoredTable:
     """The stored list, laid out by day. On first use it starts from ``lists``, with each sighting once."""
     table = warehouse.table("flight_list", MARKED_LIST, day="query_date")
     if not table.version:
-        table.replace(drop_copies(lists, "row_id").withColumn("marked_in", F.lit(None).cast(LONG)))
+        table.replace(lists.withColumn("marked_in", F.lit(None).cast(LONG)), once_by=STORED_ORDER)
     return table
 
 
@@ -104,16 +106,27 @@ def update_sync_marks(table: StoredTable, records: DataFrame) -> DataFrame:
     unmarked = with_day(table.read().where("sync IS DISTINCT FROM 1")).select("link", "dt").distinct()
     due = write_through(rows_in(unmarked, finished_records(records), ["link"]))
     days = distinct_days(due, "dt")
-    stored = table.read(days)
-    flagged = flag_rows_in(stored, due, ["link"], "collected", Salting.of(stored, ["link"], "row_id"))
+    flagged = _flag_collected(with_day(table.read(days)), due)
     marks = {
         "sync": F.expr("if(collected, 1, sync)"),
         "marked_in": F.expr(f"if(collected AND sync IS DISTINCT FROM 1, {update}, marked_in)"),
     }
-    table.replace_days(flagged.withColumns(marks), days, updates=update)
+    table.replace_days(flagged.withColumns(marks), days, grouped=True, updates=update)
     return table.read().withColumn("changed", F.col("marked_in").eqNullSafe(update)).drop("marked_in")
 
 
+def _flag_collected(sightings: DataFrame, due: DataFrame) -> DataFrame:
+    """Add ``collected``: whether a sighting's day and link are ``due``.
+
+    Both are sorted together instead of being joined, which leaves the sightings grouped by day for writing.
+    """
+    rows, marks = Salting.of(sightings, ["link"], "row_id").apply(sightings, due, ["link"])
+    keys = ["dt", *marks.drop("dt").columns]
+    together = in_ranges(stack(rows, marks.withColumn("is_mark", F.lit(True))), keys)
+    flagged = together.withColumn("collected", F.count("is_mark").over(Window.partitionBy(*keys)) > 0)
+    return flagged.where("is_mark IS NULL").select(*sightings.columns, "collected")
+
+
 def detail_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The detail table after the fetched pages of listed, finished flights were merged into it."""
     pages, lists, records = read_tables(spark, data_dir, "detail_pages", "flight_list", "flight_info")

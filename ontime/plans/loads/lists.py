@@ -22,6 +22,8 @@ LIST_FILE_SUFFIX = "_FlightList.csv"
 
 # The order in which list rows are loaded: day by day, carrier by carrier, then as they arrived.
 LOAD_ORDER = ["dt", "corp_order", "row_id"]
+# The order in which sightings are stored. Those of one flight are much alike, and compress well side by side.
+STORED_ORDER = ["link", "row_id"]
 
 
 def with_day(lists: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ontime.operators.dedup import keep_first
+from ontime.operators.ordering import in_ranges
 from ontime.session import setting
 from ontime.sources import csv_files, filesystem
 from ontime.sources.publishing import publish
@@ -22,12 +24,19 @@ def write_partitioned(
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
     grouped: bool = False,
+    once_by: Sequence[str] = (),
 ) -> None:
     """Add files to one folder per value of ``by``. Rows that come ``grouped`` that way are written without a shuffle.
 
     Rebalancing gives a small folder one file and spreads a large one over many tasks. Opening files costs
     more than their bytes suggest, so even little data is left on several tasks.
+
+    Rows of a folder that agree in ``once_by`` are copies, of which one is written, in the order of those columns.
+    A single shuffle then serves both to drop the copies and to group the rest.
     """
+    if once_by:
+        keys = [*by, *once_by]
+        rows, grouped = keep_first(in_ranges(rows, keys), keys, once_by[-1:]), True
     with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
         writer = (rows if grouped else rows.hint("rebalance", *by)).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         writer.save(root, file_format, "append", list(by), **(options or {}))

@@ -73,9 +73,14 @@ class StoredTable:
             self._commit([filesystem.qualified(self.spark, parquet_path)], {})
         return self
 
-    def replace(self, rows: DataFrame, **notes) -> None:
-        """Put the rows, which may be computed from this very table, in the place of all that it holds."""
-        self._commit(self._write(rows), notes)
+    def replace(self, rows: DataFrame, once_by: Sequence[str] = (), **notes) -> None:
+        """Put the rows, which may be computed from this very table, in the place of all that it holds.
+
+        A table that is laid out by day can drop copies on the way, as ``write_partitioned`` does for ``once_by``.
+        """
+        if once_by and self.day is None:
+            raise ValueError("only a table that is laid out by day drops copies as it is written")
+        self._commit(self._write(rows, once_by=once_by), notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add rows to those that are stored."""
@@ -85,16 +90,17 @@ class StoredTable:
         """Append the rows whose keys are not stored yet, so that a retry adds nothing."""
         self.append(rows_not_in(rows, self.read(), keys) if self.folders else rows)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date], **notes) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date], grouped: bool = False, **notes) -> None:
         """Put the rows in the place of all that the days hold. Rows of other days are added to those.
 
-        A day that appends have left in many folders is joined into one on the way.
+        A day that appends have left in many folders is joined into one on the way. Rows that come ``grouped`` by day
+        are written without a shuffle.
         """
         scattered = {day for day, count in self._folders_per_day().items() if count >= _MAX_FOLDERS_PER_DAY} - set(days)
         if scattered:
             rows = select_columns(rows, self.schema.names).unionByName(self.read(scattered))
         kept = sorted(set(self.folders) - set(self._folders_of({*days, *scattered})))
-        self._commit(kept + self._write(rows), notes)
+        self._commit(kept + self._write(rows, grouped), notes)
 
     def note(self, **notes) -> None:
         """Commit notes that differ from the stored ones, without touching a row."""
@@ -133,13 +139,14 @@ class StoredTable:
         names = filesystem.names_in(self.spark, folder)
         return [f"{folder}/{name}" for name in names if name.startswith(f"{_DAY_FOLDER}=")]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, grouped: bool = False, once_by: Sequence[str] = ()) -> list[str]:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         rows = select_columns(rows, self.schema.names).to(self.schema.toNullable())
         if self.day is None:
             rows.write.parquet(folder)
             return [folder]
-        write_partitioned(rows.withColumn(_DAY_FOLDER, F.expr(f"date({self.day})")), folder, [_DAY_FOLDER])
+        dated = rows.withColumn(_DAY_FOLDER, F.expr(f"date({self.day})"))
+        write_partitioned(dated, folder, [_DAY_FOLDER], grouped=grouped, once_by=once_by)
         return self._days_in(folder)
 
     def _commit(self, folders: list[str], notes: dict) -> None:
