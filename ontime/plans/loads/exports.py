@@ -6,8 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ontime.functions.clocks import on_days
-from ontime.operators.dedup import drop_copies
-from ontime.plans.loads.lists import with_day
+from ontime.plans.loads.lists import STORED_ORDER, with_day
 from ontime.schemas import DATE, LONG, TABLES, schema_of
 from ontime.sources.day_folders import DayFolders
 from ontime.sources.json_lines import read_json_lines, write_json_lines
@@ -25,7 +24,7 @@ def raw_zone(spark: SparkSession, root: str) -> DayFolders:
 def export_raw_lists(lists: DataFrame, root: str, days: Collection[date] | None = None) -> None:
     """Write each sighting of the given days, or of all, once. Each day is replaced whole, and no other."""
     due = lists if days is None else lists.where(on_days("query_date", days))
-    raw_zone(lists.sparkSession, root).replace(with_day(drop_copies(due, "row_id")), days or [])
+    raw_zone(lists.sparkSession, root).replace(with_day(due), days or [], once_by=STORED_ORDER)
 
 
 def raw_zone_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,19 +65,21 @@ class DayFolders:
         # Neither folder names nor CSV tell an empty carrier code from a null one, and codes are never null.
         return rows.fillna({"corp": ""})
 
-    def replace(self, rows: DataFrame, days: Collection[date] = (), grouped: bool = False) -> None:
+    def replace(
+        self, rows: DataFrame, days: Collection[date] = (), grouped: bool = False, once_by: Sequence[str] = ()
+    ) -> None:
         """Replace, each as a whole, the days that have rows and the named ``days``, which may have none."""
         covering = [f"dt={day}" for day in days]
-        publish(self.spark, self.root, lambda folder: self._write(rows, folder, grouped), covering)
+        publish(self.spark, self.root, lambda folder: self._write(rows, folder, grouped, once_by), covering)
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the folders that the rows belong in."""
         self._write(rows, self.root, grouped=False)
 
-    def _write(self, rows: DataFrame, folder: str, grouped: bool) -> None:
+    def _write(self, rows: DataFrame, folder: str, grouped: bool, once_by: Sequence[str] = ()) -> None:
         by = ["dt", "corp"] if self.by_carrier else ["dt"]
         rows = rows.select(*(name for name in self.schema.names if name not in by), *by)
         if self.byte_order_mark:
             rows = csv_files.with_byte_order_mark(rows)
         options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else None
-        write_partitioned(rows, folder, by, self.file_format, options, grouped)
+        write_partitioned(rows, folder, by, self.file_format, options, grouped, once_by)

@@ -64,3 +64,7 @@ def test_more_rows_make_more_ranges(spark, monkeypatch):
 
 def test_marking_shuffles_the_list_once_for_each_write(computed_by):
     assert whole_list_shuffles(computed_by("mark_synced")) == 2
+
+
+def test_the_export_shuffles_the_list_once(computed_by):
+    assert whole_list_shuffles(computed_by("raw_zone_export")) == 1
