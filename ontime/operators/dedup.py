@@ -26,3 +26,14 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 def drop_copies(rows: DataFrame, identifier: str) -> DataFrame:
     """Each row once, where rows with the same ``identifier`` are copies."""
     return keep_first(rows, [identifier], [identifier])
+
+
+def drop_repeats(rows: DataFrame, varying: Sequence[str], rank: Column) -> DataFrame:
+    """Of rows that differ only in the ``varying`` numbers and times, the one with the least numeric ``rank``.
+
+    A task hashes these and holds one entry for all repeats, where ``keep_first`` would sort every row that it
+    reads. Rows without a rank stay, each once.
+    """
+    unranked = rows.withColumn("_unranked", F.when(rank.isNull(), F.struct(*varying)))
+    firsts = unranked.groupBy(*unranked.drop(*varying).columns).agg(*(F.min_by(c, rank).alias(c) for c in varying))
+    return firsts.withColumns({name: F.coalesce(name, f"_unranked.{name}") for name in varying}).select(*rows.columns)

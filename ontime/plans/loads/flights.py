@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ontime.functions.ids import FLIGHT_IDS, IdFormat, id_number
 from ontime.operators.columns import rename_columns, select_columns, stack
-from ontime.operators.dedup import drop_copies, keep_first
+from ontime.operators.dedup import keep_first
 from ontime.operators.lookup import attach
 from ontime.operators.numbering import assign_ids
 from ontime.plans.delays.flights import delay_at, finished_flights
@@ -23,7 +23,7 @@ from ontime.plans.loads.dimensions import (
     new_airports,
     new_routes,
 )
-from ontime.plans.loads.lists import LOAD_ORDER, prepare_lists, report_missing_lists
+from ontime.plans.loads.lists import LOAD_ORDER, STORED_ORDER, distinct_sightings, prepare_lists, report_missing_lists
 from ontime.schemas import ARRIVAL_COLUMNS, DEPARTURE_COLUMNS, LANDING, LIST_FIELDS, ROUTE_COLUMNS
 from ontime.session import run_together
 from ontime.sources.day_folders import DayFolders
@@ -74,8 +74,8 @@ def rebuild_flights(lists: DataFrame, carriers: DataFrame, warehouse: Warehouse)
     cleaned = DayFolders(warehouse.spark, warehouse.path("cleaned_lists"), prepared.drop("corp_order").schema)
     run_together(
         warehouse.spark,
-        lambda: table.replace(renumbered_flights(table.read(), prepared)),
-        lambda: cleaned.replace(drop_copies(prepared, "row_id")),
+        lambda: table.replace(renumbered_flights(table.read(), distinct_sightings(prepared))),
+        lambda: cleaned.replace(prepared, once_by=STORED_ORDER),
         lambda: report_missing_lists(lists, carriers, warehouse),
     )
     return select_columns(table.read(), FLIGHTS.columns)

@@ -4,12 +4,14 @@ import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.functions.airports import clean_airport_name
 from ontime.functions.clocks import compact_text, day_array, days_between
+from ontime.functions.text import as_column
 from ontime.operators.columns import unfold
+from ontime.operators.dedup import drop_repeats
 from ontime.schemas import AIRPORT_COLUMNS, ARRIVAL_COLUMNS, DEPARTURE_COLUMNS
 from ontime.sources.scratch import materialize
 from ontime.sources.tables import read_tables
@@ -45,6 +47,11 @@ def prepare_lists(lists: DataFrame, carriers: DataFrame) -> DataFrame:
     return with_clean_names(with_day(of_configured_carriers(lists, carriers)))
 
 
+def distinct_sightings(lists: DataFrame, rank: Column | str = "row_id") -> DataFrame:
+    """Of the sightings that show the same in poll after poll, the first by ``rank``, without its ``sync`` mark."""
+    return drop_repeats(lists.drop("sync"), ["row_id", "query_date"], as_column(rank))
+
+
 def airport_ends(lists: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = AIRPORT_COLUMNS) -> DataFrame:
     """Each row's departure (``side`` 0) and arrival (``side`` 1) as a row of some or all ``AIRPORT_COLUMNS``."""
     places = [AIRPORT_COLUMNS.index(name) for name in columns]

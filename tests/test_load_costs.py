@@ -1,5 +1,6 @@
 """How often the loads shuffle and sort whole list rows, which decides their disk and memory on long lists."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -7,11 +8,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from ontime.operators.dedup import drop_repeats
 from ontime.operators.ordering import in_ranges
 from ontime.schemas import LIST_FIELDS
 from ontime.sql_text import has_sql
 from tests.support.datasets import QUERIES, Dataset, assert_same_rows, write_tables
-from tests.support.plans import inputs_of
+from tests.support.plans import inputs_of, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +58,18 @@ def whole_list_shuffles(computed):
     return sum({"sync", "flight_type"} <= columns for rows in computed for columns in inputs_of(rows, "Exchange"))
 
 
+def first_steps_on_the_list(computed):
+    """For each scan of the flight list, whether its rows are first sorted, shuffled or hashed."""
+    steps = set()
+    for rows in computed:
+        above = {}
+        for indent, step, rest in re.findall(r"(?m)^([ :]*)[+:]- (\w+)(.*)", plan_of(rows)):
+            above = {depth: name for depth, name in above.items() if depth < len(indent)} | {len(indent): step}
+            if step == "FileScan" and "row_id#" in rest:
+                steps.update([name for name in above.values() if name in ("Sort", "Exchange", "HashAggregate")][-1:])
+    return steps
+
+
 def test_more_rows_make_more_ranges(spark, monkeypatch):
     monkeypatch.setattr("ontime.operators.ordering._MAX_RANGE_ROWS", 100)
     sizes = in_ranges(spark.range(3000), ["id"]).select(F.spark_partition_id().alias("task")).groupBy("task").count()
@@ -68,3 +82,15 @@ def test_marking_shuffles_the_list_once_for_each_write(computed_by):
 
 def test_the_export_shuffles_the_list_once(computed_by):
     assert whole_list_shuffles(computed_by("raw_zone_export")) == 1
+
+
+def test_repeats_leave_their_first_row_and_all_without_a_rank(spark):
+    kept = [("a", 1, None), ("b", 3, 3), (None, 4, 9), ("a", None, 7), ("a", None, 8), ("a", None, None)]
+    rows = spark.createDataFrame([("a", 2, 5), (None, 6, 1), *kept, *kept], "text string, id long, time long")
+    assert_same_rows(drop_repeats(rows, ["id", "time"], F.col("id")), spark.createDataFrame(kept, rows.schema))
+
+
+def test_the_rebuild_shuffles_the_list_once_and_sorts_no_scan(computed_by):
+    computed = computed_by("flight_fact")
+    assert whole_list_shuffles(computed) == 1
+    assert first_steps_on_the_list(computed) == {"Exchange", "HashAggregate"}
