@@ -71,6 +71,17 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def computed_once(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Let the branches of one query share costly rows through a shuffle, as a stream cannot be checkpointed.
+
+    Spark reuses a shuffle only if every branch asks the same of it. Rows cross it packed in an array, so that no
+    branch's filters or choice of columns are pushed below.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    packed = rows.select(F.array(F.struct(*rows.columns)).alias("_row"))
+    return packed.repartition(cores, F.col("_row")[0][spread_by]).select(F.inline_outer("_row"))
+
+
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     """Give every core a share of rows that are costly to parse. Input with enough splits is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ontime.operators.columns import computed_once
 from ontime.operators.dedup import drop_copies
 from ontime.plans.loads.dimensions import AIRPORTS, ROUTES, flag_new, new_airports, new_routes
 from ontime.plans.loads.lists import with_clean_names, with_day
@@ -61,7 +62,7 @@ class LiveFlights(StreamJob):
         self.table = warehouse.table(self.name, LIVE_FLIGHTS, day="last_seen")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_link_days(sightings_and_rejects(stream), "query_date")
+        return with_link_days(computed_once(sightings_and_rejects(stream), "page_id"), "query_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = LinkedBatch.of(batch)

@@ -10,8 +10,11 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from ontime.operators.dedup import drop_repeats
 from ontime.operators.ordering import in_ranges
+from ontime.plans.pages.lists import END_OF_LIST, extract_list_rows
 from ontime.schemas import LIST_FIELDS
 from ontime.sql_text import has_sql
+from ontime.streaming.arrivals import replay_copy
+from ontime.streaming.lists import LiveFlights
 from tests.support.datasets import QUERIES, Dataset, assert_same_rows, write_tables
 from tests.support.plans import inputs_of, plan_of
 
@@ -94,3 +97,13 @@ def test_the_rebuild_shuffles_the_list_once_and_sorts_no_scan(computed_by):
     computed = computed_by("flight_fact")
     assert whole_list_shuffles(computed) == 1
     assert first_steps_on_the_list(computed) == {"Exchange", "HashAggregate"}
+
+
+def test_the_page_stream_parses_a_page_once(spark, awkward, warehouse):
+    pages = replay_copy(spark, awkward.path, "list_pages", LiveFlights.inputs["list_pages"], batches=1)
+    job = LiveFlights(warehouse)
+    query = job.start(pages)
+    query.awaitTermination()
+    assert query._jsq.explainInternal(False).count(END_OF_LIST) == 1
+    usable = extract_list_rows(awkward.table("list_pages")).where("reject_reason IS NULL")
+    assert_same_rows(job.result().select("link"), usable.select("link").distinct())
