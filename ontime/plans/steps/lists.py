@@ -15,7 +15,7 @@ from ontime.plans.loads.daily import input_days, run_period
 from ontime.plans.loads.day_lists import DAY_LIST, first_sighting_of_day
 from ontime.plans.loads.details import due_sightings
 from ontime.plans.loads.flights import DIMENSION_IDS, FLIGHTS, with_dimension_ids
-from ontime.plans.loads.lists import absent_lists, airport_ends, of_configured_carriers, with_day
+from ontime.plans.loads.lists import absent_lists, airport_ends, distinct_sightings, of_configured_carriers, with_day
 from ontime.schemas import AIRPORT_COLUMNS, DEPARTURE_COLUMNS, ROUTE_COLUMNS
 from ontime.sources.tables import read_table, read_tables
 
@@ -84,7 +84,7 @@ def complete_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_sighting_per_flight_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sighting with which each flight number first appeared on each route."""
     keys = ["corp", "flight_no", "departure_airport_code_1", "arrival_airport_code_1"]
-    return keep_first(read_table(spark, data_dir, "flight_list").drop("sync"), keys, ["row_id"])
+    return keep_first(distinct_sightings(read_table(spark, data_dir, "flight_list")), keys, ["row_id"])
 
 
 def stored_and_listed_flights(spark: SparkSession, data_dir: str) -> DataFrame:

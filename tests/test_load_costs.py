@@ -107,3 +107,7 @@ def test_the_page_stream_parses_a_page_once(spark, awkward, warehouse):
     assert query._jsq.explainInternal(False).count(END_OF_LIST) == 1
     usable = extract_list_rows(awkward.table("list_pages")).where("reject_reason IS NULL")
     assert_same_rows(job.result().select("link"), usable.select("link").distinct())
+
+
+def test_first_sightings_are_thinned_before_they_are_sorted(computed_by):
+    assert first_steps_on_the_list(computed_by("first_sighting_per_flight_and_route")) == {"HashAggregate"}
