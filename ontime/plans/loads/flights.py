@@ -55,7 +55,7 @@ def new_flights(
 
     Each day offers only a link's first row, so many days at once give what one day after another would.
     """
-    daily_firsts = keep_first(prepared, ["link", "dt"], LOAD_ORDER[1:]).dropna(subset=LIST_FIELDS)
+    daily_firsts = keep_first(distinct_sightings(prepared), ["link", "dt"], LOAD_ORDER[1:]).dropna(subset=LIST_FIELDS)
     return replace(FLIGHTS, ids=ids).new_rows(stored, daily_firsts, LOAD_ORDER, largest)
 
 

@@ -111,3 +111,7 @@ def test_the_page_stream_parses_a_page_once(spark, awkward, warehouse):
 
 def test_first_sightings_are_thinned_before_they_are_sorted(computed_by):
     assert first_steps_on_the_list(computed_by("first_sighting_per_flight_and_route")) == {"HashAggregate"}
+
+
+def test_offered_flights_are_thinned_before_they_are_sorted(computed_by):
+    assert first_steps_on_the_list(computed_by("flight_fact_append")) == {"HashAggregate"}
