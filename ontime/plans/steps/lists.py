@@ -47,7 +47,9 @@ def tagged_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_day_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sightings of all configured carriers as one list per day, with each link once."""
     sightings = of_configured_carriers(*read_tables(spark, data_dir, "flight_list", "carriers"))
-    return first_sighting_of_day(with_day(sightings), arrival=["row_id"]).select(*DAY_LIST.names)
+    hour_then_arrival = F.expr("hour(query_date) * 100000000000000000000BD + row_id")
+    distinct = distinct_sightings(with_day(sightings), hour_then_arrival)
+    return first_sighting_of_day(distinct, arrival=["row_id"]).select(*DAY_LIST.names)
 
 
 def listed_routes(spark: SparkSession, data_dir: str) -> DataFrame:

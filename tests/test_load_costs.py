@@ -115,3 +115,7 @@ def test_first_sightings_are_thinned_before_they_are_sorted(computed_by):
 
 def test_offered_flights_are_thinned_before_they_are_sorted(computed_by):
     assert first_steps_on_the_list(computed_by("flight_fact_append")) == {"HashAggregate"}
+
+
+def test_day_lists_are_thinned_before_they_are_sorted(computed_by):
+    assert first_steps_on_the_list(computed_by("combined_day_lists")) == {"HashAggregate"}
