@@ -97,7 +97,9 @@ def new_airports(stored: DataFrame, prepared: DataFrame, largest: int | None = N
 
 def new_routes(stored: DataFrame, prepared: DataFrame, largest: int | None = None) -> DataFrame:
     """The routes that prepared list rows add."""
-    return ROUTES.new_rows(stored, prepared, LOAD_ORDER, largest)
+    *list_order, row_order = LOAD_ORDER
+    offers = prepared.groupBy(*ROUTE_COLUMNS, *list_order).agg(F.min(row_order).alias(row_order))
+    return ROUTES.new_rows(stored, offers, LOAD_ORDER, largest)
 
 
 def flag_new(table: DataFrame) -> DataFrame:

@@ -119,3 +119,7 @@ def test_offered_flights_are_thinned_before_they_are_sorted(computed_by):
 
 def test_day_lists_are_thinned_before_they_are_sorted(computed_by):
     assert first_steps_on_the_list(computed_by("combined_day_lists")) == {"HashAggregate"}
+
+
+def test_no_daily_load_sorts_the_whole_list(computed_by):
+    assert first_steps_on_the_list(computed_by("daily_runs")) == {"HashAggregate"}
