@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ontime.functions.clocks import in_hours, on_days
 from ontime.operators.columns import stack
 from ontime.operators.dedup import keep_first
-from ontime.operators.lookup import rows_in
-from ontime.plans.loads.lists import of_configured_carriers, with_day
+from ontime.operators.lookup import attach, rows_in
+from ontime.plans.loads.lists import distinct_sightings, of_configured_carriers, with_day
 from ontime.plans.pages.lists import parse_list_pages
 from ontime.schemas import BOOLEAN, DATE, INT, LIST_FIELDS, LONG, TIMESTAMP, schema_of
 from ontime.session import run_together
@@ -109,7 +109,9 @@ class CarrierDayLists:
         """Add the links that the pages show for the first time. Returns the size of each list that got rows."""
         parsed = parse_list_pages(pages)
         polled = _tagged(with_day(parsed.sightings), _POLLED, "page_id")
-        stored = rows_in(self._stored(distinct_days(polled, "dt")), polled, _CARRIER_DAY)
+        # One small row for each list, however long it is.
+        touched = F.broadcast(polled.select(*_CARRIER_DAY).distinct())
+        stored = attach(self._stored(distinct_days(polled, "dt")), touched, _CARRIER_DAY, "left_semi")
         source = F.col("source")
         merged = keep_first(stack(stored, polled), [*_CARRIER_DAY, "link"], [source, "arrival", "position"])
         merged = materialize(merged.select(*CARRIER_DAY_LIST.names, source))
@@ -125,7 +127,7 @@ class CarrierDayLists:
     def _stored(self, days: Collection[date] | None = None) -> DataFrame:
         earlier = self.earlier if days is None else self.earlier.where(on_days("query_date", days))
         in_folders = self.folders.read(days).withColumn("source", F.lit(_IN_FOLDER))
-        return stack(in_folders, _tagged(with_day(earlier), _EARLIER, "row_id"))
+        return stack(in_folders, _tagged(distinct_sightings(with_day(earlier)), _EARLIER, "row_id"))
 
 
 def _tagged(rows: DataFrame, source: int, arrival: str) -> DataFrame:

@@ -48,10 +48,10 @@ def computed_by(spark, polled, monkeypatch):
     for owner, name in [(DataFrameWriter, "save"), (DataFrameWriter, "parquet"), (DataFrame, "checkpoint")]:
         monkeypatch.setattr(owner, name, watched(getattr(owner, name)))
 
-    def run(name):
-        result = QUERIES[name](spark, polled.path)
+    def run(name, tables=polled):
+        result = QUERIES[name](spark, tables.path)
         if has_sql(name):
-            assert_same_rows(result, polled.by_sql(name))
+            assert_same_rows(result, tables.by_sql(name))
         return [*computed, result.select("*")]
 
     return run
@@ -123,3 +123,7 @@ def test_day_lists_are_thinned_before_they_are_sorted(computed_by):
 
 def test_no_daily_load_sorts_the_whole_list(computed_by):
     assert first_steps_on_the_list(computed_by("daily_runs")) == {"HashAggregate"}
+
+
+def test_stored_lists_are_thinned_before_pages_are_merged_in(computed_by, awkward):
+    assert first_steps_on_the_list(computed_by("incremental_list_merge", awkward)) == {"HashAggregate"}
